@@ -7,6 +7,7 @@ them through the session zone and move times that fall into its daylight saving
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _SECONDS_FROM_YEAR_ONE_TO_EPOCH = 62_135_596_800
+_WEEKDAY_OF_EPOCH = 4
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86_400
@@ -36,13 +37,12 @@ def seconds_between(start: str, end: str) -> str:
 
 def start_of_hour(time: str) -> str:
     """Cut a time to its hour."""
-    hours = f"floor({epoch_seconds(time)} / {SECONDS_PER_HOUR})"
-    return from_epoch_seconds(f"{hours} * {SECONDS_PER_HOUR}")
+    return from_epoch_seconds(f"{_epoch_periods(time, SECONDS_PER_HOUR)} * {SECONDS_PER_HOUR}")
 
 
-def calendar_date(value: str) -> str:
-    """Give the date of a time or of a ``YYYY-MM-DD`` string."""
-    return f"CAST({value} AS date)"
+def calendar_date(time: str) -> str:
+    """Give the date of a time."""
+    return f"date_from_unix_date(int({_epoch_periods(time, SECONDS_PER_DAY)}))"
 
 
 def midnight(date: str) -> str:
@@ -52,17 +52,17 @@ def midnight(date: str) -> str:
 
 def hour_of_day(time: str) -> str:
     """Give the hour, 0 to 23."""
-    return f"CAST(hour({time}) AS bigint)"
+    return f"pmod({_epoch_periods(time, SECONDS_PER_HOUR)}, 24)"
 
 
-def day_of_week(value: str) -> str:
-    """Number the weekday of a date or time from Sunday 0 to Saturday 6."""
-    return f"CAST(dayofweek({calendar_date(value)}) - 1 AS bigint)"
+def day_of_week(date: str) -> str:
+    """Number the weekday of a date from Sunday 0 to Saturday 6."""
+    return f"pmod(unix_date({date}) + {_WEEKDAY_OF_EPOCH}, 7L)"
 
 
-def is_weekend(value: str) -> str:
-    """Tell whether a date or time falls on a Saturday or Sunday."""
-    return f"({day_of_week(value)} IN (0, 6))"
+def is_weekend(date: str) -> str:
+    """Tell whether a date falls on a Saturday or Sunday."""
+    return f"({day_of_week(date)} IN (0, 6))"
 
 
 def is_holiday(date: str) -> str:
@@ -84,4 +84,9 @@ def is_holiday(date: str) -> str:
 
 def month_key(value: str) -> str:
     """Give the month of a date or time as ``YYYY-MM``."""
-    return f"left(CAST({calendar_date(value)} AS string), 7)"
+    return f"left(string(date({value})), 7)"
+
+
+def _epoch_periods(time: str, seconds: int) -> str:
+    """Count whole hours or days since 1970. Unlike ``hour`` or a cast, this makes no objects."""
+    return f"floor({epoch_seconds(time)} / {seconds})"

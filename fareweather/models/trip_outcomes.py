@@ -5,78 +5,114 @@ cell, so training reads the trips once and its further cost stops growing with t
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, Predictor
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fareweather.frames import cached, extend, named
 from fareweather.functions.clock import is_weekend
+from fareweather.functions.literals import double
 from fareweather.functions.trips import PAID_BY_CARD, minutes, time_of_day
-from fareweather.operators.staging import STAGED_TIP_PCT, weather_by_date
 from fareweather.models import DEFAULT_CUTOFF
+from fareweather.operators.staging import STAGED_TIP_PCT, weather_by_date
 from fareweather.schemas import PICKUP, ROUTE, ZONE
 
 GENEROUS_TIP_PCT = 20
 
-# What is predicted when there are no trips to learn from.
-UNTRAINED_MINUTES_PER_MILE = 6.0
-UNTRAINED_PROBABILITY = 0.5
+# The ridge penalty weighs about as much as this many trips. It keeps rare zones near the city's
+# average and leaves busy ones alone.
+PRIOR_TRIPS = 8
 
-_CONDITIONS = "CASE WHEN is_snowy_day THEN 'snow' WHEN is_bad_weather_day THEN 'rain' ELSE 'dry' END"
+# Spark solves for at most 4,096 features directly, so any further zones share coefficients.
+_ZONE_SLOTS = 1024
 
 
 @dataclass(frozen=True)
-class _Features:
-    """SQL for a model's inputs. Numbers are coarsened so that alike trips share a cell."""
+class _TripModel:
+    """SQL for a model's target and inputs. Numbers are coarsened so that trips share cells."""
 
+    target: str
     numbers: Mapping[str, str]
     categories: Mapping[str, str]
+    learner: Callable[..., Predictor]
+    untrained_prediction: float
 
-    @property
-    def names(self) -> list[str]:
-        return [*self.numbers, *self.categories]
-
-    def add_to(self, trips: DataFrame, weather: DataFrame) -> DataFrame:
+    def predict_later(self, clean: DataFrame, weather: DataFrame, cutoff: date) -> DataFrame:
+        """Learn from the trips before ``cutoff``, and return the others with a ``prediction``."""
         labels = {name: f"coalesce(string({sql}), '?')" for name, sql in self.categories.items()}
-        with_weather = trips.join(weather_by_date(weather), "pickup_date", "left")
-        return extend(with_weather, **self.numbers, **labels)
-
-
-def _coarse_log(value: str, steps_per_unit: int) -> str:
-    return f"(rint(ln({value}) * {steps_per_unit}) / {steps_per_unit})"
-
-
-_DURATION_FEATURES = _Features(
+        with_weather = clean.join(weather_by_date(weather), "pickup_date", "left")
+        trips = extend(with_weather, **self.numbers, **labels)
+        # A test on the stored pickup time lets each scan skip the other side's row groups.
+        is_known = f"{PICKUP} < TIMESTAMP_NTZ '{cutoff} 00:00:00'"
+        cells = (
+            trips.where(is_known)
+            .groupBy(*self.numbers, *self.categories)
+            .agg(*named(label=f"avg({self.target})", trips="count(*)"))
+        )
+        later = trips.where(f"NOT {is_known}")
+        with cached(cells):
+            known_trips = cells.selectExpr("sum(trips)").first()[0]
+            if not known_trips:
+                return extend(later, prediction=double(self.untrained_prediction))
+            return self._pipeline(PRIOR_TRIPS / known_trips).fit(cells).transform(later)
+
+    def _pipeline(self, penalty: float) -> Pipeline:
+        categories = list(self.categories)
+        indexes = [f"{name}_index" for name in categories]
+        flags = [f"{name}_flags" for name in categories]
+        return Pipeline(
+            stages=[
+                StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
+                OneHotEncoder(inputCols=indexes, outputCols=flags),
+                VectorAssembler(inputCols=[*self.numbers, *flags], outputCol="features"),
+                self.learner(weightCol="trips", regParam=penalty),
+            ]
+        )
+
+
+def _coarse_log(value: str) -> str:
+    return f"(rint(ln({value}) * 4) / 4 + 0D)"
+
+
+_CONDITIONS = "if(is_snowy_day, 'snow', if(is_bad_weather_day, 'rain', 'dry'))"
+
+_DURATION = _TripModel(
+    target=f"ln({minutes('duration_seconds')} / trip_distance)",
     numbers={
-        "log_miles": _coarse_log("trip_distance", 4),
-        "log_miles_squared": f"pow({_coarse_log('trip_distance', 4)}, 2)",
+        "log_miles": _coarse_log("trip_distance"),
+        "log_miles_squared": f"pow({_coarse_log('trip_distance')}, 2)",
     },
     categories={
         "hour": "pickup_hour",
         "weekend_daypart": f"if({is_weekend('pickup_date')}, {time_of_day('pickup_hour')}, NULL)",
         "conditions": _CONDITIONS,
-        "origin": "pulocationid",
-        "destination": "dolocationid",
+        "origin": f"pmod(pulocationid, {_ZONE_SLOTS})",
+        "destination": f"pmod(dolocationid, {_ZONE_SLOTS})",
     },
+    learner=partial(LinearRegression, solver="normal", standardization=False),
+    untrained_prediction=math.log(6),
 )
 
-_TIP_FEATURES = _Features(
-    numbers={"log_fare": _coarse_log("fare_amount", 4)},
+_IS_GENEROUS = f"{STAGED_TIP_PCT} >= {GENEROUS_TIP_PCT}"
+
+_GENEROSITY = _TripModel(
+    target=f"double({_IS_GENEROUS})",
+    numbers={"log_fare": _coarse_log("fare_amount")},
     categories={
-        "fare_band": _coarse_log("fare_amount", 4),
+        "fare_band": _coarse_log("fare_amount"),
         "daypart": time_of_day("pickup_hour"),
         "weekend": is_weekend("pickup_date"),
         "conditions": _CONDITIONS,
-        "origin": ZONE,
+        "origin": f"pmod(pulocationid, {_ZONE_SLOTS})",
     },
+    learner=partial(GeneralizedLinearRegression, family="binomial", tol=1e-2),
+    untrained_prediction=0.5,
 )
 
 
@@ -86,23 +122,16 @@ def trip_duration_model(
     """Predict the minutes of each trip from ``cutoff`` on, having learned from those before.
 
     The model explains the logarithm of minutes per mile by distance, zones, hour and weather.
+    Without trips to learn from, it assumes six minutes a mile.
     """
-    trips = _DURATION_FEATURES.add_to(clean, weather)
-    known, later = _split(extend(trips, duration_minutes=minutes("duration_seconds")), cutoff)
-    cells = known.groupBy(*_DURATION_FEATURES.names).agg(
-        *named(label="avg(ln(duration_minutes / trip_distance))", trips="count(*)")
-    )
-    model = _fit(cells, _DURATION_FEATURES, LinearRegression(), prior_trips=3)
-    if model:
-        scored = model.transform(later)
-    else:
-        scored = later.withColumn("prediction", F.lit(math.log(UNTRAINED_MINUTES_PER_MILE)))
-    return scored.select(
+    return _DURATION.predict_later(clean, weather, cutoff).select(
         *named(pickup_at=PICKUP),
         *ROUTE,
         "trip_distance",
-        "duration_minutes",
-        *named(predicted_minutes="trip_distance * exp(prediction)"),
+        *named(
+            duration_minutes=minutes("duration_seconds"),
+            predicted_minutes="trip_distance * exp(prediction)",
+        ),
     )
 
 
@@ -111,52 +140,13 @@ def generous_tip_model(
 ) -> DataFrame:
     """Give each card trip from ``cutoff`` on its chance of a generous tip, by logistic regression.
 
-    Cash trips are left out, since the meter does not record their tips.
+    Cash trips are left out, since the meter does not record their tips. Without trips to learn
+    from, every chance is one half.
     """
     tipped = clean.where(f"{PAID_BY_CARD} AND tip_amount IS NOT NULL")
-    trips = _TIP_FEATURES.add_to(tipped, weather)
-    is_generous = f"{STAGED_TIP_PCT} >= {GENEROUS_TIP_PCT}"
-    known, later = _split(extend(trips, is_generous=is_generous), cutoff)
-    cells = known.groupBy(*_TIP_FEATURES.names, *named(label="double(is_generous)")).agg(
-        *named(trips="count(*)")
+    return _GENEROSITY.predict_later(tipped, weather, cutoff).select(
+        *named(pickup_at=PICKUP),
+        ZONE,
+        "fare_amount",
+        *named(is_generous=_IS_GENEROUS, probability="prediction"),
     )
-    learner = LogisticRegression(family="binomial", tol=1e-4)
-    model = _fit(cells, _TIP_FEATURES, learner, prior_trips=3)
-    if model:
-        scored = model.transform(later).withColumn("probability", vector_to_array("probability")[1])
-    else:
-        scored = later.withColumn("probability", F.lit(UNTRAINED_PROBABILITY))
-    return scored.select(*named(pickup_at=PICKUP), ZONE, "fare_amount", "is_generous", "probability")
-
-
-def _split(trips: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """Split on the stored pickup time, so that each side's scan skips the other's row groups."""
-    first_moment = f"TIMESTAMP_NTZ '{cutoff} 00:00:00'"
-    return trips.where(f"{PICKUP} < {first_moment}"), trips.where(f"{PICKUP} >= {first_moment}")
-
-
-def _fit(
-    cells: DataFrame,
-    features: _Features,
-    learner: LinearRegression | LogisticRegression,
-    prior_trips: float,
-) -> PipelineModel | None:
-    """Fit ``learner`` to cells of ``trips`` trips each; None if there are none.
-
-    The ridge penalty is worth about ``prior_trips`` trips. It keeps rare zones near the city's
-    average and leaves busy ones alone.
-    """
-    categories = list(features.categories)
-    indexes = [f"{name}_index" for name in categories]
-    flags = [f"{name}_flags" for name in categories]
-    with cached(cells):
-        trips = cells.selectExpr("sum(trips)").first()[0]
-        if not trips:
-            return None
-        stages = [
-            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=flags),
-            VectorAssembler(inputCols=[*features.numbers, *flags], outputCol="features"),
-            learner.setWeightCol("trips").setStandardization(False).setRegParam(prior_trips / trips),
-        ]
-        return Pipeline(stages=stages).fit(cells)

@@ -14,6 +14,11 @@ from fareweather.schemas import DROPOFF, PICKUP, ROUTE
 
 DURATION_SECONDS = seconds_between(PICKUP, DROPOFF)
 PICKUP_DATE = calendar_date(PICKUP)
+TIME_COLUMNS = {
+    "pickup_date": PICKUP_DATE,
+    "pickup_hour": hour_of_day(PICKUP),
+    "duration_seconds": DURATION_SECONDS,
+}
 HAS_ROUTE = " AND ".join(f"{zone} IS NOT NULL" for zone in ROUTE)
 
 
@@ -97,13 +102,8 @@ def clean_trips(landed: DataFrame, bounds: TripBounds = DEFAULT_BOUNDS) -> DataF
 
     Adds ``pickup_date``, ``pickup_hour``, ``duration_seconds`` and ``speed_mph``.
     """
-    return extend(
-        landed.where(is_clean(bounds)),
-        pickup_date=PICKUP_DATE,
-        pickup_hour=hour_of_day(PICKUP),
-        duration_seconds=DURATION_SECONDS,
-        speed_mph=speed_mph("trip_distance", DURATION_SECONDS),
-    )
+    speed = speed_mph("trip_distance", DURATION_SECONDS)
+    return extend(landed.where(is_clean(bounds)), **TIME_COLUMNS, speed_mph=speed)
 
 
 def rejected_trips(landed: DataFrame, bounds: TripBounds = DEFAULT_BOUNDS) -> DataFrame:

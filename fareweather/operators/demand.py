@@ -177,27 +177,28 @@ def peak_concurrent_trips(clean: DataFrame) -> DataFrame:
     trips = clean.select(*named(start=epoch_seconds(PICKUP), end=epoch_seconds(DROPOFF)))
     first_day, last_day = (f"floor({time} / {SECONDS_PER_DAY})" for time in ("start", "end"))
     legs = extend(trips, day=f"explode(sequence({first_day}, {last_day}))")
-    day_start, day_end = f"day * {SECONDS_PER_DAY}", f"(day + 1) * {SECONDS_PER_DAY}"
-    events = legs.selectExpr(
-        "day",
-        f"stack(2, greatest(start, {day_start}), 1, int(start >= {day_start}),"
-        f" least(end, {day_end}), -1, 0) AS (second, change, pickups)",
-    )
-    seconds = events.groupBy("day", "second").agg(
-        *named(change="sum(change)", pickups="sum(pickups)")
+    midnight = f"day * {SECONDS_PER_DAY}"
+    begins = f"greatest(start - {midnight}, 0), 1, int(start >= {midnight})"
+    ends = f"least(end - {midnight}, {SECONDS_PER_DAY}), -1, 0"
+    seconds = (
+        legs.selectExpr("day", f"stack(2, {begins}, {ends}) AS (second, change, pickups)")
+        .groupBy("day", "second")
+        .agg(*named(change="sum(change)", pickups="sum(pickups)"))
     )
     so_far = "PARTITION BY day ORDER BY second ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    peaks = (
-        extend(seconds, under_way=f"sum(change) OVER ({so_far})")
+    # One number that ranks by trips and then by earliness; comparing pairs would force a sort.
+    standing = f"sum(change) OVER ({so_far}) * {SECONDS_PER_DAY} - second"
+    return (
+        extend(seconds, standing=standing)
         .groupBy("day")
-        .agg(
+        .agg(*named(trips="sum(pickups)", best="max(standing)"))
+        .where("trips > 0")
+        .select(
             *named(
-                trips="sum(pickups)",
-                peak_trips="max(under_way)",
-                peak_at=from_epoch_seconds("max_by(second, (under_way, -second))"),
+                pickup_date="date_from_unix_date(int(day))",
+                trips="trips",
+                peak_trips=f"ceil(best / {SECONDS_PER_DAY})",
+                peak_at=from_epoch_seconds(f"{midnight} + pmod(-best, {SECONDS_PER_DAY})"),
             )
         )
     )
-    return peaks.where("trips > 0").select(
-        *named(pickup_date="date_from_unix_date(int(day))"), "trips", "peak_trips", "peak_at"
-    )

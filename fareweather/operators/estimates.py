@@ -17,29 +17,29 @@ PERCENTILES = (25, 50, 75, 95, 99)
 
 
 def approx_trip_quantiles(
-    clean: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001
+    clean: DataFrame, percentiles: Sequence[int] = PERCENTILES, sketch_size: int = 4096
 ) -> DataFrame:
     """Estimate percentiles of fare, distance and duration for each pickup hour.
 
-    Each estimate is a real value whose rank is off by about ``rank_error`` of the hour's trips
-    at most.
+    Each estimate is a real value, taken from a KLL sketch. At the default size its rank is off by
+    about 0.1% of the hour's trips at most.
     """
-    levels = ", ".join(double(percentile / 100) for percentile in percentiles)
     sketches = {
-        measure: f"percentile_approx(double({column}), array({levels}), {round(1 / rank_error)})"
+        measure: f"kll_sketch_agg_double(double({column}), {sketch_size})"
         for measure, column in MEASURES.items()
     }
+    estimates = ", ".join(
+        f"{percentile}L, trips, kll_sketch_get_quantile_double(sketch, {double(percentile / 100)})"
+        for percentile in percentiles
+    )
     return (
         clean.groupBy("pickup_hour")
         .agg(*named(trips="count(*)", **sketches))
-        .unpivot(["pickup_hour", "trips"], list(sketches), "measure", "estimates")
-        .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-        .select(
+        .unpivot(["pickup_hour", "trips"], list(sketches), "measure", "sketch")
+        .selectExpr(
             "pickup_hour",
             "measure",
-            *named(pct_level=f"bigint(array({', '.join(map(str, percentiles))})[place])"),
-            "trips",
-            "estimate",
+            f"stack({len(percentiles)}, {estimates}) AS (pct_level, trips, estimate)",
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from fareweather.frames import extend, named
 from fareweather.functions import trips as trip
-from fareweather.functions.clock import day_of_week, hour_of_day
+from fareweather.functions.clock import day_of_week
 from fareweather.functions.literals import LabelRanges
 from fareweather.functions.numeric import round_measure
 from fareweather.functions.weather import (
@@ -21,8 +21,7 @@ from fareweather.functions.weather import (
 )
 from fareweather.operators.cleaning import (
     DEFAULT_BOUNDS,
-    DURATION_SECONDS,
-    PICKUP_DATE,
+    TIME_COLUMNS,
     TripBounds,
     filter_outliers,
     is_plausible,
@@ -34,19 +33,19 @@ STAGED_TIP_PCT = round_measure(trip.tip_pct("tip_amount", "fare_amount"), 1)
 _TRIP_COLUMNS = {
     "pickup_at": PICKUP,
     "dropoff_at": DROPOFF,
-    "pickup_date": PICKUP_DATE,
-    "pickup_hour": hour_of_day(PICKUP),
-    "day_of_week": day_of_week(PICKUP),
+    "pickup_date": "pickup_date",
+    "pickup_hour": "pickup_hour",
+    "day_of_week": day_of_week("pickup_date"),
     "passenger_count": "passenger_count",
     "trip_distance_miles": round_measure("trip_distance", 2),
-    "trip_duration_minutes": round_measure(trip.minutes(DURATION_SECONDS), 2),
+    "trip_duration_minutes": round_measure(trip.minutes("duration_seconds"), 2),
     "fare_amount": round_measure("fare_amount", 2),
     "tip_amount": round_measure("tip_amount", 2),
     "total_amount": round_measure("total_amount", 2),
     "tip_pct": STAGED_TIP_PCT,
-    "avg_speed_mph": round_measure(trip.speed_mph("trip_distance", DURATION_SECONDS), 1),
+    "avg_speed_mph": round_measure(trip.speed_mph("trip_distance", "duration_seconds"), 1),
     "payment_method": trip.payment_method("payment_type"),
-    "time_of_day": trip.time_of_day(hour_of_day(PICKUP)),
+    "time_of_day": trip.time_of_day("pickup_hour"),
 }
 
 _WEATHER_COLUMNS = {
@@ -68,12 +67,14 @@ def stage_trips(
 
     Bounds and ratios see the unrounded values. The raw columns in ``keep`` are passed through.
     """
-    return filter_outliers(raw, bounds).select(*named(**_TRIP_COLUMNS), *keep)
+    timed = extend(filter_outliers(raw, bounds), **TIME_COLUMNS)
+    return timed.select(*named(**_TRIP_COLUMNS), *keep)
 
 
 def staged_trips_query(raw_table: str, bounds: TripBounds = DEFAULT_BOUNDS) -> str:
     """Return ``stage_trips`` as the SQL of a view over a named table."""
-    return f"SELECT {_select_list(_TRIP_COLUMNS)} FROM {raw_table} WHERE {is_plausible(bounds)}"
+    timed = f"SELECT *, {_select_list(TIME_COLUMNS)} FROM {raw_table} WHERE {is_plausible(bounds)}"
+    return f"SELECT {_select_list(_TRIP_COLUMNS)} FROM ({timed})"
 
 
 def label_weather(days: DataFrame, labels: LabelRanges = DEFAULT_LABELS) -> DataFrame:

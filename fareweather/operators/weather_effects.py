@@ -8,9 +8,8 @@ from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fareweather.frames import extend, materialize, named, with_every_group
+from fareweather.frames import broadcast_if_small, extend, materialize, named, with_every_group
 from fareweather.functions.clock import day_of_week, is_weekend
 from fareweather.functions.literals import LabelRanges, double, text
 from fareweather.functions.numeric import percent_change, total
@@ -102,14 +101,15 @@ def rain_threshold_sweep(
     """Give the demand lift over dashboard days for several definitions of heavy rain."""
     volumes = clean.groupBy(*named(weather_date="pickup_date")).agg(*named(total_trips="count(*)"))
     thresholds = ", ".join(f"{threshold}L" for threshold in sorted(set(thresholds_mm)))
-    days = extend(volumes.join(weather, "weather_date"), threshold_mm=f"explode(array({thresholds}))")
+    days = volumes.join(weather, "weather_date")
+    days = extend(days, threshold_mm=f"explode(array({thresholds}))")
     flagged = extend(days, is_bad_weather_day=is_bad_weather(threshold_mm="threshold_mm"))
     every_threshold = with_every_group(flagged, zip(thresholds_mm), {"threshold_mm": "bigint"})
     return weather_demand_lift(every_threshold, by=["threshold_mm"])
 
 
 def weather_lift_interval(
-    mart: DataFrame, confidence: float = 0.95, resamples: int = 4000, seed: int = 0
+    mart: DataFrame, confidence: float = 0.95, resamples: int = 2000, seed: int = 0
 ) -> DataFrame:
     """Put a percentile bootstrap interval around the demand lift.
 
@@ -136,7 +136,8 @@ def weather_lift_interval(
     )
     drawn = f"int(pmod(xxhash64({seed}, resample, {_BAD}, slot), cohort_days))"
     draws = extend(slots, day=f"if(resample = 0, slot, {drawn})").drop("cohort_days")
-    lifts = weather_demand_lift(draws.join(days, [_BAD, "day"]), by=["resample"])
+    drawn_days = draws.join(broadcast_if_small(days, days.count()), [_BAD, "day"])
+    lifts = weather_demand_lift(drawn_days, by=["resample"])
 
     def percentile(level: float) -> str:
         resampled = "if(resample > 0, lift_pct, NULL)"
@@ -236,8 +237,7 @@ def bad_weather_spells(clean: DataFrame, weather: DataFrame) -> DataFrame:
     )
     spell = f"unix_date(pickup_date) - row_number() OVER ({by_date})"
     return (
-        days.where(_BAD)
-        .withColumn("spell", F.expr(spell))
+        extend(days.where(_BAD), spell=spell)
         .groupBy("spell")
         .agg(
             *named(

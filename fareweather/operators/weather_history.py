@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fareweather import schemas
-from fareweather.frames import extend, named
+from fareweather.frames import extend, join_null_safe, named
 from fareweather.functions.clock import calendar_date
 from fareweather.operators.weather_responses import READING_ORDER, flatten_weather_json
 
@@ -26,8 +26,9 @@ def weather_revision_history(responses: DataFrame) -> DataFrame:
         ),
     )
     changes = _changes_within_slices(readings)
+    # A null-safe join adds no filters of its own, so both sides share one parse and shuffle.
     return (
-        changes.join(_links_between_slices(changes), list(_SLICE))
+        join_null_safe(changes, _links_between_slices(changes), _SLICE)
         .where("change > 1 OR NOT continues")
         .select(
             *_DAY,

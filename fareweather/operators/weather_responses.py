@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fareweather import schemas
 from fareweather.frames import extend, named
-from fareweather.functions.clock import calendar_date, month_key
+from fareweather.functions.clock import month_key
 from fareweather.functions.literals import text
 from fareweather.functions.weather import is_bad_weather
 from fareweather.operators.staging import label_weather
@@ -97,7 +97,7 @@ def flatten_days(valid: DataFrame, keep_empty: bool = False) -> DataFrame:
         if column in schemas.WEATHER_READING
     }
     days = valid.select("*", explode("daily.time").alias("position", "day"))
-    return extend(days, weather_date=calendar_date("day"), **readings).drop("daily", "day")
+    return extend(days, weather_date="date(day)", **readings).drop("daily", "day")
 
 
 def flatten_weather_json(responses: DataFrame) -> DataFrame:

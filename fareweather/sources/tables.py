@@ -194,3 +194,9 @@ TRIP_WEATHER_DAYS = Table(
     _BY_PICKUP_YEAR,
     cluster_by=("pickup_date",),
 )
+
+BY_NAME = {
+    f"{table.layer}.{table.name}": table
+    for table in list(globals().values())
+    if isinstance(table, Table)
+}
