@@ -112,6 +112,12 @@ def _landed(args: Namespace) -> DataFrame:
     return read_trip_folder(_spark(args), args.landing, args.starting_with)
 
 
+def _landed_weather(args: Namespace) -> DataFrame:
+    if args.weather_days:
+        return label_weather(read_weather_days(_spark(args), args.weather_days))
+    return weather.read_ingested_weather(_warehouse(args), args.site)
+
+
 def _responses(args: Namespace) -> DataFrame:
     return read_weather_responses(_spark(args), args.responses)
 
@@ -144,15 +150,16 @@ def _load_trips(args: Namespace) -> None:
     loading.load_raw_trips(_warehouse(args), _landed(args))
 
 
+@_command("load-weather", "--warehouse", "--weather-days", "--site")
+def _load_weather(args: Namespace) -> None:
+    """Replace the raw weather table."""
+    loading.load_raw_weather(_warehouse(args), _landed_weather(args))
+
+
 @_command("load", "--warehouse", "--landing", "--starting-with", "--weather-days", "--site")
 def _load(args: Namespace) -> None:
     """Replace both raw tables and print the quality report."""
-    warehouse, landed = _warehouse(args), _landed(args)
-    if args.weather_days:
-        days = label_weather(read_weather_days(warehouse.spark, args.weather_days))
-    else:
-        days = weather.read_ingested_weather(warehouse, args.site)
-    _show(loading.load_warehouse(warehouse, landed, days))
+    _show(loading.load_warehouse(_warehouse(args), _landed(args), _landed_weather(args)))
 
 
 @_command("check-not-null", "--warehouse", "table", "column")

@@ -22,6 +22,7 @@ from fareweather.operators.staging import stage_trips
 from fareweather.session import run_together
 from fareweather.sources import tables
 from fareweather.sources.tables import Table
+from fareweather.sources.trip_files import require_trip_files
 from fareweather.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -53,22 +54,17 @@ def attach_raw_trips(warehouse: Warehouse, path: str) -> None:
 
     The files must all be stored in the declared schema.
     """
-    warehouse.register(tables.ATTACHED_TRIP_FILES, path)
-    warehouse.publish_view(
-        tables.RAW_TRIPS,
-        f"SELECT {', '.join(tables.RAW_TRIPS.columns)}"
-        f" FROM {warehouse.name(tables.ATTACHED_TRIP_FILES)} WHERE {IS_RAW}",
-    )
+    require_trip_files(warehouse.spark, path)
+    files = warehouse.attach(tables.ATTACHED_TRIP_FILES, schemas.TRIP_FILE, path)
+    columns = ", ".join(tables.RAW_TRIPS.columns)
+    warehouse.publish_view(tables.RAW_TRIPS, f"SELECT {columns} FROM {files} WHERE {IS_RAW}")
 
 
 def attach_raw_weather(warehouse: Warehouse, path: str) -> None:
     """Define the raw weather in place over landed files of unlabelled daily readings."""
-    warehouse.register(tables.ATTACHED_WEATHER_FILES, path)
-    warehouse.publish_view(
-        tables.RAW_WEATHER,
-        f"SELECT {', '.join(schemas.WEATHER_DAY)}, {weather_label('weather_code')} AS weather_label"
-        f" FROM {warehouse.name(tables.ATTACHED_WEATHER_FILES)}",
-    )
+    files = warehouse.attach(tables.ATTACHED_WEATHER_FILES, schemas.WEATHER_DAY, path)
+    label = weather_label("weather_code")
+    warehouse.publish_view(tables.RAW_WEATHER, f"SELECT *, {label} AS weather_label FROM {files}")
 
 
 def check_not_null(spark: SparkSession, table_name: str, column: str) -> DataFrame:

@@ -31,15 +31,12 @@ class Export(NamedTuple):
 def export_mart(warehouse: Warehouse, folder: str) -> Export:
     """Write the whole mart as one Parquet file in ``folder``, in place of any earlier export.
 
-    The file appears in one step, and other files in the folder are left alone. One task writes
-    it, which suits a table of one row a day.
+    The file appears in one step, and other files in the folder are left alone.
     """
     storage, path = warehouse.storage, f"{folder}/{EXPORT_FILE_NAME}"
-    mart = warehouse.read(tables.DAILY_MART)
+    mart = _in_one_partition(warehouse.read(tables.DAILY_MART))
     with storage.temporary_path(folder) as hidden:
-        mart.coalesce(1).sortWithinPartitions("pickup_date").write.option(
-            "maxRecordsPerFile", 0
-        ).parquet(hidden)
+        mart.write.option("maxRecordsPerFile", 0).parquet(hidden)
         (written,) = storage.entries(hidden)
         storage.publish_file(written.path, path)
     export = Export(path, read_export(warehouse.spark, path).count(), written.size)
@@ -59,8 +56,7 @@ def refresh_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]
     Returns them by name, as read back from the folder.
     """
     spark = warehouse.spark
-    # One partition of a row a day spares every panel its shuffles and keeps each series in a file.
-    snapshot = materialize(warehouse.read(tables.DAILY_MART)).coalesce(1)
+    snapshot = materialize(_in_one_partition(warehouse.read(tables.DAILY_MART)))
     builders = {**PANELS, TABLE_VIEW: sort_by_date}
 
     def deliver(name: str) -> DataFrame:
@@ -70,3 +66,8 @@ def refresh_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]
 
     delivered = run_together(spark, [partial(deliver, name) for name in builders])
     return dict(zip(builders, delivered, strict=True))
+
+
+def _in_one_partition(mart: DataFrame) -> DataFrame:
+    """Gather the mart in date order. It has a row a day, however many trips there are."""
+    return mart.coalesce(1).sortWithinPartitions("pickup_date")

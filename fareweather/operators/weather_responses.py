@@ -45,7 +45,7 @@ _WAS_ANSWERED = "coalesce(http_status < 400, false)"
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``is_valid`` and the typed ``daily`` arrays to each response. Works on streams too."""
-    parsed = _parse_body(responses, "body", _struct_of_arrays(_ELEMENT_TYPES), "typed")
+    parsed = _parse_body(responses, _struct_of_arrays(_ELEMENT_TYPES), "typed")
     is_date = (
         "length(day) = 10 AND day RLIKE '[0-9]{4}-[0-9]{2}-[0-9]{2}'"
         " AND year(try_cast(day AS date)) >= 1"
@@ -72,8 +72,8 @@ def invalid_responses(parsed: DataFrame) -> DataFrame:
     goes wrong.
     """
     any_arrays = _struct_of_arrays(dict.fromkeys(ARRAY_COLUMNS, "string"))
-    broken = _parse_body(parsed.where("NOT is_valid"), "body", "string", "outline")
-    broken = _parse_body(broken, "body", any_arrays, "arrays")
+    broken = _parse_body(parsed.where("NOT is_valid"), "string", "outline")
+    broken = _parse_body(broken, any_arrays, "arrays")
     has_arrays = " AND ".join(f"{_daily('arrays')}.{name} IS NOT NULL" for name in ARRAY_COLUMNS)
     reason = f"""CASE
         WHEN NOT {_WAS_ANSWERED} THEN 'http_error'
@@ -140,25 +140,26 @@ def _struct_of_arrays(element_types: Mapping[str, str]) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-def _parse_body(frame: DataFrame, body: str, daily_type: str, alias: str) -> DataFrame:
-    """Parse a column of JSON, reading its ``daily`` member as ``daily_type``."""
-    # from_json stops after the first value; the envelope makes it read what follows as well.
-    opening, closing = text('{"answers":['), text('],"closed":true}')
-    schema = f"answers array<struct<daily: {daily_type}>>, closed boolean, damage string"
-    parsed = F.from_json(F.expr(f"concat({opening}, {body}, {closing})"), schema, _STRICT_JSON)
+def _parse_body(responses: DataFrame, daily_type: str, alias: str) -> DataFrame:
+    """Parse each body into the column ``alias``, reading its ``daily`` member as ``daily_type``."""
+    # from_json ignores whatever follows the first value. The body therefore goes into a list
+    # before a seal, which comes out second only if the body is exactly one complete value.
+    opening, closing = text('{"items":['), text(',{"seal":"intact"}]}')
+    schema = f"items array<struct<daily: {daily_type}, seal: string>>, damage string"
+    parsed = F.from_json(F.expr(f"concat({opening}, body, {closing})"), schema, _STRICT_JSON)
     # Filters cannot move below a generator, so they do not get their own copies of the parse.
-    return frame.select("*", F.explode(F.array(parsed)).alias(alias))
+    return responses.select("*", F.explode(F.array(parsed)).alias(alias))
 
 
 def _daily(alias: str) -> str:
-    return f"get({alias}.answers, 0).daily"
+    return f"get({alias}.items, 0).daily"
 
 
 def _fits(alias: str) -> str:
     """Tell whether a body was exactly one JSON object that matched the schema."""
     return (
-        f"coalesce({alias}.damage IS NULL AND {alias}.closed AND array_size({alias}.answers) = 1"
-        f" AND get({alias}.answers, 0) IS NOT NULL, false)"
+        f"coalesce({alias}.damage IS NULL AND array_size({alias}.items) = 2"
+        f" AND get({alias}.items, 0) IS NOT NULL AND get({alias}.items, 1).seal = 'intact', false)"
     )
 
 

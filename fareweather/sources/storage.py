@@ -73,9 +73,9 @@ class Storage:
         system.mkdirs(location)
 
     def touch(self, path: str) -> None:
-        """Create an empty marker file."""
+        """Create an empty marker file, unless it is there already."""
         system, location = self._locate(path)
-        system.create(location).close()
+        system.createNewFile(location)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""

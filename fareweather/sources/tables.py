@@ -62,8 +62,8 @@ WEATHER_MONTHS = Table(
     _BY_FILE,
     cluster_by=("site", "weather_date"),
 )
-ATTACHED_TRIP_FILES = Table("landing", "trip_files", schemas.TRIP_FILE)
-ATTACHED_WEATHER_FILES = Table("landing", "weather_files", schemas.WEATHER_DAY)
+ATTACHED_TRIP_FILES = Relation("landing", "trip_files")
+ATTACHED_WEATHER_FILES = Relation("landing", "weather_files")
 
 RAW_TRIPS = Table("raw", "trips", {"file_month": "string", **schemas.RAW_TRIP}, _BY_FILE)
 RAW_WEATHER = Table("raw", "weather", schemas.LABELLED_WEATHER_DAY)

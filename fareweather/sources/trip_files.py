@@ -64,7 +64,7 @@ def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
     """Read trips that are known to be stored in the declared schema, without opening footers."""
-    _require_files(spark, path)
+    require_trip_files(spark, path)
     return spark.read.schema(schemas.ddl(schemas.TRIP_FILE)).parquet(path)
 
 
@@ -81,14 +81,15 @@ def to_trip_schema(scan: DataFrame) -> DataFrame:
     return schemas.conform(extend(scan, **absent), schemas.TRIP_FILE)
 
 
-def _require_files(spark: SparkSession, path: str) -> None:
+def require_trip_files(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` if a path holds nothing, which would read as an empty table."""
     if Storage(spark).is_empty(path):
         raise FileNotFoundError(f"No trip file at {path}")
 
 
 def _stored_columns(spark: SparkSession, path: str) -> Columns:
     """Return the types in which one file stores the declared columns, from a single footer."""
-    _require_files(spark, path)
+    require_trip_files(spark, path)
     stored = {name.lower(): sql_type for name, sql_type in spark.read.parquet(path).dtypes}
     missing = [name for name in schemas.RAW_TRIP if name not in stored]
     if missing:

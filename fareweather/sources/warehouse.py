@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from fareweather import schemas
 from fareweather.frames import distinct_values, join_null_safe, local_frame
 from fareweather.functions.literals import text
+from fareweather.schemas import Columns
 from fareweather.session import new_work_folder
-from fareweather.sources.storage import Storage
+from fareweather.sources.storage import SUCCESS_MARKER, Storage
 from fareweather.sources.tables import Relation, Table
 
 _STREAM_LOG = "_spark_metadata"
+_VIEW, _EXTERNAL = "VIEW", "EXTERNAL"
 
 
 class Warehouse:
@@ -32,6 +34,7 @@ class Warehouse:
         self.storage = Storage(spark)
         self.root = self.storage.absolute(root)
         self.prefix = prefix
+        self._kinds: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -50,8 +53,8 @@ class Warehouse:
         """Return the checkpoint folder of the stream that maintains a table."""
         return f"{self.root}/checkpoints/{table.layer}/{table.name}"
 
-    def is_stored(self, table: Table) -> bool:
-        """Tell whether a table has been written yet."""
+    def has_folder(self, table: Table) -> bool:
+        """Tell whether any job has begun to write a table."""
         return self.storage.exists(self.location(table))
 
     def is_stream_sink(self, table: Table) -> bool:
@@ -63,11 +66,17 @@ class Warehouse:
         return set(self.storage.partition_folders(self.location(table)))
 
     def require(self, table: Table) -> str:
-        """Return a table's name once the catalog knows it, or raise ``FileNotFoundError``."""
-        if not self._is_registered(table):
-            if not self.is_stored(table):
-                raise FileNotFoundError(f"Table {self.name(table)} has not been written yet")
-            self.register(table)
+        """Return the name of a table that is ready to be read.
+
+        Raises ``FileNotFoundError`` if it was never written or its replacement was interrupted.
+        """
+        kind = self._kind_in_catalog(table)
+        if kind != _VIEW:
+            is_sink = self.is_stream_sink(table)
+            if not (is_sink or self.storage.exists(f"{self.location(table)}/{SUCCESS_MARKER}")):
+                raise FileNotFoundError(f"Table {self.name(table)} has not been fully written")
+            if is_sink or not kind:
+                self._register(table)
         return self.name(table)
 
     def read(self, relation: Relation) -> DataFrame:
@@ -78,7 +87,7 @@ class Warehouse:
 
     def stored_rows(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """Read what a table's folder holds now, or only some partitions; empty if unwritten."""
-        if not self.is_stored(table):
+        if not self.has_folder(table):
             return local_frame(self.spark, [], table.columns)
         reader = self.spark.read.schema(schemas.ddl(table.stored_columns))
         rows = reader.parquet(self.location(table))
@@ -86,53 +95,44 @@ class Warehouse:
             rows = rows.where(F.col(table.partitioning.column).isin(list(partitions)))
         return rows.selectExpr(*table.columns)
 
-    def register(self, table: Table, location: str | None = None) -> None:
-        """Bring the catalog up to date with a table's folder, or with files at ``location``."""
-        location = self.storage.absolute(location) if location else self.location(table)
-        name = self.name(table)
-        # The partitions of a stream's table come from its file log, not from the catalog.
-        lists_partitions = table.partitioning and not self.is_stream_sink(table)
-        if self._is_registered(table):
-            self._check_location(name, location)
-        else:
-            self._create_namespace(table)
-            split = f"PARTITIONED BY ({table.partitioning.column})" if lists_partitions else ""
-            self.spark.sql(
-                f"CREATE TABLE {name} ({schemas.ddl(table.stored_columns)}) "
-                f"USING parquet {split} LOCATION {text(location)}"
-            )
-        if lists_partitions:
-            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-        else:
-            self.spark.catalog.refreshTable(name)
+    def attach(self, relation: Relation, columns: Columns, path: str) -> str:
+        """Make Parquet files outside the warehouse readable by name, and return that name."""
+        self._create_namespace(relation)
+        self.spark.sql(
+            f"CREATE TABLE {self.name(relation)} ({schemas.ddl(columns)}) "
+            f"USING parquet LOCATION {text(self.storage.absolute(path))}"
+        )
+        return self.name(relation)
 
     def publish_view(self, view: Relation, query: str) -> None:
         """Store a query under a name. It holds no rows and is run anew on every read."""
         self._create_namespace(view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
+        self._kinds[self.name(view)] = _VIEW
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace a table in full, creating it and its namespace if they are missing."""
         self.finish_interrupted_merges(table)
+        self._check_writable(table)
         writer = _writer(table, rows).option("partitionOverwriteMode", "static")
         writer.parquet(self.location(table), mode="overwrite")
-        self.register(table)
+        self.mark_written(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._check_not_stream_sink(table)
+        self._check_writable(table)
         # With the default attempt number, the commit would adopt the task files of a killed job.
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.parquet(self.location(table), mode="append")
-        self.register(table)
+        self.mark_written(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, emptied: Iterable = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and clear the ``emptied`` ones.
 
         Other partitions keep their files. Repeating the call repairs an interrupted one.
         """
-        self._check_not_stream_sink(table)
+        self._check_writable(table)
         location = self.location(table)
         writer = _writer(table, rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(location, mode="overwrite")
@@ -142,7 +142,7 @@ class Warehouse:
             folder = self.storage.partition_folders(location).get(value, new_folder)
             no_rows = local_frame(self.spark, [], table.stored_columns).drop(column)
             no_rows.write.parquet(folder, mode="overwrite")
-        self.register(table)
+        self.mark_written(table)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of all stored rows that share their ``keys``; see ``merge``."""
@@ -164,10 +164,10 @@ class Warehouse:
         """
         self.finish_interrupted_merges(table)
         touched = _partition_values(table, changes)
-        if touched == [] and self.is_stored(table):
+        if touched == [] and self.has_folder(table):
             return
         merged = schemas.conform(rewrite(self.stored_rows(table, touched)), table.columns)
-        if not self.is_stored(table):
+        if not self.has_folder(table):
             self.replace(table, merged)
             return
         folder, name = self._merge_folder(table), uuid.uuid4().hex
@@ -187,14 +187,44 @@ class Warehouse:
                 self.replace_partitions(table, self._read_copy(table, copy))
                 self.storage.touch(f"{copy}.applied")
 
+    def mark_written(self, table: Table) -> None:
+        """Declare a table's folder complete, and bring the catalog up to date with it."""
+        self.storage.touch(f"{self.location(table)}/{SUCCESS_MARKER}")
+        self._register(table)
+
     def _merge_folder(self, table: Table) -> str:
         return f"{self.root}/merges/{table.layer}/{table.name}"
 
     def _read_copy(self, table: Table, path: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(table.columns)).parquet(path)
 
-    def _is_registered(self, relation: Relation) -> bool:
-        return self.spark.catalog.tableExists(self.name(relation))
+    def _register(self, table: Table) -> None:
+        name = self.name(table)
+        # The partitions of a stream's table come from its file log, not from the catalog.
+        lists_partitions = table.partitioning and not self.is_stream_sink(table)
+        if not self._kind_in_catalog(table):
+            self._create_namespace(table)
+            split = f"PARTITIONED BY ({table.partitioning.column})" if lists_partitions else ""
+            self.spark.sql(
+                f"CREATE TABLE {name} ({schemas.ddl(table.stored_columns)}) "
+                f"USING parquet {split} LOCATION {text(self.location(table))}"
+            )
+            self._kinds[name] = _EXTERNAL
+        if lists_partitions:
+            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        else:
+            self.spark.catalog.refreshTable(name)
+
+    def _kind_in_catalog(self, table: Table) -> str | None:
+        """Return the type of a table's catalog entry, making sure that it is this warehouse's."""
+        name = self.name(table)
+        if name not in self._kinds and self.spark.catalog.tableExists(name):
+            lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+            details = {line.col_name: line.data_type for line in lines}
+            if details["Type"] != _VIEW and details["Location"] != self.location(table):
+                raise ValueError(f"The catalog already has a {name} elsewhere; use another prefix")
+            self._kinds[name] = details["Type"]
+        return self._kinds.get(name)
 
     def _create_namespace(self, relation: Relation) -> None:
         self.spark.sql(
@@ -202,14 +232,11 @@ class Warehouse:
             f"LOCATION {text(f'{self.root}/{relation.layer}')}"
         )
 
-    def _check_location(self, name: str, location: str) -> None:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-        if location not in (row.data_type for row in details if row.col_name == "Location"):
-            raise ValueError(f"The catalog already has a {name} elsewhere; use another prefix")
-
-    def _check_not_stream_sink(self, table: Table) -> None:
+    def _check_writable(self, table: Table) -> None:
+        if self._kind_in_catalog(table) == _VIEW:
+            raise ValueError(f"{self.name(table)} is a view; drop it to store the table instead")
         if self.is_stream_sink(table):
-            raise ValueError(f"{self.name(table)} is fed by a stream and cannot be changed in part")
+            raise ValueError(f"{self.name(table)} is fed by a stream, so no other job may write it")
 
 
 def _partition_values(table: Table, rows: DataFrame) -> list | None:

@@ -22,11 +22,11 @@ def ingest_new_files(
     """Append the raw trips of each new file to the raw trip table exactly once.
 
     Spark's file sink logs the files of each finished batch, and readers see only those. The table
-    must therefore be fed by this stream alone. ``warehouse.register`` refreshes a session's view.
+    must therefore be fed by this stream alone.
     """
     table = tables.RAW_TRIPS
-    if warehouse.is_stored(table) and not warehouse.is_stream_sink(table):
-        raise ValueError(f"{warehouse.name(table)} was loaded in batch; a stream would hide its rows")
+    if warehouse.has_folder(table) and not warehouse.is_stream_sink(table):
+        raise ValueError(f"{warehouse.name(table)} was loaded in batch; a stream would hide that")
     writer = (
         raw_trips(landed)
         .writeStream.format("parquet")
