@@ -6,6 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,12 @@ from fareweather.plans.catalog import TOPICS, all_queries, topic_queries
 from fareweather.session import build_session, local_session
 from fareweather.sources import tables
 from fareweather.sources.streams import read_response_stream, read_trip_stream
-from fareweather.sources.trip_files import read_month_catalog, read_trip_folder, read_trip_table
+from fareweather.sources.trip_files import (
+    ANY_FILE,
+    read_month_catalog,
+    read_trip_folder,
+    read_trip_table,
+)
 from fareweather.sources.warehouse import Warehouse
 from fareweather.sources.weather_files import read_weather_days, read_weather_responses
 from fareweather.streaming import trips as trip_streams
@@ -46,7 +52,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "Parquet table of all trips, with file_month"},
     "--catalog": {"required": True, "help": "Parquet table of the months that can be landed"},
     "--landing": {"required": True, "help": "folder of monthly trip files"},
-    "--starting-with": {"default": "", "help": "read only the trip files with this name prefix"},
+    "--pattern": {"default": ANY_FILE, "help": "names of the trip files (default: %(default)s)"},
     "--responses": {"required": True, "help": "Parquet file or folder of weather responses"},
     "--weather-days": {"help": "files of daily readings to load instead of the ingested weather"},
     "--output": {"required": True, "help": "folder to write to"},
@@ -73,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.handler(args) or 0
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         logger.error("%s", error)
         return EXIT_BAD_INPUT
 
@@ -109,7 +115,7 @@ def _warehouse(args: Namespace) -> Warehouse:
 
 
 def _landed(args: Namespace) -> DataFrame:
-    return read_trip_folder(_spark(args), args.landing, args.starting_with)
+    return read_trip_folder(_spark(args), args.landing, args.pattern)
 
 
 def _landed_weather(args: Namespace) -> DataFrame:
@@ -144,7 +150,7 @@ def _ingest_weather(args: Namespace) -> None:
     weather.ingest_weather(_warehouse(args), responses, LABEL_SCHEMES[args.labels])
 
 
-@_command("load-trips", "--warehouse", "--landing", "--starting-with")
+@_command("load-trips", "--warehouse", "--landing", "--pattern")
 def _load_trips(args: Namespace) -> None:
     """Replace the raw trip table."""
     loading.load_raw_trips(_warehouse(args), _landed(args))
@@ -156,7 +162,7 @@ def _load_weather(args: Namespace) -> None:
     loading.load_raw_weather(_warehouse(args), _landed_weather(args))
 
 
-@_command("load", "--warehouse", "--landing", "--starting-with", "--weather-days", "--site")
+@_command("load", "--warehouse", "--landing", "--pattern", "--weather-days", "--site")
 def _load(args: Namespace) -> None:
     """Replace both raw tables and print the quality report."""
     _show(loading.load_warehouse(_warehouse(args), _landed(args), _landed_weather(args)))
@@ -205,20 +211,20 @@ def _refresh(args: Namespace) -> None:
     )
 
 
-@_command("replace-months", "--warehouse", "--landing", "--starting-with")
+@_command("replace-months", "--warehouse", "--landing", "--pattern")
 def _replace_months(args: Namespace) -> None:
     """Put corrected and new monthly files into the raw trip table."""
     _show(loading.replace_months(_warehouse(args), _landed(args)).orderBy("file_month"))
 
 
-@_command("start-incremental-mart", "--warehouse", "--landing", "--starting-with")
+@_command("start-incremental-mart", "--warehouse", "--landing", "--pattern")
 def _start_incremental_mart(args: Namespace) -> None:
     """Rebuild the daily mart from all monthly files, ready for update-mart."""
     warehouse = _warehouse(args)
     marts.start_incremental_mart(warehouse, _landed(args), warehouse.read(tables.RAW_WEATHER))
 
 
-@_command("update-mart", "--warehouse", "--landing", "--starting-with")
+@_command("update-mart", "--warehouse", "--landing", "--pattern")
 def _update_mart(args: Namespace) -> None:
     """Rebuild only the mart's dates that corrected and new monthly files touch."""
     warehouse = _warehouse(args)
@@ -250,19 +256,19 @@ def _quarantine_weather(args: Namespace) -> None:
     _show(rejected.groupBy("reason").count())
 
 
-@_command("quarantine-trips", "--warehouse", "--landing", "--starting-with")
+@_command("quarantine-trips", "--warehouse", "--landing", "--pattern")
 def _quarantine_trips(args: Namespace) -> None:
     """Rebuild the table of rejected trips."""
     _show(loading.quarantine_trips(_warehouse(args), _landed(args)).groupBy("reason").count())
 
 
-@_command("store-by-date", "--warehouse", "--landing", "--starting-with")
+@_command("store-by-date", "--warehouse", "--landing", "--pattern")
 def _store_by_date(args: Namespace) -> None:
     """Rebuild the staged trips with one folder per pickup date."""
     loading.store_trips_by_date(_warehouse(args), _landed(args))
 
 
-@_command("build-zone-mart", "--warehouse", "--landing", "--starting-with")
+@_command("build-zone-mart", "--warehouse", "--landing", "--pattern")
 def _build_zone_mart(args: Namespace) -> None:
     """Rebuild the daily mart at pickup zone grain."""
     warehouse = _warehouse(args)

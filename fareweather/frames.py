@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fareweather.schemas import Columns, ddl
 from fareweather.session import shared_folder
+from fareweather.sources.storage import Storage
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -83,6 +84,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame as Parquet in the shared folder for a block that reads it many times.
+
+    Unlike with a cache, losing an executor then never means scanning the trips again.
+    """
+    spark = frame.sparkSession
+    with Storage(spark).temporary_path(shared_folder(spark)) as folder:
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def runs_on_executors(function: Callable) -> Callable:
     """Send a function's code along with its tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

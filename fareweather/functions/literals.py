@@ -1,6 +1,6 @@
 """Python values and lookup tables as SQL text."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 # Inclusive range of each label; an upper end of None leaves the range open.
 LabelRanges = Mapping[str, tuple[int, int | None]]
@@ -17,6 +17,11 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def text_at(place: str, texts: Sequence[str]) -> str:
+    """Look up one of ``texts`` by its ``place``, counted from 0."""
+    return f"string(get(array({', '.join(map(text, texts))}), {place}))"
+
+
 def label_by_range(value: str, ranges: LabelRanges, default: str) -> str:
     """Give the label of the first range that holds ``value``; else, and for null, ``default``."""
     branches = []

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.frames import distinct_values
+from fareweather.session import run_together
 from fareweather.sources.storage import SUCCESS_MARKER, Storage
 
 logger = logging.getLogger(__name__)
@@ -48,21 +49,13 @@ def land_trip_files(
     """
     storage = Storage(source.sparkSession)
     selected = select_months(catalog, months)
-    missing = [
-        month
-        for month in selected
-        if not storage.exists(f"{month_path(folder, month)}/{SUCCESS_MARKER}")
-    ]
+    missing = [month for month in selected if not storage.is_complete(month_path(folder, month))]
     if missing:
         _write_months(source, missing, folder, storage)
 
-    rows = {}
-    if selected:
-        reader = source.sparkSession.read.schema("file_month string")
-        landed = reader.parquet(*(month_path(folder, month) for month in selected))
-        rows = dict(landed.groupBy("file_month").count().collect())
+    rows = _count_rows(source.sparkSession, folder, selected)
     report = [
-        LandedMonth(month, "landed" if month in missing else "skipped", rows.get(month, 0))
+        LandedMonth(month, "landed" if month in missing else "skipped", rows[month])
         if month in selected
         else LandedMonth(month, "unknown", None)
         for month in dict.fromkeys(months or selected)
@@ -85,3 +78,9 @@ def _write_months(source: DataFrame, months: list[str], folder: str, storage: St
             else:
                 rows.where(F.col("file_month") == month).write.parquet(target, mode="overwrite")
             storage.touch(f"{target}/{SUCCESS_MARKER}")
+
+
+def _count_rows(spark: SparkSession, folder: str, months: list[str]) -> dict[str, int]:
+    """Count the rows of landed months. Spark answers that from the footers alone."""
+    files = (spark.read.schema("file_month string").parquet(month_path(folder, m)) for m in months)
+    return dict(zip(months, run_together(spark, [file.count for file in files]), strict=True))

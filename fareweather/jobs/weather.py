@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.frames import cached, named
+from fareweather.frames import cached, named, temporary_table
 from fareweather.functions.literals import LabelRanges
 from fareweather.functions.weather import DEFAULT_LABELS
 from fareweather.operators.staging import label_weather
@@ -45,7 +45,7 @@ def ingest_weather(
     matter. Other months stay as they are. Invalid responses go to the quarantine table.
     """
     with cached(_parse_lean(responses)) as parsed:
-        invalid = save_parsed_responses(warehouse, parsed, labels)
+        invalid = _save_parsed(warehouse, parsed, labels)
         covered = valid_responses(parsed).select(*_SITE_MONTH).distinct()
         saved = read_ingested_weather(warehouse).join(covered, _SITE_MONTH, "semi").count()
     logger.info("Saved %d weather rows in %s", saved, warehouse.name(tables.WEATHER_MONTHS))
@@ -57,26 +57,7 @@ def ingest_weather_batch(
 ) -> None:
     """Do the work of ``ingest_weather`` without reading the table back for a report."""
     with cached(_parse_lean(responses)) as parsed:
-        save_parsed_responses(warehouse, parsed, labels)
-
-
-def save_parsed_responses(warehouse: Warehouse, parsed: DataFrame, labels: LabelRanges) -> int:
-    """Merge the valid responses into the stored months, and count and set aside the others."""
-    valid = valid_responses(parsed)
-
-    def replace_outdated_months(stored: DataFrame) -> DataFrame:
-        stamps = stored.groupBy(*_SITE_MONTH).agg(*named(stored_stamp=f"max({_STAMP})"))
-        newer = (
-            latest(valid, _SITE_MONTH, RESPONSE_ORDER)
-            .join(stamps, _SITE_MONTH, "left")
-            .where(f"stored_stamp IS NULL OR {_STAMP} >= stored_stamp")
-            .drop("stored_stamp")
-        )
-        days = label_weather(flatten_days(newer, keep_empty=True), labels).drop("position")
-        return stored.join(newer, _SITE_MONTH, "anti").unionByName(days)
-
-    warehouse.merge(tables.WEATHER_MONTHS, valid, replace_outdated_months)
-    return set_aside(warehouse, invalid_responses(parsed))
+        _save_parsed(warehouse, parsed, labels)
 
 
 def set_aside(warehouse: Warehouse, invalid: DataFrame) -> int:
@@ -101,7 +82,7 @@ def upsert_weather_days(warehouse: Warehouse, responses: DataFrame) -> DataFrame
     An older reading never overwrites a newer one, so loads can come in any order or twice.
     """
     table = tables.CURRENT_WEATHER
-    with cached(current_readings(responses)) as readings:
+    with temporary_table(current_readings(responses)) as readings:
 
         def keep_latest(stored: DataFrame) -> DataFrame:
             return latest(stored.unionByName(readings), ["site", "weather_date"], RESPONSE_ORDER)
@@ -125,3 +106,22 @@ def quarantine_weather_responses(warehouse: Warehouse, responses: DataFrame) ->
 def _parse_lean(responses: DataFrame) -> DataFrame:
     """Parse responses and let go of the valid ones' bodies, which need not be cached."""
     return parse_responses(responses).withColumn("body", F.expr("if(is_valid, NULL, body)"))
+
+
+def _save_parsed(warehouse: Warehouse, parsed: DataFrame, labels: LabelRanges) -> int:
+    """Merge the valid responses into the stored months, and count and set aside the others."""
+    valid = valid_responses(parsed)
+
+    def replace_outdated_months(stored: DataFrame) -> DataFrame:
+        stamps = stored.groupBy(*_SITE_MONTH).agg(*named(stored_stamp=f"max({_STAMP})"))
+        newer = (
+            latest(valid, _SITE_MONTH, RESPONSE_ORDER)
+            .join(stamps, _SITE_MONTH, "left")
+            .where(f"stored_stamp IS NULL OR {_STAMP} >= stored_stamp")
+            .drop("stored_stamp")
+        )
+        days = label_weather(flatten_days(newer, keep_empty=True), labels).drop("position")
+        return stored.join(newer, _SITE_MONTH, "anti").unionByName(days)
+
+    warehouse.merge(tables.WEATHER_MONTHS, valid, replace_outdated_months)
+    return set_aside(warehouse, invalid_responses(parsed))

@@ -63,10 +63,11 @@ def weather_causal_effect(clean: DataFrame, weather: DataFrame) -> DataFrame:
         effect = f"try_divide({y}_on_{axes[0]}, {double(weather_norm)})"
         caused = f"{effect} * {bad_days}"
         if_fair = f"{y}_if_bad - {caused}"
+        relative = f"if({if_fair} > {_NEGLIGIBLE}, {percentage(caused, if_fair)}, NULL)"
         results |= {
             f"{y}_effect": effect,
             f"{y}_std_error": f"try_divide({noise}, {double(weather_norm)})",
-            f"{y}_effect_pct": f"if({if_fair} > {_NEGLIGIBLE}, {percentage(caused, if_fair)}, NULL)",
+            f"{y}_effect_pct": relative,
             f"{y}_caused": caused,
         }
     return (

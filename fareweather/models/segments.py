@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame
 
-from fareweather.frames import local_frame, named
+from fareweather.frames import extend, local_frame, named
 from fareweather.functions.literals import double
 from fareweather.functions.trips import minutes
 
@@ -14,7 +14,7 @@ AXES = {
 }
 
 # The cleaning bounds span under 7 log units per axis, so this grid has at most 70**3 cells.
-_CELL_WIDTH = 0.1
+_CELL = {f"{axis}_cell": f"floor({axis} * 10)" for axis in AXES}
 _RESTARTS = 8
 _MAX_LLOYD_STEPS = 100
 
@@ -33,7 +33,7 @@ def trip_segments(clean: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
         members = _count_members(points, centres)
     if len(members) < segments:
         # The grid cannot tell these trips apart. Real points are centres that are never empty.
-        centres = _in_order(np.array(points.distinct().orderBy(*AXES).take(segments)))
+        centres = _in_order(_distinct_points(points, segments))
         members = _count_members(points, centres)
     return local_frame(
         clean.sparkSession,
@@ -44,13 +44,20 @@ def trip_segments(clean: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
 
 def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Return the mean point and the trips of each occupied grid cell, in a fixed order."""
-    places = {f"{axis}_cell": f"floor({axis} / {double(_CELL_WIDTH)})" for axis in AXES}
     means = {axis: f"avg({axis})" for axis in AXES}
-    cells = points.groupBy(*named(**places)).agg(*named(n="count(*)", **means)).toArrow()
-    cells = cells.sort_by([(place, "ascending") for place in places])
+    cells = points.groupBy(*named(**_CELL)).agg(*named(n="count(*)", **means)).toArrow()
+    cells = cells.sort_by([(place, "ascending") for place in _CELL])
     return np.column_stack([cells[axis].to_numpy() for axis in AXES]), cells["n"].to_numpy()
 
 
+def _distinct_points(points: DataFrame, count: int) -> np.ndarray:
+    """Return up to ``count`` different points, from as many grid cells as possible."""
+    in_cell = f"PARTITION BY {', '.join(_CELL.values())} ORDER BY {', '.join(AXES)}"
+    firsts = extend(points.distinct(), turn=f"row_number() OVER ({in_cell})")
+    firsts = firsts.where(f"turn <= {count}").orderBy("turn", *AXES)
+    return np.array(firsts.select(*AXES).take(count))
+
+
 def _in_order(log_centres: np.ndarray) -> list[list[float]]:
     """Return centres in miles, minutes and dollars, ascending."""
     return sorted(np.exp(log_centres).tolist())

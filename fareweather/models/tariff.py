@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from fareweather.frames import cached, extend, local_frame, named
+from fareweather.frames import extend, local_frame, named, temporary_table
 from fareweather.functions.trips import minutes
 
 STANDARD_RATE_CODE = 1
@@ -44,7 +44,7 @@ def robust_fare_tariff(clean: DataFrame) -> DataFrame:
     barely move them. One pass over the distinct (miles, minutes, fare) points tries several steps
     for all months at once and returns a few sums for each; about six passes reach the minimum.
     """
-    points = (
+    counted = (
         clean.where(f"ratecodeid = {STANDARD_RATE_CODE}")
         .groupBy(
             "file_month",
@@ -52,7 +52,7 @@ def robust_fare_tariff(clean: DataFrame) -> DataFrame:
         )
         .agg(*named(n="count(*)"))
     )
-    with cached(points):
+    with temporary_table(counted) as points:
         start = extend(points, trial="0", **dict.fromkeys(RATES, "0D"))
         best = {month: trials[0] for month, trials in _evaluate(start).items()}
         improving = set(best)

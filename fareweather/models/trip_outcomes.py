@@ -15,7 +15,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 
-from fareweather.frames import cached, extend, named
+from fareweather.frames import extend, named, temporary_table
 from fareweather.functions.clock import is_weekend
 from fareweather.functions.literals import double
 from fareweather.functions.trips import PAID_BY_CARD, minutes, time_of_day
@@ -50,13 +50,13 @@ class _TripModel:
         trips = extend(with_weather, **self.numbers, **labels)
         # A test on the stored pickup time lets each scan skip the other side's row groups.
         is_known = f"{PICKUP} < TIMESTAMP_NTZ '{cutoff} 00:00:00'"
-        cells = (
+        known = (
             trips.where(is_known)
             .groupBy(*self.numbers, *self.categories)
             .agg(*named(label=f"avg({self.target})", trips="count(*)"))
         )
         later = trips.where(f"NOT {is_known}")
-        with cached(cells):
+        with temporary_table(known) as cells:
             known_trips = cells.selectExpr("sum(trips)").first()[0]
             if not known_trips:
                 return extend(later, prediction=double(self.untrained_prediction))

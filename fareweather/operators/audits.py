@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather import schemas
-from fareweather.frames import broadcast_if_small, distinct_values, extend, materialize, named
+from fareweather.frames import broadcast_if_small, distinct_values, extend, local_frame, named
 from fareweather.functions.clock import month_key
-from fareweather.functions.literals import double
+from fareweather.functions.literals import double, text_at
 from fareweather.functions.numeric import total
 from fareweather.functions.weather import is_bad_weather
 from fareweather.operators.cleaning import IS_RAW, PICKUP_DATE, filter_positive, is_clean
@@ -25,6 +25,8 @@ CHARGES = (
 )
 HALF_A_CENT = 0.005
 
+_IS_TRIP_OR_REFUND = f"{is_clean()} OR total_amount < 0"
+
 
 def reconcile_layers(landed: DataFrame, weather: DataFrame) -> DataFrame:
     """Account for each monthly file's rows and revenue from landing to the mart.
@@ -99,22 +101,25 @@ def weather_coverage_audit(clean: DataFrame, weather: DataFrame) -> DataFrame:
 def duplicate_trips(landed: DataFrame) -> DataFrame:
     """Find meter records that were delivered more than once, within a file or across files.
 
-    A first pass shuffles only a 64-bit fingerprint per row. Just the rows whose fingerprint
-    repeats are then compared column by column, so a collision cannot pass for a copy.
+    The monthly files are numbered, and those that hold a record are gathered as bits. Unlike a
+    distinct count, that takes a single shuffle, before which a flood of copies is already merged.
     """
-    record = list(schemas.METER_RECORD)
-    marked = extend(landed, fingerprint=f"xxhash64({', '.join(record)})")
-    repeated = materialize(marked.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    suspects = marked.join(broadcast_if_small(repeated, repeated.count()), "fingerprint", "semi")
+    months = distinct_values(landed, "file_month")
+    numbers = local_frame(
+        landed.sparkSession, enumerate(months), {"file": "int", "file_month": "string"}
+    )
+    files_per_word = (
+        f"bit_count(bit_or(if(file div 64 = {word}, shiftleft(1L, file - {64 * word}), 0L)))"
+        for word in range(len(months) // 64 + 1)
+    )
     return (
-        suspects.groupBy(*record, "file_month")
-        .agg(*named(copies_in_file="count(*)"))
-        .groupBy(*record)
+        landed.join(broadcast_if_small(numbers, len(months)), "file_month")
+        .groupBy(*schemas.METER_RECORD)
         .agg(
             *named(
-                copies="sum(copies_in_file)",
-                source_files="count(*)",
-                first_file_month="min(file_month)",
+                copies="count(*)",
+                source_files=f"bigint({' + '.join(files_per_word)})",
+                first_file_month=text_at("min(file)", months),
             )
         )
         .where("copies > 1")
@@ -170,27 +175,51 @@ def fare_component_audit(landed: DataFrame, tolerance: float = HALF_A_CENT) -> D
 
 
 def refunded_revenue(landed: DataFrame) -> DataFrame:
-    """Show by how much refunds, which loading drops, leave each day's revenue overstated.
-
-    A refund repeats a trip's vendor, times and zones with the opposite total, and cancels at most
-    one trip. Counting both kinds per key pairs them without a join, however many are alike.
-    """
-    alike = (
-        landed.where(f"{is_clean()} OR total_amount < 0")
-        .groupBy("vendorid", PICKUP, DROPOFF, *ROUTE, *named(amount="abs(total_amount)"))
-        .agg(*named(paid="count_if(total_amount > 0)", refunds="count_if(total_amount < 0)"))
-        .where("paid > 0")
-    )
+    """Show by how much refunds, which loading drops, leave each day's revenue overstated."""
+    alike = _pair_with_refunds(landed.where(_IS_TRIP_OR_REFUND))
     return alike.groupBy(*named(pickup_date=PICKUP_DATE)).agg(
         *named(
             trips="sum(paid)",
             gross_revenue="sum(paid * amount)",
-            refunded_trips="sum(least(paid, refunds))",
-            refunded_revenue="sum(least(paid, refunds) * amount)",
+            refunded_trips="sum(cancelled)",
+            refunded_revenue="sum(cancelled * amount)",
+        )
+    )
+
+
+def net_daily_revenue(landed: DataFrame) -> DataFrame:
+    """Give each day's trips and revenue as loaded, and net of both copies and refunds.
+
+    Copies go first, so a refund that was delivered twice still cancels only one trip.
+    """
+    records = landed.where(_IS_TRIP_OR_REFUND).groupBy(*schemas.METER_RECORD).count()
+    alike = _pair_with_refunds(records, loaded=total("count", "total_amount > 0"))
+    return alike.groupBy(*named(pickup_date=PICKUP_DATE)).agg(
+        *named(
+            loaded_trips="sum(loaded)",
+            surplus_copies="sum(loaded - paid)",
+            refunded_trips="sum(cancelled)",
+            net_trips="sum(paid - cancelled)",
+            loaded_revenue="sum(loaded * amount)",
+            net_revenue="sum((paid - cancelled) * amount)",
         )
     )
 
 
+def _pair_with_refunds(rows: DataFrame, **aggregates: str) -> DataFrame:
+    """Count per set of alike trips how many were ``paid`` and how many refunds ``cancelled``.
+
+    A refund repeats a trip's vendor, times and zones with the opposite total, and cancels at most
+    one trip. Counting both kinds per key pairs them without a join, however many are alike.
+    """
+    paid, refunds = "count_if(total_amount > 0)", "count_if(total_amount < 0)"
+    return (
+        rows.groupBy("vendorid", PICKUP, DROPOFF, *ROUTE, *named(amount="abs(total_amount)"))
+        .agg(*named(paid=paid, cancelled=f"least({paid}, {refunds})", **aggregates))
+        .where("paid > 0")
+    )
+
+
 def _weather_rows_by_date(weather: DataFrame) -> DataFrame:
     return weather.groupBy(*named(pickup_date="weather_date")).agg(
         *named(weather_rows="count(*)", bad_rows=f"count_if({is_bad_weather()})")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fareweather import schemas
 from fareweather.frames import distinct_values, local_frame, materialize, named, union_all
 from fareweather.functions.clock import midnight
-from fareweather.functions.literals import text
+from fareweather.functions.literals import text, text_at
 from fareweather.functions.numeric import percentage, round_measure, total
 from fareweather.functions.trips import PAID_BY_CARD
 from fareweather.operators.cleaning import IS_RAW
@@ -101,7 +101,7 @@ def trip_column_profile(
     cells = landed.selectExpr("file_month", _one_row_per_column(columns))
     return (
         value_counts(cells, ["file_month", "place"], "value")
-        .groupBy("file_month", *named(column_name=_name_at_place(columns)))
+        .groupBy("file_month", *named(column_name=text_at("place", columns)))
         .agg(
             *named(
                 row_count="sum(n)",
@@ -146,7 +146,8 @@ def monthly_distribution_drift(clean: DataFrame) -> DataFrame:
         side_by_side, keys, "value", "floor(ln(value) * 32)", counts=["later", "previous"]
     )
     return running.groupBy(
-        *named(file_month="later_month", measure=_name_at_place(list(MEASURES))), "previous_month"
+        *named(file_month="later_month", measure=text_at("place", list(MEASURES))),
+        "previous_month",
     ).agg(
         *named(
             trips="max(later_in_all)",
@@ -175,7 +176,3 @@ def _one_row_per_column(columns: Sequence[str]) -> str:
     """Unpivot to (place, value). A number is a cheaper grouping key than the column's name."""
     values = ", ".join(f"double({column})" for column in columns)
     return f"posexplode(array({values})) AS (place, value)"
-
-
-def _name_at_place(names: Sequence[str]) -> str:
-    return f"array({', '.join(map(text, names))})[place]"

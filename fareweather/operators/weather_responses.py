@@ -135,6 +135,27 @@ def site_monthly_weather(responses: DataFrame) -> DataFrame:
     )
 
 
+def weather_fetch_gaps(responses: DataFrame) -> DataFrame:
+    """List each site's runs of requested dates that still lack a complete latest reading.
+
+    Each row is one request to make again. Unlike the quarantine, it leaves out failures that
+    another response made up for, and includes days that came with nulls.
+    """
+    requested = (
+        responses.where("start_date <= end_date")
+        .selectExpr("site", "explode(sequence(start_date, end_date)) AS weather_date")
+        .distinct()
+    )
+    complete = current_readings(responses).dropna(subset=list(schemas.WEATHER_READING))
+    run = "unix_date(weather_date) - row_number() OVER (PARTITION BY site ORDER BY weather_date)"
+    return (
+        extend(requested.join(complete, ["site", "weather_date"], "anti"), run=run)
+        .groupBy("site", "run")
+        .agg(*named(start_date="min(weather_date)", end_date="max(weather_date)", days="count(*)"))
+        .drop("run")
+    )
+
+
 def _struct_of_arrays(element_types: Mapping[str, str]) -> str:
     fields = (f"{name}: array<{sql_type}>" for name, sql_type in element_types.items())
     return f"struct<{', '.join(fields)}>"

@@ -8,8 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.frames import extend, materialize, named, runs_on_executors
+from fareweather.functions.clock import hour_of_day
 from fareweather.functions.literals import double
 from fareweather.operators.cleaning import HAS_ROUTE
+from fareweather.schemas import DROPOFF
+
+
+def zone_net_flow(clean: DataFrame) -> DataFrame:
+    """Count the cabs that leave and reach each zone in each hour of the day.
+
+    Empty cabs pile up where ``net_inflow`` is positive, and must be brought in where it is
+    negative. A dropoff counts in its own hour.
+    """
+    leaves = "pulocationid, pickup_hour, 1, 0"
+    arrives = f"dolocationid, {hour_of_day(DROPOFF)}, 0, 1"
+    return (
+        clean.where(HAS_ROUTE)
+        .selectExpr(f"stack(2, {leaves}, {arrives}) AS (zone_id, hour_of_day, leaving, arriving)")
+        .groupBy("zone_id", "hour_of_day")
+        .agg(
+            *named(
+                pickups="sum(leaving)",
+                dropoffs="sum(arriving)",
+                net_inflow="sum(arriving) - sum(leaving)",
+            )
+        )
+    )
 
 
 def zone_flow_rank(
@@ -30,10 +54,11 @@ def zone_flow_rank(
         .groupBy(*named(origin="pulocationid", destination="dolocationid"))
         .agg(*named(trips="count(*)"))
     )
+    both_ends = "stack(2, origin, trips, 0L, destination, 0L, trips)"
     zones = (
-        routes.selectExpr("stack(2, origin, trips, 0L, destination, 0L, trips) AS (zone_id, out, in)")
+        routes.selectExpr(f"{both_ends} AS (zone_id, leaving, arriving)")
         .groupBy("zone_id")
-        .agg(*named(pickups="sum(out)", dropoffs="sum(in)"))
+        .agg(*named(pickups="sum(leaving)", dropoffs="sum(arriving)"))
     )
     blocks = max(math.ceil(zones.count() / block_zones), 1)
 

@@ -81,6 +81,11 @@ def refunded_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.refunded_revenue(Inputs(spark, data_dir).landed)
 
 
+def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each day's trips and revenue once both copies and refunded trips are taken out."""
+    return audits.net_daily_revenue(Inputs(spark, data_dir).landed)
+
+
 def zone_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fares beyond the box plot fences of each pickup zone."""
     return outliers.zone_fare_outliers(Inputs(spark, data_dir).clean)

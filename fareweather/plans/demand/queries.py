@@ -42,6 +42,11 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.peak_concurrent_trips(Inputs(spark, data_dir).clean)
 
 
+def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which zones and hours empty cabs pile up, and where they run short."""
+    return zone_flow.zone_net_flow(Inputs(spark, data_dir).clean)
+
+
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank zones by where cabs end up if each takes its next fare where it dropped off."""
     return zone_flow.zone_flow_rank(Inputs(spark, data_dir).clean)

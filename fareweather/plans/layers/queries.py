@@ -10,14 +10,13 @@ from fareweather.operators.cleaning import project_trip_columns
 from fareweather.plans.inputs import Inputs
 from fareweather.session import new_work_folder
 from fareweather.sources import tables
-from fareweather.sources.trip_files import read_trip_files
+from fareweather.sources.trip_files import list_trip_files, read_trip_files
 from fareweather.sources.warehouse import Warehouse
 
 
 def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the folder's old and new monthly files, whose column types differ, as one table."""
-    inputs = Inputs(spark, data_dir)
-    paths = [inputs.path("taxi_trips"), inputs.path("incoming_trips")]
+    paths = list_trip_files(spark, data_dir, "*_trips.parquet")
     return project_trip_columns(read_trip_files(spark, paths))
 
 

@@ -61,3 +61,8 @@ def bad_weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_monthly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report days covered, mean high, precipitation and bad days per site and month."""
     return weather_responses.site_monthly_weather(Inputs(spark, data_dir).responses)
+
+
+def weather_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each site's date ranges that were requested but still lack complete readings."""
+    return weather_responses.weather_fetch_gaps(Inputs(spark, data_dir).responses)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,12 +41,29 @@ def build_session(
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a single-machine session that spreads even small files over all ``cores``."""
-    small_data = {
+    """Return a single-machine session, tuned for short runs over small files."""
+    local_settings = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # Compiling dominates short runs. These two let all queries and streams share their code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
-    return build_session(f"local[{cores}]", {**small_data, **(settings or {})})
+    return build_session(f"local[{cores}]", {**local_settings, **(settings or {})})
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -43,6 +43,11 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_complete(self, path: str) -> bool:
+        """Tell whether a path is a plain file, or a folder that has its success marker."""
+        system, location = self._locate(path)
+        return system.isFile(location) or self.exists(f"{path}/{SUCCESS_MARKER}")
+
     def entries(self, folder: str) -> list[Entry]:
         """List a folder by name, without the entries that Spark hides; empty if it is missing."""
         return sorted(self._visible_entries(folder))

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from fareweather import schemas
 from fareweather.frames import extend, union_all
 from fareweather.schemas import Columns
 from fareweather.session import run_together
-from fareweather.sources.storage import SUCCESS_MARKER, Storage
+from fareweather.sources.storage import Storage
+
+ANY_FILE = "*.parquet"
 
 _MONTH_IN_PATH = "regexp_extract(_metadata.file_path, '.*([0-9]{4}-[0-9]{2})[.]parquet', 1)"
 
@@ -19,26 +22,16 @@ class MissingColumnError(ValueError):
     """A trip file lacks a column that the raw layer needs."""
 
 
-def landed_files(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """List the complete ``<prefix>*.parquet`` files of a folder.
+def list_trip_files(spark: SparkSession, folder: str, pattern: str = ANY_FILE) -> list[str]:
+    """List the files of a folder whose names match a shell-style ``pattern``."""
+    return [e.path for e in Storage(spark).entries(folder) if fnmatchcase(e.name, pattern)]
 
-    A folder of parts is complete once it has its success marker.
-    """
-    storage = Storage(spark)
-    return [
-        entry.path
-        for entry in storage.entries(folder)
-        if entry.name.startswith(prefix)
-        and entry.name.endswith(".parquet")
-        and (not entry.is_folder or storage.exists(f"{entry.path}/{SUCCESS_MARKER}"))
-    ]
-
-
-def read_trip_folder(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
-    """Read all complete monthly files of a folder as one table; see ``read_trip_files``."""
-    paths = landed_files(spark, folder, prefix)
+
+def read_trip_folder(spark: SparkSession, folder: str, pattern: str = ANY_FILE) -> DataFrame:
+    """Read the fully written files of a landing folder as one table; see ``read_trip_files``."""
+    paths = list(filter(Storage(spark).is_complete, list_trip_files(spark, folder, pattern)))
     if not paths:
-        raise FileNotFoundError(f"No trip file matches {folder}/{prefix}*.parquet")
+        raise FileNotFoundError(f"No trip file matches {folder}/{pattern}")
     return read_trip_files(spark, paths)
 
 

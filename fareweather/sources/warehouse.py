@@ -73,7 +73,7 @@ class Warehouse:
         kind = self._kind_in_catalog(table)
         if kind != _VIEW:
             is_sink = self.is_stream_sink(table)
-            if not (is_sink or self.storage.exists(f"{self.location(table)}/{SUCCESS_MARKER}")):
+            if not (is_sink or self.storage.is_complete(self.location(table))):
                 raise FileNotFoundError(f"Table {self.name(table)} has not been fully written")
             if is_sink or not kind:
                 self._register(table)
@@ -163,18 +163,19 @@ class Warehouse:
         read more than once and should be cached.
         """
         self.finish_interrupted_merges(table)
-        touched = _partition_values(table, changes)
-        if touched == [] and self.has_folder(table):
-            return
-        merged = schemas.conform(rewrite(self.stored_rows(table, touched)), table.columns)
         if not self.has_folder(table):
-            self.replace(table, merged)
+            self.replace(table, rewrite(self.stored_rows(table)))
+            return
+        touched = distinct_values(changes, table.partitioning.expression)
+        if not touched:
+            self.mark_written(table)
             return
+        merged = schemas.conform(rewrite(self.stored_rows(table, touched)), table.columns)
         folder, name = self._merge_folder(table), uuid.uuid4().hex
         with self.storage.temporary_path(folder, name) as copy:
             merged.write.parquet(copy)
             saved = self._read_copy(table, copy)
-            emptied = set(touched or ()).difference(_partition_values(table, saved) or ())
+            emptied = set(touched).difference(distinct_values(saved, table.partitioning.expression))
             with self.storage.temporary_path(folder, f"{name}.ready") as marker:
                 self.storage.touch(marker)
                 self.replace_partitions(table, saved, emptied)
@@ -239,11 +240,6 @@ class Warehouse:
             raise ValueError(f"{self.name(table)} is fed by a stream, so no other job may write it")
 
 
-def _partition_values(table: Table, rows: DataFrame) -> list | None:
-    """Return the partitions that rows fall into; None stands for an unpartitioned table."""
-    return distinct_values(rows, table.partitioning.expression) if table.partitioning else None
-
-
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     """Cast rows to a table's columns and lay them out as the table declares."""
     rows = schemas.conform(rows, table.columns)

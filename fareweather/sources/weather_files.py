@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather import schemas
+from fareweather.schemas import WEATHER_READING
 
 
 def read_weather_days(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed files of daily readings from a file, folder or glob. Nothing is filtered."""
-    return spark.read.schema(schemas.ddl(schemas.WEATHER_DAY)).parquet(path)
+    """Read landed files of daily readings from a file, folder or glob. Nothing is filtered.
+
+    A file may call its day ``weather_date`` or just ``date``.
+    """
+    stored = spark.read.schema(schemas.ddl({**schemas.WEATHER_DAY, "date": "date"})).parquet(path)
+    return stored.selectExpr("coalesce(weather_date, date) AS weather_date", *WEATHER_READING)
 
 
 def read_weather_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -6,21 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fareweather.frames import cached
+from fareweather.session import session_settings
 from fareweather.sources.tables import Table
 from fareweather.sources.warehouse import Warehouse
 
+# State of one row per day or file fits in a few stores, however large the cluster is.
+FEW_STATE_PARTITIONS = 2
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start(
-    writer: DataStreamWriter, warehouse: Warehouse, table: Table, every: str | None
+    writer: DataStreamWriter,
+    warehouse: Warehouse,
+    table: Table,
+    every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query under the table's name and with the table's checkpoint."""
+    """Start a query under the table's name and with the table's checkpoint.
+
+    A query keeps one state store per shuffle partition, and copies that setting as it starts.
+    ``state_partitions`` sizes them for the state instead of for the session's largest shuffle.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        writer.queryName(warehouse.name(table))
-        .option("checkpointLocation", warehouse.checkpoint(table))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = writer.queryName(warehouse.name(table)).trigger(**trigger)
+    settings = {_SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+    with session_settings(warehouse.spark, settings):
+        return writer.start(checkpointLocation=warehouse.checkpoint(table))
 
 
 def start_upserting(
@@ -30,6 +42,7 @@ def start_upserting(
     keys: Sequence[str],
     every: str | None,
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    state_partitions: int = FEW_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """After each batch, upsert ``finish(the groups that it changed)`` into a table.
 
@@ -41,7 +54,7 @@ def start_upserting(
             warehouse.upsert(table, finish(changed), keys)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, warehouse, table, every)
+    return start(writer, warehouse, table, every, state_partitions)
 
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:

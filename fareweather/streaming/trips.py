@@ -13,7 +13,10 @@ from fareweather.operators.staging import stage_trips, stage_weather
 from fareweather.schemas import PICKUP, ZONE
 from fareweather.sources import tables
 from fareweather.sources.warehouse import Warehouse
-from fareweather.streaming.sinks import start, start_upserting
+from fareweather.streaming.sinks import FEW_STATE_PARTITIONS, start, start_upserting
+
+# A few hundred zones give about two million zone hours a year.
+MAX_ZONE_HOUR_STORES = 128
 
 
 def ingest_new_files(
@@ -62,7 +65,9 @@ def stream_zone_demand(
             *named(trips="count(*)", passengers="sum(passenger_count)", revenue="sum(total_amount)")
         )
     )
-    return start_upserting(hours, warehouse, tables.ZONE_HOURS, [ZONE, "hour_start"], every)
+    stores = min(warehouse.spark.sparkContext.defaultParallelism, MAX_ZONE_HOUR_STORES)
+    table, keys = tables.ZONE_HOURS, [ZONE, "hour_start"]
+    return start_upserting(hours, warehouse, table, keys, every, state_partitions=stores)
 
 
 def stream_quality_profile(
@@ -75,7 +80,7 @@ def stream_quality_profile(
         warehouse.replace(table, report)
 
     writer = profile_trip_files(landed).writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, warehouse, table, every)
+    return start(writer, warehouse, table, every, FEW_STATE_PARTITIONS)
 
 
 def stream_dedupe_trips(

@@ -105,7 +105,7 @@ def write_file(path: Path, rows: Iterable[Mapping], columns: Columns = schemas.T
 
 def landed(spark: SparkSession, trips: Iterable[Mapping]) -> DataFrame:
     """Return trips as landed rows."""
-    return spark.createDataFrame(arrow_table(trips, schemas.TRIP_FILE), schemas.ddl(schemas.TRIP_FILE))
+    return _frame(spark, trips, schemas.TRIP_FILE)
 
 
 def clean(spark: SparkSession, trips: Iterable[Mapping]) -> DataFrame:
@@ -115,18 +115,17 @@ def clean(spark: SparkSession, trips: Iterable[Mapping]) -> DataFrame:
 
 def weather(spark: SparkSession, days: Iterable[Mapping]) -> DataFrame:
     """Return daily readings with their labels."""
-    return label_weather(spark.createDataFrame(arrow_table(days, schemas.WEATHER_DAY)))
+    return label_weather(_frame(spark, days, schemas.WEATHER_DAY))
 
 
 def responses(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     """Return weather responses as a frame."""
-    columns = schemas.WEATHER_RESPONSE
-    return spark.createDataFrame(arrow_table(rows, columns), schemas.ddl(columns))
+    return _frame(spark, rows, schemas.WEATHER_RESPONSE)
 
 
 def catalog(spark: SparkSession, months: Iterable[str]) -> DataFrame:
     """Return a catalog of the given months."""
-    return spark.createDataFrame(arrow_table(_catalog_rows(months), schemas.MONTH_CATALOG))
+    return _frame(spark, _catalog_rows(months), schemas.MONTH_CATALOG)
 
 
 def write_data_dir(
@@ -175,5 +174,9 @@ def random_trips(
     return trips
 
 
+def _frame(spark: SparkSession, rows: Iterable[Mapping], columns: Columns) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, columns), schemas.ddl(columns))
+
+
 def _catalog_rows(months: Iterable[str]) -> list[dict]:
-    return [{"month_key": month, "source_url": f"https://trips.example/{month}"} for month in months]
+    return [{"month_key": key, "source_url": f"https://trips.example/{key}"} for key in months]

@@ -7,7 +7,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = ("taxi_trips", "incoming_trips", "weather_responses", "weather_days", "month_catalog")
+INPUT_TABLES = (
+    "taxi_trips",
+    "incoming_trips",
+    "weather_responses",
+    "weather_days",
+    "month_catalog",
+)
 
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
 
@@ -27,8 +33,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
     """Assert equal bags of rows, allowing doubles the noise of another summation order."""
-    found = sorted(rows_of(actual), key=_sort_key)
-    wanted = sorted(rows_of(expected) if isinstance(expected, DataFrame) else expected, key=_sort_key)
+    if isinstance(expected, DataFrame):
+        expected = rows_of(expected)
+    found, wanted = sorted(rows_of(actual), key=_sort_key), sorted(expected, key=_sort_key)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for left, right in zip(found, wanted):
         is_same = all(_same_value(a, b) for a, b in zip(left, right, strict=True))

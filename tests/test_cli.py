@@ -57,7 +57,7 @@ def test_single_steps_and_refresh_give_the_same_export(run, tmp_path, capsys):
 
 
 def test_the_not_null_test_sets_the_exit_code(run, capsys):
-    run("load-trips {warehouse} --landing {data} --starting-with taxi")
+    run("load-trips {warehouse} --landing {data} --pattern taxi*")
     run("check-not-null {warehouse} raw.trips fare_amount")
     run("check-not-null {warehouse} raw.trips tip_amount", expect=EXIT_TEST_FAILED)
     assert [line[:4] for line in capsys.readouterr().out.splitlines()] == ["PASS", "FAIL"]

@@ -69,8 +69,9 @@ def test_wall_clock_parts_ignore_clock_changes_and_the_epoch(apply):
         datetime(1969, 12, 31, 23, 59, 59, 500_000),
         datetime(1900, 2, 28, 13, 0, 0, 1),
     ]
+    epoch = datetime(1970, 1, 1)
     expected = {
-        clock.epoch_seconds("x"): [(t - datetime(1970, 1, 1)) // timedelta(seconds=1) for t in times],
+        clock.epoch_seconds("x"): [(t - epoch) // timedelta(seconds=1) for t in times],
         clock.calendar_date("x"): [t.date() for t in times],
         clock.hour_of_day("x"): [t.hour for t in times],
         clock.start_of_hour("x"): [t.replace(minute=0, second=0, microsecond=0) for t in times],

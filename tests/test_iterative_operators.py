@@ -73,4 +73,5 @@ def test_zone_ranks_equal_power_iteration(spark, data_dir):
 def test_zone_ranks_with_dead_ends_and_loops_in_any_number_of_blocks(spark, block_zones):
     routes = [(1, 2), (2, 1), (3, 3), (4, 1), (-7, 4), (None, 9), (9, None), *[(1, 5), (2, 6)] * 9]
     clean = builders.clean(spark, [trip(pulocationid=a, dolocationid=b) for a, b in routes])
-    assert_same_rows(zone_flow_rank(clean, block_zones=block_zones), rank_by_power_iteration(routes))
+    ranks = zone_flow_rank(clean, block_zones=block_zones)
+    assert_same_rows(ranks, rank_by_power_iteration(routes))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from fareweather import schemas
 from fareweather.jobs.landing import land_trip_files, month_path
 from fareweather.sources.storage import Storage
 from fareweather.sources.trip_files import read_trip_folder
@@ -44,6 +45,11 @@ def test_a_landed_month_is_never_touched_again(land, tmp_path):
     assert before.items() <= data_files(tmp_path).items()
 
 
+def test_a_plain_file_put_there_by_hand_counts_as_landed(land, tmp_path):
+    builders.write_file(tmp_path / "trips_2023-01.parquet", [trip()], schemas.RAW_TRIP)
+    assert land(["2023-01"]) == [("2023-01", "skipped", 1)]
+
+
 @pytest.mark.parametrize("step", ["move", "touch"])
 def test_a_half_written_month_does_not_count_as_landed(spark, land, tmp_path, step):
     with stopped_at(Storage, step, call=2):

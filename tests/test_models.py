@@ -65,7 +65,9 @@ def test_demand_factors_when_weather_cannot_be_told_from_the_month(spark, bad_mo
 
 
 @pytest.mark.parametrize(
-    ("data_dir", "limit"), [("small", 1.05), ("medium", 1.0), ("large", 0.95)], indirect=["data_dir"]
+    ("data_dir", "limit"),
+    [("small", 1.05), ("medium", 1.0), ("large", 0.95)],
+    indirect=["data_dir"],
 )
 def test_forecast_against_each_zones_mean(spark, data_dir, limit):
     inputs = Inputs(spark, data_dir)
@@ -123,7 +125,7 @@ def test_predictions_do_not_peek_at_what_they_predict(spark):
     trips, weather = random_trips(600), builders.weather(spark, AUTUMN_WEATHER)
     known = [row for row in trips if row[PICKUP].month == 9]
     later = [row for row in trips if row[PICKUP].month == 10]
-    changed = [{**row, DROPOFF: row[PICKUP] + timedelta(hours=2), "tip_amount": 0.0} for row in later]
+    changed = [{**t, DROPOFF: t[PICKUP] + timedelta(hours=2), "tip_amount": 0.0} for t in later]
     before, after = builders.clean(spark, trips), builders.clean(spark, known + changed)
     for model, outcome in (
         (trip_duration_model, "duration_minutes"),

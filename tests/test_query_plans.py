@@ -8,12 +8,11 @@ from fareweather.frames import MAX_BROADCAST_ROWS, broadcast_if_small
 from fareweather.operators.weather_history import weather_revision_history
 from fareweather.operators.weather_responses import current_readings
 from fareweather.plans.catalog import all_queries
-from fareweather.plans.definitions import sql_definition
 from fareweather.plans.inputs import Inputs
+from fareweather.session import session_settings
 from fareweather.sources.tables import Partitioning, Table
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_rows, rows_of
 from tests.faults import data_files
-from tests.settings import session_settings
 
 ONE_SCAN_QUERIES = """
     approx_distinct_routes approx_trip_quantiles bad_weather_spells card_share_series
@@ -23,7 +22,7 @@ ONE_SCAN_QUERIES = """
     split_by_weather tip_distribution top_routes trip_column_profile weather_coverage_audit
     weather_demand_correlation weather_demand_distribution weather_demand_lift
     weather_label_profile weather_lift_by_hour weather_lift_matched weekday_hour_profile
-    zone_fare_outliers
+    zone_fare_outliers zone_net_flow net_daily_revenue
 """.split()
 
 
@@ -75,9 +74,12 @@ def test_a_large_frame_gets_no_broadcast_hint(spark):
     assert broadcast_if_small(frame, MAX_BROADCAST_ROWS + 1) is frame
 
 
-@pytest.mark.parametrize("name", ["duplicate_trips", "route_weather_slowdown", "zone_fare_outliers"])
+@pytest.mark.parametrize(
+    "name", ["duplicate_trips", "speed_outlier_bounds", "trip_anomaly_scores", "zone_fare_outliers"]
+)
 def test_results_do_not_depend_on_broadcasts(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr("fareweather.frames.MAX_BROADCAST_ROWS", 0)
     query = all_queries()[name]
+    expected = rows_of(query(spark, odd_dir))
+    monkeypatch.setattr("fareweather.frames.MAX_BROADCAST_ROWS", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(query(spark, odd_dir), sql_definition(query), odd_dir)
+        assert_same_rows(query(spark, odd_dir), expected)

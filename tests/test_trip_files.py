@@ -41,7 +41,7 @@ def test_unfinished_and_foreign_files_are_left_out(spark, tmp_path):
     write_file(tmp_path / "trips_2023-01.parquet", [trip()])
     write_file(tmp_path / "trips_2023-02.parquet" / "part-0.parquet", [trip()])
     write_file(tmp_path / "weather_2023-01.parquet", [], schemas.WEATHER_DAY)
-    assert read_trip_folder(spark, str(tmp_path), prefix="trips_").count() == 1
+    assert read_trip_folder(spark, str(tmp_path), "trips_*").count() == 1
 
 
 @pytest.mark.parametrize("read", [read_trip_folder, read_trip_table])

@@ -3,12 +3,12 @@
 import pytest
 
 from fareweather.frames import local_frame
+from fareweather.session import session_settings
 from fareweather.sources.tables import Partitioning, Table
 from fareweather.sources.warehouse import Warehouse
 from tests.builders import write_file
 from tests.compare import assert_same_rows
 from tests.faults import data_files, local_path, stopped_at
-from tests.settings import session_settings
 
 COUNTS = Table(
     "marts", "counts", {"place": "string", "key": "bigint", "n": "bigint"}, Partitioning("place")
