@@ -52,7 +52,11 @@ ASPECTS = {
     ),
     "fare": Aspect(
         "ln(fare_amount)",
-        (("ratecodeid", _DISTANCE_BAND, _DURATION_BAND), (_DISTANCE_BAND,)),
+        (
+            ("ratecodeid", _DISTANCE_BAND, _DURATION_BAND),
+            ("ratecodeid", _DISTANCE_BAND),
+            ("ratecodeid",),
+        ),
         0.08,
         "cheap for its distance and duration",
         "dear for its distance and duration",

@@ -1,7 +1,9 @@
 """What bad weather does to each zone and hour, once the calendar and temperature are held equal."""
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from fareweather.frames import extend, local_frame, materialize, named
 from fareweather.functions.clock import day_of_week, is_holiday
@@ -10,10 +12,22 @@ from fareweather.functions.numeric import percentage
 from fareweather.operators.staging import weather_by_date
 from fareweather.schemas import ZONE
 
+_CELL = (ZONE, "pickup_hour")
 _OUTCOMES = ("trips", "revenue")
+_FIGURES = ("effect", "std_error", "pooled_effect", "effect_pct", "caused")
 _NEGLIGIBLE = 1e-9
 
 
+class _Design(NamedTuple):
+    """The regressors of all study days as orthonormal ``axes``; see ``_orthonormal_axes``."""
+
+    by_date: DataFrame
+    axes: list[str]
+    days: int
+    bad_days: int
+    weather_norm: float
+
+
 def weather_causal_effect(clean: DataFrame, weather: DataFrame) -> DataFrame:
     """Estimate the trips and revenue that a bad day adds in each pickup zone and hour.
 
@@ -23,10 +37,11 @@ def weather_causal_effect(clean: DataFrame, weather: DataFrame) -> DataFrame:
 
     For trips and for revenue the result has:
 
-    ``*_effect``      the change on one bad day
-    ``*_std_error``   its ordinary least-squares standard error
-    ``*_effect_pct``  the change against what the bad days would have seen in fair weather
-    ``*_caused``      the change summed over all ``bad_days``
+    ``*_effect``         the change on one bad day
+    ``*_std_error``      its ordinary least-squares standard error
+    ``*_pooled_effect``  the change drawn towards the city's in that hour; use it for quiet zones
+    ``*_effect_pct``     the change against what the bad days would have seen in fair weather
+    ``*_caused``         the change summed over all ``bad_days``
 
     All are null if the controls leave no variation in the weather, as when no day is bad.
 
@@ -34,51 +49,82 @@ def weather_causal_effect(clean: DataFrame, weather: DataFrame) -> DataFrame:
     each fit is a few sums over the days that have trips (Frisch, Waugh and Lovell).
     """
     hours = materialize(
-        clean.groupBy(ZONE, "pickup_hour", "pickup_date").agg(
+        clean.groupBy(*_CELL, "pickup_date").agg(
             *named(trips="double(count(*))", revenue="sum(total_amount)")
         )
     )
+    design = _design(hours.select("pickup_date").distinct(), weather)
+    sums = {name: sql for y in _OUTCOMES for name, sql in _sums(y, design).items()}
+    cells = hours.join(design.by_date, "pickup_date").groupBy(*_CELL).agg(*named(**sums))
+    for outcome in _OUTCOMES:
+        cells = _with_pooled_effect(extend(cells, **_estimates(outcome, design)), outcome)
+    return cells.select(
+        *_CELL,
+        *named(days=f"{design.days}L", bad_days=f"{design.bad_days}L"),
+        *(f"{outcome}_{figure}" for outcome in _OUTCOMES for figure in _FIGURES),
+    )
+
+
+def _sums(y: str, design: _Design) -> dict[str, str]:
+    """Return the aggregates of an outcome from which its regression follows."""
+    return {
+        **{f"{y}_on_{axis}": f"sum({y} * {axis})" for axis in design.axes},
+        f"{y}_in_all": f"sum({y})",
+        f"{y}_squares": f"sum({y} * {y})",
+        f"{y}_if_bad": f"sum(if(is_bad, {y}, 0))",
+    }
+
+
+def _estimates(y: str, design: _Design) -> dict[str, str]:
+    """Return the results of an outcome's regression as expressions of its ``_sums``."""
+    explained = " + ".join(f"pow({y}_on_{axis}, 2)" for axis in design.axes)
+    spare_days = max(design.days - len(design.axes), 0)
+    noise = f"sqrt(try_divide(greatest({y}_squares - ({explained}), 0), {spare_days}))"
+    effect = f"try_divide({y}_on_{design.axes[0]}, {double(design.weather_norm)})"
+    caused = f"{effect} * {design.bad_days}"
+    if_fair = f"{y}_if_bad - {caused}"
+    return {
+        f"{y}_effect": effect,
+        f"{y}_std_error": f"try_divide({noise}, {double(design.weather_norm)})",
+        f"{y}_effect_pct": f"if({if_fair} > {_NEGLIGIBLE}, {percentage(caused, if_fair)}, NULL)",
+        f"{y}_caused": caused,
+    }
+
+
+def _with_pooled_effect(cells: DataFrame, y: str) -> DataFrame:
+    """Shrink each effect towards the zone's share of the city's effect (empirical Bayes).
+
+    A zone keeps as much of its own estimate as zones differ by more than their standard errors.
+    """
+    of_hour = "OVER (PARTITION BY pickup_hour)"
+    size, effect, noise = f"{y}_in_all", f"{y}_effect", f"pow({y}_std_error, 2)"
+    cells = extend(cells, share=f"{size} * sum({effect}) {of_hour} / sum({size}) {of_hour}")
+    excess = f"greatest(sum(pow({effect} - share, 2) - {noise}) {of_hour}, 0)"
+    cells = extend(cells, signal=f"{excess} * pow({size}, 2) / sum(pow({size}, 2)) {of_hour}")
+    pooled = f"share + ({effect} - share) * coalesce(try_divide(signal, signal + {noise}), 0)"
+    return extend(cells, **{f"{y}_pooled_effect": pooled}).drop("share", "signal")
+
+
+def _design(dates: DataFrame, weather: DataFrame) -> _Design:
+    """Build the design over those ``dates`` that have weather. It has one row per day."""
     days = extend(
-        weather_by_date(weather).join(hours.select("pickup_date").distinct(), "pickup_date"),
+        weather_by_date(weather).join(dates, "pickup_date"),
         weekday=day_of_week("pickup_date"),
         is_holiday=is_holiday("pickup_date"),
     ).collect()
     days.sort(key=lambda day: day.pickup_date)
     is_bad = np.array([day.is_bad_weather_day for day in days], dtype=float)
-    basis, weather_norm = _orthonormal_design(_controls(days), is_bad)
+    basis, weather_norm = _orthonormal_axes(_controls(days), is_bad)
     axes = [f"axis_{number}" for number in range(basis.shape[1])]
-    design = local_frame(
-        clean.sparkSession,
+    by_date = local_frame(
+        dates.sparkSession,
         [(day.pickup_date, day.is_bad_weather_day, *row) for day, row in zip(days, basis.tolist())],
         {"pickup_date": "date", "is_bad": "boolean", **dict.fromkeys(axes, "double")},
     )
-
-    bad_days, free_days = int(is_bad.sum()), max(len(days) - len(axes), 0)
-    sums, results = {}, {"days": f"{len(days)}L", "bad_days": f"{bad_days}L"}
-    for y in _OUTCOMES:
-        sums |= {f"{y}_on_{axis}": f"sum({y} * {axis})" for axis in axes}
-        sums |= {f"{y}_squares": f"sum({y} * {y})", f"{y}_if_bad": f"sum(if(is_bad, {y}, 0))"}
-        explained = " + ".join(f"pow({y}_on_{axis}, 2)" for axis in axes)
-        noise = f"sqrt(try_divide(greatest({y}_squares - ({explained}), 0), {free_days}))"
-        effect = f"try_divide({y}_on_{axes[0]}, {double(weather_norm)})"
-        caused = f"{effect} * {bad_days}"
-        if_fair = f"{y}_if_bad - {caused}"
-        relative = f"if({if_fair} > {_NEGLIGIBLE}, {percentage(caused, if_fair)}, NULL)"
-        results |= {
-            f"{y}_effect": effect,
-            f"{y}_std_error": f"try_divide({noise}, {double(weather_norm)})",
-            f"{y}_effect_pct": relative,
-            f"{y}_caused": caused,
-        }
-    return (
-        hours.join(design, "pickup_date")
-        .groupBy(ZONE, "pickup_hour")
-        .agg(*named(**sums))
-        .select(ZONE, "pickup_hour", *named(**results))
-    )
+    return _Design(by_date, axes, len(days), int(is_bad.sum()), weather_norm)
 
 
-def _controls(days: list) -> np.ndarray:
+def _controls(days: list[Row]) -> np.ndarray:
     """Return one row of controls per day. A missing temperature gets an indicator of its own."""
     rows = [
         [
@@ -95,7 +141,7 @@ def _controls(days: list) -> np.ndarray:
     return np.array(rows, dtype=float) if rows else np.zeros((0, 0))
 
 
-def _orthonormal_design(controls: np.ndarray, is_bad: np.ndarray) -> tuple[np.ndarray, float]:
+def _orthonormal_axes(controls: np.ndarray, is_bad: np.ndarray) -> tuple[np.ndarray, float]:
     """Return orthonormal axes, the first being the weather that the controls don't explain.
 
     Also returns the length of that unexplained part, or 0 if there is none.

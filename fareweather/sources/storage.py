@@ -1,5 +1,6 @@
 """Folder operations on whichever Hadoop file system a path names."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,16 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# How Spark spells partition values in folder names.
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_PARTITION_VALUE = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+def partition_folder(folder: str, column: str, value: object) -> str:
+    """Return the subfolder in which ``partitionBy(column)`` puts the rows of one value."""
+    spelled = _ESCAPED_IN_PARTITION_VALUE.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+    return f"{folder}/{column}={spelled or _EMPTY_PARTITION_VALUE}"
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -66,11 +77,11 @@ class Storage:
 
     def partition_folders(self, folder: str) -> dict[str, str]:
         """Map each value to its ``column=value`` subfolder, as ``partitionBy`` writes them."""
-        return {
-            unquote(entry.name.partition("=")[2]): entry.path
-            for entry in self.entries(folder)
-            if entry.is_folder and "=" in entry.name
-        }
+        folders = {}
+        for entry in self.entries(folder):
+            if entry.is_folder and (spelled := entry.name.partition("=")[2]):
+                folders["" if spelled == _EMPTY_PARTITION_VALUE else unquote(spelled)] = entry.path
+        return folders
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents where they are missing."""

@@ -9,7 +9,6 @@ from __future__ import annotations
 import random
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from fareweather.frames import distinct_values, join_null_safe, local_frame
 from fareweather.functions.literals import text
 from fareweather.schemas import Columns
 from fareweather.session import new_work_folder
-from fareweather.sources.storage import SUCCESS_MARKER, Storage
+from fareweather.sources.storage import SUCCESS_MARKER, Storage, partition_folder
 from fareweather.sources.tables import Relation, Table
 
 _STREAM_LOG = "_spark_metadata"
@@ -82,7 +81,7 @@ class Warehouse:
     def read(self, relation: Relation) -> DataFrame:
         """Read a table or view by name."""
         if isinstance(relation, Table):
-            return self.spark.table(self.require(relation)).selectExpr(*relation.columns)
+            return _declared_columns(relation, self.spark.table(self.require(relation)))
         return self.spark.table(self.name(relation))
 
     def stored_rows(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
@@ -91,9 +90,7 @@ class Warehouse:
             return local_frame(self.spark, [], table.columns)
         reader = self.spark.read.schema(schemas.ddl(table.stored_columns))
         rows = reader.parquet(self.location(table))
-        if partitions is not None:
-            rows = rows.where(F.col(table.partitioning.column).isin(list(partitions)))
-        return rows.selectExpr(*table.columns)
+        return _declared_columns(table, rows, partitions)
 
     def attach(self, relation: Relation, columns: Columns, path: str) -> str:
         """Make Parquet files outside the warehouse readable by name, and return that name."""
@@ -136,12 +133,10 @@ class Warehouse:
         location = self.location(table)
         writer = _writer(table, rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(location, mode="overwrite")
-        for value in map(str, emptied):
-            column = table.partitioning.column
-            new_folder = f"{location}/{column}={quote(value, safe=' ')}"
-            folder = self.storage.partition_folders(location).get(value, new_folder)
+        column = table.partitioning.column
+        for value in emptied:
             no_rows = local_frame(self.spark, [], table.stored_columns).drop(column)
-            no_rows.write.parquet(folder, mode="overwrite")
+            no_rows.write.parquet(partition_folder(location, column, value), mode="overwrite")
         self.mark_written(table)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -240,6 +235,20 @@ class Warehouse:
             raise ValueError(f"{self.name(table)} is fed by a stream, so no other job may write it")
 
 
+def _declared_columns(
+    table: Table, stored: DataFrame, partitions: Iterable | None = None
+) -> DataFrame:
+    """Give stored rows, of all or some ``partitions``, as they were written."""
+    if table.partitioning:
+        column = table.partitioning.column
+        if table.partitioning.sql_type == "string":
+            # Spark reads the partition of an empty string back as null.
+            stored = stored.fillna("", [column])
+        if partitions is not None:
+            stored = stored.where(F.col(column).isin(list(partitions)))
+    return stored.selectExpr(*table.columns)
+
+
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
     """Cast rows to a table's columns and lay them out as the table declares."""
     rows = schemas.conform(rows, table.columns)

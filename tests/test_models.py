@@ -248,6 +248,22 @@ def test_causal_effects_equal_one_regression_per_zone_and_hour(spark):
     assert effects[1].trips_effect == pytest.approx(5, abs=0.5)
 
 
+def test_pooling_brings_noisy_zones_closer_to_their_true_effect(spark):
+    chance = np.random.default_rng(6)
+    rates = {zone: 0.5 + zone / 10 for zone in range(40)}
+    trips = [
+        trip(f"{day['weather_date']} 08:00", pulocationid=zone)
+        for day in AUTUMN_WEATHER
+        for zone, rate in rates.items()
+        for _ in range(chance.poisson(rate * (1.3 if day["precipitation"] else 1)))
+    ]
+    weather = builders.weather(spark, AUTUMN_WEATHER)
+    found = to_pandas(weather_causal_effect(builders.clean(spark, trips), weather))
+    truth = 0.3 * found[ZONE].map(rates)
+    own_error = np.linalg.norm(found.trips_effect - truth)
+    assert np.linalg.norm(found.trips_pooled_effect - truth) < 0.7 * own_error
+
+
 def test_no_causal_effect_is_claimed_without_bad_days(spark):
     weather = builders.weather(spark, map(weather_day, AUTUMN))
     effects = weather_causal_effect(builders.clean(spark, random_trips(50)), weather)

@@ -1,5 +1,7 @@
 """The ways of changing a stored table, and what a stop in the middle leaves behind."""
 
+import string
+
 import pytest
 
 from fareweather.frames import local_frame
@@ -52,6 +54,19 @@ def test_replace_partitions_leaves_the_files_of_others_alone(warehouse, rows):
     assert data_files(f"{warehouse.location(COUNTS)}/place=a") == before
 
 
+def test_any_text_can_name_a_partition(warehouse, rows):
+    places = ["", "007", "søl", string.punctuation, "tab\there"]
+    stored = [(place, key, 1) for key, place in enumerate(places)]
+    warehouse.replace(COUNTS, rows(*stored))
+    added = [(place, -1, 2) for place in places]
+    warehouse.upsert(COUNTS, rows(*added), ["place", "key"])
+    assert_same_rows(warehouse.read(COUNTS), stored + added)
+
+    warehouse.replace_partitions(COUNTS, rows(), emptied=places)
+    assert warehouse.read(COUNTS).count() == 0
+    assert warehouse.partitions(COUNTS) == set(places)
+
+
 def test_upsert_matches_null_keys_and_cleans_up(warehouse, rows):
     warehouse.upsert(COUNTS, rows(("a", None, 1), ("a", 1, 1), ("b", 2, 1)), ["key"])
     warehouse.upsert(COUNTS, rows(("a", None, 5), ("c", 3, 5)), ["key"])
