@@ -22,8 +22,8 @@ from fareweather.sources.streams import read_response_stream, read_trip_stream
 from fareweather.sources.trip_files import (
     ANY_FILE,
     read_month_catalog,
+    read_trip_files,
     read_trip_folder,
-    read_trip_table,
 )
 from fareweather.sources.warehouse import Warehouse
 from fareweather.sources.weather_files import read_weather_days, read_weather_responses
@@ -114,6 +114,11 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(_spark(args), args.warehouse, args.prefix)
 
 
+def _source_and_catalog(args: Namespace) -> tuple[DataFrame, DataFrame]:
+    spark = _spark(args)
+    return read_trip_files(spark, [args.source]), read_month_catalog(spark, args.catalog)
+
+
 def _landed(args: Namespace) -> DataFrame:
     return read_trip_folder(_spark(args), args.landing, args.pattern)
 
@@ -135,8 +140,7 @@ def _show(frame: DataFrame) -> None:
 @_command("land", "--source", "--catalog", "--landing", "--months")
 def _land(args: Namespace) -> None:
     """Land the monthly trip files that are still missing."""
-    spark = _spark(args)
-    source, catalog = read_trip_table(spark, args.source), read_month_catalog(spark, args.catalog)
+    source, catalog = _source_and_catalog(args)
     for month in landing.land_trip_files(source, catalog, args.landing, args.months):
         print(*month, sep="\t")
 
@@ -204,8 +208,7 @@ def _dashboard(args: Namespace) -> None:
 )
 def _refresh(args: Namespace) -> None:
     """Run all stages from landing to the export."""
-    spark = _spark(args)
-    source, catalog = read_trip_table(spark, args.source), read_month_catalog(spark, args.catalog)
+    source, catalog = _source_and_catalog(args)
     refresh.full_refresh(
         _warehouse(args), source, catalog, _responses(args), args.landing, args.output, args.site
     )

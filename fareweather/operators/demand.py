@@ -28,7 +28,8 @@ TIP_BAND_RANGE = (-5, 50)
 def revenue_cube(clean: DataFrame) -> DataFrame:
     """Give trips, revenue and active days by month, time of day and payment, with all subtotals.
 
-    The cube is taken over daily sums, so its eightfold expansion never meets a trip.
+    ``avg_fare`` is the revenue per trip. The cube is taken over daily sums, so its eightfold
+    expansion never meets a trip.
     """
     days = clean.groupBy(
         "pickup_date",

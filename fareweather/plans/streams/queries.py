@@ -14,12 +14,12 @@ from fareweather.sources import tables
 from fareweather.sources.streams import read_response_stream, read_trip_stream
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming import trips, weather
-from fareweather.streaming.replay import Backlog, replay
+from fareweather.streaming.replay import Backlog, by_hash, by_month, replay
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each arriving monthly file to the raw trip table exactly once."""
-    backlog = Backlog.by_month(Inputs(spark, data_dir).landed)
+    backlog = _monthly_files(Inputs(spark, data_dir))
     return _replay_trips(spark, backlog, trips.ingest_new_files).read(tables.RAW_TRIPS)
 
 
@@ -27,30 +27,30 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily mart current as trip files arrive, correcting days for late trips."""
     inputs = Inputs(spark, data_dir)
     job = partial(trips.stream_daily_metrics, weather=inputs.weather)
-    return _replay_trips(spark, Backlog.by_month(inputs.landed), job).read(tables.DAILY_MART)
+    return _replay_trips(spark, _monthly_files(inputs), job).read(tables.DAILY_MART)
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly trips, riders and revenue current for each pickup zone."""
-    backlog = Backlog.by_month(Inputs(spark, data_dir).landed)
+    backlog = _monthly_files(Inputs(spark, data_dir))
     return _replay_trips(spark, backlog, trips.stream_zone_demand).read(tables.ZONE_HOURS)
 
 
 def stream_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the quality report of each monthly file current while its rows arrive in parts."""
-    backlog = Backlog.by_hash(Inputs(spark, data_dir).landed, PICKUP)
+    backlog = Backlog(Inputs(spark, data_dir).landed, by_hash(PICKUP))
     return _replay_trips(spark, backlog, trips.stream_quality_profile).read(tables.FILE_QUALITY)
 
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each arriving trip on once, dropping copies from the same or a later file."""
-    backlog = Backlog.by_month(Inputs(spark, data_dir).landed)
+    backlog = _monthly_files(Inputs(spark, data_dir))
     return _replay_trips(spark, backlog, trips.stream_dedupe_trips).read(tables.DISTINCT_TRIPS)
 
 
 def stream_daily_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log how each arriving monthly file states or restates the daily totals."""
-    backlog = Backlog.by_month(Inputs(spark, data_dir).landed)
+    backlog = _monthly_files(Inputs(spark, data_dir))
     warehouse = _replay_trips(spark, backlog, trips.stream_daily_corrections)
     return warehouse.read(tables.DAILY_CORRECTIONS).drop("batch_id")
 
@@ -58,7 +58,7 @@ def stream_daily_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest weather responses as they arrive; a month gives way only to a newer valid one."""
     warehouse = Warehouse.scratch(spark)
-    backlog = Backlog.by_hash(Inputs(spark, data_dir).responses, "request_id")
+    backlog = _unordered_responses(Inputs(spark, data_dir))
     responses = read_response_stream(spark, backlog.inbox)
     replay(partial(weather.stream_ingest_weather, warehouse, responses), backlog)
     return read_ingested_weather(warehouse)
@@ -68,11 +68,7 @@ def stream_trip_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the trip stream with the weather stream by day, whichever side comes first."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     trip_backlog, response_backlog = run_together(
-        spark,
-        [
-            partial(Backlog.by_month, inputs.landed),
-            partial(Backlog.by_hash, inputs.responses, "request_id"),
-        ],
+        spark, [partial(_monthly_files, inputs), partial(_unordered_responses, inputs)]
     )
     job = partial(
         weather.stream_trip_weather_join,
@@ -84,6 +80,14 @@ def stream_trip_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.TRIP_WEATHER_DAYS)
 
 
+def _monthly_files(inputs: Inputs) -> Backlog:
+    return Backlog(inputs.landed, by_month(inputs.landed))
+
+
+def _unordered_responses(inputs: Inputs) -> Backlog:
+    return Backlog(inputs.responses, by_hash("request_id"))
+
+
 def _replay_trips(
     spark: SparkSession, backlog: Backlog, job: Callable[[Warehouse, DataFrame], StreamingQuery]
 ) -> Warehouse:

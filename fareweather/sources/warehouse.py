@@ -86,11 +86,15 @@ class Warehouse:
 
     def stored_rows(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """Read what a table's folder holds now, or only some partitions; empty if unwritten."""
-        if not self.has_folder(table):
+        location = self.location(table)
+        paths = [location]
+        if partitions is not None:
+            paths = [partition_folder(location, table.partitioning.column, p) for p in partitions]
+        paths = list(filter(self.storage.exists, paths))
+        if not paths:
             return local_frame(self.spark, [], table.columns)
         reader = self.spark.read.schema(schemas.ddl(table.stored_columns))
-        rows = reader.parquet(self.location(table))
-        return _declared_columns(table, rows, partitions)
+        return _declared_columns(table, reader.option("basePath", location).parquet(*paths))
 
     def attach(self, relation: Relation, columns: Columns, path: str) -> str:
         """Make Parquet files outside the warehouse readable by name, and return that name."""
@@ -235,17 +239,10 @@ class Warehouse:
             raise ValueError(f"{self.name(table)} is fed by a stream, so no other job may write it")
 
 
-def _declared_columns(
-    table: Table, stored: DataFrame, partitions: Iterable | None = None
-) -> DataFrame:
-    """Give stored rows, of all or some ``partitions``, as they were written."""
-    if table.partitioning:
-        column = table.partitioning.column
-        if table.partitioning.sql_type == "string":
-            # Spark reads the partition of an empty string back as null.
-            stored = stored.fillna("", [column])
-        if partitions is not None:
-            stored = stored.where(F.col(column).isin(list(partitions)))
+def _declared_columns(table: Table, stored: DataFrame) -> DataFrame:
+    """Give stored rows as they were written. Spark reads the partition of '' back as null."""
+    if table.partitioning and table.partitioning.sql_type == "string":
+        stored = stored.fillna("", [table.partitioning.column])
     return stored.selectExpr(*table.columns)
 
 

@@ -4,6 +4,7 @@ The rows are handed over unchanged in a few deliveries. The job stops after each
 its checkpoint for the next, just as it does when a schedule starts it for newly landed files.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,15 +20,29 @@ from fareweather.streaming.sinks import await_all
 DELIVERIES = 3
 
 
+def by_month(landed: DataFrame, deliveries: int = DELIVERIES) -> str:
+    """Return SQL that spreads whole monthly files over deliveries, in the order of their months."""
+    months = distinct_values(landed, "file_month")
+    firsts = {months[len(months) * turn // deliveries] for turn in range(deliveries) if months}
+    return " + ".join(f"int(file_month >= {text(month)})" for month in sorted(firsts)[1:]) or "0"
+
+
+def by_hash(column: str, deliveries: int = DELIVERIES) -> str:
+    """Return SQL that spreads rows over deliveries in no particular order."""
+    return f"pmod(xxhash64({column}), {deliveries})"
+
+
 class Backlog:
-    """Rows that wait to appear in ``inbox``. ``delivery`` is SQL for a row's turn, from 0."""
+    """Rows that wait to appear in a stream's ``inbox``, which by default is a new folder.
+
+    ``delivery`` is SQL for the number of the delivery that a row belongs to.
+    """
 
-    def __init__(self, rows: DataFrame, delivery: str) -> None:
+    def __init__(self, rows: DataFrame, delivery: str, inbox: str | None = None) -> None:
         self._storage = Storage(rows.sparkSession)
-        folder = new_work_folder(rows.sparkSession, "replay")
-        self.inbox = f"{folder}/inbox"
+        self.inbox = inbox or new_work_folder(rows.sparkSession, "inbox")
         self._storage.make_folder(self.inbox)
-        waiting = f"{folder}/waiting"
+        waiting = f"{self.inbox}/_backlog-{uuid.uuid4().hex}"
         rows.withColumn("delivery", F.expr(delivery)).write.parquet(waiting, partitionBy="delivery")
         folders = self._storage.partition_folders(waiting)
         self._waiting = sorted((int(turn), path) for turn, path in folders.items())
@@ -35,19 +50,6 @@ class Backlog:
             # A file without rows still triggers a batch, in which the job creates its table.
             rows.write.parquet(f"{self.inbox}/delivery-0")
 
-    @classmethod
-    def by_month(cls, landed: DataFrame, deliveries: int = DELIVERIES) -> "Backlog":
-        """Deliver whole monthly trip files, in the order of their months."""
-        months = distinct_values(landed, "file_month")
-        firsts = {months[len(months) * turn // deliveries] for turn in range(deliveries) if months}
-        turn = " + ".join(f"int(file_month >= {text(month)})" for month in sorted(firsts)[1:])
-        return cls(landed, turn or "0")
-
-    @classmethod
-    def by_hash(cls, rows: DataFrame, column: str, deliveries: int = DELIVERIES) -> "Backlog":
-        """Deliver even shares in no particular order, for jobs to which order does not matter."""
-        return cls(rows, f"pmod(xxhash64({column}), {deliveries})")
-
     def __len__(self) -> int:
         return len(self._waiting)
 

@@ -14,6 +14,7 @@ from fareweather.sources import tables
 from fareweather.sources.streams import read_response_stream, read_trip_stream
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming import trips, weather
+from fareweather.streaming.replay import Backlog, by_month, replay
 from fareweather.streaming.sinks import await_all
 from tests import builders
 from tests.builders import NEWER_TRIP_FILE, body, response, trip, weather_day, write_file
@@ -88,6 +89,18 @@ def test_a_replayed_batch_counts_once(spark, warehouse, trip_inbox, landed, tmp_
     assert_matches_sql(stored, sql_definition(getattr(queries, name)), data_dir)
 
 
+def test_a_stream_carries_on_from_replayed_history(spark, warehouse, trip_inbox, landed):
+    job = partial(trips.stream_daily_corrections, warehouse, landed)
+    history = builders.landed(spark, FILES[0] + FILES[1])
+    replay(job, Backlog(history, by_month(history), str(trip_inbox.path)))
+    trip_inbox.deliver(FILES[2])
+    await_all(job())
+
+    log = warehouse.read(tables.DAILY_CORRECTIONS).where("pickup_date = '2023-01-02'")
+    expected = [(0, "2023-01", 3), (1, "2023-02", 5), (2, "2023-03", 6)]
+    assert_same_rows(log.select("batch_id", "file_month", "total_trips"), expected)
+
+
 def test_each_file_is_appended_exactly_once(warehouse, trip_inbox, landed):
     def ingest():
         await_all(trips.ingest_new_files(warehouse, landed))
