@@ -68,6 +68,11 @@ def distinct_values(frame: DataFrame, expression: str) -> list:
     return sorted(row[0] for row in frame.selectExpr(expression).distinct().collect())
 
 
+def group_sizes(frame: DataFrame, expression: str) -> dict:
+    """Count the rows for each value of a key that only grows with the calendar."""
+    return dict(frame.groupBy(F.expr(expression)).count().collect())
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

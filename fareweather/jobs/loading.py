@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather import schemas
-from fareweather.frames import local_frame, named
+from fareweather.frames import group_sizes, local_frame, named
 from fareweather.functions.numeric import total
 from fareweather.functions.weather import weather_label
 from fareweather.operators import quality
 from fareweather.operators.cleaning import (
     DEFAULT_BOUNDS,
     IS_RAW,
+    PICKUP_DATE,
     TripBounds,
     filter_positive,
     raw_trips,
@@ -80,7 +81,7 @@ def replace_months(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """
     table = tables.RAW_TRIPS
     months_before = warehouse.partitions(table)
-    rows_before = dict(warehouse.stored_rows(table).groupBy("file_month").count().collect())
+    rows_before = group_sizes(warehouse.stored_rows(table), "file_month")
     months_delivered = store_months(warehouse, delivered)
 
     def action(month: str) -> str:
@@ -120,7 +121,7 @@ def store_trips_by_date(
     Late rows move to their own day, so a filter on ``pickup_date`` reads only those days.
     """
     staged = stage_trips(filter_positive(landed), bounds, keep=["file_month"])
-    warehouse.replace(tables.TRIPS_BY_DATE, staged)
+    warehouse.replace(tables.TRIPS_BY_DATE, staged, group_sizes(landed, PICKUP_DATE))
     return warehouse.read(tables.TRIPS_BY_DATE)
 
 

@@ -53,7 +53,7 @@ def refresh_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]
     """Write each dashboard panel, and the whole mart as ``TABLE_VIEW``, to ``folder/<name>``.
 
     All are taken from one snapshot of the mart, so they agree even if it changes meanwhile.
-    Returns them by name, as read back from the folder.
+    Each is one file, with daily rows in date order. Returns them by name, as read back.
     """
     spark = warehouse.spark
     snapshot = materialize(_in_one_partition(warehouse.read(tables.DAILY_MART)))
@@ -61,7 +61,7 @@ def refresh_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]
 
     def deliver(name: str) -> DataFrame:
         panel, path = builders[name](snapshot), f"{folder}/{name}"
-        panel.write.parquet(path, mode="overwrite")
+        panel.coalesce(1).write.parquet(path, mode="overwrite")
         return spark.read.schema(panel.schema).parquet(path)
 
     delivered = run_together(spark, [partial(deliver, name) for name in builders])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fareweather.frames import cached, named, temporary_table
 from fareweather.functions.literals import LabelRanges
+from fareweather.functions.numeric import total
 from fareweather.functions.weather import DEFAULT_LABELS
 from fareweather.operators.staging import label_weather
 from fareweather.operators.weather_history import weather_revision_history
@@ -47,7 +48,8 @@ def ingest_weather(
     with cached(_parse_lean(responses)) as parsed:
         invalid = _save_parsed(warehouse, parsed, labels)
         covered = valid_responses(parsed).select(*_SITE_MONTH).distinct()
-        saved = read_ingested_weather(warehouse).join(covered, _SITE_MONTH, "semi").count()
+        months = read_ingested_weather(warehouse).groupBy(*_SITE_MONTH).count()
+        saved = months.join(covered, _SITE_MONTH).selectExpr(total("count")).first()[0]
     logger.info("Saved %d weather rows in %s", saved, warehouse.name(tables.WEATHER_MONTHS))
     return IngestReport(invalid, saved)
 

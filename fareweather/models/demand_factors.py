@@ -1,5 +1,6 @@
 """Daily demand as a product of calendar and weather factors: a Poisson log-linear model."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -51,17 +52,15 @@ def fit_demand_factors(days: DataFrame, columns: Sequence[str]) -> DemandFactors
     factors = {column: {} for column in columns}
     if not cells:
         return DemandFactors(0, factors)
-    terms = [
-        (column, value)
-        for column in columns
-        for value in sorted({cell[column] for cell in cells})[1:]
-    ]
-    design = np.array([[1.0, *(cell[c] == value for c, value in terms)] for cell in cells])
+    values = {column: sorted({cell[column] for cell in cells}) for column in columns}
+    terms = [(column, value) for column in columns for value in values[column]]
+    design = np.array([[cell[c] == value for c, value in terms] for cell in cells], dtype=float)
     exposure, trips = np.array([(cell.days, cell.trips) for cell in cells], dtype=float).T
-    base, *sizes = np.exp(_poisson_regression(design, exposure, trips))
-    for (column, value), size in zip(terms, sizes, strict=True):
-        factors[column][value] = size
-    return DemandFactors(base, factors)
+    sizes = dict(zip(terms, np.exp(_poisson_regression(design, exposure, trips)), strict=True))
+    anchors = {column: sizes[column, values[column][0]] for column in columns}
+    for (column, value), size in sizes.items():
+        factors[column][value] = size / anchors[column]
+    return DemandFactors(math.prod(anchors.values()), factors)
 
 
 def demand_factor_fit(clean: DataFrame, weather: DataFrame) -> DataFrame:
@@ -148,8 +147,10 @@ def _poisson_regression(design: np.ndarray, exposure: np.ndarray, counts: np.nda
     """Return the maximum likelihood log rates by Newton's method. All counts must be positive."""
 
     def least_squares(target: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        root = np.sqrt(weights)
-        return np.linalg.lstsq(design * root[:, None], target * root, rcond=None)[0]
+        # Scaling keeps a stray month of one trip as well determined as months of billions.
+        scale = 1 / np.sqrt(design.T @ weights)
+        weighted = (design * scale).T * weights
+        return scale * np.linalg.lstsq(weighted @ design * scale, weighted @ target, 1e-13)[0]
 
     coefficients = least_squares(np.log(counts / exposure), counts)
     for _ in range(_MAX_NEWTON_STEPS):

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather import schemas
-from fareweather.frames import extend, union_all
+from fareweather.frames import named, union_all
 from fareweather.schemas import Columns
 from fareweather.session import run_together
 from fareweather.sources.storage import Storage
@@ -68,10 +68,10 @@ def read_month_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def to_trip_schema(scan: DataFrame) -> DataFrame:
     """Cast a scan. An absent month comes from the file name; other absent columns are null."""
-    absent = {name: "NULL" for name in schemas.TRIP_FILE if name not in scan.columns}
-    if "file_month" in absent:
-        absent["file_month"] = f"coalesce(nullif({_MONTH_IN_PATH}, ''), 'unknown')"
-    return schemas.conform(extend(scan, **absent), schemas.TRIP_FILE)
+    month_in_name = f"coalesce(nullif({_MONTH_IN_PATH}, ''), 'unknown')"
+    sources = {"file_month": month_in_name, **{name.lower(): f"`{name}`" for name in scan.columns}}
+    renamed = scan.select(*named(**{name: sources.get(name, "NULL") for name in schemas.TRIP_FILE}))
+    return schemas.conform(renamed, schemas.TRIP_FILE)
 
 
 def require_trip_files(spark: SparkSession, path: str) -> None:
@@ -81,10 +81,10 @@ def require_trip_files(spark: SparkSession, path: str) -> None:
 
 
 def _stored_columns(spark: SparkSession, path: str) -> Columns:
-    """Return the types in which one file stores the declared columns, from a single footer."""
+    """Return how one file spells and types the declared columns, from a single footer."""
     require_trip_files(spark, path)
-    stored = {name.lower(): sql_type for name, sql_type in spark.read.parquet(path).dtypes}
-    missing = [name for name in schemas.RAW_TRIP if name not in stored]
+    stored = dict(spark.read.parquet(path).dtypes)
+    missing = [name for name in schemas.RAW_TRIP if name not in map(str.lower, stored)]
     if missing:
         raise MissingColumnError(f"Trip file {path} lacks required columns: {', '.join(missing)}")
-    return {name: stored[name] for name in schemas.TRIP_FILE if name in stored}
+    return {name: stored[name] for name in sorted(stored) if name.lower() in schemas.TRIP_FILE}

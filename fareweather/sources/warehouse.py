@@ -6,21 +6,26 @@ session without a metastore finds them again on first use. One job writes a tabl
 
 from __future__ import annotations
 
+import math
 import random
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather import schemas
-from fareweather.frames import distinct_values, join_null_safe, local_frame
+from fareweather.frames import group_sizes, join_null_safe, local_frame
 from fareweather.functions.literals import text
 from fareweather.schemas import Columns
 from fareweather.session import new_work_folder
 from fareweather.sources.storage import SUCCESS_MARKER, Storage, partition_folder
 from fareweather.sources.tables import Relation, Table
 
+# About how many rows a write brings to each partition value. It lets the write salt hot ones.
+Sizes = Mapping[object, int]
+
+_MIN_ROWS_PER_SLICE = 50_000
 _STREAM_LOG = "_spark_metadata"
 _VIEW, _EXTERNAL = "VIEW", "EXTERNAL"
 
@@ -111,31 +116,33 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
         self._kinds[self.name(view)] = _VIEW
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Replace a table in full, creating it and its namespace if they are missing."""
         self.finish_interrupted_merges(table)
         self._check_writable(table)
-        writer = _writer(table, rows).option("partitionOverwriteMode", "static")
+        writer = _writer(table, rows, sizes).option("partitionOverwriteMode", "static")
         writer.parquet(self.location(table), mode="overwrite")
         self.mark_written(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, sizes: Sizes | None = None) -> None:
         """Add rows to a table."""
         self._check_writable(table)
         # With the default attempt number, the commit would adopt the task files of a killed job.
         attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = _writer(table, rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer = _writer(table, rows, sizes).option("mapreduce.job.application.attempt.id", attempt)
         writer.parquet(self.location(table), mode="append")
         self.mark_written(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, emptied: Iterable = ()) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, emptied: Iterable = (), sizes: Sizes | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` fall into, and clear the ``emptied`` ones.
 
         Other partitions keep their files. Repeating the call repairs an interrupted one.
         """
         self._check_writable(table)
         location = self.location(table)
-        writer = _writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer = _writer(table, rows, sizes).option("partitionOverwriteMode", "dynamic")
         writer.parquet(location, mode="overwrite")
         column = table.partitioning.column
         for value in emptied:
@@ -162,10 +169,10 @@ class Warehouse:
         read more than once and should be cached.
         """
         self.finish_interrupted_merges(table)
+        touched = group_sizes(changes, table.partitioning.expression)
         if not self.has_folder(table):
-            self.replace(table, rewrite(self.stored_rows(table)))
+            self.replace(table, rewrite(self.stored_rows(table)), touched)
             return
-        touched = distinct_values(changes, table.partitioning.expression)
         if not touched:
             self.mark_written(table)
             return
@@ -174,10 +181,10 @@ class Warehouse:
         with self.storage.temporary_path(folder, name) as copy:
             merged.write.parquet(copy)
             saved = self._read_copy(table, copy)
-            emptied = set(touched).difference(distinct_values(saved, table.partitioning.expression))
+            sizes = group_sizes(saved, table.partitioning.expression)
             with self.storage.temporary_path(folder, f"{name}.ready") as marker:
                 self.storage.touch(marker)
-                self.replace_partitions(table, saved, emptied)
+                self.replace_partitions(table, saved, touched.keys() - sizes.keys(), sizes)
 
     def finish_interrupted_merges(self, table: Table) -> None:
         """Complete the merge that a stopped job had saved but perhaps not fully applied."""
@@ -246,7 +253,7 @@ def _declared_columns(table: Table, stored: DataFrame) -> DataFrame:
     return stored.selectExpr(*table.columns)
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+def _writer(table: Table, rows: DataFrame, sizes: Sizes | None) -> DataFrameWriter:
     """Cast rows to a table's columns and lay them out as the table declares."""
     rows = schemas.conform(rows, table.columns)
     split = []
@@ -254,6 +261,26 @@ def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
         split = [table.partitioning.column]
         rows = rows.withColumn(table.partitioning.column, F.expr(table.partitioning.expression))
     if table.cluster_by:
-        # Unlike repartition, a rebalance spreads an oversized partition over many tasks.
-        rows = rows.hint("rebalance", *split).sortWithinPartitions(*split, *table.cluster_by)
+        keys = split
+        if (salt := _salt(table, rows.sparkSession, sizes or {})) is not None:
+            rows, keys = rows.withColumn("_salt", salt), [*split, "_salt"]
+        # Unlike repartition, a rebalance further splits whatever is still too large for one task,
+        # such as a flood of equal rows.
+        rows = rows.hint("rebalance", *keys).drop("_salt")
+        rows = rows.sortWithinPartitions(*split, *table.cluster_by)
     return rows.write.partitionBy(*split)
+
+
+def _salt(table: Table, spark: SparkSession, sizes: Sizes) -> Column | None:
+    """Deal the rows of hot partitions into slices, about four per core; None if none is hot.
+
+    A row's slice follows from its content, so a retried task deals it the same way.
+    """
+    even_share = sum(sizes.values()) / (4 * spark.sparkContext.defaultParallelism)
+    limit = max(even_share, _MIN_ROWS_PER_SLICE)
+    hot = {str(value): math.ceil(rows / limit) for value, rows in sizes.items() if rows > limit}
+    if not hot:
+        return None
+    entries = ", ".join(f"{text(value)}, {slices}" for value, slices in hot.items())
+    slices = f"try_element_at(map({entries}), string({table.partitioning.column}))"
+    return F.expr(f"pmod(xxhash64({', '.join(table.columns)}), {slices})")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fareweather import schemas
-from fareweather.frames import distinct_values, extend, named
+from fareweather.frames import extend, group_sizes, named
 from fareweather.functions.clock import start_of_hour
 from fareweather.operators import marts
 from fareweather.operators.cleaning import clean_trips, filter_positive, raw_trips
@@ -95,7 +95,8 @@ def stream_dedupe_trips(
     table = tables.DISTINCT_TRIPS
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        stored = warehouse.stored_rows(table, distinct_values(batch, table.partitioning.expression))
+        months = group_sizes(batch, table.partitioning.expression)
+        stored = warehouse.stored_rows(table, months)
         # Unlike an anti join, grouping merges a flood of copies before the shuffle.
         unseen = (
             extend(batch, is_stored="false")
@@ -104,7 +105,7 @@ def stream_dedupe_trips(
             .agg(*named(is_stored="bool_or(is_stored)"))
             .where("NOT is_stored")
         )
-        warehouse.append(table, unseen)
+        warehouse.append(table, unseen, months)
 
     records = landed.selectExpr(*schemas.METER_RECORD)
     return start(records.writeStream.foreachBatch(append_unseen), warehouse, table, every)

@@ -7,10 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from fareweather.frames import local_frame, named
 from fareweather.models import DEFAULT_CUTOFF
 from fareweather.models.anomalies import trip_anomaly_scores
 from fareweather.models.causal_effect import weather_causal_effect
-from fareweather.models.demand_factors import demand_factor_fit, zone_demand_forecast
+from fareweather.models.demand_factors import (
+    demand_factor_fit,
+    fit_demand_factors,
+    zone_demand_forecast,
+)
 from fareweather.models.segments import trip_segments
 from fareweather.models.tariff import RATES, robust_fare_tariff
 from fareweather.models.trip_outcomes import generous_tip_model, trip_duration_model
@@ -64,6 +69,17 @@ def test_demand_factors_when_weather_cannot_be_told_from_the_month(spark, bad_mo
     assert_balanced_factors(builders.clean(spark, random_trips(200)), builders.weather(spark, days))
 
 
+def test_demand_factors_of_a_stray_day_among_billions_of_trips(spark):
+    chance = random.Random(8)
+    busy = [(n // 30 + 1, n % 7, n % 5 == 0, chance.randrange(10**10, 10**11)) for n in range(360)]
+    columns = {"month": "int", "weekday": "int", "is_bad": "boolean", "trips": "bigint"}
+    days = local_frame(spark, [(0, 0, False, 1), *busy], columns)
+    fitted = fit_demand_factors(days, ["month", "weekday", "is_bad"]).expected_trips()
+    for column in ("month", "weekday", "is_bad"):
+        ratios = days.groupBy(column).agg(*named(ratio=f"sum({fitted}) / sum(trips)"))
+        np.testing.assert_allclose(to_pandas(ratios).ratio, 1, rtol=1e-10)
+
+
 @pytest.mark.parametrize(
     ("data_dir", "limit"),
     [("small", 1.05), ("medium", 1.0), ("large", 0.95)],

@@ -5,12 +5,15 @@ import re
 import pytest
 
 from fareweather.frames import MAX_BROADCAST_ROWS, broadcast_if_small
+from fareweather.jobs.loading import store_trips_by_date
 from fareweather.operators.weather_history import weather_revision_history
 from fareweather.operators.weather_responses import current_readings
 from fareweather.plans.catalog import all_queries
 from fareweather.plans.inputs import Inputs
 from fareweather.session import session_settings
-from fareweather.sources.tables import Partitioning, Table
+from fareweather.sources.tables import TRIPS_BY_DATE, Partitioning, Table
+from tests import builders
+from tests.builders import trip
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import data_files
 
@@ -57,18 +60,28 @@ def test_response_bodies_are_parsed_once(spark, small_dir, operator):
     assert final_plan(operator(Inputs(spark, small_dir).responses)).count("from_json(") == 1
 
 
-def test_a_hot_partition_is_written_by_many_tasks(spark, warehouse):
-    columns = {"day": "string", "noise": "bigint"}
-    table = Table("staging", "skewed", columns, Partitioning("day"), cluster_by=("noise",))
-    rows = spark.range(0, 60_000, numPartitions=12).selectExpr(
-        "if(id < 100, 'quiet', 'hot') AS day", "xxhash64(id) AS noise"
+def test_a_flood_of_equal_rows_is_written_by_many_tasks(spark, warehouse):
+    columns = {"day": "string", "n": "bigint"}
+    table = Table("staging", "skewed", columns, Partitioning("day"), cluster_by=("n",))
+    rows = spark.range(0, 600_000, numPartitions=12).selectExpr(
+        "if(id < 100, 'quiet', 'hot') AS day", "1 AS n"
     )
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
         warehouse.replace(table, rows)
     assert len(data_files(f"{warehouse.location(table)}/day=hot")) >= 4
     assert len(data_files(f"{warehouse.location(table)}/day=quiet")) == 1
 
 
+def test_a_hot_day_is_salted_over_the_cores_and_a_quiet_one_is_not(spark, warehouse):
+    days = builders.landed(spark, [trip("2023-01-01"), trip("2023-01-02", vendorid=400_000)])
+    many = days.selectExpr("*", "explode(sequence(1, vendorid)) AS number")
+    stored = store_trips_by_date(warehouse, many.withColumn("tip_amount", many.number / 100))
+    assert stored.count() == 400_001
+    folder = f"{warehouse.location(TRIPS_BY_DATE)}/pickup_date="
+    assert len(data_files(f"{folder}2023-01-01")) == 1
+    assert len(data_files(f"{folder}2023-01-02")) > 1
+
+
 def test_a_large_frame_gets_no_broadcast_hint(spark):
     frame = spark.range(1)
     assert broadcast_if_small(frame, MAX_BROADCAST_ROWS + 1) is frame

@@ -3,6 +3,7 @@
 import pytest
 
 from fareweather import schemas
+from fareweather.session import session_settings
 from fareweather.sources.trip_files import MissingColumnError, read_trip_folder, read_trip_table
 from tests import builders
 from tests.builders import NEWER_TRIP_FILE, trip, write_file
@@ -20,13 +21,16 @@ def test_files_of_mixed_types_and_column_orders_become_one_table(spark, tmp_path
     assert_same_rows(table, builders.landed(spark, rows))
 
 
-def test_a_file_needs_only_the_raw_columns_in_any_case(spark, tmp_path):
+@pytest.mark.parametrize("case_sensitive", ["false", "true"])
+def test_a_file_needs_only_the_raw_columns_in_any_case(spark, tmp_path, case_sensitive):
     columns = {name.title(): sql_type for name, sql_type in schemas.RAW_TRIP.items()}
     row = {name.title(): value for name, value in trip().items()}
     write_file(tmp_path / "2020-05.parquet" / "cabs_2023-02.parquet", [row], columns)
 
-    table = read_trip_folder(spark, str(tmp_path / "2020-05.parquet"))
-    assert rows_of(table.select("file_month", "ratecodeid", "vendorid")) == [("2023-02", 1.0, None)]
+    with session_settings(spark, {"spark.sql.caseSensitive": case_sensitive}):
+        table = read_trip_folder(spark, str(tmp_path / "2020-05.parquet"))
+        found = rows_of(table.select("file_month", "ratecodeid", "vendorid"))
+    assert found == [("2023-02", 1.0, None)]
 
 
 def test_a_missing_column_is_named_with_its_file(spark, tmp_path):
