@@ -45,7 +45,7 @@ def zone_fare_outliers(clean: DataFrame) -> DataFrame:
     """Give each zone's exact fare quartiles and count the fares beyond its box plot fences."""
     fares = value_counts(clean, [ZONE], "fare_amount")
     boxes = (
-        banded_running_counts(fares, [ZONE], "fare_amount", band="floor(fare_amount)")
+        banded_running_counts(fares, [ZONE], "fare_amount", band="floor(fare_amount * 16)")
         .groupBy(ZONE)
         .agg(*named(trips="sum(n)", **quartiles("fare_amount")))
     )

@@ -143,7 +143,7 @@ def monthly_distribution_drift(clean: DataFrame) -> DataFrame:
         )
     )
     running = banded_running_counts(
-        side_by_side, keys, "value", "floor(ln(value) * 32)", counts=["later", "previous"]
+        side_by_side, keys, "value", "floor(ln(value) * 256)", counts=["later", "previous"]
     )
     return running.groupBy(
         *named(file_month="later_month", measure=text_at("place", list(MEASURES))),

@@ -1,29 +1,34 @@
 """Every version that a day's weather went through as the archive revised it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fareweather import schemas
 from fareweather.frames import extend, join_null_safe, named
-from fareweather.functions.clock import calendar_date
-from fareweather.operators.weather_responses import READING_ORDER, flatten_weather_json
+from fareweather.operators.weather_responses import (
+    READING_ORDER,
+    flatten_days,
+    parse_responses,
+    valid_responses,
+)
+
+MAX_SLICES = 1024
 
 _DAY = ("site", "weather_date")
-_SLICE = (*_DAY, "fetch_date")
+_SLICE = (*_DAY, "slice")
 
 
-def weather_revision_history(responses: DataFrame) -> DataFrame:
+def weather_revision_history(responses: DataFrame, slices: int | None = None) -> DataFrame:
     """Give one row per site, date and run of equal readings, with the time it was current.
 
-    A much-polled site can have any number of readings of one date. They are therefore compared
-    in slices of one fetch date, and only one summary row per slice is put in order across them.
+    A much-polled site can have any number of readings of one date. The responses are therefore
+    cut, in fetch order, into ``slices`` of similar size, by default one per core. Readings are
+    compared within each, and only one summary row per slice is put in order across them.
     """
-    readings = flatten_weather_json(responses).select(
-        *_DAY,
-        *READING_ORDER,
-        *named(
-            fetch_date=calendar_date("fetched_at"),
-            reading=f"struct({', '.join(schemas.WEATHER_READING)})",
-        ),
+    slices = slices or min(responses.sparkSession.sparkContext.defaultParallelism, MAX_SLICES)
+    valid = valid_responses(parse_responses(responses))
+    readings = flatten_days(extend(valid, slice=_slice_number(responses, slices))).select(
+        *_SLICE, *READING_ORDER, *named(reading=f"struct({', '.join(schemas.WEATHER_READING)})")
     )
     changes = _changes_within_slices(readings)
     # A null-safe join adds no filters of its own, so both sides share one parse and shuffle.
@@ -39,6 +44,17 @@ def weather_revision_history(responses: DataFrame) -> DataFrame:
     )
 
 
+def _slice_number(responses: DataFrame, slices: int) -> str:
+    """Return SQL for a response's slice, cutting the fetch order at a few random responses."""
+    stamps = responses.selectExpr("string(fetched_at) AS time", "request_id")
+    cuts = [
+        f"(TIMESTAMP_NTZ '{time}' AS fetched_at, {request_id}L AS request_id)"
+        for time, request_id in stamps.orderBy(F.xxhash64("request_id")).take(slices - 1)
+    ]
+    passed = f"filter(array({', '.join(cuts)}), cut -> cut <= (fetched_at, request_id))"
+    return f"size({passed})" if cuts else "0"
+
+
 def _changes_within_slices(readings: DataFrame) -> DataFrame:
     """Keep and number each slice's first reading and those that differ from the one before."""
     in_order = f"OVER (PARTITION BY {', '.join(_SLICE)} ORDER BY {', '.join(READING_ORDER)})"
@@ -63,7 +79,7 @@ def _links_between_slices(changes: DataFrame) -> DataFrame:
             second_at="min(next_change_at)",
         )
     )
-    of_day = f"PARTITION BY {', '.join(_DAY)} ORDER BY fetch_date"
+    of_day = f"PARTITION BY {', '.join(_DAY)} ORDER BY slice"
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     linked = extend(slices, continues=f"first_reading <=> lag(last_reading) OVER ({of_day})")
     opens_at = "if(continues, second_at, first_at)"

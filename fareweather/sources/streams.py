@@ -31,7 +31,8 @@ def read_response_stream(
 def _watch(
     spark: SparkSession, folder: str, columns: Columns, max_batch_bytes: int | None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schemas.ddl(columns))
+    # By default Spark skips a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(schemas.ddl(columns)).option("maxFileAge", "36500d")
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")

@@ -1,5 +1,6 @@
 """Streaming jobs under restarts, replayed batches and other orders of arrival."""
 
+import os
 from datetime import date
 from functools import partial
 
@@ -115,6 +116,15 @@ def test_each_file_is_appended_exactly_once(warehouse, trip_inbox, landed):
     assert ingest() == 7
 
 
+def test_a_file_written_long_ago_is_still_taken(warehouse, trip_inbox, landed):
+    trip_inbox.deliver(FILES[0])
+    await_all(trips.ingest_new_files(warehouse, landed))
+    trip_inbox.deliver(FILES[1])
+    os.utime(trip_inbox.path / "1.parquet", (86_400, 86_400))
+    await_all(trips.ingest_new_files(warehouse, landed))
+    assert warehouse.read(tables.RAW_TRIPS).count() == 7
+
+
 def test_batch_jobs_leave_a_streams_table_alone(spark, warehouse, trip_inbox, landed):
     trip_inbox.deliver(FILES[0])
     await_all(trips.ingest_new_files(warehouse, landed))

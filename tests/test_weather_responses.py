@@ -101,7 +101,8 @@ def test_the_latest_reading_wins_whole(spark):
     assert rows_of(current.select("request_id", "precipitation")) == [(2, None)]
 
 
-def test_history_of_a_much_polled_day_matches_a_single_pass(spark):
+@pytest.mark.parametrize("slices", [1, 7, 120, 1000])
+def test_history_of_a_much_polled_day_matches_a_single_pass(spark, slices):
     chance = random.Random(5)
     polls = sorted(
         (datetime(2023, 2, 1) + timedelta(hours=6 * chance.randrange(200)), number, rain)
@@ -111,7 +112,7 @@ def test_history_of_a_much_polled_day_matches_a_single_pass(spark):
     opened = [(rain, next(run)[0]) for rain, run in groupby(polls, key=lambda poll: poll[2])]
     closed = [at for _, at in opened[1:]] + [None]
 
-    history = weather_revision_history(builders.responses(spark, rows))
+    history = weather_revision_history(builders.responses(spark, rows), slices)
     assert_same_rows(
         history.select("version", "precipitation", "valid_from", "valid_to"),
         [(n + 1, *opening, closed[n]) for n, opening in enumerate(opened)],
