@@ -74,13 +74,13 @@ def _write_months(source: DataFrame, months: list[str], folder: str, storage: St
         for month in months:
             target = month_path(folder, month)
             if month in written and not storage.exists(target):
-                storage.move(written[month], target)
+                storage.publish_folder(written[month], target)
             else:
                 rows.where(F.col("file_month") == month).write.parquet(target, mode="overwrite")
-            storage.touch(f"{target}/{SUCCESS_MARKER}")
+                storage.touch(f"{target}/{SUCCESS_MARKER}")
 
 
 def _count_rows(spark: SparkSession, folder: str, months: list[str]) -> dict[str, int]:
-    """Count the rows of landed months. Spark answers that from the footers alone."""
+    """Count the rows of landed months, which reads none of their columns."""
     files = (spark.read.schema("file_month string").parquet(month_path(folder, m)) for m in months)
     return dict(zip(months, run_together(spark, [file.count for file in files]), strict=True))

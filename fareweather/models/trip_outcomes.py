@@ -1,7 +1,8 @@
 """Predictions for single trips: how long they take, and whether they earn a generous tip.
 
 Both are ridge models of Spark ML. Trips with equal features are first merged into one weighted
-cell, so training reads the trips once and its further cost stops growing with them.
+cell, so training reads the trips once and its further cost stops growing with them. The fitted
+coefficients then become a SQL expression, so scoring builds no feature vectors.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from fareweather.frames import extend, named, temporary_table
 from fareweather.functions.clock import is_weekend
 from fareweather.functions.literals import double
-from fareweather.functions.trips import PAID_BY_CARD, minutes, time_of_day
+from fareweather.functions.trips import DAYPARTS, PAID_BY_CARD, minutes
 from fareweather.models import DEFAULT_CUTOFF
 from fareweather.operators.staging import STAGED_TIP_PCT, weather_by_date
 from fareweather.schemas import PICKUP, ROUTE, ZONE
@@ -35,32 +36,43 @@ _ZONE_SLOTS = 1024
 
 @dataclass(frozen=True)
 class _TripModel:
-    """SQL for a model's target and inputs. Numbers are coarsened so that trips share cells."""
+    """SQL for a model's target and inputs.
+
+    ``numbers`` are coarsened so that trips share cells. ``categories`` give small codes from 0.
+    """
 
     target: str
     numbers: Mapping[str, str]
     categories: Mapping[str, str]
     learner: Callable[..., Predictor]
-    untrained_prediction: float
+    untrained_score: float
 
-    def predict_later(self, clean: DataFrame, weather: DataFrame, cutoff: date) -> DataFrame:
-        """Learn from the trips before ``cutoff``, and return the others with a ``prediction``."""
-        labels = {name: f"coalesce(string({sql}), '?')" for name, sql in self.categories.items()}
+    def score_later(self, clean: DataFrame, weather: DataFrame, cutoff: date) -> DataFrame:
+        """Learn from the trips before ``cutoff``, and give the others their linear ``score``."""
         with_weather = clean.join(weather_by_date(weather), "pickup_date", "left")
-        trips = extend(with_weather, **self.numbers, **labels)
-        # A test on the stored pickup time lets each scan skip the other side's row groups.
-        is_known = f"{PICKUP} < TIMESTAMP_NTZ '{cutoff} 00:00:00'"
+        trips = extend(with_weather, **self.numbers, **self.categories)
+        is_known = f"pickup_date < DATE '{cutoff}'"
         known = (
             trips.where(is_known)
             .groupBy(*self.numbers, *self.categories)
             .agg(*named(label=f"avg({self.target})", trips="count(*)"))
         )
-        later = trips.where(f"NOT {is_known}")
         with temporary_table(known) as cells:
-            known_trips = cells.selectExpr("sum(trips)").first()[0]
-            if not known_trips:
-                return extend(later, prediction=double(self.untrained_prediction))
-            return self._pipeline(PRIOR_TRIPS / known_trips).fit(cells).transform(later)
+            return extend(trips.where(f"NOT {is_known}"), score=self._fit(cells))
+
+    def _fit(self, cells: DataFrame) -> str:
+        """Return SQL for the fitted score. A code that training never saw adds nothing to it."""
+        trips = cells.selectExpr("sum(trips)").first()[0]
+        if not trips:
+            return double(self.untrained_score)
+        indexer, *_, model = self._pipeline(PRIOR_TRIPS / trips).fit(cells).stages
+        coefficients = map(double, model.coefficients.toArray())
+        terms = [f"{next(coefficients)} * {number}" for number in self.numbers]
+        for category, codes in zip(self.categories, indexer.labelsArray, strict=True):
+            effects = {int(code): next(coefficients) for code in codes}
+            by_code = ", ".join(effects.get(code, "0D") for code in range(max(effects) + 1))
+            terms.append(f"coalesce(get(array({by_code}), int({category})), 0D)")
+        return " + ".join([double(model.intercept), *terms])
 
     def _pipeline(self, penalty: float) -> Pipeline:
         categories = list(self.categories)
@@ -68,6 +80,7 @@ class _TripModel:
         flags = [f"{name}_flags" for name in categories]
         return Pipeline(
             stages=[
+                # The encoder drops the last index, which "keep" reserves for unseen codes.
                 StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
                 OneHotEncoder(inputCols=indexes, outputCols=flags),
                 VectorAssembler(inputCols=[*self.numbers, *flags], outputCol="features"),
@@ -76,43 +89,49 @@ class _TripModel:
         )
 
 
-def _coarse_log(value: str) -> str:
-    return f"(rint(ln({value}) * 4) / 4 + 0D)"
+def _log_band(value: str) -> str:
+    """Number the bands of a positive value; each is about 28% above the one before."""
+    return f"int(rint(ln({value}) * 4))"
+
+
+def _zone_code(zone: str) -> str:
+    return f"coalesce(pmod({zone}, {_ZONE_SLOTS}) + 1, 0)"
 
 
-_CONDITIONS = "if(is_snowy_day, 'snow', if(is_bad_weather_day, 'rain', 'dry'))"
+_CONDITIONS = "CASE WHEN is_snowy_day THEN 2 WHEN is_bad_weather_day THEN 1 ELSE 0 END"
+_DAYPART = " + ".join(f"int(pickup_hour >= {first})" for first, _ in DAYPARTS.values())
 
 _DURATION = _TripModel(
     target=f"ln({minutes('duration_seconds')} / trip_distance)",
     numbers={
-        "log_miles": _coarse_log("trip_distance"),
-        "log_miles_squared": f"pow({_coarse_log('trip_distance')}, 2)",
+        "log_miles": f"{_log_band('trip_distance')} / 4",
+        "log_miles_squared": f"pow({_log_band('trip_distance')} / 4, 2)",
     },
     categories={
         "hour": "pickup_hour",
-        "weekend_daypart": f"if({is_weekend('pickup_date')}, {time_of_day('pickup_hour')}, NULL)",
+        "weekend_daypart": f"if({is_weekend('pickup_date')}, 1 + {_DAYPART}, 0)",
         "conditions": _CONDITIONS,
-        "origin": f"pmod(pulocationid, {_ZONE_SLOTS})",
-        "destination": f"pmod(dolocationid, {_ZONE_SLOTS})",
+        "origin": _zone_code("pulocationid"),
+        "destination": _zone_code("dolocationid"),
     },
     learner=partial(LinearRegression, solver="normal", standardization=False),
-    untrained_prediction=math.log(6),
+    untrained_score=math.log(6),
 )
 
 _IS_GENEROUS = f"{STAGED_TIP_PCT} >= {GENEROUS_TIP_PCT}"
 
 _GENEROSITY = _TripModel(
     target=f"double({_IS_GENEROUS})",
-    numbers={"log_fare": _coarse_log("fare_amount")},
+    numbers={"log_fare": f"{_log_band('fare_amount')} / 4"},
     categories={
-        "fare_band": _coarse_log("fare_amount"),
-        "daypart": time_of_day("pickup_hour"),
-        "weekend": is_weekend("pickup_date"),
+        "fare_band": f"greatest({_log_band('fare_amount')}, 0)",
+        "daypart": _DAYPART,
+        "weekend": f"int({is_weekend('pickup_date')})",
         "conditions": _CONDITIONS,
-        "origin": f"pmod(pulocationid, {_ZONE_SLOTS})",
+        "origin": _zone_code("pulocationid"),
     },
     learner=partial(GeneralizedLinearRegression, family="binomial", tol=1e-2),
-    untrained_prediction=0.5,
+    untrained_score=0,
 )
 
 
@@ -124,13 +143,13 @@ def trip_duration_model(
     The model explains the logarithm of minutes per mile by distance, zones, hour and weather.
     Without trips to learn from, it assumes six minutes a mile.
     """
-    return _DURATION.predict_later(clean, weather, cutoff).select(
+    return _DURATION.score_later(clean, weather, cutoff).select(
         *named(pickup_at=PICKUP),
         *ROUTE,
         "trip_distance",
         *named(
             duration_minutes=minutes("duration_seconds"),
-            predicted_minutes="trip_distance * exp(prediction)",
+            predicted_minutes="trip_distance * exp(score)",
         ),
     )
 
@@ -144,9 +163,9 @@ def generous_tip_model(
     from, every chance is one half.
     """
     tipped = clean.where(f"{PAID_BY_CARD} AND tip_amount IS NOT NULL")
-    return _GENEROSITY.predict_later(tipped, weather, cutoff).select(
+    return _GENEROSITY.score_later(tipped, weather, cutoff).select(
         *named(pickup_at=PICKUP),
         ZONE,
         "fare_amount",
-        *named(is_generous=_IS_GENEROUS, probability="prediction"),
+        *named(is_generous=_IS_GENEROUS, probability="1 / (1 + exp(-score))"),
     )

@@ -67,8 +67,10 @@ def _changes_within_slices(readings: DataFrame) -> DataFrame:
 
 
 def _links_between_slices(changes: DataFrame) -> DataFrame:
-    """Tell each slice how it fits in: whether its first reading only ``continues`` the version
-    before, how many versions came earlier, and when a later slice opens the next one.
+    """Tell each slice how it fits between the others.
+
+    That is whether its first reading only ``continues`` the version before, how many versions came
+    earlier, and when a later slice opens the next one.
     """
     slices = changes.groupBy(*_SLICE).agg(
         *named(

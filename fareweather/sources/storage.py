@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_RENAMES_IN_ONE_STEP = ("file", "hdfs", "viewfs")
+
 # How Spark spells partition values in folder names.
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_PARTITION_VALUE = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -99,6 +101,15 @@ class Storage:
         if system.exists(location) or not system.rename(self._path_class(source), location):
             raise OSError(f"Could not move {source} to {target}")
 
+    def publish_folder(self, source: str, target: str) -> None:
+        """Move a finished folder to a free path, where it counts as complete only once it is."""
+        system, _ = self._locate(target)
+        # Object stores move a folder file by file, so there the marker must not travel with it.
+        if system.getScheme() in _RENAMES_IN_ONE_STEP:
+            self.touch(f"{source}/{SUCCESS_MARKER}")
+        self.move(source, target)
+        self.touch(f"{target}/{SUCCESS_MARKER}")
+
     def publish_file(self, source: str, target: str) -> None:
         """Rename a finished file to ``target``, taking over from an earlier edition in one step."""
         hadoop = self._gateway.jvm.org.apache.hadoop.fs

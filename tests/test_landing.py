@@ -50,12 +50,22 @@ def test_a_plain_file_put_there_by_hand_counts_as_landed(land, tmp_path):
     assert land(["2023-01"]) == [("2023-01", "skipped", 1)]
 
 
-@pytest.mark.parametrize("step", ["move", "touch"])
-def test_a_half_written_month_does_not_count_as_landed(spark, land, tmp_path, step):
-    with stopped_at(Storage, step, call=2):
+@pytest.mark.parametrize("rows_left_behind", [[], FEBRUARY])
+def test_a_half_written_month_does_not_count_as_landed(spark, land, tmp_path, rows_left_behind):
+    with stopped_at(Storage, "move", call=2):
         land()
+    if rows_left_behind:
+        builders.write_file(tmp_path / "trips_2023-02.parquet/part-0.parquet", rows_left_behind)
     assert_same_rows(read_trip_folder(spark, str(tmp_path)), builders.landed(spark, JANUARY))
 
     assert [month.status for month in land()] == ["skipped", "landed", "landed"]
     both = builders.landed(spark, JANUARY + FEBRUARY)
     assert_same_rows(read_trip_folder(spark, str(tmp_path)), both)
+
+
+def test_a_month_that_readers_have_seen_is_not_written_again(land, tmp_path):
+    with stopped_at(Storage, "touch", call=2):
+        land(["2023-01"])
+    seen = data_files(tmp_path)
+    assert land(["2023-01"]) == [("2023-01", "skipped", 4)]
+    assert data_files(tmp_path) == seen
