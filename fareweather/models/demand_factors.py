@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from fareweather.frames import extend, materialize, named
 from fareweather.functions.clock import day_of_week, is_holiday, is_weekend, month_key
 from fareweather.functions.literals import double, text
+from fareweather.functions.numeric import total
 from fareweather.models import DEFAULT_CUTOFF
 from fareweather.operators.weather_effects import study_days
 from fareweather.schemas import ZONE
@@ -20,6 +21,10 @@ ZONE_PRIOR_TRIPS = 100
 
 _MAX_NEWTON_STEPS = 200
 
+_IS_FREE_DAY = f"{is_weekend('pickup_date')} OR {is_holiday('pickup_date')}"
+_KIND_OF_DAY = f"2 * int({_IS_FREE_DAY}) + int(is_bad_weather_day)"
+_KINDS_OF_DAY = range(4)
+
 
 @dataclass(frozen=True)
 class DemandFactors:
@@ -94,16 +99,13 @@ def zone_demand_forecast(
     """
     zone_days = materialize(study_days(clean, weather, by=[ZONE]))
     is_known = f"pickup_date < DATE '{cutoff}'"
-    is_free = f"{is_weekend('pickup_date')} OR {is_holiday('pickup_date')}"
-    kind = f"2 * int({is_free}) + int(is_bad_weather_day)"
-
     days = extend(
         zone_days.groupBy("pickup_date", "is_bad_weather_day", "is_snowy_day").agg(
             *named(trips="sum(trips)")
         ),
         weekday=day_of_week("pickup_date"),
         is_holiday=is_holiday("pickup_date"),
-        kind=kind,
+        kind=_KIND_OF_DAY,
     )
     city = fit_demand_factors(
         days.where(is_known), ["weekday", "is_holiday", "is_bad_weather_day", "is_snowy_day"]
@@ -111,9 +113,9 @@ def zone_demand_forecast(
     later_days = days.where(f"NOT {is_known}").select(
         "pickup_date", "kind", *named(city_trips=city.expected_trips())
     )
-    shares = _zone_shares(extend(zone_days.where(is_known), kind=kind), kinds=4)
     return (
-        shares.join(later_days, "kind")
+        _zone_shares(zone_days.where(is_known))
+        .join(later_days, "kind")
         .join(zone_days.select(ZONE, "pickup_date", "trips"), [ZONE, "pickup_date"], "left")
         .select(
             ZONE,
@@ -123,16 +125,14 @@ def zone_demand_forecast(
     )
 
 
-def _zone_shares(zone_days: DataFrame, kinds: int) -> DataFrame:
+def _zone_shares(zone_days: DataFrame) -> DataFrame:
     """Estimate each known zone's share of the city's trips on every kind of day."""
-    counted = zone_days.groupBy(ZONE).agg(
-        *named(**{f"kind_{kind}": f"sum(if(kind = {kind}, trips, 0))" for kind in range(kinds)})
-    )
-    by_kind = [f"kind_{kind}" for kind in range(kinds)]
-    zone_kinds = counted.selectExpr(
-        ZONE,
-        f"{' + '.join(by_kind)} AS zone_trips",
-        f"posexplode(array({', '.join(by_kind)})) AS (kind, trips)",
+    by_kind = ", ".join(total("trips", f"kind = {kind}") for kind in _KINDS_OF_DAY)
+    zone_kinds = (
+        extend(zone_days, kind=_KIND_OF_DAY)
+        .groupBy(ZONE)
+        .agg(*named(zone_trips="sum(trips)", by_kind=f"array({by_kind})"))
+        .selectExpr(ZONE, "zone_trips", "posexplode(by_kind) AS (kind, trips)")
     )
     overall = extend(
         zone_kinds,
@@ -156,8 +156,7 @@ def _poisson_regression(design: np.ndarray, exposure: np.ndarray, counts: np.nda
     for _ in range(_MAX_NEWTON_STEPS):
         fitted = exposure * np.exp(design @ coefficients)
         step = least_squares(counts / fitted - 1, fitted)
-        largest_move = np.abs(design @ step).max()
-        coefficients += step / max(largest_move, 1)
-        if largest_move < 1e-10:
+        coefficients += step / max(np.abs(design @ step).max(), 1)
+        if np.allclose(design.T @ fitted, design.T @ counts, rtol=1e-11, atol=0):
             return coefficients
     raise ArithmeticError("The demand factors did not converge")

@@ -58,9 +58,9 @@ def profile_trip_files(landed: DataFrame) -> DataFrame:
     return landed.groupBy("file_month").agg(*named(rejected_rows=rejected, **_trip_metrics(IS_RAW)))
 
 
-def profile_weather(weather: DataFrame) -> DataFrame:
-    """Describe the weather rows in one row. A repeated date counts as another day."""
-    return weather.agg(
+def profile_weather(weather: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Describe daily weather in one row, or one per ``by``. A repeated date counts again."""
+    return weather.groupBy(*by).agg(
         *named(
             days="count(*)",
             start_date="min(weather_date)",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareweather.jobs import loading, weather
 from fareweather.operators import audits, outliers, quality
+from fareweather.operators.weather_responses import current_readings
 from fareweather.plans.inputs import Inputs
 from fareweather.schemas import DROPOFF, PICKUP
 from fareweather.sources.warehouse import Warehouse
@@ -21,8 +22,9 @@ def profile_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the landed weather in one row, without loading it."""
-    return quality.profile_weather(Inputs(spark, data_dir).weather)
+    """Describe each site's current weather in one row: days, span, mean high and rain."""
+    readings = current_readings(Inputs(spark, data_dir).responses)
+    return quality.profile_weather(readings, by=["site"])
 
 
 def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ from fareweather.operators.cleaning import raw_trips
 from fareweather.operators.dashboard import PANELS
 from fareweather.operators.marts import daily_metrics
 from fareweather.operators.staging import stage_trips, stage_weather
+from fareweather.schemas import RAW_TRIP
 from fareweather.sources import tables
 from fareweather.sources.storage import Storage
 from fareweather.sources.warehouse import Warehouse
 from tests import builders
 from tests.builders import body, response, trip, weather_day
 from tests.compare import assert_same_rows, rows_of
-from tests.faults import data_files, stopped_at
+from tests.faults import data_files, local_path, stopped_at
 
 JANUARY = [trip("2023-01-31"), trip("2023-01-02"), trip("2001-01-01", file_month="2023-01")]
 FEBRUARY = [
@@ -95,6 +96,15 @@ def test_replacing_months_is_repeatable_and_spares_the_others(warehouse, landed)
     assert data_files(january) == before
 
 
+def test_a_rerun_repairs_a_half_replaced_month(warehouse, landed):
+    loading.load_raw_trips(warehouse, landed(JANUARY + FEBRUARY))
+    february = local_path(warehouse.location(tables.RAW_TRIPS)) / "file_month=2023-02"
+    builders.write_file(february / "part-of-the-new.parquet", NEW_FEBRUARY[:1], RAW_TRIP)
+
+    loading.replace_months(warehouse, landed(NEW_FEBRUARY))
+    assert_same_rows(warehouse.read(tables.RAW_TRIPS), raw_trips(landed(JANUARY + NEW_FEBRUARY)))
+
+
 def test_one_day_is_read_without_the_others(warehouse, landed):
     loading.store_trips_by_date(warehouse, landed(NEW_FEBRUARY))
     stored = loading.store_trips_by_date(warehouse, landed(JANUARY + FEBRUARY))
