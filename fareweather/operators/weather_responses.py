@@ -91,13 +91,10 @@ def flatten_days(valid: DataFrame, keep_empty: bool = False) -> DataFrame:
     With ``keep_empty``, a response without days leaves one row whose date is null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    readings = {
-        column: f"daily.{array}[position]"
-        for array, column in ARRAY_COLUMNS.items()
-        if column in schemas.WEATHER_READING
-    }
-    days = valid.select("*", explode("daily.time").alias("position", "day"))
-    return extend(days, weather_date="date(day)", **readings).drop("daily", "day")
+    arrays = (F.col(f"daily.{array}").alias(column) for array, column in ARRAY_COLUMNS.items())
+    days = valid.select("*", explode(F.arrays_zip(*arrays)).alias("position", "day"))
+    readings = {column: f"day.{column}" for column in schemas.WEATHER_READING}
+    return extend(days, weather_date="date(day.weather_date)", **readings).drop("daily", "day")
 
 
 def flatten_weather_json(responses: DataFrame) -> DataFrame:

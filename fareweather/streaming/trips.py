@@ -1,11 +1,14 @@
 """Streams over arriving trip files. ``landed`` comes from ``sources.streams.read_trip_stream``."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareweather import schemas
-from fareweather.frames import extend, group_sizes, named
-from fareweather.functions.clock import start_of_hour
+from fareweather.frames import broadcast_if_small, extend, group_sizes, local_frame, named
+from fareweather.functions.clock import SECONDS_PER_HOUR, epoch_seconds, start_of_hour
 from fareweather.operators import marts
 from fareweather.operators.cleaning import clean_trips, filter_positive, raw_trips
 from fareweather.operators.quality import profile_trip_files
@@ -89,14 +92,21 @@ def stream_dedupe_trips(
     """Append each meter record once, however far apart its copies arrive.
 
     The stored table is the memory, since a state store would have to hold every trip for ever.
-    Copies share their pickup time, so a batch is compared only with its own pickup months. A
-    replayed batch finds its rows stored and adds nothing.
+    Copies share their pickup time, so a batch reads only the months of its pickups and is compared
+    only with their hours. A replayed batch finds its rows stored and adds nothing.
     """
     table = tables.DISTINCT_TRIPS
+    hour = f"coalesce({epoch_seconds(PICKUP)} div {SECONDS_PER_HOUR}, 0)"
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        months = group_sizes(batch, table.partitioning.expression)
-        stored = warehouse.stored_rows(table, months)
+        sizes = group_sizes(batch, f"struct({table.partitioning.expression}, {hour})")
+        months = Counter()
+        for (month, _), rows in sizes.items():
+            months[month] += rows
+        hours = local_frame(warehouse.spark, sizes, {"month": "string", "hour": "bigint"})
+        stored = warehouse.stored_rows(table, months).join(
+            broadcast_if_small(hours, len(sizes)), F.expr(f"hour = {hour}"), "semi"
+        )
         # Unlike an anti join, grouping merges a flood of copies before the shuffle.
         unseen = (
             extend(batch, is_stored="false")
