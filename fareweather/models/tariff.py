@@ -14,7 +14,10 @@ RATES = {"base_fare": "1D", "per_mile": "miles", "per_minute": "minutes"}
 
 # How much curvature each trial step grants the outliers. 0 is Newton's step, which is exact near
 # the minimum; 1 is that of reweighted least squares, which is slow but never raises the loss.
-_OUTLIER_CURVATURES = (0.0, 0.1, 0.4, 1.0)
+_OUTLIER_CURVATURES = (0.0, 0.25, 1.0)
+# The loss of a few trips has long straight stretches, and more trials cost next to nothing there.
+_FEW_TRIPS = 1000
+_FEW_TRIP_CURVATURES = (0.0, *(0.5**halvings for halvings in range(16, -1, -1)))
 _STEP_TOLERANCE = 1e-10
 _LOSS_NOISE = 1e-13
 
@@ -30,10 +33,9 @@ class _Trial(NamedTuple):
     outlier_curvature: np.ndarray
 
     def steps(self) -> np.ndarray:
-        """Propose one step for each of ``_OUTLIER_CURVATURES``."""
-        curvatures = (
-            self.inlier_curvature + share * self.outlier_curvature for share in _OUTLIER_CURVATURES
-        )
+        """Propose the steps to try next, from the boldest to the safest."""
+        shares = _FEW_TRIP_CURVATURES if self.trips <= _FEW_TRIPS else _OUTLIER_CURVATURES
+        curvatures = (self.inlier_curvature + share * self.outlier_curvature for share in shares)
         return np.array([np.linalg.lstsq(c, self.descent, rcond=1e-13)[0] for c in curvatures])
 
 

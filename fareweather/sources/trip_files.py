@@ -70,6 +70,9 @@ def to_trip_schema(scan: DataFrame) -> DataFrame:
     """Cast a scan. An absent month comes from the file name; other absent columns are null."""
     month_in_name = f"coalesce(nullif({_MONTH_IN_PATH}, ''), 'unknown')"
     sources = {"file_month": month_in_name, **{name.lower(): f"`{name}`" for name in scan.columns}}
+    if scan.isStreaming and "file_month" in scan.columns:
+        # A stream cannot look at its files first, and reads an absent column as null.
+        sources["file_month"] = f"coalesce(file_month, {month_in_name})"
     renamed = scan.select(*named(**{name: sources.get(name, "NULL") for name in schemas.TRIP_FILE}))
     return schemas.conform(renamed, schemas.TRIP_FILE)
 

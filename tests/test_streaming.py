@@ -125,6 +125,12 @@ def test_a_file_written_long_ago_is_still_taken(warehouse, trip_inbox, landed):
     assert warehouse.read(tables.RAW_TRIPS).count() == 7
 
 
+def test_a_file_without_a_month_column_gets_the_month_in_its_name(warehouse, trip_inbox, landed):
+    write_file(trip_inbox.path / "cabs_2023-07.parquet", [trip()], schemas.RAW_TRIP)
+    await_all(trips.ingest_new_files(warehouse, landed))
+    assert rows_of(warehouse.read(tables.RAW_TRIPS).select("file_month")) == [("2023-07",)]
+
+
 def test_batch_jobs_leave_a_streams_table_alone(spark, warehouse, trip_inbox, landed):
     trip_inbox.deliver(FILES[0])
     await_all(trips.ingest_new_files(warehouse, landed))
