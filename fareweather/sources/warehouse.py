@@ -38,6 +38,8 @@ class Warehouse:
         self.storage = Storage(spark)
         self.root = self.storage.absolute(root)
         self.prefix = prefix
+        # What the catalog is known to hold, so that it is asked only once.
+        self._layers: set[str] = set()
         self._kinds: dict[str, str] = {}
 
     @classmethod
@@ -234,10 +236,12 @@ class Warehouse:
         return self._kinds.get(name)
 
     def _create_namespace(self, relation: Relation) -> None:
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{relation.layer} "
-            f"LOCATION {text(f'{self.root}/{relation.layer}')}"
-        )
+        if relation.layer not in self._layers:
+            self.spark.sql(
+                f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{relation.layer} "
+                f"LOCATION {text(f'{self.root}/{relation.layer}')}"
+            )
+            self._layers.add(relation.layer)
 
     def _check_writable(self, table: Table) -> None:
         if self._kind_in_catalog(table) == _VIEW:
