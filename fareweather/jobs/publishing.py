@@ -12,6 +12,7 @@ from fareweather.operators.dashboard import PANELS
 from fareweather.operators.marts import sort_by_date
 from fareweather.session import run_together
 from fareweather.sources import tables
+from fareweather.sources.storage import Storage
 from fareweather.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,17 +30,10 @@ class Export(NamedTuple):
 
 
 def export_mart(warehouse: Warehouse, folder: str) -> Export:
-    """Write the whole mart as one Parquet file in ``folder``, in place of any earlier export.
-
-    The file appears in one step, and other files in the folder are left alone.
-    """
-    storage, path = warehouse.storage, f"{folder}/{EXPORT_FILE_NAME}"
-    mart = _in_one_partition(warehouse.read(tables.DAILY_MART))
-    with storage.temporary_path(folder) as hidden:
-        mart.write.option("maxRecordsPerFile", 0).parquet(hidden)
-        (written,) = storage.entries(hidden)
-        storage.publish_file(written.path, path)
-    export = Export(path, read_export(warehouse.spark, path).count(), written.size)
+    """Write the whole mart as one Parquet file in ``folder``, in place of any earlier export."""
+    path = f"{folder}/{EXPORT_FILE_NAME}"
+    size = _publish(_in_one_partition(warehouse.read(tables.DAILY_MART)), folder, EXPORT_FILE_NAME)
+    export = Export(path, read_export(warehouse.spark, path).count(), size)
     logger.info("Wrote %s: %d rows, %d bytes", *export)
     return export
 
@@ -50,19 +44,19 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def refresh_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
-    """Write each dashboard panel, and the whole mart as ``TABLE_VIEW``, to ``folder/<name>``.
+    """Write each panel, and the whole mart as ``TABLE_VIEW``, to ``folder/<name>.parquet``.
 
-    All are taken from one snapshot of the mart, so they agree even if it changes meanwhile.
-    Each is one file, with daily rows in date order. Returns them by name, as read back.
+    All are taken from one snapshot of the mart, so they agree even if it changes meanwhile. Daily
+    rows are in date order. Returns the files by name, as read back.
     """
     spark = warehouse.spark
     snapshot = materialize(_in_one_partition(warehouse.read(tables.DAILY_MART)))
     builders = {**PANELS, TABLE_VIEW: sort_by_date}
 
     def deliver(name: str) -> DataFrame:
-        panel, path = builders[name](snapshot), f"{folder}/{name}"
-        panel.coalesce(1).write.parquet(path, mode="overwrite")
-        return spark.read.schema(panel.schema).parquet(path)
+        panel = builders[name](snapshot)
+        _publish(panel, folder, f"{name}.parquet")
+        return spark.read.schema(panel.schema).parquet(f"{folder}/{name}.parquet")
 
     delivered = run_together(spark, [partial(deliver, name) for name in builders])
     return dict(zip(builders, delivered, strict=True))
@@ -71,3 +65,16 @@ def refresh_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]
 def _in_one_partition(mart: DataFrame) -> DataFrame:
     """Gather the mart in date order. It has a row a day, however many trips there are."""
     return mart.coalesce(1).sortWithinPartitions("pickup_date")
+
+
+def _publish(rows: DataFrame, folder: str, file_name: str) -> int:
+    """Write a few rows as one Parquet file and return its size.
+
+    The file appears in one step, and other files in the folder are left alone.
+    """
+    storage = Storage(rows.sparkSession)
+    with storage.temporary_path(folder) as hidden:
+        rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(hidden)
+        (written,) = storage.entries(hidden)
+        storage.publish_file(written.path, f"{folder}/{file_name}")
+    return written.size

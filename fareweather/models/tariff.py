@@ -20,6 +20,7 @@ _FEW_TRIPS = 1000
 _FEW_TRIP_CURVATURES = (0.0, *(0.5**halvings for halvings in range(16, -1, -1)))
 _STEP_TOLERANCE = 1e-10
 _LOSS_NOISE = 1e-13
+_PROPOSAL = {"file_month": "string", "trial": "int", **dict.fromkeys(RATES, "double")}
 
 
 class _Trial(NamedTuple):
@@ -58,7 +59,8 @@ def robust_fare_tariff(clean: DataFrame) -> DataFrame:
         start = extend(points, trial="0", **dict.fromkeys(RATES, "0D"))
         best = {month: trials[0] for month, trials in _evaluate(start).items()}
         improving = set(best)
-        while proposals := _proposals(points, {month: best[month] for month in improving}):
+        while rates := _rates_to_try({month: best[month] for month in improving}):
+            proposals = local_frame(clean.sparkSession, rates, _PROPOSAL)
             improving = set()
             for month, trials in _evaluate(points.join(proposals, "file_month")).items():
                 good_enough = min(trial.loss for trial in trials) * (1 + _LOSS_NOISE)
@@ -72,16 +74,15 @@ def robust_fare_tariff(clean: DataFrame) -> DataFrame:
     )
 
 
-def _proposals(points: DataFrame, current: dict[str, _Trial]) -> DataFrame | None:
-    """Return the rates to try next for the months that have not converged, if there are any."""
+def _rates_to_try(current: dict[str, _Trial]) -> list[tuple]:
+    """Return the next ``_PROPOSAL`` rows for the months that have not converged."""
     rows = []
     for month, trial in current.items():
         steps = trial.steps()
         if np.abs(steps).max() > _STEP_TOLERANCE:
             tries = enumerate((trial.rates + steps).tolist())
             rows.extend((month, number, *rates) for number, rates in tries)
-    columns = {"file_month": "string", "trial": "int", **dict.fromkeys(RATES, "double")}
-    return local_frame(points.sparkSession, rows, columns) if rows else None
+    return rows
 
 
 def _evaluate(points_with_rates: DataFrame) -> dict[str, list[_Trial]]:

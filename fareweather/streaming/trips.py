@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareweather import schemas
-from fareweather.frames import broadcast_if_small, extend, group_sizes, local_frame, named
+from fareweather.frames import (
+    broadcast_if_small,
+    extend,
+    group_sizes,
+    local_frame,
+    materialize,
+    named,
+)
 from fareweather.functions.clock import SECONDS_PER_HOUR, epoch_seconds, start_of_hour
 from fareweather.operators import marts
 from fareweather.operators.cleaning import clean_trips, filter_positive, raw_trips
@@ -80,7 +87,8 @@ def stream_quality_profile(
     table = tables.FILE_QUALITY
 
     def publish(report: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(table, report)
+        # Finishing the batch first keeps the earlier report readable while it runs.
+        warehouse.replace(table, materialize(report))
 
     writer = profile_trip_files(landed).writeStream.outputMode("complete").foreachBatch(publish)
     return start(writer, warehouse, table, every, FEW_STATE_PARTITIONS)
@@ -92,33 +100,11 @@ def stream_dedupe_trips(
     """Append each meter record once, however far apart its copies arrive.
 
     The stored table is the memory, since a state store would have to hold every trip for ever.
-    Copies share their pickup time, so a batch reads only the months of its pickups and is compared
-    only with their hours. A replayed batch finds its rows stored and adds nothing.
+    A replayed batch finds its rows stored and adds nothing.
     """
-    table = tables.DISTINCT_TRIPS
-    hour = f"coalesce({epoch_seconds(PICKUP)} div {SECONDS_PER_HOUR}, 0)"
-
-    def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        sizes = group_sizes(batch, f"struct({table.partitioning.expression}, {hour})")
-        months = Counter()
-        for (month, _), rows in sizes.items():
-            months[month] += rows
-        hours = local_frame(warehouse.spark, sizes, {"month": "string", "hour": "bigint"})
-        stored = warehouse.stored_rows(table, months).join(
-            broadcast_if_small(hours, len(sizes)), F.expr(f"hour = {hour}"), "semi"
-        )
-        # Unlike an anti join, grouping merges a flood of copies before the shuffle.
-        unseen = (
-            extend(batch, is_stored="false")
-            .unionByName(extend(stored, is_stored="true"))
-            .groupBy(*schemas.METER_RECORD)
-            .agg(*named(is_stored="bool_or(is_stored)"))
-            .where("NOT is_stored")
-        )
-        warehouse.append(table, unseen, months)
-
     records = landed.selectExpr(*schemas.METER_RECORD)
-    return start(records.writeStream.foreachBatch(append_unseen), warehouse, table, every)
+    writer = records.writeStream.foreachBatch(lambda batch, _: _append_unseen(warehouse, batch))
+    return start(writer, warehouse, tables.DISTINCT_TRIPS, every)
 
 
 def stream_daily_corrections(
@@ -140,6 +126,33 @@ def stream_daily_corrections(
     return start(trips.writeStream.foreachBatch(log_changes), warehouse, table, every)
 
 
+def _append_unseen(warehouse: Warehouse, records: DataFrame) -> None:
+    """Append one of each record that is not stored yet.
+
+    Copies share their pickup time, so only the records' months are read, and only the stored trips
+    of their hours are compared.
+    """
+    table = tables.DISTINCT_TRIPS
+    hour = f"coalesce({epoch_seconds(PICKUP)} div {SECONDS_PER_HOUR}, 0)"
+    hour_sizes = group_sizes(records, f"struct({table.partitioning.expression}, {hour})")
+    month_sizes = Counter()
+    for (month, _), rows in hour_sizes.items():
+        month_sizes[month] += rows
+    hours = local_frame(warehouse.spark, hour_sizes.keys(), {"month": "string", "hour": "bigint"})
+    stored = warehouse.stored_rows(table, month_sizes.keys()).join(
+        broadcast_if_small(hours, len(hour_sizes)), F.expr(f"hour = {hour}"), "semi"
+    )
+    # Unlike an anti join, grouping merges a flood of copies before the shuffle.
+    unseen = (
+        extend(records, is_stored="false")
+        .unionByName(extend(stored, is_stored="true"))
+        .groupBy(*schemas.METER_RECORD)
+        .agg(*named(is_stored="bool_or(is_stored)"))
+        .where("NOT is_stored")
+    )
+    warehouse.append(table, unseen, month_sizes)
+
+
 def _next_revisions(trips: DataFrame, log: DataFrame) -> DataFrame:
     """Give the log entries that follow ``log`` for each pickup date and file of ``trips``."""
     added = trips.groupBy("pickup_date", "file_month").agg(

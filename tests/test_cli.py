@@ -53,7 +53,7 @@ def test_single_steps_and_refresh_give_the_same_export(run, tmp_path, capsys):
     by_steps = pq.read_table(tmp_path / "by_steps")
     assert by_steps["bad_weather_revenue"].to_pylist() == [24.0, None]
     assert by_steps.equals(pq.read_table(tmp_path / "at_once"))
-    assert pq.read_table(tmp_path / "page" / "headline_kpis")["total_trips"].to_pylist() == [3]
+    assert pq.read_table(tmp_path / "page/headline_kpis.parquet")["total_trips"].to_pylist() == [3]
 
 
 def test_the_not_null_test_sets_the_exit_code(run, capsys):

@@ -75,6 +75,16 @@ def test_staging_views_store_nothing_and_follow_the_raw_tables(spark, warehouse,
     assert dates == [date(2001, 1, 1), date(2023, 1, 2), date(2023, 1, 2), date(2023, 1, 31)]
 
 
+def test_a_build_that_fails_on_the_trips_keeps_the_earlier_mart(warehouse, landed, days, mart_of):
+    loading.load_warehouse(warehouse, landed(JANUARY), days)
+    marts.build_daily_mart(warehouse)
+    for path in data_files(warehouse.location(tables.RAW_TRIPS)):
+        path.write_text("damaged on purpose by the test")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        marts.build_daily_mart(warehouse)
+    assert_same_rows(marts.read_mart(warehouse), mart_of(JANUARY))
+
+
 def test_replacing_months_is_repeatable_and_spares_the_others(warehouse, landed):
     loading.load_raw_trips(warehouse, landed([*JANUARY, *FEBRUARY, trip("2023-03-01")]))
     january = f"{warehouse.location(tables.RAW_TRIPS)}/file_month=2023-01"
@@ -216,7 +226,7 @@ def test_dashboard_delivers_whole_panels_and_ordered_series(with_mart, tmp_path)
     assert_same_rows(delivered[publishing.TABLE_VIEW], mart)
     for name, frame in delivered.items():
         if "pickup_date" in frame.columns:
-            dates = pq.read_table(tmp_path / "page" / name)["pickup_date"].to_pylist()
+            dates = pq.read_table(tmp_path / f"page/{name}.parquet")["pickup_date"].to_pylist()
             assert dates == sorted(dates), name
 
 
