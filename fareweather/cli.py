@@ -325,7 +325,8 @@ def _query(args: Namespace) -> None:
 @_command("list-queries")
 def _list_queries(_args: Namespace) -> None:
     """List the ready-made queries."""
+    lines = []
     for topic in TOPICS:
-        print(topic)
-        for name, query in topic_queries(topic).items():
-            print(f"  {name:<30}{inspect.getdoc(query)}")
+        queries = topic_queries(topic).items()
+        lines += [topic, *(f"  {name:<30}{inspect.getdoc(query)}" for name, query in queries)]
+    print("\n".join(lines))

@@ -1,6 +1,7 @@
 """Jobs that turn stored weather responses into tables."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from fareweather.operators.weather_responses import (
     parse_responses,
     valid_responses,
 )
+from fareweather.session import run_together
 from fareweather.sources import tables
 from fareweather.sources.warehouse import Warehouse
 
@@ -125,5 +127,11 @@ def _save_parsed(warehouse: Warehouse, parsed: DataFrame, labels: LabelRanges) -
         days = label_weather(flatten_days(newer, keep_empty=True), labels).drop("position")
         return stored.join(newer, _SITE_MONTH, "anti").unionByName(days)
 
-    warehouse.merge(tables.WEATHER_MONTHS, valid, replace_outdated_months)
-    return set_aside(warehouse, invalid_responses(parsed))
+    _, invalid = run_together(
+        warehouse.spark,
+        [
+            partial(warehouse.merge, tables.WEATHER_MONTHS, valid, replace_outdated_months),
+            partial(set_aside, warehouse, invalid_responses(parsed)),
+        ],
+    )
+    return invalid
