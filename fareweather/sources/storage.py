@@ -111,13 +111,18 @@ class Storage:
         self.touch(f"{target}/{SUCCESS_MARKER}")
 
     def publish_file(self, source: str, target: str) -> None:
-        """Rename a finished file to ``target``, taking over from an earlier edition in one step."""
+        """Put a finished file at ``target``, taking over from an earlier edition in one step."""
         hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        options = self._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
         system, location = self._locate(target)
-        context = hadoop.FileContext.getFileContext(system.getUri(), self._settings)
-        context.rename(self._path_class(source), location, options)
+        finished = self._path_class(source)
+        if system.getScheme() in _RENAMES_IN_ONE_STEP:
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(system.getUri(), self._settings)
+            context.rename(finished, location, options)
+        else:
+            # On an object store it is an upload that appears in one step.
+            hadoop.FileUtil.copy(system, finished, system, location, False, self._settings)
 
     @contextmanager
     def temporary_path(self, parent: str, name: str | None = None) -> Iterator[str]:

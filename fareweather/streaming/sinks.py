@@ -1,5 +1,6 @@
 """Starting a stream that maintains one warehouse table."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from fareweather.sources.warehouse import Warehouse
 FEW_STATE_PARTITIONS = 2
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 def start(
@@ -31,7 +33,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.queryName(warehouse.name(table)).trigger(**trigger)
     settings = {_SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
-    with session_settings(warehouse.spark, settings):
+    with _ONE_START_AT_A_TIME, session_settings(warehouse.spark, settings):
         return writer.start(checkpointLocation=warehouse.checkpoint(table))
 
 

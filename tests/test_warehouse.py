@@ -133,6 +133,18 @@ def test_a_root_may_hold_spaces_and_quotes(spark, warehouse, rows, tmp_path):
     assert_same_rows(Warehouse(spark, awkward.root, awkward.prefix).read(COUNTS), [("a", 1, 2)])
 
 
+def test_publishing_on_a_store_without_one_step_renames(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("fareweather.sources.storage._RENAMES_IN_ONE_STEP", ())
+    for edition in ("first", "second"):
+        (tmp_path / edition).write_text(edition)
+        warehouse.storage.publish_file(str(tmp_path / edition), str(tmp_path / "page"))
+    assert (tmp_path / "page").read_text() == "second"
+
+    (tmp_path / "parts").mkdir()
+    warehouse.storage.publish_folder(str(tmp_path / "parts"), str(tmp_path / "month"))
+    assert warehouse.storage.is_complete(str(tmp_path / "month"))
+
+
 def test_a_temporary_path_is_never_one_that_exists(warehouse, tmp_path):
     (tmp_path / "taken").mkdir()
     with pytest.raises(FileExistsError), warehouse.storage.temporary_path(str(tmp_path), "taken"):
