@@ -62,7 +62,7 @@ ASPECTS = {
         "dear for its distance and duration",
     ),
     "tip": Aspect(
-        "asinh(tip_amount / fare_amount)",
+        "signum(tip_amount) * log1p(abs(tip_amount) / fare_amount)",
         (("payment_type",),),
         0.08,
         "low tip for its payment method",

@@ -231,6 +231,12 @@ def test_every_clean_trip_gets_one_score_and_most_are_ordinary(spark, data_dir):
     assert scores.median() < 2.5
 
 
+def test_absurd_tips_of_either_sign_get_high_but_finite_scores(spark):
+    absurd = [trip(tip_amount=tip, vendorid=99) for tip in (-1e12, 1e300)]
+    scores = trip_anomaly_scores(builders.clean(spark, [*random_trips(200), *absurd]))
+    assert to_pandas(scores.where("vendorid = 99")).score.between(100, 1e6).tolist() == [True] * 2
+
+
 def test_causal_effects_equal_one_regression_per_zone_and_hour(spark):
     chance, trips, days = random.Random(4), [], []
     for day in AUTUMN:
