@@ -233,7 +233,7 @@ def _doubtful_stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
     lone = (beyond_first == 0) & (letter[words.starts] | substitute[words.starts])
     closing = (beyond_first == 1) & letter[words.starts] & ~letter[ends - 1]
     continues = np.append(False, lone[:-1] & (lone | closing)[1:])[: len(lone)]
-    runs = np.cumsum(~continues)
+    runs = np.cumsum(~continues | run_starts(words.rows()))
     is_spaced = np.bincount(runs)[runs] >= 3
 
     chosen = np.flatnonzero(doubtful | is_spaced)
