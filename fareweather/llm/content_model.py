@@ -46,6 +46,16 @@ class Forest:
         self.levels = np.split(by_depth, np.cumsum(np.bincount(depths))[:-1])[1:]
         self._lengths = np.fromiter(map(len, trees.texts), float, len(trees.texts))
         self._links = np.array(trees.link_lengths, float)
+        self._bypass_inner_boxes()
+
+    def _bypass_inner_boxes(self) -> None:
+        """Hand the children of a plain box to its parent if that has no other text."""
+        lengths = self.subtree_sums(self._lengths)
+        is_inner = (self.shapes == Shape.BOX) & (self.roles == Role.NEUTRAL)
+        is_inner &= (lengths == lengths[self.parents]) & ~np.isin(self.parents, self.roots)
+        for level in self.levels:
+            moved = level[is_inner[self.parents[level]]]
+            self.parents[moved] = self.parents[self.parents[moved]]
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         """Sum a value over each node and all below it."""
