@@ -43,7 +43,7 @@ _LABEL = r"[A-Za-z0-9-]++"
 ANY_TRACE = (
     rf"(?i)[0-9@]|[^\x00-\x7F\xC0-\xFF]|{_OPEN} ?(?:{AT_NAMES}) ?{_CLOSE}|_at_|-at-"
     rf"|[^a-z](?:{DOT_NAMES})[^a-z]|{_OPEN} ?\. ?{_CLOSE}|(?:{_NAME})[ ,.()-]+(?:{_NAME})"
-    rf"|(?:{'|'.join(MULTIPLES)})[ -](?:{_NAME})"
+    rf"|(?:{'|'.join(MULTIPLES)})[ -](?:{_NAME})|(?-i: AT )"
 )
 
 
