@@ -1,17 +1,18 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from fareweather.frames import named
-from fareweather.llm.texts import TOKENS, Words, bounds_of, text_blocks
+from fareweather.llm.texts import TOKENS, Words, text_blocks
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -21,8 +22,10 @@ ID_TYPE = np.dtype("<u4")
 _MAX_CACHED_BYTES = 100 << 20
 _CACHE_ENTRY_BYTES = 130
 _WORDS_PER_CALL = 256
-_BLOCK_BYTES = 2 << 20
-_PROBE = "It's  one,\ttwo\n\nTHREE: 12.5% (déjà vu) the\r\nend\x0b\x0c. "
+_BLOCK_BYTES = 4 << 20
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_CLOSING_SIGNS = '!"#$%&)*,.:;?]'
+_PROBE = f"It's  one,\ttwo\n\nTHREE: 12.5% (déjà vu)\r\n{_LATIN_LETTERS}{_CLOSING_SIGNS}\x0b\x0c. "
 
 
 def default_tokenizer_path() -> str:
@@ -79,8 +82,8 @@ def cut_pieces(
 class Encoder:
     """A tokenizer that encodes each distinct word only once, where that gives the same ids.
 
-    That holds for tokenizers that drop white space, which a probe text shows. Any other tokenizer
-    gets whole texts.
+    That holds for tokenizers that drop white space, ignore case and mark the end of each word,
+    which a probe text shows. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -89,39 +92,67 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {"": b""}
         self._known_bytes = 0
-        self._by_word = self._ids([_PROBE]).tolist() == self._ids(_PROBE.split()).tolist()
+        word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._by_word = bool(word_end)
         if self._by_word:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[list(vocabulary.values())] = [t.endswith(word_end) for t in vocabulary]
+            self._for_normalised = Tokenizer(self._tokenizer.model)
+            self._for_normalised.pre_tokenizer = self._tokenizer.pre_tokenizer
+            self._by_word = self.encode(pa.array([_PROBE])) == self._encode_each([_PROBE])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Return the ids of each text as bytes."""
         if not self._by_word:
-            return [self._ids([text]).tobytes() for text in texts.to_pylist()]
+            return self._encode_each(texts.to_pylist())
         words = Words(texts, TOKENS)
         numbered = words.strings().dictionary_encode()
-        spelled = self._encode_words(numbered.dictionary.cast(pa.binary()).to_pylist())
-        ids = pa.array(spelled, pa.large_binary()).take(numbered.indices)
-        _, offsets, data = ids.buffers()
+        letters, rests = _split_plain_words(numbered.dictionary)
+        by_word = pc.binary_join_element_wise(
+            self._cached(letters, self._encode_letters), self._cached(rests, self._encode_each), b""
+        )
+        _, offsets, data = by_word.cast(pa.large_binary()).take(numbered.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.bounds].tolist()
-        return [data[start:end].to_pybytes() for start, end in zip(bounds, bounds[1:])]
+        return [data[start:end].to_pybytes() for start, end in pairwise(bounds)]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Look words up, and encode the new ones many to a call, with a marker after each."""
+    def _cached(self, parts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """Look up the ids of each part, and encode those that are new."""
         if self._known_bytes > _MAX_CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        ids = self._ids([b"\n".join([*new[at : at + calls.step], b""]).decode() for at in calls])
-        is_marker = ids == self._tokenizer.token_to_id("\n")
-        counts = np.diff(np.flatnonzero(is_marker), prepend=-1) - 1
-        data, bounds = ids[~is_marker].tobytes(), (bounds_of(counts) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(new, [data[start:end] for start, end in zip(bounds, bounds[1:])]))
-        self._known_bytes += 2 * len(data) + _CACHE_ENTRY_BYTES * len(new)
-        return list(map(self._known.__getitem__, words))
-
-    def _ids(self, texts: list[str]) -> np.ndarray:
-        encode = self._tokenizer.encode_batch_fast
-        lists = (encode([text], add_special_tokens=False)[0].ids for text in texts)
-        return np.fromiter(chain.from_iterable(lists), ID_TYPE)
+            self._known, self._known_bytes = {"": b""}, 0
+        numbered = parts.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [part for part in distinct if part not in self._known]
+        encoded = encode(new)
+        self._known.update(zip(new, encoded, strict=True))
+        self._known_bytes += 2 * sum(map(len, encoded)) + _CACHE_ENTRY_BYTES * len(new)
+        return pa.array(list(map(self._known.get, distinct)), pa.binary()).take(numbered.indices)
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Encode lower-case words many to a call, and part their ids at the marked ends."""
+        calls = range(0, len(words), _WORDS_PER_CALL)
+        lines = (" ".join(words[first : first + calls.step]) for first in calls)
+        data = b"".join(_ids(self._for_normalised, line) for line in lines)
+        ends = (np.flatnonzero(self._ends_word[np.frombuffer(data, ID_TYPE)]) + 1) * ID_TYPE.itemsize
+        return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return [_ids(self._tokenizer, text) for text in texts]
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE).tobytes()
+
+
+def _split_plain_words(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Split words of Latin letters and closing signs into lower-case letters and a rest.
+
+    Any other word is all rest.
+    """
+    letters, signs = pc.utf8_rtrim(words, _CLOSING_SIGNS), pc.utf8_ltrim(words, _LATIN_LETTERS)
+    size = pc.add(pc.binary_length(letters), pc.binary_length(signs))
+    is_plain = pc.equal(size, pc.binary_length(words))
+    return pc.if_else(is_plain, pc.utf8_lower(letters), ""), pc.if_else(is_plain, signs, words)
