@@ -13,8 +13,9 @@ from fareweather.llm.packing_plan import Slot, plan_slots
 from fareweather.llm.tables import stored
 from fareweather.llm.tokens import SEQUENCE_TOKENS
 
-# The pieces of the most common length are ranked in shares of about this size.
+# The pieces of each length are ranked in shares, which hold about this many at most.
 RANKED_AT_ONCE = 1_000_000
+_MIN_SHARES = 32
 
 _PLACE = ("sequence_id", "offset")
 
@@ -39,7 +40,7 @@ def pack_pieces(
 
     plan = plan_slots(counts, capacity)
     slots = local_frame(pieces.sparkSession, plan, dict.fromkeys(Slot._fields, "bigint"))
-    ranked = _ranked(keys, shares=max(counts.values(), default=0) // ranked_at_once + 1)
+    ranked = _ranked(keys, _MIN_SHARES + max(counts.values(), default=0) // ranked_at_once)
     matched = ranked.join(broadcast_if_small(slots, len(plan)), "length")
     places = matched.where("rank >= first_rank AND rank < end_rank").select(
         "number",
