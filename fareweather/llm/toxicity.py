@@ -1,8 +1,6 @@
 """Toxicity scores of text whose disguises a noisy-channel decoder has undone.
 
-The restored text is scored by a noisy OR: each cue that it holds makes it toxic with a learned
-probability of its own. One insult is therefore not diluted by a long document. A cue is the
-beginning of a word, or a whole word, and is learned from labels in any language.
+The restored text is scored by a noisy OR of words and stems, learned from labels in any language.
 """
 
 from collections.abc import Iterator
@@ -11,12 +9,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather.frames import extend, named, temporary_table
+from fareweather.llm.cues import Sample, Vocabulary, choose_cues, fit_noisy_or, noisy_or
+from fareweather.llm.minhash import MinHash
 from fareweather.llm.noisy_channel import (
     SYMBOLS,
     Decoder,
@@ -24,21 +23,18 @@ from fareweather.llm.noisy_channel import (
     corpus_character_grams,
     count_character_grams,
 )
-from fareweather.llm.texts import ALPHABETIC_WORDS, Words, list_array, sorted_set, text_blocks
+from fareweather.llm.texts import list_array, text_blocks
 from fareweather.llm.training import labelled_sample
 
 MAX_TRAINING_ROWS = 20_000
 MAX_CANDIDATE_CUES = 4096
 THRESHOLD = 0.7
 
-# A cue is so many first bytes of a word with a space after it; the last size takes whole words.
-CUE_BYTES = (4, 5, 6, 7, 8, 32)
 # Whoever disguises a word mostly means an offensive one. In the decoder's language model, the cues
 # together get this weight against all words of the corpus.
 CUE_SHARE = 0.05
 
 _COUNTING_BYTES = 4 << 20
-_EM_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -52,9 +48,8 @@ class ToxicityModel:
 
     def scores(self, restored: pa.Array) -> np.ndarray:
         """Return the probability that each restored text is toxic."""
-        rows, cues = _cues_in(restored, self.cues)
-        harmless = np.bincount(rows, np.log1p(-self.strengths)[cues], len(restored))
-        return 1 - (1 - self.leak) * np.exp(harmless)
+        rows, cues = Vocabulary(restored).occurrences(self.cues)
+        return noisy_or(rows, self.strengths[cues], self.leak, len(restored))
 
 
 def fit_toxicity_model(
@@ -66,7 +61,7 @@ def fit_toxicity_model(
     """Learn the character model from all texts, and the cues from (doc_id, toxic).
 
     The cues come from at most ``max_rows`` labelled documents. Spark counts and ranks all their
-    word beginnings, and only which of the best ``max_cues`` each document holds is collected.
+    words and stems, and only which of the best ``max_cues`` each document holds is collected.
     Null labels teach nothing. Without labels every text scores 0.5.
     """
     grams = corpus_character_grams(docs)
@@ -74,18 +69,9 @@ def fit_toxicity_model(
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     with temporary_table(sample.mapInArrow(partial(_restore, plain), sample.schema)) as restored:
         candidates = _candidate_cues(restored, max_cues)
-        marked = restored.mapInArrow(partial(_mark_cues, candidates), "label int, cues array<int>")
-        table = marked.toArrow()
+        kept = choose_cues(candidates, _occurrences(restored, candidates))
+        strengths, leak = fit_noisy_or(len(kept), _occurrences(restored, kept))
     plain.destroy()
-
-    toxic, held = table["label"].to_numpy() == 1, table["cues"].combine_chunks()
-    rows, cues = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
-    chosen = _choose_cues(rows[toxic[rows]], cues[toxic[rows]], len(candidates), toxic)
-    is_chosen = np.isin(cues, chosen)
-    strengths, leak = _fit_noisy_or(
-        rows[is_chosen], np.searchsorted(chosen, cues[is_chosen]), len(chosen), toxic
-    )
-    kept = tuple(candidates[number] for number in chosen)
     return ToxicityModel(character_model(_favour(grams, kept)), kept, strengths, leak)
 
 
@@ -139,41 +125,9 @@ def _restore(surprise: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield block.set_column(block.schema.get_field_index("text"), "text", restored)
 
 
-def _vocabulary(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Return each word's text and number, and the distinct words with a space after each."""
-    words = Words(texts, ALPHABETIC_WORDS)
-    numbered = words.strings().dictionary_encode()
-    bare = pc.utf8_trim(numbered.dictionary, "“”‘’„«»…—–¡¿ ")
-    spaced = pc.binary_join_element_wise(bare, "", " ").cast(pa.binary())
-    return words.rows(), numbered.indices.to_numpy(), spaced
-
-
-def _cues_in(texts: pa.Array, cues: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct (text, cue) numbers of the cues that the texts hold, in order."""
-    rows, numbers, vocabulary = _vocabulary(texts)
-    wanted, pairs = pa.array(cues, pa.binary()), [np.zeros(0, np.int64)]
-    for size in {min(size for size in CUE_BYTES if size >= len(cue)) for cue in cues}:
-        found = pc.index_in(pc.binary_slice(vocabulary, 0, size), wanted).fill_null(-1).to_numpy()
-        places = np.flatnonzero((found >= 0)[numbers])
-        pairs.append((rows[places] << 32) + found[numbers[places]])
-    return np.divmod(sorted_set(np.concatenate(pairs)), 1 << 32)
-
-
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the documents, and the toxic ones, that hold each possible cue."""
     for block in text_blocks(batches, size=_COUNTING_BYTES):
-        rows, numbers, vocabulary = _vocabulary(block["text"])
-        rows, numbers = np.divmod(sorted_set((rows << 32) + numbers), 1 << 32)
-        lengths, toxic = pc.binary_length(vocabulary).to_numpy(), block["label"].to_numpy() == 1
-        for shorter, size in zip((0, *CUE_BYTES), CUE_BYTES):
-            cues = pc.binary_slice(vocabulary, 0, size).dictionary_encode()
-            is_new = lengths[numbers] > shorter
-            pairs = (rows[is_new] << 32) + cues.indices.to_numpy()[numbers[is_new]]
-            holders, held = np.divmod(sorted_set(pairs), 1 << 32)
-            counts = np.bincount(held, minlength=len(cues.dictionary))
-            hits = np.bincount(held[toxic[holders]], minlength=len(counts))
-            found = pa.record_batch({"cue": cues.dictionary, "n": counts, "toxic": hits})
-            yield found.filter(counts > 0)
+        yield from Vocabulary(block["text"]).cue_counts(block["label"].to_numpy() == 1)
 
 
 def _candidate_cues(restored: DataFrame, max_cues: int) -> tuple[bytes, ...]:
@@ -199,48 +153,24 @@ def _candidate_cues(restored: DataFrame, max_cues: int) -> tuple[bytes, ...]:
         return tuple(bytes(row.cue) for row in best.take(max_cues))
 
 
+def _occurrences(restored: DataFrame, cues: tuple[bytes, ...]) -> Sample:
+    """Collect where the cues occur in the bounded sample."""
+    marked = restored.mapInArrow(partial(_mark_cues, cues), "label int, cues array<int>, family long")
+    labels, held, families = (column.combine_chunks() for column in marked.toArrow().columns)
+    rows, causes = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
+    return Sample(rows, causes, labels.to_numpy() == 1, families.to_numpy())
+
+
 def _mark_cues(
     cues: tuple[bytes, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        rows, held = _cues_in(block["text"], cues)
-        lists = list_array(held.astype(np.int32), np.bincount(rows, minlength=len(block)))
-        yield pa.record_batch({"label": block["label"], "cues": lists})
-
-
-def _choose_cues(rows: np.ndarray, cues: np.ndarray, count: int, toxic: np.ndarray) -> np.ndarray:
-    """Go through the candidates, best first, and leave out those that only ride along.
-
-    A cue stays if it explains toxic documents that no better cue does. Insults come in company, so
-    a common cue also stays unless one better cue is in nearly all its documents. That is the mark
-    of a longer form of that cue, or of a harmless word in near copies of a toxic document.
-    """
-    chosen, unexplained = np.zeros(count, bool), toxic.copy()
-    for cue in range(count):
-        holders = rows[cues == cue]
-        if unexplained[holders].sum() < max(3, 0.05 * len(holders)):
-            if len(holders) < 0.05 * toxic.sum():
-                continue
-            company = np.bincount(cues[np.isin(rows, holders)], minlength=count)[chosen]
-            if company.max(initial=0) > 0.85 * len(holders):
-                continue
-        chosen[cue], unexplained[holders] = True, False
-    return np.flatnonzero(chosen)
-
-
-def _fit_noisy_or(
-    rows: np.ndarray, cues: np.ndarray, count: int, toxic: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Fit strengths by expectation maximisation, each drawn towards the cue's own precision."""
-    without_cue = np.bincount(rows, minlength=len(toxic)) == 0
-    leak = float((toxic[without_cue].sum() + 0.5) / (without_cue.sum() + 1))
-    holders = np.bincount(cues, minlength=count)
-    strengths = precision = (np.bincount(cues, toxic[rows], count) + 0.5) / (holders + 1)
-    for _ in range(_EM_STEPS):
-        harmless = np.bincount(rows, np.log1p(-strengths)[cues], len(toxic))
-        blame = toxic / (1 - (1 - leak) * np.exp(harmless))
-        strengths = (strengths * np.bincount(cues, blame[rows], count) + precision) / (holders + 1)
-    return strengths, leak
+        rows, held = Vocabulary(block["text"]).occurrences(cues)
+        by_text = held[np.argsort(rows, kind="stable")].astype(np.int32)
+        lists = list_array(by_text, np.bincount(rows, minlength=len(block)))
+        least_shingles = [own[:1].sum() for own in MinHash().shingle_sets(block["text"])]
+        families = np.array(least_shingles).view(np.int64)
+        yield pa.record_batch({"label": block["label"], "cues": lists, "family": families})
 
 
 def _favour(grams: np.ndarray, cues: tuple[bytes, ...]) -> np.ndarray:
