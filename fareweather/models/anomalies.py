@@ -10,7 +10,8 @@ from fareweather.functions.trips import minutes
 from fareweather.operators.quantiles import quantile, running_counts, value_counts
 from fareweather.schemas import PICKUP, ROUTE
 
-MIN_PEERS = 8
+# A group leans on the next wider one as if that stood for so many more trips of its own.
+PRIOR_PEERS = 4
 
 # Values are logarithms, counted in steps of 1%, so a peer group has some hundred counts at most.
 _STEPS_PER_LOG_UNIT = 100
@@ -21,8 +22,9 @@ _DECILE_SPAN = 2.563
 class Aspect(NamedTuple):
     """One way in which a trip can be odd.
 
-    ``value`` is compared within the first of ``peer_groups`` that has enough trips. The spread is
-    taken as at least ``least_spread``, so that groups with one fixed price don't flag every cent.
+    ``value`` is compared within the first of ``peer_groups``. Each group's median and spread are
+    shrunk towards those of the next, and the last group is all trips. The spread is taken as at
+    least ``least_spread``, so that groups with one fixed price don't flag every cent.
     """
 
     value: str
@@ -38,14 +40,14 @@ _DURATION_BAND = "floor(ln(duration_seconds) * 3)"
 ASPECTS = {
     "distance": Aspect(
         "ln(trip_distance)",
-        (ROUTE, ROUTE[:1]),
+        (ROUTE, ROUTE[:1], ()),
         0.15,
         "short for its route",
         "long for its route",
     ),
     "duration": Aspect(
         "ln(duration_seconds / trip_distance)",
-        ((_DISTANCE_BAND, "pickup_hour"), ("pickup_hour",)),
+        ((_DISTANCE_BAND, "pickup_hour"), ("pickup_hour",), ()),
         0.15,
         "fast for its distance and hour",
         "slow for its distance and hour",
@@ -55,12 +57,21 @@ ASPECTS = {
         (
             ("ratecodeid", _DISTANCE_BAND, _DURATION_BAND),
             ("ratecodeid", _DISTANCE_BAND),
-            ("ratecodeid",),
+            (_DISTANCE_BAND,),
+            (),
         ),
         0.08,
         "cheap for its distance and duration",
         "dear for its distance and duration",
     ),
+    # Whatever the rate code, so that choosing the wrong tariff does not hide an overcharge.
+    "price": Aspect(
+        "ln(fare_amount)",
+        ((*ROUTE, _DISTANCE_BAND), (_DISTANCE_BAND,), ()),
+        0.15,
+        "cheap for its route and distance",
+        "dear for its route and distance",
+    ),
     "tip": Aspect(
         "signum(tip_amount) * log1p(abs(tip_amount) / fare_amount)",
         (("payment_type",),),
@@ -75,8 +86,8 @@ def trip_anomaly_scores(clean: DataFrame) -> DataFrame:
     """Score every trip by how far it lies from its peers; about 2 is ordinary, above 6 is odd.
 
     For each of ``ASPECTS``, ``<aspect>_deviation`` is the signed distance from the peers' median
-    in robust standard deviations, or 0 without a value or enough peers. ``score`` is the length
-    of these four taken together, and ``main_reason`` names the largest.
+    in robust standard deviations, or 0 without a value. ``score`` is the length of all these
+    taken together, and ``main_reason`` names the largest.
 
     One scan profiles all peer groups, and a second one looks the profiles up.
     """
@@ -91,7 +102,7 @@ def trip_anomaly_scores(clean: DataFrame) -> DataFrame:
     profile_rows = profiles.count()
     for grouping, key in enumerate(peer_keys):
         profile = profiles.where(f"grouping = {grouping}").select(
-            *named(**{key: "peers", f"{key}_median": "median", f"{key}_spread": "spread"})
+            *named(**{key: "peers"}, **{f"{key}_{own}": own for own in ("median", "spread", "trust")})
         )
         trips = trips.join(broadcast_if_small(profile, profile_rows), key, "left")
 
@@ -121,11 +132,11 @@ def trip_anomaly_scores(clean: DataFrame) -> DataFrame:
 
 def _peer_key(columns: tuple[str, ...]) -> str:
     """Hash a peer group to one number. Nulls are spelled out, as the hash would skip them."""
-    return f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
+    return f"xxhash64({''.join(f'{column}, {column} IS NULL, ' for column in columns)}0)"
 
 
 def _peer_profiles(trips: DataFrame, peer_keys: list[str]) -> DataFrame:
-    """Give the median and spread of each peer group; ``grouping`` is its place in ``peer_keys``."""
+    """Give each peer group's median, spread and trust; ``grouping`` indexes ``peer_keys``."""
     entries = ", ".join(
         f"{place}, {key}, rint({key.partition('_')[0]} * {_STEPS_PER_LOG_UNIT})"
         for place, key in enumerate(peer_keys)
@@ -135,21 +146,25 @@ def _peer_profiles(trips: DataFrame, peer_keys: list[str]) -> DataFrame:
     decile_span = f"({quantile('step', 0.9)} - {quantile('step', 0.1)})"
     return (
         running_counts(value_counts(stacked.dropna(), group, "step"), group, "step")
-        .where(f"n_in_all >= {MIN_PEERS}")
         .groupBy(*group)
         .agg(
             *named(
                 median=f"{quantile('step', 0.5)} / {_STEPS_PER_LOG_UNIT}",
                 spread=f"{decile_span} / {double(_DECILE_SPAN * _STEPS_PER_LOG_UNIT)}",
+                # A trip is no evidence for itself.
+                trust=f"(sum(n) - 1) / (sum(n) - 1 + {PRIOR_PEERS})",
             )
         )
     )
 
 
 def _deviation(name: str, aspect: Aspect) -> str:
-    by_level = (
-        f"({name} - {name}_{level}_median)"
-        f" / greatest({name}_{level}_spread, {double(aspect.least_spread)})"
-        for level in range(len(aspect.peer_groups))
-    )
-    return f"coalesce({', '.join(by_level)}, 0D)"
+    def shrunk(statistic: str) -> str:
+        *narrower, widest = (f"{name}_{level}" for level in range(len(aspect.peer_groups)))
+        estimate = f"{widest}_{statistic}"
+        for group in reversed(narrower):
+            estimate = f"{group}_trust * {group}_{statistic} + (1 - {group}_trust) * ({estimate})"
+        return f"({estimate})"
+
+    spread = f"greatest({shrunk('spread')}, {double(aspect.least_spread)})"
+    return f"coalesce(({name} - {shrunk('median')}) / {spread}, 0D)"

@@ -1,11 +1,17 @@
 """Typical kinds of trips, found by k-means on the logarithms of distance, duration and fare."""
 
+from functools import partial
+
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fareweather.frames import extend, local_frame, named
+from fareweather.frames import extend, local_frame, materialize, named
 from fareweather.functions.literals import double
 from fareweather.functions.trips import minutes
+from fareweather.session import run_together
 
 AXES = {
     "centre_miles": "ln(trip_distance)",
@@ -13,91 +19,70 @@ AXES = {
     "centre_fare": "ln(fare_amount)",
 }
 
-# The cleaning bounds span under 7 log units per axis, so this grid has at most 70**3 cells.
 _CELL = {f"{axis}_cell": f"floor({axis} * 10)" for axis in AXES}
-_RESTARTS = 8
-_MAX_LLOYD_STEPS = 100
+_RESTARTS = 3
+_MAX_LLOYD_STEPS = 1000
+# Points whose squared distance is no more than this differ only by rounding.
+_SAME_POINT = 1e-24
 
 
 def trip_segments(clean: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Learn ``segments`` centres, numbered from the shortest, and count the trips nearest to each.
 
-    One scan condenses all trips into the weighted means of a fine grid, on which the centres are
-    learned. A second scan assigns every single trip.
+    One scan condenses all trips into the weighted means of a fine grid, on which Spark's k-means
+    learns the centres. A second scan assigns every single trip. A centre that is missing or gets
+    no trip moves to the trip farthest from the others, unless every trip is a centre already.
+
+    Raises ``RuntimeError`` if k-means does not converge.
     """
     points = clean.select(*named(**AXES))
-    cells, weights = _grid(points)
-    members = {}
-    if len(cells) >= segments:
-        centres = _in_order(_weighted_kmeans(cells, weights, segments, seed))
-        members = _count_members(points, centres)
-    if len(members) < segments:
-        # The grid cannot tell these trips apart. Real points are centres that are never empty.
-        centres = _in_order(_distinct_points(points, segments))
-        members = _count_members(points, centres)
+    centres = np.exp(_learn_centres(points, segments, seed)).tolist()
+    members = _count_members(points, centres)
+    while 0 < len(members) < segments:
+        farthest = _with_distances(points, list(members)).orderBy(F.desc("least"), *AXES).first()
+        if farthest.least <= _SAME_POINT:
+            break
+        members = _count_members(points, [*members, np.exp(farthest[: len(AXES)]).tolist()])
     return local_frame(
         clean.sparkSession,
-        [(segment, members[segment], *centres[segment - 1]) for segment in sorted(members)],
+        [(number, members[centre], *centre) for number, centre in enumerate(members, start=1)],
         {"segment": "bigint", "trips": "bigint", **dict.fromkeys(AXES, "double")},
     )
 
 
-def _grid(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Return the mean point and the trips of each occupied grid cell, in a fixed order."""
+def _learn_centres(points: DataFrame, count: int, seed: int) -> list[np.ndarray]:
+    """Return up to ``count`` centres from the best of a few runs of weighted k-means."""
     means = {axis: f"avg({axis})" for axis in AXES}
-    cells = points.groupBy(*named(**_CELL)).agg(*named(n="count(*)", **means)).toArrow()
-    cells = cells.sort_by([(place, "ascending") for place in _CELL])
-    return np.column_stack([cells[axis].to_numpy() for axis in AXES]), cells["n"].to_numpy()
-
-
-def _distinct_points(points: DataFrame, count: int) -> np.ndarray:
-    """Return up to ``count`` different points, from as many grid cells as possible."""
-    in_cell = f"PARTITION BY {', '.join(_CELL.values())} ORDER BY {', '.join(AXES)}"
-    firsts = extend(points.distinct(), turn=f"row_number() OVER ({in_cell})")
-    firsts = firsts.where(f"turn <= {count}").orderBy("turn", *AXES)
-    return np.array(firsts.select(*AXES).take(count))
-
-
-def _in_order(log_centres: np.ndarray) -> list[list[float]]:
-    """Return centres in miles, minutes and dollars, ascending."""
-    return sorted(np.exp(log_centres).tolist())
+    grid = points.groupBy(*named(**_CELL)).agg(*named(trips="count(*)", **means))
+    cells = materialize(grid.sortWithinPartitions(*_CELL))
+    if len(first := cells.select(*AXES).take(count + 1)) <= count:
+        # Each cell as a centre of its own is the exact optimum, which k-means cannot be asked for.
+        return [np.array(cell) for cell in first]
+    features = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(cells)
+    learners = (
+        KMeans(k=count, weightCol="trips", maxIter=_MAX_LLOYD_STEPS, seed=seed + restart)
+        for restart in range(_RESTARTS)
+    )
+    fitted = run_together(points.sparkSession, [partial(own.fit, features) for own in learners])
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_LLOYD_STEPS:
+        raise RuntimeError(f"The segments did not converge in {_MAX_LLOYD_STEPS} steps")
+    return best.clusterCenters()
 
 
-def _count_members(points: DataFrame, centres: list[list[float]]) -> dict[int, int]:
-    """Count the trips nearest to each centre, numbered from 1. Ties go to the lower number."""
+def _count_members(points: DataFrame, centres: list) -> dict[tuple, int]:
+    """Count the trips nearest to each centre that has any. Ties go to the first in sort order."""
     if not centres:
         return {}
+    ordered = sorted(map(tuple, centres))
+    nearest = _with_distances(points, ordered).groupBy(F.expr("array_position(distances, least)"))
+    return {ordered[place - 1]: trips for place, trips in sorted(nearest.count().collect())}
+
+
+def _with_distances(points: DataFrame, centres: list) -> DataFrame:
+    """Add the squared ``distances`` to centres given in miles, minutes and dollars."""
     distances = ", ".join(
         " + ".join(f"pow({axis} - {double(place)}, 2)" for axis, place in zip(AXES, np.log(centre)))
         for centre in centres
     )
-    nearest = points.select(*named(distances=f"array({distances})")).groupBy(
-        *named(segment="array_position(distances, array_min(distances))")
-    )
-    return dict(nearest.count().collect())
-
-
-def _weighted_kmeans(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Return the best centres of several runs of Lloyd's algorithm with k-means++ seeding."""
-    random = np.random.default_rng(seed)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return sum((axis[:, None] - place) ** 2 for axis, place in zip(cells.T, centres.T))
-
-    def run() -> np.ndarray:
-        centres = cells[random.choice(len(cells), size=1, p=weights / weights.sum())]
-        while len(centres) < k:
-            pull = weights * squared_distances(centres).min(axis=1)
-            centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
-        for _ in range(_MAX_LLOYD_STEPS):
-            nearest = squared_distances(centres).argmin(axis=1)
-            mass = np.bincount(nearest, weights, k)[:, None]
-            sums = np.column_stack([np.bincount(nearest, weights * axis, k) for axis in cells.T])
-            moved = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    runs = [run() for _ in range(_RESTARTS)]
-    return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
+    return extend(points, distances=f"array({distances})", least="array_min(distances)")

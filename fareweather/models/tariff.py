@@ -1,12 +1,14 @@
 """The meter tariff behind each monthly file, recovered by Huber regression."""
 
+from collections import defaultdict
+from collections.abc import Iterable
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 
-from fareweather.frames import extend, local_frame, named, temporary_table
+from fareweather.frames import broadcast_if_small, extend, local_frame, named, temporary_table
 from fareweather.functions.trips import minutes
 
 STANDARD_RATE_CODE = 1
@@ -14,116 +16,101 @@ RATES = {"base_fare": "1D", "per_mile": "miles", "per_minute": "minutes"}
 
 # How much curvature each trial step grants the outliers. 0 is Newton's step, which is exact near
 # the minimum; 1 is that of reweighted least squares, which is slow but never raises the loss.
-_OUTLIER_CURVATURES = (0.0, 0.25, 1.0)
-# The loss of a few trips has long straight stretches, and more trials cost next to nothing there.
-_FEW_TRIPS = 1000
-_FEW_TRIP_CURVATURES = (0.0, *(0.5**halvings for halvings in range(16, -1, -1)))
+_OUTLIER_CURVATURES = (0.0, *(0.25**power for power in range(8, -1, -1)))
 _STEP_TOLERANCE = 1e-10
 _LOSS_NOISE = 1e-13
-_PROPOSAL = {"file_month": "string", "trial": "int", **dict.fromkeys(RATES, "double")}
 
-
-class _Trial(NamedTuple):
-    """One month's loss and its derivatives at some rates."""
-
-    rates: np.ndarray
-    trips: int
-    loss: float
-    descent: np.ndarray
-    inlier_curvature: np.ndarray
-    outlier_curvature: np.ndarray
-
-    def steps(self) -> np.ndarray:
-        """Propose the steps to try next, from the boldest to the safest."""
-        shares = _FEW_TRIP_CURVATURES if self.trips <= _FEW_TRIPS else _OUTLIER_CURVATURES
-        curvatures = (self.inlier_curvature + share * self.outlier_curvature for share in shares)
-        return np.array([np.linalg.lstsq(c, self.descent, rcond=1e-13)[0] for c in curvatures])
+# The columns that hold the rates of each trial.
+_TRIALS = [[f"{rate}_{trial}" for rate in RATES] for trial in range(len(_OUTLIER_CURVATURES))]
+_TRIAL_COLUMNS = [column for trial in _TRIALS for column in trial]
 
 
 def robust_fare_tariff(clean: DataFrame) -> DataFrame:
     """Fit base fare, rate per mile and rate per minute to each file's standard-rate trips.
 
     The rates minimise the Huber loss with a threshold of one dollar, so wrong fares and distances
-    barely move them. One pass over the distinct (miles, minutes, fare) points tries several steps
-    for all months at once and returns a few sums for each; about six passes reach the minimum.
+    barely move them. The four columns needed are stored without a shuffle. Each pass over them
+    gives, for all months at once, the loss of several trial steps and its derivatives at the first.
+    If another trial wins, the next pass takes the derivatives there. About seven passes are needed.
     """
-    counted = (
-        clean.where(f"ratecodeid = {STANDARD_RATE_CODE}")
-        .groupBy(
-            "file_month",
-            *named(miles="trip_distance", minutes=minutes("duration_seconds"), fare="fare_amount"),
-        )
-        .agg(*named(n="count(*)"))
-    )
-    with temporary_table(counted) as points:
-        start = extend(points, trial="0", **dict.fromkeys(RATES, "0D"))
-        best = {month: trials[0] for month, trials in _evaluate(start).items()}
-        improving = set(best)
-        while rates := _rates_to_try({month: best[month] for month in improving}):
-            proposals = local_frame(clean.sparkSession, rates, _PROPOSAL)
-            improving = set()
-            for month, trials in _evaluate(points.join(proposals, "file_month")).items():
-                good_enough = min(trial.loss for trial in trials) * (1 + _LOSS_NOISE)
-                if good_enough < best[month].loss:
-                    improving.add(month)
-                best[month] = next(trial for trial in trials if trial.loss <= good_enough)
+    spark, best = clean.sparkSession, {}
+    columns = named(miles="trip_distance", minutes=minutes("duration_seconds"), fare="fare_amount")
+    standard = clean.where(f"ratecodeid = {STANDARD_RATE_CODE}").select("file_month", *columns)
+    with temporary_table(standard) as points:
+        tried = defaultdict(lambda: np.zeros((len(_TRIALS), len(RATES))))
+        results = _evaluate(extend(points, **dict.fromkeys(_TRIAL_COLUMNS, "0D")))
+        while tried := _next_trials(results, tried, best):
+            proposals = local_frame(
+                spark,
+                [(month, *rates.ravel().tolist()) for month, rates in tried.items()],
+                {"file_month": "string", **dict.fromkeys(_TRIAL_COLUMNS, "double")},
+            )
+            proposals = broadcast_if_small(proposals, len(tried))
+            results = _evaluate(points.join(proposals, "file_month"))
     return local_frame(
-        clean.sparkSession,
-        [(month, trial.trips, *trial.rates.tolist()) for month, trial in sorted(best.items())],
+        spark,
+        [(month, fit.trips, *fit.rates.tolist()) for month, fit in sorted(best.items())],
         {"file_month": "string", "trips": "bigint", **dict.fromkeys(RATES, "double")},
     )
 
 
-def _rates_to_try(current: dict[str, _Trial]) -> list[tuple]:
-    """Return the next ``_PROPOSAL`` rows for the months that have not converged."""
-    rows = []
-    for month, trial in current.items():
-        steps = trial.steps()
-        if np.abs(steps).max() > _STEP_TOLERANCE:
-            tries = enumerate((trial.rates + steps).tolist())
-            rows.extend((month, number, *rates) for number, rates in tries)
-    return rows
+class _Fit(NamedTuple):
+    """The best rates of a month so far."""
 
+    trips: int
+    rates: np.ndarray
+    loss: float
 
-def _evaluate(points_with_rates: DataFrame) -> dict[str, list[_Trial]]:
-    """Sum the loss and its derivatives for each month and trial."""
-    metered = " + ".join(f"{rate} * {unit}" for rate, unit in RATES.items())
-    pairs = [f"{a} * {b}" for a, b in combinations_with_replacement(RATES.values(), 2)]
 
-    def sums(weight: str, terms: list[str]) -> str:
-        return f"array({', '.join(f'sum(n * {weight} * {term})' for term in terms)})"
-
-    totals = (
-        extend(points_with_rates, r=f"fare - ({metered})")
-        .groupBy("file_month", "trial")
-        .agg(
-            *named(
-                rates=f"array({', '.join(f'any_value({rate})' for rate in RATES)})",
-                trips="sum(n)",
-                loss="sum(n * if(abs(r) <= 1, r * r / 2, abs(r) - 0.5D))",
-                descent=sums("least(greatest(r, -1), 1)", list(RATES.values())),
-                inliers=sums("if(abs(r) <= 1, 1D, 0D)", pairs),
-                outliers=sums("if(abs(r) <= 1, 0D, 1 / abs(r))", pairs),
-            )
-        )
-    )
-    trials: dict[str, list[_Trial]] = {}
-    for row in sorted(totals.collect(), key=lambda row: row.trial):
-        trials.setdefault(row.file_month, []).append(_to_trial(row))
+def _next_trials(
+    results: list[Row], tried: dict[str, np.ndarray], best: dict[str, _Fit]
+) -> dict[str, np.ndarray]:
+    """Bring ``best`` up to date, and give the rates to try for months that have not converged."""
+    trials = {}
+    for result in results:
+        month, good_enough = result.file_month, min(result.losses) * (1 + _LOSS_NOISE)
+        winner = next(trial for trial, loss in enumerate(result.losses) if loss <= good_enough)
+        rates = tried[month][winner]
+        if winner:
+            trials[month] = np.tile(rates, (len(_TRIALS), 1))
+            continue
+        has_improved = month not in best or good_enough < best[month].loss
+        best[month], steps = _Fit(result.trips, rates, result.losses[0]), _steps(result)
+        if has_improved and np.abs(steps).max() > _STEP_TOLERANCE:
+            trials[month] = rates + steps
     return trials
 
 
-def _to_trial(row: Row) -> _Trial:
+def _steps(result: Row) -> np.ndarray:
+    """Propose the steps to try next, from the boldest to the safest."""
+
     def symmetric(upper_triangle: list[float]) -> np.ndarray:
         matrix = np.zeros((len(RATES), len(RATES)))
         matrix[np.triu_indices(len(RATES))] = upper_triangle
         return matrix + np.triu(matrix, 1).T
 
-    return _Trial(
-        np.array(row.rates),
-        row.trips,
-        row.loss,
-        np.array(row.descent),
-        symmetric(row.inliers),
-        symmetric(row.outliers),
+    inliers, outliers = symmetric(result.inliers), symmetric(result.outliers)
+    curvatures = (inliers + share * outliers for share in _OUTLIER_CURVATURES)
+    return np.array([np.linalg.lstsq(own, result.descent, rcond=1e-13)[0] for own in curvatures])
+
+
+def _evaluate(points_with_trials: DataFrame) -> list[Row]:
+    """Sum, for each month, the loss of every trial and the derivatives at the first."""
+    residuals = {
+        f"r{trial}": f"fare - ({' + '.join(map('{} * {}'.format, columns, RATES.values()))})"
+        for trial, columns in enumerate(_TRIALS)
+    }
+    losses = [f"if(abs({r}) <= 1, {r} * {r} / 2, abs({r}) - 0.5D)" for r in residuals]
+    pairs = [f"{a} * {b}" for a, b in combinations_with_replacement(RATES.values(), 2)]
+
+    def sums(weight: str, terms: Iterable[str]) -> str:
+        return f"array({', '.join(f'sum({weight} * {term})' for term in terms)})"
+
+    totals = named(
+        trips="count(*)",
+        losses=sums("1D", losses),
+        descent=sums("least(greatest(r0, -1), 1)", RATES.values()),
+        inliers=sums("if(abs(r0) <= 1, 1D, 0D)", pairs),
+        outliers=sums("if(abs(r0) <= 1, 0D, 1 / abs(r0))", pairs),
     )
+    return extend(points_with_trials, **residuals).groupBy("file_month").agg(*totals).collect()

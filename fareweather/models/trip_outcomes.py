@@ -2,21 +2,29 @@
 
 Both are ridge models of Spark ML. Trips with equal features are first merged into one weighted
 cell, so training reads the trips once and its further cost stops growing with them. The fitted
-coefficients then become a SQL expression, so scoring builds no feature vectors.
+coefficients are then looked up by code, so scoring builds no feature vectors.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.ml import Pipeline, Predictor
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from fareweather.frames import extend, named, temporary_table
+from fareweather.frames import (
+    broadcast_if_small,
+    extend,
+    local_frame,
+    materialize,
+    named,
+    temporary_table,
+)
 from fareweather.functions.clock import is_weekend
 from fareweather.functions.literals import double
 from fareweather.functions.trips import DAYPARTS, PAID_BY_CARD, minutes
@@ -30,61 +38,76 @@ GENEROUS_TIP_PCT = 20
 # average and leaves busy ones alone.
 PRIOR_TRIPS = 8
 
-# Spark solves for at most 4,096 features directly, so any further zones share coefficients.
-_ZONE_SLOTS = 1024
+# A fit that has not converged by then is an error.
+_MAX_SOLVER_STEPS = 5000
 
 
 @dataclass(frozen=True)
 class _TripModel:
     """SQL for a model's target and inputs.
 
-    ``numbers`` are coarsened so that trips share cells. ``categories`` give small codes from 0.
+    ``numbers`` are coarsened so that trips share cells. Each value of ``categories``, null
+    included, gets an effect of its own. A binary target is fitted by logistic regression.
     """
 
     target: str
+    is_binary: bool
     numbers: Mapping[str, str]
     categories: Mapping[str, str]
-    learner: Callable[..., Predictor]
     untrained_score: float
 
     def score_later(self, clean: DataFrame, weather: DataFrame, cutoff: date) -> DataFrame:
         """Learn from the trips before ``cutoff``, and give the others their linear ``score``."""
-        with_weather = clean.join(weather_by_date(weather), "pickup_date", "left")
-        trips = extend(with_weather, **self.numbers, **self.categories)
+        days = materialize(weather_by_date(weather))
+        with_weather = clean.join(broadcast_if_small(days, days.count()), "pickup_date", "left")
+        codes = {name: f"coalesce(string({sql}), 'null')" for name, sql in self.categories.items()}
+        trips = extend(with_weather, **self.numbers, **codes)
         is_known = f"pickup_date < DATE '{cutoff}'"
+        outcome = named(outcome=self.target) if self.is_binary else []
         known = (
             trips.where(is_known)
-            .groupBy(*self.numbers, *self.categories)
+            .groupBy(*self.numbers, *self.categories, *outcome)
             .agg(*named(label=f"avg({self.target})", trips="count(*)"))
         )
         with temporary_table(known) as cells:
-            return extend(trips.where(f"NOT {is_known}"), score=self._fit(cells))
+            return self._scored(trips.where(f"NOT {is_known}"), cells)
 
-    def _fit(self, cells: DataFrame) -> str:
-        """Return SQL for the fitted score. A code that training never saw adds nothing to it."""
-        trips = cells.selectExpr("sum(trips)").first()[0]
+    def _scored(self, later: DataFrame, cells: DataFrame) -> DataFrame:
+        """Fit the cells and add the score. A code that training never saw adds nothing to it."""
+        trips, low, high = cells.selectExpr("sum(trips)", "min(label)", "max(label)").first()
         if not trips:
-            return double(self.untrained_score)
+            return extend(later, score=double(self.untrained_score))
+        if self.is_binary and low == high:
+            odds = (low * trips + 0.5) / ((1 - low) * trips + 0.5)
+            return extend(later, score=double(math.log(odds)))
+
         indexer, *_, model = self._pipeline(PRIOR_TRIPS / trips).fit(cells).stages
-        coefficients = map(double, model.coefficients.toArray())
-        terms = [f"{next(coefficients)} * {number}" for number in self.numbers]
+        if model.summary.totalIterations >= _MAX_SOLVER_STEPS:
+            raise RuntimeError(f"The trip model did not converge in {_MAX_SOLVER_STEPS} steps")
+        coefficients = iter(model.coefficients.toArray().tolist())
+        terms = [f"{double(next(coefficients))} * {number}" for number in self.numbers]
         for category, codes in zip(self.categories, indexer.labelsArray, strict=True):
-            effects = {int(code): next(coefficients) for code in codes}
-            by_code = ", ".join(effects.get(code, "0D") for code in range(max(effects) + 1))
-            terms.append(f"coalesce(get(array({by_code}), int({category})), 0D)")
-        return " + ".join([double(model.intercept), *terms])
+            columns = {category: "string", f"{category}_effect": "double"}
+            effects = local_frame(later.sparkSession, zip(codes, coefficients), columns)
+            later = later.join(broadcast_if_small(effects, len(codes)), category, "left")
+            terms.append(f"coalesce({category}_effect, 0D)")
+        return extend(later, score=" + ".join([double(model.intercept), *terms]))
 
     def _pipeline(self, penalty: float) -> Pipeline:
         categories = list(self.categories)
         indexes = [f"{name}_index" for name in categories]
         flags = [f"{name}_flags" for name in categories]
+        linear = partial(LinearRegression, solver="l-bfgs")
+        learner = (LogisticRegression if self.is_binary else linear)(
+            weightCol="trips", regParam=penalty, standardization=False, maxIter=_MAX_SOLVER_STEPS
+        )
         return Pipeline(
             stages=[
                 # The encoder drops the last index, which "keep" reserves for unseen codes.
                 StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
                 OneHotEncoder(inputCols=indexes, outputCols=flags),
                 VectorAssembler(inputCols=[*self.numbers, *flags], outputCol="features"),
-                self.learner(weightCol="trips", regParam=penalty),
+                learner,
             ]
         )
 
@@ -94,15 +117,12 @@ def _log_band(value: str) -> str:
     return f"int(rint(ln({value}) * 4))"
 
 
-def _zone_code(zone: str) -> str:
-    return f"coalesce(pmod({zone}, {_ZONE_SLOTS}) + 1, 0)"
-
-
 _CONDITIONS = "CASE WHEN is_snowy_day THEN 2 WHEN is_bad_weather_day THEN 1 ELSE 0 END"
 _DAYPART = " + ".join(f"int(pickup_hour >= {first})" for first, _ in DAYPARTS.values())
 
 _DURATION = _TripModel(
     target=f"ln({minutes('duration_seconds')} / trip_distance)",
+    is_binary=False,
     numbers={
         "log_miles": f"{_log_band('trip_distance')} / 4",
         "log_miles_squared": f"pow({_log_band('trip_distance')} / 4, 2)",
@@ -111,10 +131,9 @@ _DURATION = _TripModel(
         "hour": "pickup_hour",
         "weekend_daypart": f"if({is_weekend('pickup_date')}, 1 + {_DAYPART}, 0)",
         "conditions": _CONDITIONS,
-        "origin": _zone_code("pulocationid"),
-        "destination": _zone_code("dolocationid"),
+        "origin": "pulocationid",
+        "destination": "dolocationid",
     },
-    learner=partial(LinearRegression, solver="normal", standardization=False),
     untrained_score=math.log(6),
 )
 
@@ -122,15 +141,15 @@ _IS_GENEROUS = f"{STAGED_TIP_PCT} >= {GENEROUS_TIP_PCT}"
 
 _GENEROSITY = _TripModel(
     target=f"double({_IS_GENEROUS})",
+    is_binary=True,
     numbers={"log_fare": f"{_log_band('fare_amount')} / 4"},
     categories={
-        "fare_band": f"greatest({_log_band('fare_amount')}, 0)",
+        "fare_band": _log_band("fare_amount"),
         "daypart": _DAYPART,
         "weekend": f"int({is_weekend('pickup_date')})",
         "conditions": _CONDITIONS,
-        "origin": _zone_code("pulocationid"),
+        "origin": "pulocationid",
     },
-    learner=partial(GeneralizedLinearRegression, family="binomial", tol=1e-2),
     untrained_score=0,
 )
 

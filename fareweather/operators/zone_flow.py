@@ -1,17 +1,17 @@
 """How cabs move between zones."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.frames import extend, materialize, named, runs_on_executors
-from fareweather.functions.clock import hour_of_day
+from fareweather.frames import broadcast_if_small, extend, materialize, named
+from fareweather.functions.clock import hour_of_day, month_key
 from fareweather.functions.literals import double
+from fareweather.functions.numeric import percentage, total
 from fareweather.operators.cleaning import HAS_ROUTE
-from fareweather.schemas import DROPOFF
+from fareweather.schemas import DROPOFF, ROUTE
+
+# Steps of the power iteration between two checkpoints, each followed by a test for convergence.
+_STEPS_PER_CHECKPOINT = 4
 
 
 def zone_net_flow(clean: DataFrame) -> DataFrame:
@@ -36,79 +36,86 @@ def zone_net_flow(clean: DataFrame) -> DataFrame:
     )
 
 
-def zone_flow_rank(
-    clean: DataFrame, follow: float = 0.85, block_zones: int = 1000, tolerance: float = 1e-12
-) -> DataFrame:
-    """Give each zone's long-run share of cabs that take their next fare where they dropped off.
+def district_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Give each month's trips, airport trips and revenue from one district to another.
 
-    This is weighted PageRank: a cab follows a trip with probability ``follow``, and else moves to
-    any zone. The shares are proportional to the ``visits`` that solve
+    An end whose zone is null, unlisted or without a district is in the null district. Trips are
+    summed by route before the zones are looked up, so a busy zone is no hot key.
+    """
+    routes = clean.groupBy(*named(pickup_month=month_key("pickup_date")), *ROUTE).agg(
+        *named(n="count(*)", paid="sum(total_amount)")
+    )
+    for end, zone in zip(("from", "to"), ROUTE, strict=True):
+        columns = {zone: "zone_id", f"{end}_district": "district", f"{end}_airport": "is_airport"}
+        routes = routes.join(zones.select(*named(**columns)), zone, "left")
+    flows = routes.groupBy("pickup_month", "from_district", "to_district").agg(
+        *named(
+            trips="sum(n)",
+            airport_trips=total("n", "from_airport OR to_airport"),
+            revenue="sum(paid)",
+        )
+    )
+    from_origin = "sum(trips) OVER (PARTITION BY pickup_month, from_district)"
+    return extend(flows, pct_of_origin=percentage("trips", from_origin))
 
-        visits[zone] = 1 + sum over routes into the zone of chance[route] * visits[origin].
 
-    Zones are hashed into blocks of about ``block_zones``. A task solves one block exactly, given
-    the inflow from the others, and the blocks trade inflows until these settle (block Jacobi).
+def zone_flow_rank(clean: DataFrame, follow: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Give each zone's long-run share of cabs that take their next fare where they dropped off.
+
+    This is weighted PageRank: a cab follows a trip with probability ``follow``, and else moves to
+    any zone. It is found by power iteration over the table of routes, until the shares move by no
+    more than ``tolerance`` in all.
     """
+    if not 0 <= follow < 1:
+        raise ValueError("The probability of following a trip must be at least 0 and below 1")
     routes = materialize(
         clean.where(HAS_ROUTE)
         .groupBy(*named(origin="pulocationid", destination="dolocationid"))
         .agg(*named(trips="count(*)"))
     )
     both_ends = "stack(2, origin, trips, 0L, destination, 0L, trips)"
-    zones = (
+    zones = materialize(
         routes.selectExpr(f"{both_ends} AS (zone_id, leaving, arriving)")
         .groupBy("zone_id")
         .agg(*named(pickups="sum(leaving)", dropoffs="sum(arriving)"))
     )
-    blocks = max(math.ceil(zones.count() / block_zones), 1)
+    count = max(zones.count(), 1)
+    moves = materialize(_moves(routes, zones, count, follow))
 
-    def block_of(zone: str) -> str:
-        return f"pmod(xxhash64({zone}), {blocks})"
+    shares = zones.select("zone_id", *named(share=double(1 / count)))
+    while True:
+        later = shares
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            later = (
+                moves.join(broadcast_if_small(later, count + 1), F.expr("origin <=> zone_id"))
+                .groupBy(*named(zone_id="destination"))
+                .agg(*named(share="sum(share * chance)"))
+            )
+        both = extend(later, moved="share").unionByName(
+            shares.select("zone_id", *named(share="0D", moved="-share"))
+        )
+        shares = materialize(
+            both.groupBy("zone_id").agg(*named(share="sum(share)", moved="sum(moved)"))
+        )
+        moved, in_zones = shares.selectExpr(
+            total("abs(moved)"), total("share", "zone_id IS NOT NULL")
+        ).first()
+        if moved <= tolerance:
+            share = named(long_run_share=f"try_divide(share, {double(in_zones)})")
+            return zones.join(shares.select("zone_id", *share), "zone_id")
 
-    zones = extend(zones, block=block_of("zone_id"))
-    is_inner = f"{block_of('origin')} = {block_of('destination')}"
-    inner_routes = extend(routes.where(is_inner), route_block=block_of("origin"))
-    outer_routes = routes.where(f"NOT ({is_inner})")
 
-    def solve(block: pa.Table, inner: pa.Table) -> pa.Table:
-        return _solve_block(block, inner, follow)
+def _moves(routes: DataFrame, zones: DataFrame, count: int, follow: float) -> DataFrame:
+    """Give the chance of each move from an origin to a destination.
 
-    fed = extend(zones, inflow="0D")
-    while True:
-        grouped = fed.groupBy("block").cogroup(inner_routes.groupBy("route_block"))
-        solved = materialize(grouped.applyInArrow(solve, f"{fed.schema.toDDL()}, visits double"))
-        all_visits = solved.selectExpr("coalesce(sum(visits), 1)").first()[0]
-        if blocks == 1:
-            break
-        traded = materialize(_trade_inflows(solved, outer_routes, follow))
-        if traded.selectExpr("sum(abs(inflow - earlier))").first()[0] <= tolerance * all_visits:
-            break
-        fed = traded.drop("earlier")
-    share = f"visits / {double(all_visits)}"
-    return solved.select("zone_id", "pickups", "dropoffs", *named(long_run_share=share))
-
-
-def _trade_inflows(solved: DataFrame, outer_routes: DataFrame, follow: float) -> DataFrame:
-    """Give each zone its new ``inflow`` from other blocks, beside the ``earlier`` one."""
-    inflows = (
-        outer_routes.join(solved, F.expr("origin = zone_id"))
-        .groupBy(*named(zone_id="destination"))
-        .agg(*named(inflow=f"sum({double(follow)} * trips / pickups * visits)"))
+    A cab that follows no trip passes through the null zone, which leads to all zones alike. That
+    takes two moves per zone instead of one per pair of zones, and keeps the zones' proportions.
+    """
+    followed = routes.join(zones, F.expr("origin = zone_id")).select(
+        "origin", "destination", *named(chance=f"{double(follow)} * trips / pickups")
     )
-    zones = solved.drop("visits").withColumnRenamed("inflow", "earlier")
-    return zones.join(inflows, "zone_id", "left").fillna(0, ["inflow"])
-
-
-@runs_on_executors
-def _solve_block(zones: pa.Table, routes: pa.Table, follow: float) -> pa.Table:
-    """Add the ``visits`` of one block's zones, given the routes within it."""
-    zones = zones.sort_by("zone_id")
-    origin, destination = (
-        np.searchsorted(zones["zone_id"].to_numpy(), routes[end].to_numpy())
-        for end in ("origin", "destination")
+    leaves = f"zone_id, NULL, if(pickups = 0, 1D, {double(1 - follow)})"
+    returns = f"NULL, zone_id, {double(1 / count)}"
+    return followed.unionByName(
+        zones.selectExpr(f"stack(2, {leaves}, {returns}) AS (origin, destination, chance)")
     )
-    chance = follow * routes["trips"].to_numpy() / zones["pickups"].to_numpy()[origin]
-    system = np.identity(len(zones))
-    system[destination, origin] -= chance
-    visits = np.linalg.solve(system, 1 + zones["inflow"].to_numpy())
-    return zones.append_column("visits", pa.array(visits))

@@ -69,9 +69,14 @@ def test_zone_ranks_equal_power_iteration(spark, data_dir):
     assert_same_rows(zone_flow_rank(clean), rank_by_power_iteration(rows_of(clean.select(*ROUTE))))
 
 
-@pytest.mark.parametrize("block_zones", [2, 1000])
-def test_zone_ranks_with_dead_ends_and_loops_in_any_number_of_blocks(spark, block_zones):
-    routes = [(1, 2), (2, 1), (3, 3), (4, 1), (-7, 4), (None, 9), (9, None), *[(1, 5), (2, 6)] * 9]
+@pytest.mark.parametrize(
+    "routes",
+    [
+        [(1, 2), (2, 1), (3, 3), (4, 1), (-7, 4), (None, 9), (9, None), *[(1, 5), (2, 6)] * 9],
+        np.random.default_rng(1).integers(2000, size=(30_000, 2)).tolist(),
+    ],
+    ids=["dead ends and loops", "2,000 zones"],
+)
+def test_zone_ranks_of_made_up_maps(spark, routes):
     clean = builders.clean(spark, [trip(pulocationid=a, dolocationid=b) for a, b in routes])
-    ranks = zone_flow_rank(clean, block_zones=block_zones)
-    assert_same_rows(ranks, rank_by_power_iteration(routes))
+    assert_same_rows(zone_flow_rank(clean), rank_by_power_iteration(routes))

@@ -137,6 +137,28 @@ def test_trip_models_with_next_to_nothing_to_learn_from(spark, known):
     assert 0 <= generous_tip_model(clean, weather).first().probability <= 1
 
 
+def test_each_of_thousands_of_zones_gets_its_own_predictions(spark):
+    def ride(day, zone, minutes=15, tip=1.0):
+        return trip(day, 60 * minutes, pulocationid=zone, dolocationid=zone, tip_amount=tip)
+
+    known = [ride("2023-09-01", zone, tip=float(zone % 4)) for zone in range(2000, 5000)]
+    known += [ride("2023-09-01", 5, 5, tip=3.0), ride("2023-09-01", 1029, 50)] * 300
+    clean = builders.clean(spark, [*known, ride("2023-10-06", 5), ride("2023-10-06", 1029)])
+    weather = builders.weather(spark, [])
+    minutes = dict(rows_of(trip_duration_model(clean, weather).select(ZONE, "predicted_minutes")))
+    assert minutes == pytest.approx({5: 5, 1029: 50}, rel=0.1)
+    chances = dict(rows_of(generous_tip_model(clean, weather).select(ZONE, "probability")))
+    assert chances[5] > 0.9 and chances[1029] < 0.1
+
+
+@pytest.mark.parametrize("limit", ["trip_outcomes._MAX_SOLVER_STEPS", "segments._MAX_LLOYD_STEPS"])
+def test_a_fit_that_does_not_converge_says_so(spark, monkeypatch, limit):
+    monkeypatch.setattr(f"fareweather.models.{limit}", 1)
+    clean, weather = builders.clean(spark, random_trips(300)), builders.weather(spark, [])
+    with pytest.raises(RuntimeError, match="did not converge"):
+        trip_segments(clean) if "segments" in limit else generous_tip_model(clean, weather)
+
+
 def test_predictions_do_not_peek_at_what_they_predict(spark):
     trips, weather = random_trips(600), builders.weather(spark, AUTUMN_WEATHER)
     known = [row for row in trips if row[PICKUP].month == 9]
@@ -171,9 +193,10 @@ def test_tariffs_minimise_the_huber_loss(spark, data_dir):
     assert_huber_minimum(Inputs(spark, data_dir).clean)
 
 
-def test_tariffs_of_tiny_collinear_and_lawless_months(spark):
+@pytest.mark.parametrize("size", [40, 5000])
+def test_tariffs_of_tiny_collinear_and_lawless_months(spark, size):
     chance = random.Random(2)
-    lawless = [{**row, "fare_amount": chance.uniform(3, 400)} for row in random_trips(40)]
+    lawless = [{**row, "fare_amount": chance.uniform(3, 400)} for row in random_trips(size)]
     collinear = [trip("2023-02-01", 300 * n, trip_distance=n, fare_amount=n * n) for n in (2, 3, 9)]
     assert_huber_minimum(builders.clean(spark, [trip(), *collinear, *lawless]))
 
@@ -223,6 +246,19 @@ def test_planted_faults_get_the_highest_scores_and_the_right_reasons(spark):
     assert_same_rows(worst.select("vendorid", "main_reason"), [(99, reason) for reason in planted])
 
 
+def test_no_rate_code_hides_an_overcharge(spark, medium_dir):
+    mile = {"trip_distance": 1.0, "vendorid": 99, "tip_amount": 0.0, "payment_type": 2}
+    planted = [
+        trip(seconds=400, fare_amount=fare, ratecodeid=code, **mile)
+        for fare, code in ((7.9, 1), (70.0, 2), (480.0, 6))
+    ]
+    clean = Inputs(spark, medium_dir).clean.unionByName(builders.clean(spark, planted))
+    scores = to_pandas(trip_anomaly_scores(clean))
+    ranks = scores.assign(rank=scores.score.rank(pct=True)).query("vendorid == 99")
+    honest, *overcharged = ranks.sort_values("fare_amount")["rank"]
+    assert honest < 0.95 and min(overcharged) > 0.99
+
+
 @on_tables("odd", "medium")
 def test_every_clean_trip_gets_one_score_and_most_are_ordinary(spark, data_dir):
     clean = Inputs(spark, data_dir).clean
