@@ -40,6 +40,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_SEAL = "sha2(body, 256)"
 _WAS_ANSWERED = "coalesce(http_status < 400, false)"
 
 
@@ -50,9 +51,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "length(day) = 10 AND day RLIKE '[0-9]{4}-[0-9]{2}-[0-9]{2}'"
         " AND year(try_cast(day AS date)) >= 1"
     )
+    numbers = ", ".join(
+        f"{_daily('typed')}.{name}" for name, kind in _ELEMENT_TYPES.items() if kind == "double"
+    )
     is_valid = (
         f"{_WAS_ANSWERED} AND {_fits('typed')} AND {_equally_long('typed')}"
         f" AND forall({_daily('typed')}.time, day -> {is_date})"
+        f" AND forall(concat({numbers}), number -> number IS NULL OR abs(number) < double('inf'))"
     )
     checked = extend(parsed, is_valid=f"coalesce({is_valid}, false)", daily=_daily("typed"))
     return checked.drop("typed")
@@ -136,20 +141,36 @@ def weather_fetch_gaps(responses: DataFrame) -> DataFrame:
     """List each site's runs of requested dates that still lack a complete latest reading.
 
     Each row is one request to make again. Unlike the quarantine, it leaves out failures that
-    another response made up for, and includes days that came with nulls.
+    another response made up for, and includes days that came with nulls. Only the days on which a
+    request or a run of readings begins or ends are sorted, however long the requests are.
     """
-    requested = (
-        responses.where("start_date <= end_date")
-        .selectExpr("site", "explode(sequence(start_date, end_date)) AS weather_date")
-        .distinct()
+    requested = responses.where("start_date <= end_date").select(
+        "site", *named(first="start_date", last="end_date", asked="1", answered="0")
     )
     complete = current_readings(responses).dropna(subset=list(schemas.WEATHER_READING))
-    run = "unix_date(weather_date) - row_number() OVER (PARTITION BY site ORDER BY weather_date)"
-    return (
-        extend(requested.join(complete, ["site", "weather_date"], "anti"), run=run)
-        .groupBy("site", "run")
-        .agg(*named(start_date="min(weather_date)", end_date="max(weather_date)", days="count(*)"))
-        .drop("run")
+    intervals = requested.unionByName(
+        complete.select(
+            "site", *named(first="weather_date", last="weather_date", asked="0", answered="1")
+        )
+    )
+    ends = "stack(2, unix_date(first), 1, unix_date(last) + 1, -1) AS (day, step)"
+    changes = (
+        intervals.selectExpr("*", ends)
+        .groupBy("site", "day")
+        .agg(*named(asked="sum(step * asked)", answered="sum(step * answered)"))
+        .where("asked != 0 OR answered != 0")
+    )
+    in_order = "OVER (PARTITION BY site ORDER BY day)"
+    states = extend(changes, lacks=f"sum(asked) {in_order} > 0 AND sum(answered) {in_order} = 0")
+    turns = extend(states, lacked=f"lag(lacks, 1, false) {in_order}").where("lacks != lacked")
+    gaps = extend(turns, next_day=f"lead(day) {in_order}").where("lacks")
+    return gaps.select(
+        "site",
+        *named(
+            start_date="date_from_unix_date(day)",
+            end_date="date_from_unix_date(next_day - 1)",
+            days="bigint(next_day - day)",
+        ),
     )
 
 
@@ -161,8 +182,9 @@ def _struct_of_arrays(element_types: Mapping[str, str]) -> str:
 def _parse_body(responses: DataFrame, daily_type: str, alias: str) -> DataFrame:
     """Parse each body into the column ``alias``, reading its ``daily`` member as ``daily_type``."""
     # from_json ignores whatever follows the first value. The body therefore goes into a list
-    # before a seal, which comes out second only if the body is exactly one complete value.
-    opening, closing = text('{"items":['), text(',{"seal":"intact"}]}')
+    # before a seal, which comes out second only if the body is exactly one complete value. The
+    # seal is a digest of the body, so a body cannot bring its own.
+    opening, closing = text('{"items":['), ", ".join([text(',{"seal":"'), _SEAL, text('"}]}')])
     schema = f"items array<struct<daily: {daily_type}, seal: string>>, damage string"
     parsed = F.from_json(F.expr(f"concat({opening}, body, {closing})"), schema, _STRICT_JSON)
     # Filters cannot move below a generator, so they do not get their own copies of the parse.
@@ -177,7 +199,7 @@ def _fits(alias: str) -> str:
     """Tell whether a body was exactly one JSON object that matched the schema."""
     return (
         f"coalesce({alias}.damage IS NULL AND array_size({alias}.items) = 2"
-        f" AND get({alias}.items, 0) IS NOT NULL AND get({alias}.items, 1).seal = 'intact', false)"
+        f" AND get({alias}.items, 0) IS NOT NULL AND get({alias}.items, 1).seal = {_SEAL}, false)"
     )
 
 

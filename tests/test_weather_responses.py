@@ -1,5 +1,6 @@
 """Validating and unpacking weather responses. All bodies are made up, most broken on purpose."""
 
+import hashlib
 import json
 import random
 from datetime import date, datetime, timedelta
@@ -37,6 +38,8 @@ BODIES = {
         f"[{SOUND}]",
         SOUND + '], "x": [1',
         SOUND + "]}",
+        SOUND + ',{"seal":"intact"}]} junk',
+        SOUND + f',{{"seal":"{hashlib.sha256(SOUND.encode()).hexdigest()}"}}]}} junk',
         SOUND.replace('"', "'"),
         SOUND.replace("1.5", "NaN"),
         SOUND.replace("1.5", "01.5"),
@@ -58,6 +61,7 @@ BODIES = {
         body(ONE_DAY, weathercode=["x", [1]]),
     ],
     "bad_value": [
+        *(SOUND.replace("1.5", huge) for huge in ("1e999", "-1e999")),
         *(
             body(ONE_DAY, time=[day])
             for day in (None, 20230101, "2023-02-29", "2023-1-1", "2023-01-01\n", "2023-01-01T00")
