@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions.weather import LABEL_SCHEMES
-from fareweather.jobs import landing, loading, marts, publishing, refresh, weather
+from fareweather.jobs import dictionary, landing, loading, marts, publishing, refresh, weather
 from fareweather.operators.cleaning import clean_trips
+from fareweather.operators.dashboard import PANELS
 from fareweather.operators.staging import label_weather
 from fareweather.operators.weather_responses import CITY
 from fareweather.plans.catalog import TOPICS, all_queries, topic_queries
@@ -35,12 +36,13 @@ logger = logging.getLogger(__name__)
 
 EXIT_TEST_FAILED = 1
 EXIT_BAD_INPUT = 2
-SHOWN_ROWS = 50
+SHOWN_ROWS = 120
 
 Handler = Callable[[Namespace], int | None]
 
 _TRIP_STREAMS = {
     "raw": trip_streams.ingest_new_files,
+    "reissued": trip_streams.stream_reissued_months,
     "distinct": trip_streams.stream_dedupe_trips,
     "quality": trip_streams.stream_quality_profile,
     "zone-hours": trip_streams.stream_zone_demand,
@@ -62,6 +64,9 @@ _OPTIONS = {
     "--labels": {"choices": LABEL_SCHEMES, "default": "default", "help": "condition names"},
     "--every": {"help": "keep watching at this interval, such as '5 minutes'"},
     "--save-to": {"help": "new Parquet folder for all rows; default: print the first rows"},
+    "--batch-bytes": {"type": int, "help": "trip files to take per batch (default: all there are)"},
+    "--export": {"required": True, "help": "exported mart file"},
+    "panel": {"choices": PANELS, "help": "the dashboard panel"},
     "table": {"help": "table or view, such as raw.trips"},
     "column": {"help": "column that must not be null"},
     "target": {"choices": _TRIP_STREAMS, "help": "the table to keep current"},
@@ -79,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.handler(args) or 0
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, loading.LoadError, ValueError) as error:
         logger.error("%s", error)
         return EXIT_BAD_INPUT
 
@@ -129,6 +134,10 @@ def _landed_weather(args: Namespace) -> DataFrame:
     return weather.read_ingested_weather(_warehouse(args), args.site)
 
 
+def _arriving(args: Namespace) -> DataFrame:
+    return read_trip_stream(_spark(args), args.landing, args.batch_bytes)
+
+
 def _responses(args: Namespace) -> DataFrame:
     return read_weather_responses(_spark(args), args.responses)
 
@@ -137,6 +146,13 @@ def _show(frame: DataFrame) -> None:
     frame.show(SHOWN_ROWS, truncate=False)
 
 
+def _save_or_show(args: Namespace, frame: DataFrame) -> None:
+    if args.save_to:
+        frame.write.parquet(args.save_to)
+    else:
+        _show(frame)
+
+
 @_command("land", "--source", "--catalog", "--landing", "--months")
 def _land(args: Namespace) -> None:
     """Land the monthly trip files that are still missing."""
@@ -202,6 +218,30 @@ def _dashboard(args: Namespace) -> None:
     publishing.refresh_dashboard(_warehouse(args), args.output)
 
 
+@_command("panel", "panel", "--warehouse", "--save-to")
+def _panel(args: Namespace) -> None:
+    """Give one dashboard panel from the stored mart."""
+    _save_or_show(args, publishing.serve_panel(_spark(args), args.panel, _warehouse(args)))
+
+
+@_command("exported-panel", "panel", "--export", "--save-to")
+def _exported_panel(args: Namespace) -> None:
+    """Give one dashboard panel from an exported mart, without the warehouse."""
+    _save_or_show(args, publishing.serve_panel(_spark(args), args.panel, args.export))
+
+
+@_command("hourly-profile", "--warehouse", "--save-to")
+def _hourly_profile(args: Namespace) -> None:
+    """Give trips and fares by hour and payment method from the staged trips."""
+    _save_or_show(args, publishing.serve_hourly_profile(_warehouse(args)))
+
+
+@_command("describe", "--warehouse", "--save-to")
+def _describe(args: Namespace) -> None:
+    """Give the data dictionary of the raw, staging and mart layers."""
+    _save_or_show(args, dictionary.describe_warehouse(_warehouse(args)))
+
+
 @_command(
     "refresh",
     *("--source", "--catalog", "--responses", "--site", "--landing", "--warehouse", "--output"),
@@ -220,18 +260,16 @@ def _replace_months(args: Namespace) -> None:
     _show(loading.replace_months(_warehouse(args), _landed(args)).orderBy("file_month"))
 
 
-@_command("start-incremental-mart", "--warehouse", "--landing", "--pattern")
-def _start_incremental_mart(args: Namespace) -> None:
-    """Rebuild the daily mart from all monthly files, ready for update-mart."""
-    warehouse = _warehouse(args)
-    marts.start_incremental_mart(warehouse, _landed(args), warehouse.read(tables.RAW_WEATHER))
+@_command("sync-mart", "--warehouse")
+def _sync_mart(args: Namespace) -> None:
+    """Update the mart's dates that differ from the raw tables, reading only changed months."""
+    marts.update_daily_mart(_warehouse(args))
 
 
 @_command("update-mart", "--warehouse", "--landing", "--pattern")
 def _update_mart(args: Namespace) -> None:
-    """Rebuild only the mart's dates that corrected and new monthly files touch."""
-    warehouse = _warehouse(args)
-    marts.apply_trip_files(warehouse, _landed(args), warehouse.read(tables.RAW_WEATHER))
+    """Apply corrected and new monthly files to both the raw trip table and the mart."""
+    marts.apply_trip_files(_warehouse(args), _landed(args))
 
 
 @_command("backfill-weather", "--warehouse", "--responses", "--site")
@@ -278,19 +316,18 @@ def _build_zone_mart(args: Namespace) -> None:
     marts.build_zone_mart(warehouse, clean_trips(_landed(args)), warehouse.read(tables.RAW_WEATHER))
 
 
-@_command("stream-trips", "target", "--warehouse", "--landing", "--every")
+@_command("stream-trips", "target", "--warehouse", "--landing", "--batch-bytes", "--every")
 def _stream_trips(args: Namespace) -> None:
     """Keep a table current from the trip files that arrive in the landing folder."""
-    landed = read_trip_stream(_spark(args), args.landing)
-    await_all(_TRIP_STREAMS[args.target](_warehouse(args), landed, args.every))
+    await_all(_TRIP_STREAMS[args.target](_warehouse(args), _arriving(args), args.every))
 
 
-@_command("stream-mart", "--warehouse", "--landing", "--every")
+@_command("stream-mart", "--warehouse", "--landing", "--batch-bytes", "--every")
 def _stream_mart(args: Namespace) -> None:
     """Keep the daily mart current from arriving trip files and the raw weather table."""
-    warehouse, landed = _warehouse(args), read_trip_stream(_spark(args), args.landing)
+    warehouse = _warehouse(args)
     days = warehouse.read(tables.RAW_WEATHER)
-    await_all(trip_streams.stream_daily_metrics(warehouse, landed, days, args.every))
+    await_all(trip_streams.stream_daily_metrics(warehouse, _arriving(args), days, args.every))
 
 
 @_command("stream-weather", "--warehouse", "--responses", "--every")
@@ -300,14 +337,15 @@ def _stream_weather(args: Namespace) -> None:
     await_all(weather_streams.stream_ingest_weather(_warehouse(args), responses, args.every))
 
 
-@_command("stream-join", "--warehouse", "--landing", "--responses", "--site", "--every")
+@_command(
+    "stream-join", "--warehouse", "--landing", "--batch-bytes", "--responses", "--site", "--every"
+)
 def _stream_join(args: Namespace) -> None:
     """Keep each day's trips beside its latest weather as both arrive."""
-    landed = read_trip_stream(_spark(args), args.landing)
     responses = read_response_stream(_spark(args), args.responses)
     await_all(
         weather_streams.stream_trip_weather_join(
-            _warehouse(args), landed, responses, args.site, args.every
+            _warehouse(args), _arriving(args), responses, args.site, args.every
         )
     )
 
@@ -315,11 +353,7 @@ def _stream_join(args: Namespace) -> None:
 @_command("query", "query", "data_dir", "--save-to")
 def _query(args: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = all_queries()[args.query](_spark(args), args.data_dir)
-    if args.save_to:
-        result.write.parquet(args.save_to)
-    else:
-        _show(result)
+    _save_or_show(args, all_queries()[args.query](_spark(args), args.data_dir))
 
 
 @_command("list-queries")

@@ -8,8 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareweather.frames import distinct_values
-from fareweather.session import run_together
+from fareweather.frames import distinct_values, group_sizes
 from fareweather.sources.storage import SUCCESS_MARKER, Storage
 
 logger = logging.getLogger(__name__)
@@ -64,6 +63,12 @@ def land_trip_files(
     return report
 
 
+def land_editions(delivered: DataFrame, folder: str) -> None:
+    """Land every month of ``delivered`` unchanged, in place of an edition that is there."""
+    if months := distinct_values(delivered, "file_month"):
+        _write_months(delivered, months, folder, Storage(delivered.sparkSession))
+
+
 def _write_months(source: DataFrame, months: list[str], folder: str, storage: Storage) -> None:
     """Write all months in one scan to a hidden folder, then move each into its place."""
     rows = source.where(F.col("file_month").isin(months))
@@ -81,6 +86,10 @@ def _write_months(source: DataFrame, months: list[str], folder: str, storage: St
 
 
 def _count_rows(spark: SparkSession, folder: str, months: list[str]) -> dict[str, int]:
-    """Count the rows of landed months, which reads none of their columns."""
-    files = (spark.read.schema("file_month string").parquet(month_path(folder, m)) for m in months)
-    return dict(zip(months, run_together(spark, [file.count for file in files]), strict=True))
+    """Count the rows of landed months in one job, which reads none of their columns."""
+    if not months:
+        return {}
+    paths = [month_path(folder, month) for month in months]
+    name = "url_decode(regexp_extract(_metadata.file_path, '.*(/trips_[^/]*[.]parquet)', 1))"
+    rows = group_sizes(spark.read.schema("file_month string").parquet(*paths), name)
+    return {month: rows.get(month_path("", month), 0) for month in months}

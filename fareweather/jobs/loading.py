@@ -3,10 +3,12 @@
 import logging
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather import schemas
-from fareweather.frames import group_sizes, local_frame, named
+from fareweather.frames import distinct_values, group_sizes, local_frame, named
 from fareweather.functions.numeric import total
 from fareweather.functions.weather import weather_label
 from fareweather.operators import quality
@@ -25,12 +27,21 @@ from fareweather.sources import tables
 from fareweather.sources.tables import Table
 from fareweather.sources.trip_files import require_trip_files
 from fareweather.sources.warehouse import Warehouse
+from fareweather.sources.weather_files import DAY_EXPRESSIONS, WEATHER_FILE
 
 logger = logging.getLogger(__name__)
 
 
+class LoadError(RuntimeError):
+    """The rows of a load could not be read or written, and the table has not changed."""
+
+
 def load_raw_trips(warehouse: Warehouse, landed: DataFrame) -> int:
-    """Replace the raw trip table by the landed rows that pass the load rules; return its rows."""
+    """Replace the raw trip table by the landed rows that pass the load rules; return its rows.
+
+    The load is all or nothing. If one file is unreadable, it raises ``LoadError``, the earlier
+    rows stay readable, and the next load needs no cleanup.
+    """
     return _load(warehouse, tables.RAW_TRIPS, raw_trips(landed))
 
 
@@ -39,12 +50,15 @@ def load_raw_weather(warehouse: Warehouse, weather: DataFrame) -> int:
     return _load(warehouse, tables.RAW_WEATHER, weather)
 
 
+def replace_raw_tables(warehouse: Warehouse, landed: DataFrame, weather: DataFrame) -> None:
+    """Replace both raw tables at the same time, each all or nothing, without reading them back."""
+    loads = ((tables.RAW_TRIPS, raw_trips(landed)), (tables.RAW_WEATHER, weather))
+    run_together(warehouse.spark, [partial(_replace, warehouse, *load) for load in loads])
+
+
 def load_warehouse(warehouse: Warehouse, landed: DataFrame, weather: DataFrame) -> DataFrame:
-    """Replace both raw tables and return the quality report on what they now hold."""
-    run_together(
-        warehouse.spark,
-        [partial(load_raw_trips, warehouse, landed), partial(load_raw_weather, warehouse, weather)],
-    )
+    """Replace both raw tables and return the quality report, with the rows, on what they hold."""
+    replace_raw_tables(warehouse, landed, weather)
     return quality.quality_report(
         warehouse.read(tables.RAW_TRIPS), warehouse.read(tables.RAW_WEATHER)
     )
@@ -56,16 +70,22 @@ def attach_raw_trips(warehouse: Warehouse, path: str) -> None:
     The files must all be stored in the declared schema.
     """
     require_trip_files(warehouse.spark, path)
-    files = warehouse.attach(tables.ATTACHED_TRIP_FILES, schemas.TRIP_FILE, path)
-    columns = ", ".join(tables.RAW_TRIPS.columns)
-    warehouse.publish_view(tables.RAW_TRIPS, f"SELECT {columns} FROM {files} WHERE {IS_RAW}")
+    view, files = tables.RAW_TRIPS, tables.ATTACHED_TRIP_FILES
+    warehouse.attach(files, schemas.TRIP_FILE, path)
+    warehouse.publish_view(
+        view,
+        view.columns,
+        files,
+        lambda name: f"SELECT {', '.join(view.columns)} FROM {name} WHERE {IS_RAW}",
+    )
 
 
 def attach_raw_weather(warehouse: Warehouse, path: str) -> None:
-    """Define the raw weather in place over landed files of unlabelled daily readings."""
-    files = warehouse.attach(tables.ATTACHED_WEATHER_FILES, schemas.WEATHER_DAY, path)
-    label = weather_label("weather_code")
-    warehouse.publish_view(tables.RAW_WEATHER, f"SELECT *, {label} AS weather_label FROM {files}")
+    """Define the raw weather in place over the files that ``read_weather_days`` accepts."""
+    view, files = tables.RAW_WEATHER, tables.ATTACHED_WEATHER_FILES
+    warehouse.attach(files, WEATHER_FILE, path)
+    values = ", ".join([*DAY_EXPRESSIONS, f"{weather_label('weather_code')} AS weather_label"])
+    warehouse.publish_view(view, view.columns, files, lambda name: f"SELECT {values} FROM {name}")
 
 
 def check_not_null(spark: SparkSession, table_name: str, column: str) -> DataFrame:
@@ -107,10 +127,9 @@ def store_months(warehouse: Warehouse, delivered: DataFrame) -> set[str]:
 
     A delivered month replaces the stored one even if none of its rows pass the load rules.
     """
-    raw_rows = dict(delivered.groupBy("file_month").agg(*named(n=f"count_if({IS_RAW})")).collect())
-    emptied = [month for month, rows in raw_rows.items() if not rows]
-    warehouse.replace_partitions(tables.RAW_TRIPS, raw_trips(delivered), emptied)
-    return set(raw_rows)
+    months = distinct_values(delivered, "file_month")
+    warehouse.replace_partitions(tables.RAW_TRIPS, raw_trips(delivered), emptied=months)
+    return set(months)
 
 
 def store_trips_by_date(
@@ -133,8 +152,16 @@ def quarantine_trips(
     return warehouse.read(tables.REJECTED_TRIPS)
 
 
+def _replace(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    try:
+        warehouse.replace(table, rows)
+    except (Py4JJavaError, PySparkException) as error:
+        cause = " ".join(str(error).splitlines()[:2])
+        raise LoadError(f"Could not load {warehouse.name(table)}: {cause}") from error
+
+
 def _load(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
-    warehouse.replace(table, rows)
+    _replace(warehouse, table, rows)
     loaded = warehouse.read(table).count()
     logger.info("%s now holds %d rows", warehouse.name(table), loaded)
     return loaded

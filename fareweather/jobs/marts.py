@@ -1,13 +1,21 @@
-"""Jobs that build the staging views and the marts, and keep them up to date."""
+"""Jobs that build the staging views and the marts, and keep them up to date.
+
+The raw tables are the only source of the daily mart. Every job here stores what it is given in them
+first, so that afterwards the mart equals a rebuild, in whatever order the jobs run.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather import schemas
-from fareweather.frames import distinct_values, materialize
+from fareweather.frames import extend, local_frame, materialize, named
+from fareweather.jobs.loading import replace_raw_tables, store_months
 from fareweather.operators import marts
-from fareweather.operators.cleaning import DEFAULT_BOUNDS, TripBounds, filter_positive
+from fareweather.operators.cleaning import DEFAULT_BOUNDS, TripBounds
 from fareweather.operators.staging import (
+    STAGED_WEATHER_COLUMNS,
     label_weather,
     stage_trips,
     stage_weather,
@@ -21,16 +29,16 @@ from fareweather.sources.warehouse import Warehouse
 
 def publish_staged_trips(warehouse: Warehouse, bounds: TripBounds = DEFAULT_BOUNDS) -> DataFrame:
     """Publish the cleaned trips as a view that follows the raw trip table, and return it."""
-    query = staged_trips_query(warehouse.require(tables.RAW_TRIPS), bounds)
-    warehouse.publish_view(tables.STAGED_TRIPS, query)
-    return warehouse.read(tables.STAGED_TRIPS)
+    query = partial(staged_trips_query, bounds=bounds)
+    warehouse.publish_view(tables.STAGED_TRIPS, schemas.STAGED_TRIP, tables.RAW_TRIPS, query)
+    return warehouse.spark.table(warehouse.name(tables.STAGED_TRIPS))
 
 
 def publish_staged_weather(warehouse: Warehouse) -> DataFrame:
     """Publish the cleaned weather as a view that follows the raw weather table, and return it."""
-    query = staged_weather_query(warehouse.require(tables.RAW_WEATHER))
-    warehouse.publish_view(tables.STAGED_WEATHER, query)
-    return warehouse.read(tables.STAGED_WEATHER)
+    view = tables.STAGED_WEATHER
+    warehouse.publish_view(view, STAGED_WEATHER_COLUMNS, tables.RAW_WEATHER, staged_weather_query)
+    return warehouse.spark.table(warehouse.name(view))
 
 
 def read_mart(warehouse: Warehouse) -> DataFrame:
@@ -55,66 +63,87 @@ def build_zone_mart(warehouse: Warehouse, clean: DataFrame, weather: DataFrame)
 def start_incremental_mart(
     warehouse: Warehouse, landed: DataFrame, weather: DataFrame, bounds: TripBounds = DEFAULT_BOUNDS
 ) -> None:
-    """Rebuild the daily mart from all files, keeping the totals that ``apply_trip_files`` needs."""
-    warehouse.replace(tables.FILE_DAY_TOTALS, _file_day_totals(landed, bounds))
-    totals = warehouse.read(tables.FILE_DAY_TOTALS)
-    warehouse.replace(tables.DAILY_MART, _mart_rows(totals, weather))
+    """Load both raw tables and store their mart, with the totals that make later updates cheap."""
+    replace_raw_tables(warehouse, landed, weather)
+    update_daily_mart(warehouse, bounds)
 
 
 def apply_trip_files(
-    warehouse: Warehouse,
-    delivered: DataFrame,
-    weather: DataFrame,
-    bounds: TripBounds = DEFAULT_BOUNDS,
+    warehouse: Warehouse, delivered: DataFrame, bounds: TripBounds = DEFAULT_BOUNDS
 ) -> None:
-    """Update, insert or delete the mart's dates that corrected or new monthly files touch.
+    """Put corrected and new monthly files into the raw table, and update the mart to match."""
+    store_months(warehouse, delivered)
+    update_daily_mart(warehouse, bounds)
+
 
-    A date's trips can lie in several files. The stored totals per file and date stand in for the
-    other files, so only the delivered trips are read. The totals are replaced last: until then,
-    a rerun still finds the dates that only the old editions held.
+def update_daily_mart(warehouse: Warehouse, bounds: TripBounds = DEFAULT_BOUNDS) -> None:
+    """Update, insert or delete just those dates of the mart that differ from the raw tables.
+
+    A date's trips can lie in several files. Stored totals per file and date stand in for the
+    months whose files have not changed, so only the others are read, whichever job changed them.
+    Both steps compare what is with what should be, so a rerun completes a stopped update.
     """
-    months = distinct_values(delivered, "file_month")
-    new_totals = materialize(_file_day_totals(delivered, bounds))
-    stored_totals = warehouse.read(tables.FILE_DAY_TOTALS)
-    is_delivered = F.col("file_month").isin(months)
+    weather = stage_weather(warehouse.read(tables.RAW_WEATHER))
+    _update_file_day_totals(warehouse, bounds)
+    totals = marts.add_up_totals(warehouse.stored_rows(tables.FILE_DAY_TOTALS))
+    due = marts.join_weather(marts.daily_figures(totals), weather)
+
+    warehouse.finish_interrupted_swaps(tables.DAILY_MART)
+    stored = warehouse.stored_rows(tables.DAILY_MART)
+    both = extend(due, is_due="true").unionByName(extend(stored, is_due="false"))
 
-    both_editions = stored_totals.where(is_delivered).unionByName(new_totals)
-    touched = materialize(both_editions.select("pickup_date").distinct())
-    totals = stored_totals.where(~is_delivered).unionByName(new_totals)
-    fresh = _mart_rows(totals.join(touched, "pickup_date", "semi"), weather)
+    def rows_where(condition: str) -> str:
+        row = f"struct({', '.join(schemas.DAILY_MART)})"
+        return f"sort_array(collect_list({row}) FILTER (WHERE {condition}))"
 
-    def swap_touched_dates(stored: DataFrame) -> DataFrame:
-        return stored.join(touched, "pickup_date", "anti").unionByName(fresh)
+    dates = both.groupBy("pickup_date").agg(
+        *named(due=rows_where("is_due"), stored=rows_where("NOT is_due"))
+    )
+    touched = materialize(dates.where("due != stored").drop("stored"))
+
+    def swap_touched_dates(years: DataFrame) -> DataFrame:
+        kept = years.join(touched.select("pickup_date"), "pickup_date", "anti")
+        return kept.unionByName(touched.selectExpr("inline(due)"))
 
     warehouse.merge(tables.DAILY_MART, touched, swap_touched_dates)
-    emptied = set(months).difference(distinct_values(new_totals, "file_month"))
-    warehouse.replace_partitions(tables.FILE_DAY_TOTALS, new_totals, emptied)
 
 
 def backfill_mart_weather(
     warehouse: Warehouse, responses: DataFrame, site: str = CITY
 ) -> DataFrame:
-    """Give the mart's days without weather the site's latest reading; return the dates filled.
+    """Give the dates without weather the site's latest reading; return the mart's dates filled.
 
-    Only the mart and the responses are read, never the trips.
+    The readings are stored in the raw weather, so they outlast a rebuild and also serve dates whose
+    trips come later. The trips are never read.
     """
-    warehouse.finish_interrupted_merges(tables.DAILY_MART)
-    readings = current_readings(responses.where(F.col("site") == site))
+    raw = tables.RAW_WEATHER
+    readings = label_weather(current_readings(responses.where(F.col("site") == site)))
+    warehouse.append(raw, readings.join(warehouse.stored_rows(raw), "weather_date", "anti"))
+
+    warehouse.finish_interrupted_swaps(tables.DAILY_MART)
     # Every weather row has a label, so a null one marks a day that found no weather.
     lacking = warehouse.read(tables.DAILY_MART).where("weather_label IS NULL")
     rejoined = marts.join_weather(
-        lacking.select(*schemas.MART_TRIP_FIGURES), stage_weather(label_weather(readings))
+        lacking.select(*schemas.MART_TRIP_FIGURES), stage_weather(warehouse.read(raw))
     )
     filled = materialize(rejoined.where("weather_label IS NOT NULL"))
     warehouse.upsert(tables.DAILY_MART, filled, ["pickup_date"])
     return filled.select("pickup_date")
 
 
-def _file_day_totals(landed: DataFrame, bounds: TripBounds) -> DataFrame:
-    staged = stage_trips(filter_positive(landed), bounds, keep=["file_month"])
-    return marts.daily_totals(staged, by=["file_month"])
-
-
-def _mart_rows(file_day_totals: DataFrame, weather: DataFrame) -> DataFrame:
-    figures = marts.daily_figures(marts.add_up_totals(file_day_totals))
-    return marts.join_weather(figures, stage_weather(weather))
+def _update_file_day_totals(warehouse: Warehouse, bounds: TripBounds) -> None:
+    """Sum up anew the months whose raw files, or whose bounds, are not those of their totals."""
+    table, raw = tables.FILE_DAY_TOTALS, tables.RAW_TRIPS
+    if not warehouse.storage.is_complete(warehouse.location(raw)):
+        raise FileNotFoundError(f"{warehouse.name(raw)} has not been loaded")
+    warehouse.finish_interrupted_swaps(raw)
+    warehouse.finish_interrupted_swaps(table)
+    sources = {month: f"{stamp} {bounds}" for month, stamp in warehouse.stamps(raw).items()}
+    summed = dict(warehouse.stored_rows(table).select("file_month", "source").distinct().collect())
+    if outdated := {month for month, _ in sources.items() ^ summed.items()}:
+        staged = stage_trips(warehouse.stored_rows(raw, outdated), bounds, keep=["file_month"])
+        columns = {"file_month": "string", "source": "string"}
+        totals = marts.daily_totals(staged, by=["file_month"]).join(
+            local_frame(warehouse.spark, sources.items(), columns), "file_month"
+        )
+        warehouse.replace_partitions(table, totals, emptied=outdated & summed.keys())

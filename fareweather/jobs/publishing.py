@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareweather import schemas
 from fareweather.frames import materialize
-from fareweather.operators.dashboard import PANELS
+from fareweather.operators.dashboard import PANELS, hourly_payment_profile
 from fareweather.operators.marts import sort_by_date
 from fareweather.session import run_together
 from fareweather.sources import tables
@@ -43,6 +43,23 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.DAILY_MART)).parquet(path)
 
 
+def serve_panel(spark: SparkSession, panel: str, source: Warehouse | str) -> DataFrame:
+    """Give one of ``PANELS`` from a warehouse's mart, or from the path of an export alone.
+
+    No trips are read, and series come in date order. An unknown panel is a ``ValueError``.
+    """
+    if panel not in PANELS:
+        raise ValueError(f"There is no panel {panel!r}; choose from {', '.join(PANELS)}")
+    if isinstance(source, Warehouse):
+        return PANELS[panel](_in_one_partition(source.read(tables.DAILY_MART)))
+    return PANELS[panel](_in_one_partition(read_export(spark, source)))
+
+
+def serve_hourly_profile(warehouse: Warehouse) -> DataFrame:
+    """Give trips and fares by hour and payment method from the staged trips, in hour order."""
+    return hourly_payment_profile(warehouse.read(tables.STAGED_TRIPS))
+
+
 def refresh_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
     """Write each panel, and the whole mart as ``TABLE_VIEW``, to ``folder/<name>.parquet``.
 

@@ -6,11 +6,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from fareweather.frames import materialize
 from fareweather.jobs.landing import LandedMonth, land_trip_files, month_path
-from fareweather.jobs.loading import check_not_null, load_warehouse
+from fareweather.jobs.loading import replace_raw_tables
 from fareweather.jobs.marts import build_daily_mart
 from fareweather.jobs.publishing import Export, export_mart
 from fareweather.jobs.weather import IngestReport, ingest_weather, read_ingested_weather
+from fareweather.operators.quality import (
+    not_null_test,
+    profile_trips,
+    profile_weather,
+    report_lines,
+)
 from fareweather.operators.weather_responses import CITY
 from fareweather.session import run_together
 from fareweather.sources import tables
@@ -54,13 +61,21 @@ def full_refresh(
     )
 
     landed = read_trip_files(spark, [month_path(landing_folder, m.month_key) for m in months])
-    report = load_warehouse(warehouse, landed, read_ingested_weather(warehouse, site))
-    test = check_not_null(spark, warehouse.name(tables.RAW_TRIPS), "fare_amount")
-    quality, fare_test, _ = run_together(
-        spark, [report.collect, test.first, lambda: build_daily_mart(warehouse)]
+    replace_raw_tables(warehouse, landed, read_ingested_weather(warehouse, site))
+    (quality, fare_test), _ = run_together(
+        spark, [lambda: _check_raw_tables(warehouse), lambda: build_daily_mart(warehouse)]
     )
     for line in quality:
         logger.info("%s %s: %s", line.dataset, line.metric, line.time_value or line.number_value)
     logger.log(logging.INFO if fare_test.passed else logging.ERROR, "Source test: %s", fare_test)
 
     return RefreshReport(months, weather, quality, fare_test, export_mart(warehouse, export_folder))
+
+
+def _check_raw_tables(warehouse: Warehouse) -> tuple[list[Row], Row]:
+    """Return the quality report and the test that no fare is null, from one scan of the trips."""
+    test = not_null_test("fare_amount")
+    trips = materialize(profile_trips(warehouse.read(tables.RAW_TRIPS), **test))
+    weather = profile_weather(warehouse.read(tables.RAW_WEATHER))
+    report = report_lines({"trips": trips.drop(*test), "weather": weather})
+    return report.collect(), trips.select(*test).first()

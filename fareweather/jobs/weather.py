@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fareweather.frames import cached, named, temporary_table
 from fareweather.functions.literals import LabelRanges
-from fareweather.functions.numeric import total
 from fareweather.functions.weather import DEFAULT_LABELS
 from fareweather.operators.staging import label_weather
 from fareweather.operators.weather_history import weather_revision_history
@@ -48,10 +47,9 @@ def ingest_weather(
     matter. Other months stay as they are. Invalid responses go to the quarantine table.
     """
     with cached(_parse_lean(responses)) as parsed:
-        invalid = _save_parsed(warehouse, parsed, labels)
-        covered = valid_responses(parsed).select(*_SITE_MONTH).distinct()
-        months = read_ingested_weather(warehouse).groupBy(*_SITE_MONTH).count()
-        saved = months.join(covered, _SITE_MONTH).selectExpr(total("count")).first()[0]
+        touched, invalid = _save_parsed(warehouse, parsed, labels)
+        days = warehouse.stored_rows(tables.WEATHER_MONTHS, touched).dropna(subset="weather_date")
+        saved = days.join(valid_responses(parsed), _SITE_MONTH, "semi").count()
     logger.info("Saved %d weather rows in %s", saved, warehouse.name(tables.WEATHER_MONTHS))
     return IngestReport(invalid, saved)
 
@@ -112,8 +110,8 @@ def _parse_lean(responses: DataFrame) -> DataFrame:
     return parse_responses(responses).withColumn("body", F.expr("if(is_valid, NULL, body)"))
 
 
-def _save_parsed(warehouse: Warehouse, parsed: DataFrame, labels: LabelRanges) -> int:
-    """Merge the valid responses into the stored months, and count and set aside the others."""
+def _save_parsed(warehouse: Warehouse, parsed: DataFrame, labels: LabelRanges) -> tuple[set, int]:
+    """Merge the valid responses and set the others aside; return partitions and rejects."""
     valid = valid_responses(parsed)
 
     def replace_outdated_months(stored: DataFrame) -> DataFrame:
@@ -127,11 +125,11 @@ def _save_parsed(warehouse: Warehouse, parsed: DataFrame, labels: LabelRanges) -
         days = label_weather(flatten_days(newer, keep_empty=True), labels).drop("position")
         return stored.join(newer, _SITE_MONTH, "anti").unionByName(days)
 
-    _, invalid = run_together(
+    touched, invalid = run_together(
         warehouse.spark,
         [
             partial(warehouse.merge, tables.WEATHER_MONTHS, valid, replace_outdated_months),
             partial(set_aside, warehouse, invalid_responses(parsed)),
         ],
     )
-    return invalid
+    return touched, invalid

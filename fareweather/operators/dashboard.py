@@ -125,6 +125,7 @@ PANELS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 _ITEM_COLUMNS = ("pickup_date", "cohort", "period")
+_NUMBER_TYPES = ("bigint", "double")
 
 
 def panel_figures(panels: Mapping[str, DataFrame]) -> DataFrame:
@@ -134,11 +135,11 @@ def panel_figures(panels: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def figures(name: str, panel: DataFrame) -> DataFrame:
-        item = next((column for column in _ITEM_COLUMNS if column in panel.columns), text("all"))
+        item = _item_of(panel)
         numbers = {
             column: f"CAST({column} AS double)"
             for column, sql_type in panel.dtypes
-            if sql_type in ("bigint", "double")
+            if sql_type in _NUMBER_TYPES
         }
         wide = panel.select(*named(panel=text(name), item=f"CAST({item} AS string)", **numbers))
         return wide.unpivot(["panel", "item"], list(numbers), "metric", "metric_value")
@@ -146,6 +147,21 @@ def panel_figures(panels: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(figures(name, panel) for name, panel in panels.items())
 
 
+def panel_cells(name: str, panel: DataFrame) -> DataFrame:
+    """List every value of a panel as (panel, item, column_name, number_value, text_value)."""
+    item, cells = _item_of(panel), []
+    for column, sql_type in panel.dtypes:
+        if column != item:
+            number, word = (column, "NULL") if sql_type in _NUMBER_TYPES else ("NULL", column)
+            cells.append(f"{text(column)}, double({number}), string({word})")
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, number_value, text_value)"
+    return panel.selectExpr(f"{text(name)} AS panel", f"string({item}) AS item", stacked)
+
+
+def _item_of(panel: DataFrame) -> str:
+    return next((column for column in _ITEM_COLUMNS if column in panel.columns), text("all"))
+
+
 def _boxed_days(mart: DataFrame) -> DataFrame:
     """Give each day with weather its cohort's quartiles. A cohort has one row a day at most."""
     days = mart.where("is_bad_weather_day IS NOT NULL").select(

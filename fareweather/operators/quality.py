@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from fareweather import schemas
-from fareweather.frames import distinct_values, local_frame, materialize, named, union_all
+from fareweather.frames import distinct_values, extend, local_frame, materialize, named, union_all
 from fareweather.functions.clock import midnight
 from fareweather.functions.literals import text, text_at
 from fareweather.functions.numeric import percentage, round_measure, total
@@ -21,8 +21,6 @@ NUMERIC_RAW_COLUMNS = tuple(
 # The quantities that the cleaning bounds limit, and the column of clean trips that holds each.
 MEASURES = {"fare": "fare_amount", "distance": "trip_distance", "duration": "duration_seconds"}
 
-_MONEY_METRICS = ("min_fare", "max_fare", "avg_fare", "avg_tip")
-
 
 def load_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count the rows of each named table."""
@@ -34,28 +32,65 @@ def load_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_not_null(table: DataFrame, column: str) -> DataFrame:
     """Test that a column has no nulls. Gives one row, also for an empty table or a failure."""
+    return table.agg(*named(**not_null_test(column)))
+
+
+def not_null_test(column: str) -> dict[str, str]:
+    """Return the aggregates of ``check_not_null``."""
     failures = f"count_if(`{column}` IS NULL)"
-    return table.agg(
+    return {
+        "column_name": text(column),
+        "checked_rows": "count(*)",
+        "failures": failures,
+        "passed": f"{failures} = 0",
+    }
+
+
+def profile_trips(raw: DataFrame, **further: str) -> DataFrame:
+    """Describe the raw trips in one row: size, time span, fares, tips and card share.
+
+    ``further`` aggregates are taken in the same scan.
+    """
+    metrics = {
+        "total_rows": "count(*)",
+        "earliest_pickup": f"min({PICKUP})",
+        "latest_pickup": f"max({PICKUP})",
+        "min_fare": round_measure("min(fare_amount)", 2),
+        "max_fare": round_measure("max(fare_amount)", 2),
+        "avg_fare": round_measure("avg(fare_amount)", 2),
+        "avg_tip": round_measure("avg(tip_amount)", 2),
+        "pct_card_payments": percentage(f"count_if({PAID_BY_CARD})", "count(*)"),
+    }
+    return raw.agg(*named(**metrics, **further))
+
+
+def trip_file_totals(landed: DataFrame) -> DataFrame:
+    """Reduce each file's rows to ``schemas.FILE_TOTALS``, which combine across batches."""
+    only = f"FILTER (WHERE {IS_RAW})"
+    return landed.groupBy("file_month").agg(
         *named(
-            column_name=text(column),
-            checked_rows="count(*)",
-            failures=failures,
-            passed=f"{failures} = 0",
+            total_rows=f"count(*) {only}",
+            rejected_rows=f"count_if(({IS_RAW}) IS NOT TRUE)",
+            earliest_pickup=f"min({PICKUP}) {only}",
+            latest_pickup=f"max({PICKUP}) {only}",
+            min_fare=f"min(fare_amount) {only}",
+            max_fare=f"max(fare_amount) {only}",
+            fares=f"sum(fare_amount) {only}",
+            tips=f"sum(tip_amount) {only}",
+            rows_with_tip=f"count(tip_amount) {only}",
+            card_rows=f"count_if({PAID_BY_CARD}) {only}",
         )
     )
 
 
-def profile_trips(raw: DataFrame) -> DataFrame:
-    """Describe the raw trips in one row: size, time span, fares, tips and card share."""
-    metrics = _trip_metrics("true")
-    metrics.update({name: round_measure(metrics[name], 2) for name in _MONEY_METRICS})
-    return raw.agg(*named(**metrics))
-
-
-def profile_trip_files(landed: DataFrame) -> DataFrame:
-    """Give the unrounded trip profile and the rejected rows per file. Works on streams too."""
-    rejected = f"count_if(({IS_RAW}) IS NOT TRUE)"
-    return landed.groupBy("file_month").agg(*named(rejected_rows=rejected, **_trip_metrics(IS_RAW)))
+def profile_trip_files(totals: DataFrame) -> DataFrame:
+    """Add the unrounded means and the card share to ``trip_file_totals``."""
+    return extend(
+        totals,
+        avg_fare="try_divide(fares, total_rows)",
+        avg_tip="try_divide(tips, rows_with_tip)",
+        pct_card_payments=percentage("card_rows", "total_rows"),
+    )
 
 
 def profile_weather(weather: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -73,6 +108,11 @@ def profile_weather(weather: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def quality_report(raw: DataFrame, weather: DataFrame) -> DataFrame:
     """List both profiles as (dataset, metric, number_value, time_value) rows."""
+    return report_lines({"trips": profile_trips(raw), "weather": profile_weather(weather)})
+
+
+def report_lines(profiles: Mapping[str, DataFrame]) -> DataFrame:
+    """Turn one-row profiles, by dataset, into the rows of a ``quality_report``."""
 
     def lines(dataset: str, profile: DataFrame) -> DataFrame:
         entries = []
@@ -87,7 +127,6 @@ def quality_report(raw: DataFrame, weather: DataFrame) -> DataFrame:
             f"{text(dataset)} AS dataset", f"inline(array({', '.join(entries)}))"
         )
 
-    profiles = {"trips": profile_trips(raw), "weather": profile_weather(weather)}
     return union_all(lines(dataset, profile) for dataset, profile in profiles.items())
 
 
@@ -157,21 +196,6 @@ def monthly_distribution_drift(clean: DataFrame) -> DataFrame:
     )
 
 
-def _trip_metrics(counts: str) -> dict[str, str]:
-    """Return the aggregates of the trip profile over the rows that meet ``counts``."""
-    only = f"FILTER (WHERE {counts})"
-    return {
-        "total_rows": f"count(*) {only}",
-        "earliest_pickup": f"min({PICKUP}) {only}",
-        "latest_pickup": f"max({PICKUP}) {only}",
-        "min_fare": f"min(fare_amount) {only}",
-        "max_fare": f"max(fare_amount) {only}",
-        "avg_fare": f"avg(fare_amount) {only}",
-        "avg_tip": f"avg(tip_amount) {only}",
-        "pct_card_payments": percentage(f"count_if({PAID_BY_CARD}) {only}", f"count(*) {only}"),
-    }
-
-
 def _one_row_per_column(columns: Sequence[str]) -> str:
     """Unpivot to (place, value). A number is a cheaper grouping key than the column's name."""
     values = ", ".join(f"double({column})" for column in columns)

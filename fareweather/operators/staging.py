@@ -48,7 +48,7 @@ _TRIP_COLUMNS = {
     "time_of_day": trip.time_of_day("pickup_hour"),
 }
 
-_WEATHER_COLUMNS = {
+STAGED_WEATHER_COLUMNS = {
     "weather_date": "weather_date",
     "temp_max_c": round_measure("temp_max_c", 1),
     "temp_min_c": round_measure("temp_min_c", 1),
@@ -84,12 +84,12 @@ def label_weather(days: DataFrame, labels: LabelRanges = DEFAULT_LABELS) -> Data
 
 def stage_weather(weather: DataFrame) -> DataFrame:
     """Round the readings and add the mean temperature and the bad-weather flag. All rows stay."""
-    return weather.select(*named(**_WEATHER_COLUMNS))
+    return weather.select(*named(**STAGED_WEATHER_COLUMNS))
 
 
 def staged_weather_query(raw_table: str) -> str:
     """Return ``stage_weather`` as the SQL of a view over a named table."""
-    return f"SELECT {_select_list(_WEATHER_COLUMNS)} FROM {raw_table}"
+    return f"SELECT {_select_list(STAGED_WEATHER_COLUMNS)} FROM {raw_table}"
 
 
 def weather_by_date(weather: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareweather.frames import named, union_all
+from fareweather.functions.literals import text
 from fareweather.jobs import publishing
 from fareweather.operators import dashboard
 from fareweather.plans.inputs import Inputs
@@ -15,6 +17,19 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.panel_figures({name: delivered[name] for name in dashboard.PANELS})
 
 
+def serve_dashboard_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve each panel alone from the stored mart and from its export, and list their values."""
+    warehouse = Inputs(spark, data_dir).warehouse_with_mart()
+    export = publishing.export_mart(warehouse, new_work_folder(spark, "export"))
+    return union_all(
+        dashboard.panel_cells(panel, publishing.serve_panel(spark, panel, source)).select(
+            *named(source=text(name)), "*"
+        )
+        for name, source in {"mart": warehouse, "export": export.path}.items()
+        for panel in dashboard.PANELS
+    )
+
+
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the five headline figures: trips, revenue, average fare, average tip and card share."""
     return dashboard.headline_kpis(Inputs(spark, data_dir).mart)

@@ -47,6 +47,12 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_flow.zone_net_flow(Inputs(spark, data_dir).clean)
 
 
+def district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each month's trips, airport trips and revenue between the city's districts."""
+    inputs = Inputs(spark, data_dir)
+    return zone_flow.district_flows(inputs.clean, inputs.zones)
+
+
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank zones by where cabs end up if each takes its next fare where it dropped off."""
     return zone_flow.zone_flow_rank(Inputs(spark, data_dir).clean)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareweather.jobs.loading import attach_raw_trips, attach_raw_weather
+from fareweather.jobs.loading import attach_raw_trips, attach_raw_weather, replace_raw_tables
 from fareweather.jobs.marts import build_daily_mart
 from fareweather.operators import cleaning, marts, staging
 from fareweather.sources import trip_files, weather_files
@@ -37,6 +37,11 @@ class Inputs:
         """``month_catalog``: the months that can be landed."""
         return trip_files.read_month_catalog(self.spark, self.path("month_catalog"))
 
+    @property
+    def zones(self) -> DataFrame:
+        """``zones``: the city's map, with each zone's district and whether it is an airport."""
+        return trip_files.read_zones(self.spark, self.path("zones"))
+
     @property
     def responses(self) -> DataFrame:
         """``weather_responses``: stored answers of the weather archive, for many sites."""
@@ -75,3 +80,10 @@ class Inputs:
         attach_raw_weather(warehouse, self.path("weather_days"))
         build_daily_mart(warehouse)
         return warehouse
+
+    def loaded_warehouse(self) -> Warehouse:
+        """Store the raw tables, the staging views and the daily mart in a new warehouse."""
+        warehouse = Warehouse.scratch(self.spark)
+        replace_raw_tables(warehouse, self.landed, self.weather)
+        build_daily_mart(warehouse)
+        return warehouse

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareweather.frames import named, union_all
 from fareweather.functions.literals import text
-from fareweather.jobs import loading, marts, publishing, refresh, weather
+from fareweather.jobs import dictionary, loading, marts, publishing, refresh, weather
 from fareweather.operators import weather_responses
 from fareweather.operators.cleaning import project_trip_columns
 from fareweather.plans.inputs import Inputs
 from fareweather.session import new_work_folder
 from fareweather.sources import tables
-from fareweather.sources.trip_files import list_trip_files, read_trip_files
+from fareweather.sources.trip_files import read_trip_files
 from fareweather.sources.warehouse import Warehouse
 
 
 def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the folder's old and new monthly files, whose column types differ, as one table."""
-    paths = list_trip_files(spark, data_dir, "*_trips.parquet")
+    paths = [Inputs(spark, data_dir).path(table) for table in ("taxi_trips", "incoming_trips")]
     return project_trip_columns(read_trip_files(spark, paths))
 
 
@@ -115,3 +115,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         export_folder=new_work_folder(spark, "export"),
     )
     return publishing.read_export(spark, report.export.path)
+
+
+def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse and give the data dictionary of its raw, staging and mart layers."""
+    return dictionary.describe_warehouse(Inputs(spark, data_dir).loaded_warehouse())

@@ -6,15 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fareweather.jobs.landing import land_editions
 from fareweather.jobs.weather import read_ingested_weather
 from fareweather.plans.inputs import Inputs
 from fareweather.schemas import PICKUP
-from fareweather.session import run_together
+from fareweather.session import new_work_folder, run_together
 from fareweather.sources import tables
 from fareweather.sources.streams import read_response_stream, read_trip_stream
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming import trips, weather
 from fareweather.streaming.replay import Backlog, by_hash, by_month, replay
+from fareweather.streaming.sinks import await_all
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,17 @@ def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_trips(spark, backlog, trips.ingest_new_files).read(tables.RAW_TRIPS)
 
 
+def stream_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the raw trips current from one inbox of new and corrected files of differing types."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inbox = new_work_folder(spark, "inbox")
+    warehouse.storage.make_folder(inbox)
+    for delivery, rows in enumerate((inputs.landed, inputs.incoming)):
+        land_editions(rows, f"{inbox}/delivery-{delivery}")
+        await_all(trips.stream_reissued_months(warehouse, read_trip_stream(spark, inbox)))
+    return warehouse.stored_rows(tables.RAW_TRIPS)
+
+
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily mart current as trip files arrive, correcting days for late trips."""
     inputs = Inputs(spark, data_dir)
@@ -33,7 +46,8 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly trips, riders and revenue current for each pickup zone."""
     backlog = _monthly_files(Inputs(spark, data_dir))
-    return _replay_trips(spark, backlog, trips.stream_zone_demand).read(tables.ZONE_HOURS)
+    warehouse = _replay_trips(spark, backlog, trips.stream_zone_demand)
+    return warehouse.read(tables.ZONE_HOURS).drop("batch_id")
 
 
 def stream_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fareweather.frames import extend, named
-from fareweather.jobs import loading, marts, weather
+from fareweather.frames import distinct_values, extend, named
+from fareweather.functions.literals import text
+from fareweather.jobs import loading, marts, publishing, weather
 from fareweather.operators import audits
 from fareweather.plans.inputs import Inputs
 from fareweather.sources import tables
@@ -31,10 +33,39 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the incoming files to the stored mart, rebuilding only the dates that they touch."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     marts.start_incremental_mart(warehouse, inputs.landed, inputs.weather)
-    marts.apply_trip_files(warehouse, inputs.incoming, inputs.weather)
+    marts.apply_trip_files(warehouse, inputs.incoming)
     return marts.read_mart(warehouse)
 
 
+def maintain_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one warehouse through corrected files, a rebuild, a backfill and unchanged files."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.loaded_warehouse()
+    is_reissued = F.col("file_month").isin(distinct_values(inputs.incoming, "file_month"))
+    marts.apply_trip_files(warehouse, inputs.incoming)
+    marts.build_daily_mart(warehouse)
+    marts.backfill_mart_weather(warehouse, inputs.responses)
+    marts.apply_trip_files(warehouse, inputs.landed.where(~is_reissued))
+    return marts.read_mart(warehouse)
+
+
+def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the hourly profile from a warehouse's views in new sessions, around a reload."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.loaded_warehouse()
+
+    def profile_in_new_session(phase: str) -> DataFrame:
+        # Sessions share a catalog, so only unused names prove that the folder alone suffices.
+        reopened = Warehouse.scratch(spark.newSession(), warehouse.root)
+        path = new_work_folder(spark, phase)
+        publishing.serve_hourly_profile(reopened).write.parquet(path)
+        return spark.read.parquet(path).select(*named(phase=text(phase)), "*")
+
+    before = profile_in_new_session("reopened")
+    loading.store_months(warehouse, inputs.incoming)
+    return before.unionByName(profile_in_new_session("reloaded"))
+
+
 def upsert_weather_days(
     spark: SparkSession, data_dir: str, backfill_before: date = DEFAULT_BACKFILL_BEFORE
 ) -> DataFrame:
@@ -53,8 +84,10 @@ def weather_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_mart_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the stored mart's weather gaps from the responses, and mark the days filled."""
-    inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse_with_mart()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    loading.attach_raw_trips(warehouse, inputs.path("taxi_trips"))
+    loading.load_raw_weather(warehouse, inputs.weather)
+    marts.build_daily_mart(warehouse)
     filled = extend(marts.backfill_mart_weather(warehouse, inputs.responses), was_filled="true")
     return (
         warehouse.read(tables.DAILY_MART)

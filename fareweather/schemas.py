@@ -75,6 +75,13 @@ STAGED_TRIP: Columns = {
 
 MONTH_CATALOG: Columns = {"month_key": "string", "source_url": "string"}
 
+ZONES: Columns = {
+    "zone_id": "bigint",
+    "zone_name": "string",
+    "district": "string",
+    "is_airport": "boolean",
+}
+
 WEATHER_RESPONSE: Columns = {
     "request_id": "bigint",
     "site": "string",
@@ -113,6 +120,20 @@ DAY_TOTALS: Columns = {
     "night_trips": "bigint",
 }
 
+# Counts, sums and extremes behind the quality report of a file, which combine in the same way.
+FILE_TOTALS: Columns = {
+    "total_rows": "bigint",
+    "rejected_rows": "bigint",
+    "earliest_pickup": "timestamp_ntz",
+    "latest_pickup": "timestamp_ntz",
+    "min_fare": "double",
+    "max_fare": "double",
+    "fares": "double",
+    "tips": "double",
+    "rows_with_tip": "bigint",
+    "card_rows": "bigint",
+}
+
 MART_TRIP_FIGURES: Columns = {
     "pickup_date": "date",
     "total_trips": "bigint",

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_HIDDEN = ("_", ".")
 _RENAMES_IN_ONE_STEP = ("file", "hdfs", "viewfs")
 
 # How Spark spells partition values in folder names.
@@ -30,8 +31,8 @@ class Entry(NamedTuple):
 
     name: str
     path: str
-    is_folder: bool
     size: int
+    modified_at: int
 
 
 class Storage:
@@ -74,17 +75,41 @@ class Storage:
         for status in system.listStatus(location) if system.exists(location) else ():
             path = status.getPath().toString()
             name = path.rpartition("/")[2]
-            if not name.startswith(("_", ".")):
-                yield Entry(name, path, status.isDirectory(), status.getLen())
+            if not name.startswith(_HIDDEN):
+                yield Entry(name, path, status.getLen(), status.getModificationTime())
+
+    def names(self, folder: str, hidden: bool = False) -> list[str]:
+        """List the names in a folder that Spark sees, or those that it hides."""
+        system, location = self._locate(folder)
+        statuses = system.listStatus(location) if system.exists(location) else ()
+        names = (status.getPath().getName() for status in statuses)
+        return sorted(name for name in names if name.startswith(_HIDDEN) == hidden)
 
     def partition_folders(self, folder: str) -> dict[str, str]:
         """Map each value to its ``column=value`` subfolder, as ``partitionBy`` writes them."""
         folders = {}
-        for entry in self.entries(folder):
-            if entry.is_folder and (spelled := entry.name.partition("=")[2]):
-                folders["" if spelled == _EMPTY_PARTITION_VALUE else unquote(spelled)] = entry.path
+        for name in self.names(folder):
+            if spelled := name.partition("=")[2]:
+                value = "" if spelled == _EMPTY_PARTITION_VALUE else unquote(spelled)
+                folders[value] = f"{folder}/{name}"
         return folders
 
+    def read_text(self, path: str) -> str | None:
+        """Return what a small text file holds, or None if there is no such file."""
+        system, location = self._locate(path)
+        if not system.exists(location):
+            return None
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, path: str, content: str) -> None:
+        """Write a small text file, which takes over from an earlier edition in one step."""
+        with self.temporary_path(path.rpartition("/")[0]) as draft:
+            system, location = self._locate(draft)
+            with closing(system.create(location)) as stream:
+                stream.write(content.encode())
+            self.publish_file(draft, path)
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents where they are missing."""
         system, location = self._locate(folder)

@@ -1,38 +1,81 @@
-"""Folders of arriving files, read as streams with declared schemas."""
+"""Folders of arriving files, read as streams with declared schemas.
+
+One Parquet scan cannot read files that store a column in different types. A trip stream therefore
+carries the paths of new files, and each batch reads them the way a batch load does.
+
+A monthly file is one Parquet file, or a folder of ``part-*`` files with one schema. Move it into
+the inbox when it is complete, as the landing job does.
+"""
+
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from fareweather import schemas
-from fareweather.schemas import Columns
-from fareweather.sources.trip_files import to_trip_schema
+from fareweather.frames import local_frame
+from fareweather.sources.storage import Storage
+from fareweather.sources.trip_files import read_trip_parts
+
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_trip_stream(
-    spark: SparkSession,
-    folder: str,
-    stored_as: Columns = schemas.TRIP_FILE,
-    max_batch_bytes: int | None = None,
+    spark: SparkSession, folder: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Watch a folder for trip files and give their rows as a stream of the declared schema.
+    """Watch a folder for trip files of any column types, and give each new ``path`` once.
 
-    All files of one stream must store the columns of ``stored_as``. ``max_batch_bytes`` spreads a
-    backlog over several batches.
+    ``max_batch_bytes`` spreads a backlog over several batches.
     """
-    return to_trip_schema(_watch(spark, folder, stored_as, max_batch_bytes))
+    reader = _watching(spark, _FILE_LISTING, max_batch_bytes)
+    return reader.format("binaryFile").load(folder).select("path")
 
 
 def read_response_stream(
     spark: SparkSession, folder: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """Watch a folder for files of weather responses and give their rows as a stream."""
-    return _watch(spark, folder, schemas.WEATHER_RESPONSE, max_batch_bytes)
+    return _watching(spark, schemas.ddl(schemas.WEATHER_RESPONSE), max_batch_bytes).parquet(folder)
 
 
-def _watch(
-    spark: SparkSession, folder: str, columns: Columns, max_batch_bytes: int | None
-) -> DataFrame:
+def arrived_trips(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Read the files and parts in a batch of a trip stream, in the declared schema."""
+    return _read(spark, list(_parts_by_file(batch).values()))
+
+
+def completed_files(spark: SparkSession, batch: DataFrame) -> list[str]:
+    """List the monthly files whose newest part is in a batch, the earliest file first.
+
+    Reading these in full lets a month enter whole, however its parts are spread over batches.
+    """
+    storage, completed = Storage(spark), []
+    for file, parts in _parts_by_file(batch).items():
+        newest = max(storage.entries(file), key=lambda entry: (entry.modified_at, entry.name))
+        if newest.path in parts:
+            completed.append((newest.modified_at, file))
+    return [file for _, file in sorted(completed)]
+
+
+def completed_trips(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Read all rows of the ``completed_files`` of a batch, in the declared schema."""
+    return _read(spark, [[file] for file in completed_files(spark, batch)])
+
+
+def _read(spark: SparkSession, files: list[list[str]]) -> DataFrame:
+    return read_trip_parts(spark, files) if files else local_frame(spark, [], schemas.TRIP_FILE)
+
+
+def _parts_by_file(batch: DataFrame) -> dict[str, list[str]]:
+    files = defaultdict(list)
+    for (path,) in batch.select("path").dropna().collect():
+        folder, _, name = path.rpartition("/")
+        files[folder if name.startswith("part-") else path].append(path)
+    return files
+
+
+def _watching(spark: SparkSession, schema: str, max_batch_bytes: int | None) -> DataStreamReader:
     # By default Spark skips a file that was written a week before the newest one it has seen.
-    reader = spark.readStream.schema(schemas.ddl(columns)).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")

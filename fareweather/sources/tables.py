@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from fareweather import schemas
-from fareweather.functions.clock import month_key
+from fareweather.functions.clock import calendar_date, month_key
 from fareweather.schemas import PICKUP, ZONE, Columns
 
 
@@ -14,6 +14,11 @@ class Relation:
     layer: str
     name: str
 
+    @property
+    def key(self) -> str:
+        """The name within a warehouse, such as ``raw.trips``."""
+        return f"{self.layer}.{self.name}"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -49,17 +54,29 @@ class Table(Relation):
         return {**self.columns, self.partitioning.column: self.partitioning.sql_type}
 
 
+# Weather grows by sites. More buckets make an update cheaper, and each makes another file a month.
+# Stored weather tables must be rebuilt if this changes.
+SITE_BUCKETS = 4
+
+
+def _by_month_and_site(month: str) -> Partitioning:
+    bucket = f"pmod(xxhash64(site), {SITE_BUCKETS})"
+    return Partitioning("month_bucket", derived=f"concat({month}, '_', {bucket})")
+
+
 _BY_FILE = Partitioning("file_month")
 # Tables of one row a day would fall apart into tiny files if they were split more finely.
 _BY_PICKUP_YEAR = Partitioning("pickup_year", "int", "year(pickup_date)")
 _RESPONSE_STAMP = {"request_id": "bigint", "fetched_at": "timestamp_ntz"}
+# The last batch of a stream that a row of running totals includes.
+_LAST_BATCH = {"batch_id": "bigint"}
 
 # A response without days leaves one row with a null date, so that no older one takes its place.
 WEATHER_MONTHS = Table(
     "landing",
     "weather_months",
     {"site": "string", "file_month": "string", **schemas.LABELLED_WEATHER_DAY, **_RESPONSE_STAMP},
-    _BY_FILE,
+    _by_month_and_site("file_month"),
     cluster_by=("site", "weather_date"),
 )
 ATTACHED_TRIP_FILES = Relation("landing", "trip_files")
@@ -71,14 +88,14 @@ DISTINCT_TRIPS = Table(
     "raw",
     "distinct_trips",
     schemas.METER_RECORD,
-    Partitioning("pickup_month", derived=f"coalesce({month_key(PICKUP)}, 'unknown')"),
+    Partitioning("pickup_day", derived=f"coalesce(string({calendar_date(PICKUP)}), 'unknown')"),
     cluster_by=(PICKUP,),
 )
 CURRENT_WEATHER = Table(
     "raw",
     "current_weather",
     {"site": "string", **schemas.WEATHER_DAY, **_RESPONSE_STAMP},
-    Partitioning("weather_year", "int", "year(weather_date)"),
+    _by_month_and_site(month_key("weather_date")),
     cluster_by=("site", "weather_date"),
 )
 WEATHER_HISTORY = Table(
@@ -114,10 +131,11 @@ TRIPS_BY_DATE = Table(
 DAILY_MART = Table(
     "marts", "daily_metrics", schemas.DAILY_MART, _BY_PICKUP_YEAR, cluster_by=("pickup_date",)
 )
+# ``source`` tells from which files of the raw table a month's totals were taken.
 FILE_DAY_TOTALS = Table(
     "marts",
     "file_day_totals",
-    {"file_month": "string", "pickup_date": "date", **schemas.DAY_TOTALS},
+    {"file_month": "string", "pickup_date": "date", **schemas.DAY_TOTALS, "source": "string"},
     _BY_FILE,
     cluster_by=("pickup_date",),
 )
@@ -162,6 +180,7 @@ ZONE_HOURS = Table(
         "trips": "bigint",
         "passengers": "double",
         "revenue": "double",
+        **_LAST_BATCH,
     },
     Partitioning("pickup_month", derived=month_key("hour_start")),
     cluster_by=("hour_start", ZONE),
@@ -195,8 +214,33 @@ TRIP_WEATHER_DAYS = Table(
     cluster_by=("pickup_date",),
 )
 
-BY_NAME = {
-    f"{table.layer}.{table.name}": table
-    for table in list(globals().values())
-    if isinstance(table, Table)
-}
+# The running totals from which streams publish their tables.
+DAY_STATE = Table(
+    "state",
+    "day_totals",
+    {"pickup_date": "date", **schemas.DAY_TOTALS, **_LAST_BATCH},
+    _BY_PICKUP_YEAR,
+    cluster_by=("pickup_date",),
+)
+FILE_STATE = Table(
+    "state",
+    "file_totals",
+    {"file_month": "string", **schemas.FILE_TOTALS, **_LAST_BATCH},
+    Partitioning("file_year", derived="left(file_month, 4)"),
+    cluster_by=("file_month",),
+)
+JOIN_STATE = Table(
+    "state",
+    "trip_weather_days",
+    {
+        "pickup_date": "date",
+        "total_trips": "bigint",
+        "latest": "struct<fetched_at: timestamp_ntz, request_id: bigint, position: int,"
+        " precipitation: double, is_bad: boolean>",
+        **_LAST_BATCH,
+    },
+    _BY_PICKUP_YEAR,
+    cluster_by=("pickup_date",),
+)
+
+BY_NAME = {own.key: own for own in list(globals().values()) if isinstance(own, Relation)}

@@ -45,10 +45,15 @@ def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     if not paths:
         raise FileNotFoundError("No trip file was given")
-    layouts = run_together(spark, [partial(_stored_columns, spark, path) for path in paths])
+    return read_trip_parts(spark, [[path] for path in paths])
+
+
+def read_trip_parts(spark: SparkSession, files: Sequence[Sequence[str]]) -> DataFrame:
+    """Do the same for some parts of each file. The first part tells the layout of the others."""
+    layouts = run_together(spark, [partial(_stored_columns, spark, parts[0]) for parts in files])
     paths_by_layout = defaultdict(list)
-    for path, layout in zip(paths, layouts, strict=True):
-        paths_by_layout[schemas.ddl(layout)].append(path)
+    for parts, layout in zip(files, layouts, strict=True):
+        paths_by_layout[schemas.ddl(layout)].extend(parts)
     return union_all(
         to_trip_schema(spark.read.schema(layout).parquet(*alike))
         for layout, alike in paths_by_layout.items()
@@ -66,13 +71,15 @@ def read_month_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.MONTH_CATALOG)).parquet(path)
 
 
+def read_zones(spark: SparkSession, path: str) -> DataFrame:
+    """Read the map of the zones that trips name, one row per zone."""
+    return spark.read.schema(schemas.ddl(schemas.ZONES)).parquet(path)
+
+
 def to_trip_schema(scan: DataFrame) -> DataFrame:
     """Cast a scan. An absent month comes from the file name; other absent columns are null."""
     month_in_name = f"coalesce(nullif({_MONTH_IN_PATH}, ''), 'unknown')"
     sources = {"file_month": month_in_name, **{name.lower(): f"`{name}`" for name in scan.columns}}
-    if scan.isStreaming and "file_month" in scan.columns:
-        # A stream cannot look at its files first, and reads an absent column as null.
-        sources["file_month"] = f"coalesce(file_month, {month_in_name})"
     renamed = scan.select(*named(**{name: sources.get(name, "NULL") for name in schemas.TRIP_FILE}))
     return schemas.conform(renamed, schemas.TRIP_FILE)
 

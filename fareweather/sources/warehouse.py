@@ -1,13 +1,16 @@
 """Named Parquet tables under one root folder, and the ways in which jobs change them.
 
-Tables are ordinary external tables of the session's catalog. Their folders hold the truth, so a
-session without a metastore finds them again on first use. One job writes a table at a time.
+Tables are ordinary external tables of the session's catalog. Their folders, and a small SQL file
+for each view, hold the truth, so a session without a metastore finds both again on first use. One
+job writes a table at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -19,15 +22,18 @@ from fareweather.frames import group_sizes, join_null_safe, local_frame
 from fareweather.functions.literals import text
 from fareweather.schemas import Columns
 from fareweather.session import new_work_folder
+from fareweather.sources.catalog import Catalog, table_definition, view_definition
 from fareweather.sources.storage import SUCCESS_MARKER, Storage, partition_folder
-from fareweather.sources.tables import Relation, Table
+from fareweather.sources.tables import BY_NAME, Relation, Table
 
 # About how many rows a write brings to each partition value. It lets the write salt hot ones.
 Sizes = Mapping[object, int]
 
 _MIN_ROWS_PER_SLICE = 50_000
-_STREAM_LOG = "_spark_metadata"
-_VIEW, _EXTERNAL = "VIEW", "EXTERNAL"
+_SECOND_FOLDER = ".second"
+# Where Spark gathers the partitions of a dynamic overwrite before it swaps them in.
+_STAGING_PREFIX = ".spark-staging-"
+_APPLIED_MARKER = "_APPLIED"
 
 
 class Warehouse:
@@ -38,22 +44,22 @@ class Warehouse:
         self.storage = Storage(spark)
         self.root = self.storage.absolute(root)
         self.prefix = prefix
-        # What the catalog is known to hold, so that it is asked only once.
-        self._layers: set[str] = set()
-        self._kinds: dict[str, str] = {}
+        self._catalog = Catalog(spark, self.root, prefix)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """Return a new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_work_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
+    def scratch(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """Return a warehouse under unused names; by default an empty one in the shared folder."""
+        root = root or new_work_folder(spark, "warehouse")
+        return cls(spark, root, f"run_{uuid.uuid4().hex[:12]}_")
 
     def name(self, relation: Relation) -> str:
         """Return the name under which SQL can read a table or view."""
-        return f"{self.prefix}{relation.layer}.{relation.name}"
+        return self._catalog.name(relation)
 
     def location(self, relation: Relation) -> str:
-        """Return a table's folder."""
-        return f"{self.root}/{relation.layer}/{relation.name}"
+        """Return the folder that holds a table's rows now; see ``replace``."""
+        first = self._first_folder(relation)
+        return first + (self.storage.read_text(f"{first}.current") or "")
 
     def checkpoint(self, table: Table) -> str:
         """Return the checkpoint folder of the stream that maintains a table."""
@@ -61,69 +67,75 @@ class Warehouse:
 
     def has_folder(self, table: Table) -> bool:
         """Tell whether any job has begun to write a table."""
-        return self.storage.exists(self.location(table))
+        return self.storage.exists(self._first_folder(table))
 
     def is_stream_sink(self, table: Table) -> bool:
-        """Tell whether a stream's file log decides which files belong to a table."""
-        return self.storage.exists(f"{self.location(table)}/{_STREAM_LOG}")
+        """Tell whether a stream appends to a table, and so remembers which rows it holds."""
+        return self.storage.exists(f"{self.checkpoint(table)}/batches")
 
     def partitions(self, table: Table) -> set[str]:
         """Return a table's partition values as text, those of emptied partitions included."""
         return set(self.storage.partition_folders(self.location(table)))
 
-    def require(self, table: Table) -> str:
-        """Return the name of a table that is ready to be read.
+    def stamps(self, table: Table, partitions: Iterable | None = None) -> dict[str, str]:
+        """Give each stored partition a digest of its file names, which any write to it changes."""
+        folders = self.storage.partition_folders(self.location(table))
+        wanted = folders if partitions is None else folders.keys() & map(str, partitions)
+        return {
+            value: hashlib.sha256("/".join(self.storage.names(folders[value])).encode()).hexdigest()
+            for value in wanted
+        }
+
+    def require(self, relation: Relation) -> str:
+        """Return the name of a table or view that is ready to be read, also in a new session.
 
-        Raises ``FileNotFoundError`` if it was never written or its replacement was interrupted.
+        Raises ``FileNotFoundError`` if it was never written in full. No file is changed.
         """
-        kind = self._kind_in_catalog(table)
-        if kind != _VIEW:
-            is_sink = self.is_stream_sink(table)
-            if not (is_sink or self.storage.is_complete(self.location(table))):
-                raise FileNotFoundError(f"Table {self.name(table)} has not been fully written")
-            if is_sink or not kind:
-                self._register(table)
-        return self.name(table)
+        if definition := self.storage.read_text(f"{self._first_folder(relation)}.sql"):
+            self._catalog.define(relation, self._resolved(definition))
+        else:
+            self._check_owner(relation)
+            location = self.location(relation)
+            if not self.storage.is_complete(location):
+                raise FileNotFoundError(f"{self.name(relation)} has not been fully written")
+            self._catalog.register(relation, location, self.storage.partition_folders(location))
+        return self.name(relation)
 
     def read(self, relation: Relation) -> DataFrame:
         """Read a table or view by name."""
-        if isinstance(relation, Table):
-            return _declared_columns(relation, self.spark.table(self.require(relation)))
-        return self.spark.table(self.name(relation))
+        rows = self.spark.table(self.require(relation))
+        return _declared_columns(relation, rows) if isinstance(relation, Table) else rows
 
     def stored_rows(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """Read what a table's folder holds now, or only some partitions; empty if unwritten."""
-        location = self.location(table)
-        paths = [location]
-        if partitions is not None:
-            paths = [partition_folder(location, table.partitioning.column, p) for p in partitions]
-        paths = list(filter(self.storage.exists, paths))
-        if not paths:
-            return local_frame(self.spark, [], table.columns)
-        reader = self.spark.read.schema(schemas.ddl(table.stored_columns))
-        return _declared_columns(table, reader.option("basePath", location).parquet(*paths))
-
-    def attach(self, relation: Relation, columns: Columns, path: str) -> str:
-        """Make Parquet files outside the warehouse readable by name, and return that name."""
-        self._create_namespace(relation)
-        self.spark.sql(
-            f"CREATE TABLE {self.name(relation)} ({schemas.ddl(columns)}) "
-            f"USING parquet LOCATION {text(self.storage.absolute(path))}"
-        )
-        return self.name(relation)
+        return self._read_folder(table, self.location(table), partitions)
 
-    def publish_view(self, view: Relation, query: str) -> None:
-        """Store a query under a name. It holds no rows and is run anew on every read."""
-        self._create_namespace(view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
-        self._kinds[self.name(view)] = _VIEW
+    def attach(self, relation: Relation, columns: Columns, path: str) -> None:
+        """Make Parquet files outside the warehouse readable by name."""
+        self._define(relation, table_definition(relation, columns, self.storage.absolute(path)))
+
+    def publish_view(
+        self, view: Relation, columns: Iterable[str], source: Relation, query: Callable[[str], str]
+    ) -> None:
+        """Store ``query(name of source)`` under a name. It holds no rows and runs on every read."""
+        self._define(view, view_definition(view, columns, query(f"${{{source.key}}}")))
 
     def replace(self, table: Table, rows: DataFrame, sizes: Sizes | None = None) -> None:
-        """Replace a table in full, creating it and its namespace if they are missing."""
-        self.finish_interrupted_merges(table)
+        """Replace a table all or nothing, creating it and its namespace if they are missing.
+
+        A table has two folders. The rows go to the one that is not in use, and only then does a
+        small file switch readers over. The edition before stays until the next replacement.
+        """
         self._check_writable(table)
+        first = self._first_folder(table)
+        target = current = self.location(table)
+        if self.storage.is_complete(current):
+            target = first + _SECOND_FOLDER if current == first else first
         writer = _writer(table, rows, sizes).option("partitionOverwriteMode", "static")
-        writer.parquet(self.location(table), mode="overwrite")
+        writer.parquet(target, mode="overwrite")
+        if target != current:
+            self.storage.touch(f"{target}/{SUCCESS_MARKER}")
+            self.storage.publish_text(f"{first}.current", target.removeprefix(first))
         self.mark_written(table)
 
     def append(self, table: Table, rows: DataFrame, sizes: Sizes | None = None) -> None:
@@ -135,21 +147,40 @@ class Warehouse:
         writer.parquet(self.location(table), mode="append")
         self.mark_written(table)
 
+    def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's batch to a partitioned table once, however often it is replayed.
+
+        The files are written beside the stream's checkpoint and then moved in. A replay moves
+        those that are left.
+        """
+        staged, location = f"{self.checkpoint(table)}/batches/{batch_id}", self.location(table)
+        if not self.storage.is_complete(staged):
+            writer = _writer(table, rows, None).option("partitionOverwriteMode", "static")
+            writer.parquet(staged, mode="overwrite")
+            self.storage.touch(f"{staged}/{SUCCESS_MARKER}")
+        for folder in self.storage.names(staged):
+            self.storage.make_folder(f"{location}/{folder}")
+            for name in self.storage.names(f"{staged}/{folder}"):
+                self.storage.move(f"{staged}/{folder}/{name}", f"{location}/{folder}/{name}")
+        self.mark_written(table)
+
     def replace_partitions(
         self, table: Table, rows: DataFrame, emptied: Iterable = (), sizes: Sizes | None = None
     ) -> None:
-        """Replace the partitions that ``rows`` fall into, and clear the ``emptied`` ones.
+        """Replace the partitions that ``rows`` fall into; clear the ``emptied`` that get no rows.
 
-        Other partitions keep their files. Repeating the call repairs an interrupted one.
+        Spark swaps partitions in only when all rows are written, so ``rows`` may be read from them
+        and a failed task changes nothing. Other partitions keep their files.
         """
         self._check_writable(table)
-        location = self.location(table)
-        writer = _writer(table, rows, sizes).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(location, mode="overwrite")
-        column = table.partitioning.column
+        self.finish_interrupted_swaps(table)
+        location, before = self.location(table), self.stamps(table, emptied := list(emptied))
+        _overwrite_partitions(table, rows, sizes, location)
+        column, after = table.partitioning.column, self.stamps(table, emptied)
         for value in emptied:
-            no_rows = local_frame(self.spark, [], table.stored_columns).drop(column)
-            no_rows.write.parquet(partition_folder(location, column, value), mode="overwrite")
+            if before.get(str(value)) == after.get(str(value)):
+                no_rows = local_frame(self.spark, [], table.stored_columns).drop(column)
+                no_rows.write.parquet(partition_folder(location, column, value), mode="overwrite")
         self.mark_written(table)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -163,93 +194,84 @@ class Warehouse:
 
     def merge(
         self, table: Table, changes: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    ) -> set:
         """Replace the partitions that ``changes`` fall into by ``rewrite(their stored rows)``.
 
-        The new rows depend on those they overwrite, so they are first saved beside the table. If
-        the overwrite is interrupted, the next writer completes it from that copy. ``changes`` is
-        read more than once and should be cached.
+        The new rows are written once. ``changes`` is read more than once and should be cached.
+        Returns the values of these partitions.
         """
-        self.finish_interrupted_merges(table)
+        self.finish_interrupted_swaps(table)
         touched = group_sizes(changes, table.partitioning.expression)
         if not self.has_folder(table):
             self.replace(table, rewrite(self.stored_rows(table)), touched)
-            return
-        if not touched:
+        elif touched:
+            merged = rewrite(self.stored_rows(table, touched))
+            self.replace_partitions(table, merged, emptied=touched, sizes=touched)
+        else:
             self.mark_written(table)
-            return
-        merged = schemas.conform(rewrite(self.stored_rows(table, touched)), table.columns)
-        folder, name = self._merge_folder(table), uuid.uuid4().hex
-        with self.storage.temporary_path(folder, name) as copy:
-            merged.write.parquet(copy)
-            saved = self._read_copy(table, copy)
-            sizes = group_sizes(saved, table.partitioning.expression)
-            with self.storage.temporary_path(folder, f"{name}.ready") as marker:
-                self.storage.touch(marker)
-                self.replace_partitions(table, saved, touched.keys() - sizes.keys(), sizes)
-
-    def finish_interrupted_merges(self, table: Table) -> None:
-        """Complete the merge that a stopped job had saved but perhaps not fully applied."""
-        paths = {entry.path for entry in self.storage.entries(self._merge_folder(table))}
-        for copy in paths:
-            if f"{copy}.ready" in paths and f"{copy}.applied" not in paths:
-                self.replace_partitions(table, self._read_copy(table, copy))
-                self.storage.touch(f"{copy}.applied")
+        return set(touched)
+
+    def finish_interrupted_swaps(self, table: Table) -> None:
+        """Put in place the partitions that a killed job had written but not yet swapped in."""
+        location = self.location(table)
+        for name in self.storage.names(location, hidden=True):
+            if name.startswith(_STAGING_PREFIX):
+                staged = f"{location}/{name}"
+                markers = self.storage.names(staged, hidden=True)
+                if SUCCESS_MARKER in markers and _APPLIED_MARKER not in markers:
+                    rows = self._read_folder(table, staged, self.storage.partition_folders(staged))
+                    _overwrite_partitions(table, rows, None, location)
+                    self.storage.touch(f"{staged}/{_APPLIED_MARKER}")
 
     def mark_written(self, table: Table) -> None:
         """Declare a table's folder complete, and bring the catalog up to date with it."""
-        self.storage.touch(f"{self.location(table)}/{SUCCESS_MARKER}")
-        self._register(table)
-
-    def _merge_folder(self, table: Table) -> str:
-        return f"{self.root}/merges/{table.layer}/{table.name}"
-
-    def _read_copy(self, table: Table, path: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(table.columns)).parquet(path)
-
-    def _register(self, table: Table) -> None:
-        name = self.name(table)
-        # The partitions of a stream's table come from its file log, not from the catalog.
-        lists_partitions = table.partitioning and not self.is_stream_sink(table)
-        if not self._kind_in_catalog(table):
-            self._create_namespace(table)
-            split = f"PARTITIONED BY ({table.partitioning.column})" if lists_partitions else ""
-            self.spark.sql(
-                f"CREATE TABLE {name} ({schemas.ddl(table.stored_columns)}) "
-                f"USING parquet {split} LOCATION {text(self.location(table))}"
-            )
-            self._kinds[name] = _EXTERNAL
-        if lists_partitions:
-            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        location = self.location(table)
+        self.storage.touch(f"{location}/{SUCCESS_MARKER}")
+        self._check_owner(table)
+        self._catalog.register(table, location, self.storage.partition_folders(location))
+
+    def _first_folder(self, relation: Relation) -> str:
+        return f"{self.root}/{relation.layer}/{relation.name}"
+
+    def _read_folder(self, table: Table, folder: str, partitions: Iterable | None) -> DataFrame:
+        if partitions is None:
+            paths = [folder] if self.storage.exists(folder) else []
         else:
-            self.spark.catalog.refreshTable(name)
-
-    def _kind_in_catalog(self, table: Table) -> str | None:
-        """Return the type of a table's catalog entry, making sure that it is this warehouse's."""
-        name = self.name(table)
-        if name not in self._kinds and self.spark.catalog.tableExists(name):
-            lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-            details = {line.col_name: line.data_type for line in lines}
-            if details["Type"] != _VIEW and details["Location"] != self.location(table):
-                raise ValueError(f"The catalog already has a {name} elsewhere; use another prefix")
-            self._kinds[name] = details["Type"]
-        return self._kinds.get(name)
-
-    def _create_namespace(self, relation: Relation) -> None:
-        if relation.layer not in self._layers:
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{relation.layer} "
-                f"LOCATION {text(f'{self.root}/{relation.layer}')}"
-            )
-            self._layers.add(relation.layer)
+            stored = self.storage.partition_folders(folder)
+            paths = [stored[value] for value in stored.keys() & map(str, partitions)]
+        if not paths:
+            return local_frame(self.spark, [], table.columns)
+        reader = self.spark.read.schema(schemas.ddl(table.stored_columns))
+        return _declared_columns(table, reader.option("basePath", folder).parquet(*paths))
+
+    def _check_owner(self, relation: Relation) -> None:
+        first = self._first_folder(relation)
+        self._catalog.check_owner(relation, (first, first + _SECOND_FOLDER))
+
+    def _define(self, relation: Relation, definition: str) -> None:
+        if self.storage.exists(self._first_folder(relation)):
+            raise ValueError(f"{self.name(relation)} is a stored table")
+        self._catalog.define(relation, self._resolved(definition))
+        self.storage.publish_text(f"{self._first_folder(relation)}.sql", definition)
+
+    def _resolved(self, definition: str) -> str:
+        """Make what a definition reads as ``${layer.name}`` ready, and fill in its name."""
+        return re.sub(r"\$\{(\w+\.\w+)\}", lambda key: self.require(BY_NAME[key[1]]), definition)
 
     def _check_writable(self, table: Table) -> None:
-        if self._kind_in_catalog(table) == _VIEW:
-            raise ValueError(f"{self.name(table)} is a view; drop it to store the table instead")
+        if self.storage.exists(f"{self._first_folder(table)}.sql"):
+            raise ValueError(f"{self.name(table)} is a view over other files and cannot be written")
+        self._check_owner(table)
         if self.is_stream_sink(table):
             raise ValueError(f"{self.name(table)} is fed by a stream, so no other job may write it")
 
 
+def _overwrite_partitions(table: Table, rows: DataFrame, sizes: Sizes | None, folder: str) -> None:
+    writer = _writer(table, rows, sizes).option("partitionOverwriteMode", "dynamic")
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, mode="overwrite")
+
+
 def _declared_columns(table: Table, stored: DataFrame) -> DataFrame:
     """Give stored rows as they were written. Spark reads the partition of '' back as null."""
     if table.partitioning and table.partitioning.sql_type == "string":

@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather import schemas
-from fareweather.schemas import WEATHER_READING
+from fareweather.schemas import WEATHER_READING, Columns
+
+# A file may call its day ``weather_date`` or just ``date``. These columns read both kinds, and
+# these expressions turn them into ``schemas.WEATHER_DAY``.
+WEATHER_FILE: Columns = {**schemas.WEATHER_DAY, "date": "date"}
+DAY_EXPRESSIONS = (
+    "coalesce(weather_date, date, raise_error('A weather row has no weather_date or date'))"
+    " AS weather_date",
+    *WEATHER_READING,
+)
 
 
 def read_weather_days(spark: SparkSession, path: str) -> DataFrame:
     """Read landed files of daily readings from a file, folder or glob. Nothing is filtered.
 
-    A file may call its day ``weather_date`` or just ``date``.
+    A row without a day, as from a file that has neither column, fails the query that reads it.
     """
-    stored = spark.read.schema(schemas.ddl({**schemas.WEATHER_DAY, "date": "date"})).parquet(path)
-    return stored.selectExpr("coalesce(weather_date, date) AS weather_date", *WEATHER_READING)
+    return spark.read.schema(schemas.ddl(WEATHER_FILE)).parquet(path).selectExpr(*DAY_EXPRESSIONS)
 
 
 def read_weather_responses(spark: SparkSession, path: str) -> DataFrame:

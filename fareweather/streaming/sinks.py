@@ -1,62 +1,56 @@
-"""Starting a stream that maintains one warehouse table."""
+"""Starting a stream that maintains one warehouse table, and keeping running totals for it."""
 
-import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from fareweather.frames import cached
-from fareweather.session import session_settings
+from fareweather.frames import extend, materialize, named
 from fareweather.sources.tables import Table
 from fareweather.sources.warehouse import Warehouse
 
-# State of one row per day or file fits in a few stores, however large the cluster is.
-FEW_STATE_PARTITIONS = 2
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_ONE_START_AT_A_TIME = threading.Lock()
-
 
 def start(
-    writer: DataStreamWriter,
+    stream: DataFrame,
+    handle_batch: Callable[[DataFrame, int], None],
     warehouse: Warehouse,
     table: Table,
     every: str | None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a query under the table's name and with the table's checkpoint.
-
-    A query keeps one state store per shuffle partition, and copies that setting as it starts.
-    ``state_partitions`` sizes them for the state instead of for the session's largest shuffle.
-    """
+    """Start a query under the table's name and with the table's checkpoint."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.queryName(warehouse.name(table)).trigger(**trigger)
-    settings = {_SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
-    with _ONE_START_AT_A_TIME, session_settings(warehouse.spark, settings):
-        return writer.start(checkpointLocation=warehouse.checkpoint(table))
+    writer = stream.writeStream.foreachBatch(handle_batch).queryName(warehouse.name(table))
+    return writer.trigger(**trigger).start(checkpointLocation=warehouse.checkpoint(table))
 
 
-def start_upserting(
-    aggregate: DataFrame,
+def accumulate(
     warehouse: Warehouse,
     table: Table,
     keys: Sequence[str],
-    every: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-    state_partitions: int = FEW_STATE_PARTITIONS,
-) -> StreamingQuery:
-    """After each batch, upsert ``finish(the groups that it changed)`` into a table.
+    added: DataFrame,
+    batch_id: int,
+    **functions: str,
+) -> set:
+    """Combine a batch's totals per key with the stored ones; return the partitions rewritten.
 
-    The groups carry their totals so far, not increments, so a replayed batch does no harm.
+    A column is summed unless ``functions`` names another aggregate for it. Each row notes the last
+    batch that it includes, so a replayed batch is added only to the rows that still lack it.
     """
+    added = materialize(extend(added, batch_id=f"{batch_id}L"))
+    functions = {"batch_id": "max", **functions}
+    has_batch = f"bool_or(is_stored AND batch_id >= {batch_id})"
+    totals = {
+        column: f"if({has_batch}, max({column}) FILTER (WHERE is_stored),"
+        f" {functions.get(column, 'sum')}({column}))"
+        for column in table.columns
+        if column not in keys
+    }
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            warehouse.upsert(table, finish(changed), keys)
+    def combine(stored: DataFrame) -> DataFrame:
+        both = extend(stored, is_stored="true").unionByName(extend(added, is_stored="false"))
+        return both.groupBy(*keys).agg(*named(**totals))
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, warehouse, table, every, state_partitions)
+    return warehouse.merge(table, added, combine)
 
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:

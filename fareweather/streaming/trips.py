@@ -1,147 +1,170 @@
-"""Streams over arriving trip files. ``landed`` comes from ``sources.streams.read_trip_stream``."""
+"""Streams over arriving trip files. ``files`` comes from ``sources.streams.read_trip_stream``."""
 
-from collections import Counter
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareweather import schemas
-from fareweather.frames import (
-    broadcast_if_small,
-    extend,
-    group_sizes,
-    local_frame,
-    materialize,
-    named,
-)
-from fareweather.functions.clock import SECONDS_PER_HOUR, epoch_seconds, start_of_hour
+from fareweather.frames import distinct_values, extend, local_frame, named, union_all
+from fareweather.functions.clock import start_of_hour
 from fareweather.operators import marts
 from fareweather.operators.cleaning import clean_trips, filter_positive, raw_trips
-from fareweather.operators.quality import profile_trip_files
+from fareweather.operators.quality import profile_trip_files, trip_file_totals
 from fareweather.operators.staging import stage_trips, stage_weather
 from fareweather.schemas import PICKUP, ZONE
+from fareweather.session import run_together
 from fareweather.sources import tables
+from fareweather.sources.streams import arrived_trips, completed_files, completed_trips
+from fareweather.sources.trip_files import read_trip_files
 from fareweather.sources.warehouse import Warehouse
-from fareweather.streaming.sinks import FEW_STATE_PARTITIONS, start, start_upserting
+from fareweather.streaming.sinks import accumulate, start
 
-# A few hundred zones give about two million zone hours a year.
-MAX_ZONE_HOUR_STORES = 128
+logger = logging.getLogger(__name__)
 
 
 def ingest_new_files(
-    warehouse: Warehouse, landed: DataFrame, every: str | None = None
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append the raw trips of each new file to the raw trip table exactly once.
 
-    Spark's file sink logs the files of each finished batch, and readers see only those. The table
-    must therefore be fed by this stream alone.
+    Only the stream knows which files the table holds, so it must feed the table alone.
     """
     table = tables.RAW_TRIPS
     if warehouse.has_folder(table) and not warehouse.is_stream_sink(table):
-        raise ValueError(f"{warehouse.name(table)} was loaded in batch; a stream would hide that")
-    writer = (
-        raw_trips(landed)
-        .writeStream.format("parquet")
-        .partitionBy(table.partitioning.column)
-        .option("path", warehouse.location(table))
-    )
-    return start(writer, warehouse, table, every)
+        raise ValueError(f"{warehouse.name(table)} was loaded in batch; a stream would repeat that")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append_batch(table, raw_trips(arrived_trips(warehouse.spark, batch)), batch_id)
+
+    return start(files, append, warehouse, table, every)
+
+
+def stream_reissued_months(
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Let each arriving file replace or add its months in the raw trip table, as a whole.
+
+    Of several editions of a month in one batch, the one written last counts.
+    """
+    spark = warehouse.spark
+
+    def read(path: str) -> tuple[DataFrame, set[str]]:
+        rows = read_trip_files(spark, [path])
+        return rows, set(distinct_values(rows, "file_month"))
+
+    def replace(batch: DataFrame, _batch_id: int) -> None:
+        latest_first = reversed(completed_files(spark, batch))
+        editions, taken = [local_frame(spark, [], schemas.TRIP_FILE)], set()
+        for rows, months in run_together(spark, [partial(read, path) for path in latest_first]):
+            editions.append(rows.where(F.col("file_month").isin(months - taken)))
+            taken |= months
+        warehouse.replace_partitions(tables.RAW_TRIPS, raw_trips(union_all(editions)), taken)
+
+    return start(files, replace, warehouse, tables.RAW_TRIPS, every)
 
 
 def stream_daily_metrics(
-    warehouse: Warehouse, landed: DataFrame, weather: DataFrame, every: str | None = None
+    warehouse: Warehouse, files: DataFrame, weather: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the daily mart current, correcting earlier days when late trips come in."""
-    staged_weather = stage_weather(weather)
+    staged_weather, state = stage_weather(weather), tables.DAY_STATE
 
-    def to_mart_rows(totals: DataFrame) -> DataFrame:
-        return marts.join_weather(marts.daily_figures(totals), staged_weather)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        staged = stage_trips(filter_positive(arrived_trips(warehouse.spark, batch)))
+        years = accumulate(warehouse, state, ["pickup_date"], marts.daily_totals(staged), batch_id)
+        figures = marts.daily_figures(warehouse.stored_rows(state, years))
+        warehouse.replace_partitions(tables.DAILY_MART, marts.join_weather(figures, staged_weather))
 
-    totals = marts.daily_totals(stage_trips(filter_positive(landed)))
-    return start_upserting(
-        totals, warehouse, tables.DAILY_MART, ["pickup_date"], every, finish=to_mart_rows
-    )
+    return start(files, update, warehouse, tables.DAILY_MART, every)
 
 
 def stream_zone_demand(
-    warehouse: Warehouse, landed: DataFrame, every: str | None = None
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep trips, riders and revenue current for each pickup zone and wall-clock hour."""
-    hours = (
-        clean_trips(landed)
-        .groupBy(ZONE, *named(hour_start=start_of_hour(PICKUP)))
-        .agg(
-            *named(trips="count(*)", passengers="sum(passenger_count)", revenue="sum(total_amount)")
-        )
-    )
-    stores = min(warehouse.spark.sparkContext.defaultParallelism, MAX_ZONE_HOUR_STORES)
-    table, keys = tables.ZONE_HOURS, [ZONE, "hour_start"]
-    return start_upserting(hours, warehouse, table, keys, every, state_partitions=stores)
+    sums = named(trips="count(*)", passengers="sum(passenger_count)", revenue="sum(total_amount)")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        clean = clean_trips(arrived_trips(warehouse.spark, batch))
+        hours = clean.groupBy(ZONE, *named(hour_start=start_of_hour(PICKUP))).agg(*sums)
+        accumulate(warehouse, tables.ZONE_HOURS, [ZONE, "hour_start"], hours, batch_id)
+
+    return start(files, update, warehouse, tables.ZONE_HOURS, every)
 
 
 def stream_quality_profile(
-    warehouse: Warehouse, landed: DataFrame, every: str | None = None
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Publish the quality report of every monthly file after each batch of its rows."""
-    table = tables.FILE_QUALITY
+    state = tables.FILE_STATE
+    ends = {"earliest_pickup": "min", "latest_pickup": "max", "min_fare": "min", "max_fare": "max"}
 
-    def publish(report: DataFrame, _batch_id: int) -> None:
-        # Finishing the batch first keeps the earlier report readable while it runs.
-        warehouse.replace(table, materialize(report))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        totals = trip_file_totals(arrived_trips(warehouse.spark, batch))
+        accumulate(warehouse, state, ["file_month"], totals, batch_id, **ends)
+        warehouse.replace(tables.FILE_QUALITY, profile_trip_files(warehouse.stored_rows(state)))
 
-    writer = profile_trip_files(landed).writeStream.outputMode("complete").foreachBatch(publish)
-    return start(writer, warehouse, table, every, FEW_STATE_PARTITIONS)
+    return start(files, publish, warehouse, tables.FILE_QUALITY, every)
 
 
 def stream_dedupe_trips(
-    warehouse: Warehouse, landed: DataFrame, every: str | None = None
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each meter record once, however far apart its copies arrive.
 
     The stored table is the memory, since a state store would have to hold every trip for ever.
     A replayed batch finds its rows stored and adds nothing.
     """
-    records = landed.selectExpr(*schemas.METER_RECORD)
-    writer = records.writeStream.foreachBatch(lambda batch, _: _append_unseen(warehouse, batch))
-    return start(writer, warehouse, tables.DISTINCT_TRIPS, every)
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        _append_unseen(warehouse, arrived_trips(warehouse.spark, batch).drop("file_month"))
+
+    return start(files, append, warehouse, tables.DISTINCT_TRIPS, every)
 
 
 def stream_daily_corrections(
-    warehouse: Warehouse, landed: DataFrame, every: str | None = None
+    warehouse: Warehouse, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Log a new revision of a day's totals for each arriving file that holds trips of that day.
 
-    Files of one batch count in the order of their months. Each batch continues from the log of
-    the batches before it and writes a partition of its own, which a replay merely rewrites.
+    A file enters whole, and those of one batch count in the order of their months. Logged rows
+    never change, so a further edition of a logged month is left out with a warning. Each batch
+    writes a partition of its own, which a replay merely rewrites.
     """
     table = tables.DAILY_CORRECTIONS
 
     def log_changes(batch: DataFrame, batch_id: int) -> None:
+        landed = completed_trips(warehouse.spark, batch)
         earlier = warehouse.stored_rows(table).where(f"batch_id < {batch_id}")
-        entries = extend(_next_revisions(batch, earlier), batch_id=str(batch_id))
+        again = landed.select("file_month").distinct().join(earlier, "file_month", "semi")
+        if logged := distinct_values(again, "file_month"):
+            logger.warning("Months %s are already in %s", logged, warehouse.name(table))
+        trips = clean_trips(landed.where(~F.col("file_month").isin(logged)))
+        entries = extend(_next_revisions(trips, earlier), batch_id=str(batch_id))
         warehouse.replace_partitions(table, entries)
 
-    trips = clean_trips(landed).select("pickup_date", "file_month", "total_amount")
-    return start(trips.writeStream.foreachBatch(log_changes), warehouse, table, every)
+    return start(files, log_changes, warehouse, table, every)
 
 
 def _append_unseen(warehouse: Warehouse, records: DataFrame) -> None:
     """Append one of each record that is not stored yet.
 
-    Copies share their pickup time, so only the records' months are read, and only the stored trips
-    of their hours are compared.
+    Copies share their pickup time, so only the records' days are read. Stored files are sorted by
+    that time, and its range in the batch lets the scan skip the rest of a day.
     """
     table = tables.DISTINCT_TRIPS
-    hour = f"coalesce({epoch_seconds(PICKUP)} div {SECONDS_PER_HOUR}, 0)"
-    hour_sizes = group_sizes(records, f"struct({table.partitioning.expression}, {hour})")
-    month_sizes = Counter()
-    for (month, _), rows in hour_sizes.items():
-        month_sizes[month] += rows
-    hours = local_frame(warehouse.spark, hour_sizes.keys(), {"month": "string", "hour": "bigint"})
-    stored = warehouse.stored_rows(table, month_sizes.keys()).join(
-        broadcast_if_small(hours, len(hour_sizes)), F.expr(f"hour = {hour}"), "semi"
-    )
+    spans = named(rows="count(*)", first=f"string(min({PICKUP}))", last=f"string(max({PICKUP}))")
+    days = records.groupBy(*named(day=table.partitioning.expression)).agg(*spans)
+    days = days.orderBy(F.col("first").cast("timestamp_ntz")).collect()
+    in_range = f"{PICKUP} IS NULL"
+    if dated := [day for day in days if day.first]:
+        first, last = (f"TIMESTAMP_NTZ '{time}'" for time in (dated[0].first, dated[-1].last))
+        in_range += f" OR {PICKUP} >= {first} AND {PICKUP} <= {last}"
+    sizes = {day.day: day.rows for day in days}
+    stored = warehouse.stored_rows(table, sizes).where(in_range)
     # Unlike an anti join, grouping merges a flood of copies before the shuffle.
     unseen = (
         extend(records, is_stored="false")
@@ -150,7 +173,7 @@ def _append_unseen(warehouse: Warehouse, records: DataFrame) -> None:
         .agg(*named(is_stored="bool_or(is_stored)"))
         .where("NOT is_stored")
     )
-    warehouse.append(table, unseen, month_sizes)
+    warehouse.append(table, unseen, sizes)
 
 
 def _next_revisions(trips: DataFrame, log: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareweather.frames import cached, named
+from fareweather.frames import extend, named
 from fareweather.functions.weather import is_bad_weather
 from fareweather.jobs.weather import ingest_weather_batch, set_aside
 from fareweather.operators.cleaning import clean_trips
@@ -17,8 +17,9 @@ from fareweather.operators.weather_responses import (
     parse_responses,
 )
 from fareweather.sources import tables
+from fareweather.sources.streams import arrived_trips
 from fareweather.sources.warehouse import Warehouse
-from fareweather.streaming.sinks import start, start_upserting
+from fareweather.streaming.sinks import accumulate, start
 
 
 def stream_ingest_weather(
@@ -32,59 +33,41 @@ def stream_ingest_weather(
     def ingest(batch: DataFrame, _batch_id: int) -> None:
         ingest_weather_batch(warehouse, batch)
 
-    writer = responses.writeStream.foreachBatch(ingest)
-    return start(writer, warehouse, tables.WEATHER_MONTHS, every)
-
-
-def stream_invalid_responses(
-    warehouse: Warehouse, responses: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Add each invalid response to the quarantine table, for streams that merely skip them."""
-
-    def keep(invalid: DataFrame, _batch_id: int) -> None:
-        with cached(invalid):
-            set_aside(warehouse, invalid)
-
-    writer = invalid_responses(parse_responses(responses)).writeStream.foreachBatch(keep)
-    return start(writer, warehouse, tables.REJECTED_RESPONSES, every)
+    return start(responses, ingest, warehouse, tables.WEATHER_MONTHS, every)
 
 
 def stream_trip_weather_join(
     warehouse: Warehouse,
-    landed: DataFrame,
+    files: DataFrame,
     responses: DataFrame,
     site: str = CITY,
     every: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep each day's trip count beside the site's latest reading of that day.
 
     A stream-stream join would buffer every trip and could not take back a revised reading. Both
     streams are instead merged and grouped by date, which leaves one count and one reading of
-    state per day. Returns that query and the one that sets invalid responses aside.
+    state per day. Invalid responses go to the quarantine table.
     """
-    responses = responses.where(F.col("site") == site)
-    trips = clean_trips(landed).select("pickup_date", *named(trips="1L"))
+    table, state = tables.TRIP_WEATHER_DAYS, tables.JOIN_STATE
     reading = f"struct({', '.join(READING_ORDER)}, precipitation, {is_bad_weather()} AS is_bad)"
-    readings = label_weather(flatten_weather_json(responses)).select(
-        *named(pickup_date="weather_date", trips="0L", reading=reading)
-    )
-    days = (
-        trips.unionByName(readings, allowMissingColumns=True)
-        .groupBy("pickup_date")
-        .agg(*named(total_trips="sum(trips)", latest="max(reading)"))
-    )
 
-    def days_with_trips(changed: DataFrame) -> DataFrame:
-        return changed.where("total_trips > 0").selectExpr(
-            "pickup_date",
-            "total_trips",
-            "latest.precipitation",
-            "latest.is_bad AS is_bad_weather_day",
-            "latest.request_id",
+    def update(batch: DataFrame, batch_id: int) -> None:
+        answers = batch.where("path IS NULL").drop("path")
+        set_aside(warehouse, invalid_responses(parse_responses(answers)))
+        clean = clean_trips(arrived_trips(warehouse.spark, batch))
+        readings = label_weather(flatten_weather_json(answers)).select(
+            *named(pickup_date="weather_date", trips="0L", reading=reading)
+        )
+        added = (
+            clean.select("pickup_date", *named(trips="1L"))
+            .unionByName(readings, allowMissingColumns=True)
+            .groupBy("pickup_date")
+            .agg(*named(total_trips="sum(trips)", latest="max(reading)"))
         )
+        years = accumulate(warehouse, state, ["pickup_date"], added, batch_id, latest="max")
+        days = warehouse.stored_rows(state, years).where("total_trips > 0").select("*", "latest.*")
+        warehouse.replace_partitions(table, extend(days, is_bad_weather_day="is_bad"))
 
-    table = tables.TRIP_WEATHER_DAYS
-    return [
-        start_upserting(days, warehouse, table, ["pickup_date"], every, finish=days_with_trips),
-        stream_invalid_responses(warehouse, responses, every),
-    ]
+    both = files.unionByName(responses.where(F.col("site") == site), allowMissingColumns=True)
+    return start(both, update, warehouse, table, every)

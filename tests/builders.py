@@ -18,11 +18,22 @@ from fareweather.schemas import DROPOFF, PICKUP, Columns
 # Newer monthly files store these two columns as integers.
 NEWER_TRIP_FILE = {**schemas.TRIP_FILE, "passenger_count": "bigint", "ratecodeid": "bigint"}
 
+# Zone 6 is not listed, and zone 7 has no trips.
+ZONES = [
+    (1, "Quay", "Old Town", False),
+    (2, "Market", "Old Town", None),
+    (3, "Airfield", "Sølgré", True),
+    (4, None, "sølgré", False),
+    (5, "Strip", None, True),
+    (7, "Moor", "Outskirts", False),
+]
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
@@ -136,12 +147,14 @@ def write_data_dir(
     answers: Iterable[Mapping] = (),
     months: Iterable[str] = ("2023-01",),
 ) -> str:
-    """Write all five input tables and return their folder."""
+    """Write all input tables and return their folder."""
     write_file(folder / "taxi_trips.parquet", trips)
     write_file(folder / "incoming_trips.parquet", incoming, NEWER_TRIP_FILE)
     write_file(folder / "weather_days.parquet", days, schemas.WEATHER_DAY)
     write_file(folder / "weather_responses.parquet", answers, schemas.WEATHER_RESPONSE)
     write_file(folder / "month_catalog.parquet", _catalog_rows(months), schemas.MONTH_CATALOG)
+    zones = [dict(zip(schemas.ZONES, zone)) for zone in ZONES]
+    write_file(folder / "zones.parquet", zones, schemas.ZONES)
     return str(folder)
 
 

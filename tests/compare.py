@@ -13,6 +13,7 @@ INPUT_TABLES = (
     "weather_responses",
     "weather_days",
     "month_catalog",
+    "zones",
 )
 
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}

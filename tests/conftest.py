@@ -30,22 +30,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _delivered(scale: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(folder, scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About 4,000 trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _delivered("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About 40,000 trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _delivered("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """About 400,000 trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _delivered("sf0.1")
 
 
 @pytest.fixture(scope="session")

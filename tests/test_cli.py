@@ -9,7 +9,15 @@ from fareweather import schemas
 from fareweather.cli import EXIT_BAD_INPUT, EXIT_TEST_FAILED, main
 from fareweather.plans.catalog import all_queries
 from fareweather.sources import tables
-from tests.builders import body, response, trip, weather_day, write_data_dir, write_file
+from tests.builders import (
+    NEWER_TRIP_FILE,
+    body,
+    response,
+    trip,
+    weather_day,
+    write_data_dir,
+    write_file,
+)
 from tests.compare import assert_same_rows
 
 ANSWERS = [response(1, body({"2023-01-02": 9.0})), response(2, None)]
@@ -48,6 +56,14 @@ def test_single_steps_and_refresh_give_the_same_export(run, tmp_path, capsys):
     run("build {warehouse}")
     run("export {warehouse} --output {tmp}/by_steps")
     run("dashboard {warehouse} --output {tmp}/page")
+    for command, shown in {
+        "panel headline_kpis {warehouse}": "36.0",
+        "exported-panel headline_kpis --export {tmp}/by_steps/daily_metrics.parquet": "36.0",
+        "hourly-profile {warehouse}": "Morning rush",
+        "describe {warehouse}": "Meter fare",
+    }.items():
+        run(command)
+        assert shown in capsys.readouterr().out
     run(f"refresh {SOURCES} {{responses}} {{landing}} {{warehouse}} --output {{tmp}}/at_once")
 
     by_steps = pq.read_table(tmp_path / "by_steps")
@@ -72,7 +88,7 @@ def test_maintenance_commands(run, warehouse, tmp_path):
     write_file(tmp_path / "new" / "2023-02.parquet", [trip("2023-02-01")] * 5)
     run(f"land {SOURCES} {{landing}}")
     run("load {warehouse} {landing} --weather-days {data}/weather_days.parquet")
-    run("start-incremental-mart {warehouse} {landing}")
+    run("sync-mart {warehouse}")
     run("replace-months {warehouse} --landing {tmp}/new")
     run("update-mart {warehouse} --landing {tmp}/new")
     for command in ("backfill-weather", "upsert-weather", "weather-history", "quarantine-weather"):
@@ -86,19 +102,21 @@ def test_maintenance_commands(run, warehouse, tmp_path):
     assert warehouse.read(tables.REJECTED_TRIPS).first().reason == "fare_not_positive"
 
 
-def test_streams_pick_up_what_the_landing_job_adds(run, warehouse):
+def test_streams_pick_up_what_the_landing_job_adds(run, warehouse, tmp_path):
     for month in ("2023-01", "2023-02"):
         run(f"land {SOURCES} {{landing}} --months {month}")
         run("stream-trips raw {warehouse} {landing}")
+    write_file(tmp_path / "landing/newer.parquet", [trip("2023-03-01")] * 4, NEWER_TRIP_FILE)
+    run("stream-trips raw {warehouse} {landing} --batch-bytes 1000000")
     run("stream-weather {warehouse} {responses}")
     run("load-weather {warehouse}")
     run("stream-mart {warehouse} {landing}")
     run("stream-join {warehouse} {landing} {responses}")
 
-    assert warehouse.read(tables.RAW_TRIPS).count() == 3
+    assert warehouse.read(tables.RAW_TRIPS).count() == 7
     for table in (tables.DAILY_MART, tables.TRIP_WEATHER_DAYS):
         days = warehouse.read(table).select("total_trips", "is_bad_weather_day")
-        assert_same_rows(days, [(2, True), (1, None)])
+        assert_same_rows(days, [(2, True), (1, None), (4, None)])
 
 
 def test_queries_can_be_listed_and_run(run, tmp_path, capsys):

@@ -6,16 +6,18 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from fareweather.jobs import loading, marts, publishing, weather
+from fareweather.jobs import dictionary, loading, marts, publishing, weather
 from fareweather.jobs.refresh import full_refresh
 from fareweather.operators.cleaning import raw_trips
 from fareweather.operators.dashboard import PANELS
 from fareweather.operators.marts import daily_metrics
 from fareweather.operators.staging import stage_trips, stage_weather
-from fareweather.schemas import RAW_TRIP
+from fareweather.schemas import RAW_TRIP, WEATHER_READING
 from fareweather.sources import tables
 from fareweather.sources.storage import Storage
+from fareweather.sources.trip_files import read_trip_folder
 from fareweather.sources.warehouse import Warehouse
+from fareweather.sources.weather_files import read_weather_days
 from tests import builders
 from tests.builders import body, response, trip, weather_day
 from tests.compare import assert_same_rows, rows_of
@@ -131,27 +133,126 @@ def test_incremental_refresh_equals_a_rebuild(warehouse, landed, days, mart_of):
     untouched = f"{warehouse.location(tables.DAILY_MART)}/pickup_year=2001"
     before = data_files(untouched)
     for _ in range(2):
-        marts.apply_trip_files(warehouse, landed(NEW_FEBRUARY), days)
+        marts.apply_trip_files(warehouse, landed(NEW_FEBRUARY))
         assert_same_rows(marts.read_mart(warehouse), mart_of(JANUARY + NEW_FEBRUARY))
     assert data_files(untouched) == before
 
 
 def test_an_edition_without_clean_trips_removes_the_old_one(warehouse, landed, days, mart_of):
     marts.start_incremental_mart(warehouse, landed(JANUARY + FEBRUARY), days)
-    marts.apply_trip_files(warehouse, landed([trip("2023-02-01", fare_amount=None)]), days)
-    marts.apply_trip_files(warehouse, landed(JANUARY), days)
+    marts.apply_trip_files(warehouse, landed([trip("2023-02-01", fare_amount=None)]))
+    marts.apply_trip_files(warehouse, landed(JANUARY))
     assert_same_rows(marts.read_mart(warehouse), mart_of(JANUARY))
 
 
-@pytest.mark.parametrize("write", [1, 2])
+@pytest.mark.parametrize("write", [1, 2, 3])
 def test_incremental_refresh_survives_a_stop(warehouse, landed, days, mart_of, write):
     marts.start_incremental_mart(warehouse, landed(JANUARY + FEBRUARY), days)
     with stopped_at(Warehouse, "replace_partitions", call=write):
-        marts.apply_trip_files(warehouse, landed(NEW_FEBRUARY), days)
-    marts.apply_trip_files(warehouse, landed(NEW_FEBRUARY), days)
+        marts.apply_trip_files(warehouse, landed(NEW_FEBRUARY))
+    marts.apply_trip_files(warehouse, landed(NEW_FEBRUARY))
     assert_same_rows(marts.read_mart(warehouse), mart_of(JANUARY + NEW_FEBRUARY))
 
 
+@pytest.mark.parametrize(
+    "commands", ["replace build backfill apply apply", "backfill apply replace sync build sync"]
+)
+def test_no_order_of_commands_loses_trips_or_weather(spark, warehouse, landed, days, commands):
+    new_january = [*JANUARY[:2], *[trip("2023-01-31")] * 4, trip("2023-01-09")]
+    late = builders.responses(spark, [response(1, body({"2023-01-09": 1.0, "2023-01-31": 7.0}))])
+    steps = {
+        "replace": lambda: loading.store_months(warehouse, landed(new_january)),
+        "build": lambda: marts.build_daily_mart(warehouse),
+        "backfill": lambda: marts.backfill_mart_weather(warehouse, late),
+        "apply": lambda: marts.apply_trip_files(warehouse, landed(FEBRUARY)),
+        "sync": lambda: marts.update_daily_mart(warehouse),
+    }
+    marts.start_incremental_mart(warehouse, landed(JANUARY + FEBRUARY), days)
+    for command in commands.split():
+        steps[command]()
+    assert_same_rows(
+        marts.read_mart(warehouse).selectExpr("string(pickup_date)", "total_trips", "precipitation_mm"),
+        [
+            ("2023-01-02", 1, 0.0),
+            ("2023-01-02", 1, 9.0),
+            ("2023-01-09", 1, 1.0),
+            ("2023-01-31", 6, 7.0),
+            ("2023-02-01", 1, None),
+            ("2031-01-01", 1, None),
+        ],
+    )
+
+
+def test_an_update_reads_only_the_months_that_changed(warehouse, landed, days, mart_of):
+    marts.start_incremental_mart(warehouse, landed(JANUARY + FEBRUARY), days)
+    for path in data_files(f"{warehouse.location(tables.RAW_TRIPS)}/file_month=2023-01"):
+        path.write_text("damaged on purpose by the test")
+    marts.apply_trip_files(warehouse, landed(NEW_FEBRUARY))
+    assert_same_rows(marts.read_mart(warehouse), mart_of(JANUARY + NEW_FEBRUARY))
+
+
+def test_a_load_that_fails_while_writing_keeps_the_old_table(spark, warehouse, landed, tmp_path):
+    loading.load_raw_trips(warehouse, landed(JANUARY))
+    landed(FEBRUARY).write.parquet(str(tmp_path / "landing/2023-02.parquet"))
+    (tmp_path / "landing/2023-02.parquet/part-last.parquet").write_text("damaged on purpose")
+    with pytest.raises(loading.LoadError, match="part-last"):
+        loading.load_raw_trips(warehouse, read_trip_folder(spark, str(tmp_path / "landing")))
+    assert_same_rows(warehouse.read(tables.RAW_TRIPS), raw_trips(landed(JANUARY)))
+    assert loading.load_raw_trips(warehouse, landed(NEW_FEBRUARY)) == 2
+
+
+def test_a_new_session_finds_views_and_descriptions(spark, warehouse, landed, days):
+    for trips in (FEBRUARY[:1], JANUARY):
+        loading.replace_raw_tables(warehouse, landed(trips), days)
+        marts.build_daily_mart(warehouse)
+    before = sorted(local_path(warehouse.root).rglob("*"))
+    reopened = Warehouse.scratch(spark.newSession(), warehouse.root)
+
+    profile = publishing.serve_hourly_profile(reopened)
+    assert rows_of(profile) == [(0, "Late night", "Credit card", 10.0, 3)]
+    lines = {row[:2]: row[2:] for row in rows_of(dictionary.describe_warehouse(reopened))}
+    assert len(lines) == 64 and len({line[3] for line in lines.values()} - {None}) == 5
+    assert lines["raw_trips", "fare_amount"][::2] == ("table", 3, "Meter fare")
+    assert lines["staged_weather", "is_bad_weather_day"][:3] == ("view", "boolean", 2)
+    assert lines["staged_trips", "pickup_at"][:3] == ("view", "timestamp_ntz", 3)
+    assert lines["daily_mart", "total_trips"][:3] == ("table", "bigint", 4)
+    assert sorted(local_path(warehouse.root).rglob("*")) == before
+
+
+@pytest.mark.parametrize("day_column", ["weather_date", "date", "day"])
+def test_reading_and_attaching_weather_files_follow_one_rule(spark, warehouse, tmp_path, day_column):
+    path, reading = tmp_path / "days.parquet", weather_day("2023-01-02")
+    columns = {day_column: "date", **WEATHER_READING}
+    builders.write_file(path, [{**reading, day_column: reading["weather_date"]}], columns)
+    loading.attach_raw_weather(warehouse, str(path))
+    for days in (warehouse.read(tables.RAW_WEATHER), read_weather_days(spark, str(path))):
+        if day_column == "day":
+            with pytest.raises(Exception, match="no weather_date or date"):
+                days.collect()
+        else:
+            assert days.first().weather_date == date(2023, 1, 2)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (weather.ingest_weather, tables.WEATHER_MONTHS),
+        (weather.upsert_weather_days, tables.CURRENT_WEATHER),
+    ],
+)
+def test_one_reading_rewrites_one_month_of_one_site_bucket(warehouse, answers, job, table):
+    def answer(number, site, month):
+        first = date(2023, month, 1)
+        return response(number, body({str(first): 1.0}), site=f"site {site}", start_date=first)
+
+    job(warehouse, answers(*(answer(n, n // 2, n % 2 + 1) for n in range(80))))
+    before = data_files(warehouse.location(table))
+    job(warehouse, answers(answer(99, 0, 1)))
+    after = data_files(warehouse.location(table))
+    assert len(before) == len(after) == 2 * tables.SITE_BUCKETS
+    assert len(before.items() - after.items()) == 1
+
+
 def test_backfill_needs_no_trips_and_fills_only_gaps(with_mart, answers):
     late = answers(response(1, body({"2023-01-02": 1.0, "2023-01-31": 7.0})))
     assert rows_of(marts.backfill_mart_weather(with_mart, late)) == [(date(2023, 1, 31),)]
@@ -230,6 +331,18 @@ def test_dashboard_delivers_whole_panels_and_ordered_series(with_mart, tmp_path)
             assert dates == sorted(dates), name
 
 
+def test_single_panels_need_only_the_mart_or_its_export(spark, with_mart, tmp_path):
+    export = publishing.export_mart(with_mart, str(tmp_path / "site"))
+    for name, panel in PANELS.items():
+        expected = rows_of(panel(with_mart.read(tables.DAILY_MART)))
+        for source in (with_mart, export.path):
+            assert_same_rows(publishing.serve_panel(spark, name, source), expected)
+    dates = [row[0] for row in rows_of(publishing.serve_panel(spark, "card_share_series", with_mart))]
+    assert dates == sorted(dates)
+    with pytest.raises(ValueError, match="no panel"):
+        publishing.serve_panel(spark, "weather", export.path)
+
+
 @pytest.mark.parametrize(
     ("owner", "step", "call"),
     [(Storage, "touch", 2), (Warehouse, "replace", 3), (Storage, "publish_file", 1)],

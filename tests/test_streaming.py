@@ -1,6 +1,7 @@
 """Streaming jobs under restarts, replayed batches and other orders of arrival."""
 
 import os
+import time
 from datetime import date
 from functools import partial
 
@@ -12,6 +13,7 @@ from fareweather.jobs.weather import read_ingested_weather
 from fareweather.plans.definitions import sql_definition
 from fareweather.plans.streams import queries
 from fareweather.sources import tables
+from fareweather.sources.storage import Storage
 from fareweather.sources.streams import read_response_stream, read_trip_stream
 from fareweather.sources.warehouse import Warehouse
 from fareweather.streaming import trips, weather
@@ -46,13 +48,21 @@ class Inbox:
         path.mkdir()
         self.path, self.columns = path, columns
 
-    def deliver(self, rows):
-        write_file(self.path / f"{len(data_files(self.path))}.parquet", rows, self.columns)
+    def deliver(self, rows, columns=None):
+        write_file(self._next_path(), rows, columns or self.columns)
+
+    def deliver_in_parts(self, rows, columns=None):
+        folder = self._next_path()
+        for number, row in enumerate(rows):
+            write_file(folder / f"part-{number}.parquet", [row], columns or self.columns)
+
+    def _next_path(self):
+        return self.path / f"{len(data_files(self.path))}.parquet"
 
 
 @pytest.fixture
 def trip_inbox(tmp_path):
-    return Inbox(tmp_path / "trips", schemas.TRIP_FILE)
+    return Inbox(tmp_path / "trips 100% søl", schemas.TRIP_FILE)
 
 
 @pytest.fixture
@@ -78,7 +88,7 @@ def test_a_replayed_batch_counts_once(spark, warehouse, trip_inbox, landed, tmp_
 
     trip_inbox.deliver(FILES[0])
     await_all(job())
-    trip_inbox.deliver(FILES[1])
+    trip_inbox.deliver(FILES[1], NEWER_TRIP_FILE)
     # The table has changed by now, but the stream has not yet noted the batch as done.
     with stopped_at(Warehouse, "mark_written"):
         await_all(job())
@@ -110,10 +120,13 @@ def test_each_file_is_appended_exactly_once(warehouse, trip_inbox, landed):
     trip_inbox.deliver(FILES[0])
     assert [ingest(), ingest()] == [4, 4]
     # What a task of a killed batch would leave behind.
-    month = local_path(warehouse.location(tables.RAW_TRIPS)) / "file_month=2023-02"
+    month = local_path(warehouse.checkpoint(tables.RAW_TRIPS)) / "batches/1/file_month=2023-02"
     write_file(month / "part-orphan.parquet", FILES[1], schemas.RAW_TRIP)
     trip_inbox.deliver(FILES[1])
-    assert ingest() == 7
+    trip_inbox.deliver(FILES[2], NEWER_TRIP_FILE)
+    with stopped_at(Storage, "move", call=2):
+        ingest()
+    assert ingest() == 8
 
 
 def test_a_file_written_long_ago_is_still_taken(warehouse, trip_inbox, landed):
@@ -147,9 +160,9 @@ def test_a_stream_leaves_a_loaded_table_alone(spark, warehouse, landed):
 
 def test_a_watching_stream_takes_files_of_other_types_in_small_batches(spark, warehouse, tmp_path):
     inbox = Inbox(tmp_path / "newer", NEWER_TRIP_FILE)
-    stream = read_trip_stream(spark, str(inbox.path), NEWER_TRIP_FILE, max_batch_bytes=1)
-    for rows in FILES:
-        inbox.deliver(rows)
+    stream = read_trip_stream(spark, str(inbox.path), max_batch_bytes=1)
+    for rows, columns in zip(FILES, (None, schemas.TRIP_FILE, None)):
+        inbox.deliver(rows, columns)
     query = trips.ingest_new_files(warehouse, stream, every="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -167,6 +180,40 @@ def test_sending_a_file_twice_adds_no_distinct_trip(warehouse, trip_inbox, lande
         assert warehouse.read(tables.DISTINCT_TRIPS).count() == 4
 
 
+def test_a_batch_of_one_day_reads_no_other_day(warehouse, trip_inbox, landed):
+    trip_inbox.deliver([trip("2023-01-02"), trip("2023-01-03")])
+    await_all(trips.stream_dedupe_trips(warehouse, landed))
+    for path in data_files(f"{warehouse.location(tables.DISTINCT_TRIPS)}/pickup_day=2023-01-03"):
+        path.write_text("damaged on purpose by the test")
+    trip_inbox.deliver([trip("2023-01-02"), trip("2023-01-02 09:00")])
+    await_all(trips.stream_dedupe_trips(warehouse, landed))
+    assert warehouse.stored_rows(tables.DISTINCT_TRIPS, ["2023-01-02"]).count() == 2
+
+
+def test_a_month_in_several_parts_or_editions_is_logged_once(spark, warehouse, trip_inbox):
+    part_by_part = read_trip_stream(spark, str(trip_inbox.path), max_batch_bytes=1)
+    for deliver in (trip_inbox.deliver_in_parts, trip_inbox.deliver):
+        deliver(FILES[0][:3])
+        await_all(trips.stream_daily_corrections(warehouse, part_by_part))
+    log = warehouse.read(tables.DAILY_CORRECTIONS).drop("batch_id")
+    assert rows_of(log) == [(date(2023, 1, 2), "2023-01", 1, 3, 3, 36.0)]
+
+
+@pytest.mark.parametrize("max_batch_bytes", [1, None])
+def test_the_last_edition_of_a_month_replaces_it_whole(spark, warehouse, trip_inbox, max_batch_bytes):
+    files = read_trip_stream(spark, str(trip_inbox.path), max_batch_bytes)
+    trip_inbox.deliver(sum(FILES, []))
+    await_all(trips.stream_reissued_months(warehouse, files))
+    trip_inbox.deliver([trip(total_amount=1.0), trip("2023-02-01", fare_amount=None)])
+    time.sleep(0.02)
+    trip_inbox.deliver_in_parts([trip(total_amount=2.0), trip(total_amount=3.0)], NEWER_TRIP_FILE)
+    with stopped_at(Warehouse, "mark_written"):
+        await_all(trips.stream_reissued_months(warehouse, files))
+    await_all(trips.stream_reissued_months(warehouse, files))
+    stored = warehouse.read(tables.RAW_TRIPS).select("file_month", "total_amount")
+    assert_same_rows(stored, [("2023-01", 2.0), ("2023-01", 3.0), ("2023-03", 7.5)])
+
+
 def test_a_logged_correction_never_changes(warehouse, trip_inbox, landed):
     logged = {}
     for rows in FILES:

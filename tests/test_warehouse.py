@@ -1,11 +1,14 @@
 """The ways of changing a stored table, and what a stop in the middle leaves behind."""
 
 import string
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fareweather.frames import local_frame
 from fareweather.session import session_settings
+from fareweather.sources.storage import Storage
 from fareweather.sources.tables import Partitioning, Table
 from fareweather.sources.warehouse import Warehouse
 from tests.builders import write_file
@@ -28,15 +31,50 @@ def test_reading_an_unwritten_table_is_a_clear_error(warehouse):
         warehouse.read(COUNTS)
 
 
-def test_a_failed_replacement_does_not_pass_for_an_empty_table(spark, warehouse, rows):
-    warehouse.replace(COUNTS, rows(("a", 1, 1)))
-    failing = spark.range(1).selectExpr("'a' AS place", "id AS key", "raise_error('lost') AS n")
+@pytest.fixture
+def failing(spark):
+    return spark.range(1).selectExpr("'a' AS place", "id AS key", "bigint(raise_error('lost')) AS n")
+
+
+def test_a_failed_first_write_does_not_pass_for_an_empty_table(warehouse, failing):
     with pytest.raises(Exception, match="lost"):
         warehouse.replace(COUNTS, failing)
     with pytest.raises(FileNotFoundError, match="fully written"):
         warehouse.read(COUNTS)
 
 
+def test_a_failed_replacement_or_merge_leaves_the_old_rows(spark, warehouse, rows, failing):
+    for edition in range(3):
+        warehouse.replace(COUNTS, rows(("a", 1, edition)))
+        with pytest.raises(Exception, match="lost"):
+            warehouse.replace(COUNTS, failing)
+        assert_same_rows(spark.table(warehouse.name(COUNTS)), [(1, edition, "a")])
+    with pytest.raises(Exception, match="lost"):
+        warehouse.merge(COUNTS, rows(("a", 1, 1)), failing.unionByName)
+    with stopped_at(Storage, "publish_file"):
+        warehouse.replace(COUNTS, rows(("b", 2, 2)))
+    assert_same_rows(Warehouse.scratch(spark, warehouse.root).read(COUNTS), [("a", 1, 2)])
+
+
+def test_a_reader_follows_a_replacement_by_another_session(spark, warehouse, rows):
+    reader = Warehouse.scratch(spark, warehouse.root)
+    for place in "abc":
+        warehouse.replace(COUNTS, rows((place, 1, 1)))
+        assert_same_rows(reader.read(COUNTS), [(place, 1, 1)])
+
+
+def test_a_merge_writes_once_and_registers_only_new_partitions(spark, warehouse, rows):
+    warehouse.replace(COUNTS, rows(("a", 1, 1), ("b", 2, 2)))
+    write = DataFrameWriter.parquet
+    with (
+        patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes,
+        patch.object(spark, "sql", wraps=spark.sql) as statements,
+    ):
+        warehouse.upsert(COUNTS, rows(("a", 1, 5), ("c", 3, 3)), ["key"])
+    ((statement,),) = (call.args for call in statements.call_args_list)
+    assert writes.call_count == 1 and statement.count("PARTITION") == 1
+
+
 def test_replace_drops_old_partitions_whatever_the_session_prefers(spark, warehouse, rows):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         warehouse.replace(COUNTS, rows(("a", 1, 1)))
@@ -72,7 +110,7 @@ def test_upsert_matches_null_keys_and_cleans_up(warehouse, rows):
     warehouse.upsert(COUNTS, rows(("a", None, 5), ("c", 3, 5)), ["key"])
     expected = [("a", None, 5), ("a", 1, 1), ("b", 2, 1), ("c", 3, 5)]
     assert_same_rows(warehouse.read(COUNTS), expected)
-    assert not data_files(f"{warehouse.root}/merges")
+    assert all(path.parts[-3] == "counts" for path in data_files(warehouse.root))
 
 
 def test_a_merge_can_empty_a_partition(warehouse, rows):
@@ -81,13 +119,18 @@ def test_a_merge_can_empty_a_partition(warehouse, rows):
     assert_same_rows(warehouse.read(COUNTS), [("b", 2, 2)])
 
 
+def kill_while_swapping(warehouse, new_rows):
+    """Leave what a job leaves at the worst moment: old rows gone, new ones not yet in place."""
+    folder = local_path(warehouse.location(COUNTS))
+    for path in data_files(folder):
+        write_file(path, [], IN_A_PARTITION)
+    write_file(folder / ".spark-staging-killed/place=a/part-0.parquet", new_rows, IN_A_PARTITION)
+    (folder / ".spark-staging-killed/_SUCCESS").touch()
+
+
 def test_rows_lost_in_an_interrupted_overwrite_come_back(warehouse, rows):
     warehouse.replace(COUNTS, rows(("a", 1, 1), ("a", 2, 1)))
-    with stopped_at(Warehouse, "replace_partitions"):
-        warehouse.upsert(COUNTS, rows(("a", 2, 5)), ["key"])
-    # The worst moment: the old rows are gone and the new ones are not yet in place.
-    for path in data_files(warehouse.location(COUNTS)):
-        write_file(path, [], IN_A_PARTITION)
+    kill_while_swapping(warehouse, [{"key": 1, "n": 1}, {"key": 2, "n": 5}])
 
     warehouse.upsert(COUNTS, rows(("a", 2, 5)), ["key"])
     warehouse.upsert(COUNTS, rows(("a", 3, 7)), ["key"])
@@ -97,11 +140,11 @@ def test_rows_lost_in_an_interrupted_overwrite_come_back(warehouse, rows):
 
 def test_an_interrupted_merge_does_not_haunt_a_rebuilt_table(warehouse, rows):
     warehouse.replace(COUNTS, rows(("a", 1, 1)))
-    with stopped_at(Warehouse, "replace_partitions"):
-        warehouse.upsert(COUNTS, rows(("a", 2, 5)), ["key"])
-    warehouse.replace(COUNTS, rows(("a", 3, 3)))
-    warehouse.upsert(COUNTS, rows(("b", 4, 4)), ["key"])
-    assert_same_rows(warehouse.read(COUNTS), [("a", 3, 3), ("b", 4, 4)])
+    kill_while_swapping(warehouse, [{"key": 2, "n": 5}])
+    for _ in range(2):
+        warehouse.replace(COUNTS, rows(("a", 3, 3)))
+        warehouse.upsert(COUNTS, rows(("b", 4, 4)), ["key"])
+        assert_same_rows(warehouse.read(COUNTS), [("a", 3, 3), ("b", 4, 4)])
 
 
 def test_append_ignores_the_finished_tasks_of_a_killed_job(warehouse, rows):
