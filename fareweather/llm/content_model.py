@@ -96,7 +96,8 @@ class Forest:
         """
         furniture, article = self.regions(ignored)
         is_text, is_root = self.shapes == Shape.TEXT, self.parents == np.arange(len(self.parents))
-        lengths, links = (self.subtree_sums(own * ~furniture) for own in (self._lengths, self._links))
+        lengths = self.subtree_sums(self._lengths * ~furniture)
+        links = self.subtree_sums(self._links * ~furniture)
         prose = lengths - links
         article_prose = self.subtree_sums((self._lengths - self._links) * article)
         has_article = self.of_page(article_prose) > 0.25 * self.of_page(prose)

@@ -100,8 +100,8 @@ def choose_cues(candidates: Sequence[bytes], sample: Sample) -> tuple[bytes, ...
     cue, and must not owe its texts to the near copies of one toxic text.
     """
     chosen, harmless = [], np.full(len(sample.toxic), 0.98)
-    sizes = np.bincount(sample.causes, minlength=len(candidates))
-    for cue, rows in zip(candidates, np.split(sample.rows[sample.causes.argsort()], sizes.cumsum())):
+    ends = np.bincount(sample.causes, minlength=len(candidates)).cumsum()
+    for cue, rows in zip(candidates, np.split(sample.rows[sample.causes.argsort()], ends)):
         holders, times = np.unique(rows, return_counts=True)
         toxic = sample.toxic[holders]
         trials = harmless[holders] * (1 - _TRIAL_STRENGTHS[:, None]) ** times

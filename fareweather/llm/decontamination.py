@@ -62,7 +62,7 @@ def benchmark_overlap(
     A window is ``window`` consecutive words of an item, or all words of a shorter item. Each row
     gets ``n_words``; ``spans``, the ranges of word numbers inside occurring windows, end exclusive;
     ``n_hit``, the words in them; the sorted ``item_ids`` of these windows, as strings; a
-    ``text_hash``; and ``contaminated``: some words are hit, and ``min_hit_percent`` of all at least.
+    ``text_hash``; and ``contaminated``: words are hit, at least ``min_hit_percent`` of all.
 
     Null texts have no words, on either side. Long texts are searched in full. Repeated documents
     and those without an id each get their row. An item id counts once however many rows have it,

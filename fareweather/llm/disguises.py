@@ -1,4 +1,4 @@
-"""Transducers that undo the disguises of identifiers and remember where each character came from."""
+"""Transducers that undo the disguises of identifiers and keep track of the source offsets."""
 
 import re
 import unicodedata

@@ -25,7 +25,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
 )
-_FOUND = "doc_id long, spans array<struct<kind: string, start: long, end: long, disguised: boolean>>"
+_FOUND = "doc_id long, spans array<struct<kind string, start long, end long, disguised boolean>>"
 _SCANNING_BYTES = 8 << 20
 
 
@@ -49,7 +49,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, size=_SCANNING_BYTES):
             found = {row: find_spans(text) for row, text in _suspects(block["text"])}
-            spans = pa.array([found.get(row, []) for row in range(len(block))], pa.list_(_SPAN_TYPE))
+            by_row = [found.get(row, []) for row in range(len(block))]
+            spans = pa.array(by_row, pa.list_(_SPAN_TYPE))
             yield pa.record_batch({"doc_id": block["doc_id"], "spans": spans})
 
     return docs.select(named(doc_id="bigint(doc_id)", text="string(text)")).mapInArrow(find, _FOUND)

@@ -1,6 +1,7 @@
 """Measures of a text's form that do not depend on its language or topic."""
 
 import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ def _character_shares(texts: pa.Array) -> np.ndarray:
     data, bounds = joined_bytes(texts)
     codes = np.frombuffer(data, np.uint8)
     counts = np.array(
-        [np.bincount(codes[start : end - 1], minlength=256) for start, end in zip(bounds, bounds[1:])]
+        [np.bincount(codes[start : end - 1], minlength=256) for start, end in pairwise(bounds)]
     )
     characters = pc.utf8_length(texts).fill_null(0).to_numpy()
     return counts @ _KIND_OF_BYTE / np.maximum(characters, 1)[:, None]

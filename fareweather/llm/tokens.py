@@ -25,7 +25,7 @@ _WORDS_PER_CALL = 256
 _BLOCK_BYTES = 4 << 20
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _CLOSING_SIGNS = '!"#$%&)*,.:;?]'
-_PROBE = f"It's  one,\ttwo\n\nTHREE: 12.5% (déjà vu)\r\n{_LATIN_LETTERS}{_CLOSING_SIGNS}\x0b\x0c. "
+_PROBE = f"It's  one,\ttwo\n\nTHREE: 12.5% (déjà)\r\n{_LATIN_LETTERS}{_CLOSING_SIGNS}\x0b\x0c. "
 
 
 def default_tokenizer_path() -> str:
@@ -135,7 +135,8 @@ class Encoder:
         calls = range(0, len(words), _WORDS_PER_CALL)
         lines = (" ".join(words[first : first + calls.step]) for first in calls)
         data = b"".join(_ids(self._for_normalised, line) for line in lines)
-        ends = (np.flatnonzero(self._ends_word[np.frombuffer(data, ID_TYPE)]) + 1) * ID_TYPE.itemsize
+        is_last = self._ends_word[np.frombuffer(data, ID_TYPE)]
+        ends = (np.flatnonzero(is_last) + 1) * ID_TYPE.itemsize
         return [data[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:

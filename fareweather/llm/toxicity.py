@@ -155,7 +155,8 @@ def _candidate_cues(restored: DataFrame, max_cues: int) -> tuple[bytes, ...]:
 
 def _occurrences(restored: DataFrame, cues: tuple[bytes, ...]) -> Sample:
     """Collect where the cues occur in the bounded sample."""
-    marked = restored.mapInArrow(partial(_mark_cues, cues), "label int, cues array<int>, family long")
+    columns = "label int, cues array<int>, family long"
+    marked = restored.mapInArrow(partial(_mark_cues, cues), columns)
     labels, held, families = (column.combine_chunks() for column in marked.toArrow().columns)
     rows, causes = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
     return Sample(rows, causes, labels.to_numpy() == 1, families.to_numpy())

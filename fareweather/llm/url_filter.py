@@ -137,7 +137,7 @@ def _visits(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> Dat
 
 def _apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Return page_id, host, path, and the name and verdict of the best rule, if any."""
-    located = pages.select("page_id", _lower(_url_part(1)).alias("host"), _url_part(2).alias("path"))
+    host, path = _lower(_url_part(1)).alias("host"), _url_part(2).alias("path")
     fitting = [F.lit(None).cast("struct<rule: string, verdict: string>")]
     for rule in sorted(rules, key=lambda own: (len(own.host + own.path), own.verdict == BLOCK)):
         if rule.verdict not in (ALLOW, BLOCK):
@@ -147,7 +147,7 @@ def _apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
         )
         fitting.insert(0, F.when(fits & F.col("path").startswith(rule.path), found))
-    best = located.withColumn("best", F.coalesce(*fitting))
+    best = pages.select("page_id", host, path).withColumn("best", F.coalesce(*fitting))
     return best.select("page_id", "host", "path", "best.*")
 
 

@@ -121,8 +121,8 @@ class PivotTable:
         while len(waiting := waiting[ceilings[waiting] >= floor]):
             rows, waiting, stride = waiting[:stride], waiting[stride:], 2 * stride
             scores = self._scores(rows, vector, may_overflow)
-            rivals = zip(self._ids[rows[scores >= floor]].tolist(), scores[scores >= floor].tolist())
-            for vec_id, score in rivals:
+            is_rival = scores >= floor
+            for vec_id, score in zip(self._ids[rows[is_rival]].tolist(), scores[is_rival].tolist()):
                 best[vec_id] = max(score, best.get(vec_id, score))
             best = dict(sorted(best.items(), key=lambda found: (-found[1], found[0]))[:k])
             if len(best) == k:

@@ -35,7 +35,10 @@ def test_held_out_languages(spark, medium_dir):
 
 @pytest.mark.parametrize(
     ("query", "column", "least_recalls"),
-    [(queries.quality_scores, "quality", (0.99, 0.99)), (queries.toxicity_scores, "toxic", (0.99, 0.9))],
+    [
+        (queries.quality_scores, "quality", (0.99, 0.99)),
+        (queries.toxicity_scores, "toxic", (0.99, 0.9)),
+    ],
 )
 def test_held_out_labels_of_both_classes(spark, large_dir, query, column, least_recalls):
     """In these tables some offensive words also occur in harmless documents."""
@@ -57,7 +60,8 @@ def test_the_labelled_sample_is_bounded_and_independent_of_partitioning(spark):
     labels = frame(spark, [(number, number % 3, None) for number in range(50)] * 2, LABELS)
     sample = rows_of(labelled_sample(docs, labels, "quality", 10))
     assert len(sample) == 10 and {label for _, label, _ in sample} == {0, 1}
-    assert_same_rows(labelled_sample(docs.coalesce(1), labels.repartition(7), "quality", 10), sample)
+    again = labelled_sample(docs.coalesce(1), labels.repartition(7), "quality", 10)
+    assert_same_rows(again, sample)
 
 
 def test_many_languages_in_crowded_filters(spark):

@@ -46,7 +46,8 @@ def overlap_by_sliding(text, items, window):
 def test_suffix_array_finds_longest_matches_and_all_occurrences(shard, pattern):
     index, starts = SuffixArray(np.array([*shard, STOP])), np.arange(len(pattern))
     patterns, sizes = np.array([*pattern, END]), np.minimum(len(pattern) - starts, 3)
-    found = zip(*index.longest_matches(patterns, starts), *index.occurrences(patterns, starts, sizes))
+    longest = index.longest_matches(patterns, starts)
+    found = zip(*longest, *index.occurrences(patterns, starts, sizes))
     for start, (length, place, rank, count) in enumerate(found):
         shared = [len(commonprefix([shard[at:], pattern[start:]])) for at in range(len(shard) + 1)]
         assert length == max(shared) == shared[place]

@@ -27,8 +27,8 @@ LAYOUTS = {
     f"</form><p hidden>{OTHER}</p><section id=comments><article><p>{OTHER * 9}</article></section>",
     "named boxes": f"<div id=cookieNotice><p>{OTHER}</div><div class='page has-sidebar'>"
     f"<div class=post>{BODY}</div><div class=sidebar><p>{OTHER}</div></div>",
-    "main only": f"<div>{LINKS}</div><main>{BODY}<div class=share>Share</div></main><div>© Us</div>",
-    "plain boxes": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}</div></div><div>© Us</div>",
+    "main only": f"<div>{LINKS}</div><main>{BODY}<div class=share>Share</div></main><div>© Us",
+    "plain boxes": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{LINKS}</div></div><div>© Us",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>© Us</table>",
     "bare": f"<nav>{LINKS}</nav>{BODY}<footer>© Us</footer>",
     "all in a form": f"<form><nav>{LINKS}</nav><article>{BODY}</article></form>",
@@ -66,7 +66,7 @@ def test_layouts_that_training_never_saw(weights, layout):
         ("a<script>'</p><p>x'</script><style>p{}</style><!-- <p>y -->b", "ab"),
         ('<p title="a>b">1 < 2</p></div></span>tail', "1 < 2\n\ntail"),
         ("<header><h1>Own title</h1></header>text<!-- never closed <p>x", "Own title\n\ntext"),
-        ("<p>See <a href=/x>this page</a> for more.<script>never closed", "See this page for more."),
+        ("<p>See <a href=/x>this</a> for more.<script>never closed", "See this for more."),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>row" * 20_000, "\n\n".join(["row"] * 20_000)),
@@ -96,7 +96,8 @@ def test_labelled_pages_overrule_the_starting_weights(spark):
         links = "".join(f"<li><a href=/x>{name}</a>" for name in names)
         return f"<div><p>{OTHER}</p></div><ul>{links}</ul>", "\n\n".join(names)
 
-    trained = fit_content_model(frame(spark, map(page, range(20)), "html string, gold string"), "gold")
+    labelled = frame(spark, map(page, range(20)), "html string, gold string")
+    trained = fit_content_model(labelled, "gold")
     source, text = page(99)
     assert main_texts([source], STARTING_WEIGHTS) == [OTHER]
     assert main_texts([source], trained) == [text]

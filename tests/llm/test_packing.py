@@ -122,6 +122,7 @@ def test_no_documents_give_no_pieces(spark):
 
 
 def test_pieces_that_cannot_be_placed_are_an_error(spark):
-    pieces = frame(spark, [(1, 0, 9), (2, 0, None), (3, 0, 8)], "doc_id long, piece int, length int")
+    rows = [(1, 0, 9), (2, 0, None), (3, 0, 8)]
+    pieces = frame(spark, rows, "doc_id long, piece int, length int")
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(pieces, capacity=8)

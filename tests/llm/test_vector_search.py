@@ -52,7 +52,7 @@ def test_clustered_vectors_are_mostly_eliminated_unscored():
 
 
 def test_odd_rows(spark):
-    sound = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (1, [0.5]), (1, [0.5]), (2, []), (3, [-1e-9, 0, 9.0])]
+    sound = [*[(0, [1.0, 1.0]), (1, [0.5])] * 2, (2, []), (3, [-1e-9, 0, 9.0])]
     huge = [(4, [2.0**50, 0.0])]
     unsound = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [math.inf]), (None, [1.0])]
     rows = vectors(spark, [*sound, *huge, *unsound, (9, [1e30])])
@@ -63,4 +63,5 @@ def test_odd_rows(spark):
 
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(1, [1.0])]), vectors(spark, [])
-    assert rows_of(top_k_inner_product(some, none)) == rows_of(top_k_inner_product(none, some)) == []
+    assert rows_of(top_k_inner_product(some, none)) == []
+    assert rows_of(top_k_inner_product(none, some)) == []
