@@ -37,10 +37,10 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
     rows = dict(load_row_counts(frames).collect())
     for dataset, relation in DATASETS.items():
         entry = catalog.getTable(warehouse.name(relation))
-        kind = "view" if entry.tableType == VIEW else "table"
+        kind, about = "view" if entry.tableType == VIEW else "table", entry.description
         lines += [
-            (dataset, own.name, kind, own.dataType, rows[dataset], entry.description, own.description)
-            for own in catalog.listColumns(warehouse.name(relation))
-            if not own.isPartition
+            (dataset, column.name, kind, column.dataType, rows[dataset], about, column.description)
+            for column in catalog.listColumns(warehouse.name(relation))
+            if not column.isPartition
         ]
     return local_frame(warehouse.spark, lines, _DICTIONARY)

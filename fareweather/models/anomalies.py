@@ -101,8 +101,9 @@ def trip_anomaly_scores(clean: DataFrame) -> DataFrame:
     profiles = materialize(_peer_profiles(trips, list(peer_keys)))
     profile_rows = profiles.count()
     for grouping, key in enumerate(peer_keys):
+        statistics = {f"{key}_{name}": name for name in ("median", "spread", "trust")}
         profile = profiles.where(f"grouping = {grouping}").select(
-            *named(**{key: "peers"}, **{f"{key}_{own}": own for own in ("median", "spread", "trust")})
+            *named(**{key: "peers"}, **statistics)
         )
         trips = trips.join(broadcast_if_small(profile, profile_rows), key, "left")
 

@@ -30,7 +30,9 @@ RELATIONS = (
 
 def sql_definition(query: Callable) -> str | None:
     """Return one self-contained statement that gives a query's rows, or None if it has none."""
-    folder = files(sys.modules[query.__module__].__package__)
+    if not (package := sys.modules[query.__module__].__package__):
+        return None
+    folder = files(package)
     source = folder / f"{query.__name__}.sql"
     if not source.is_file():
         return None

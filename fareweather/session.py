@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep intermediate data."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -70,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make Spark checkpoint into it.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a local session may leave that unset,
-    and then gets a temporary folder.
+    and then gets a temporary folder, which is removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -78,6 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fareweather-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -2,8 +2,8 @@
 
 None of them uses a watermark. Trips come months late and wrong clocks date some years ahead, so
 a watermark would drop real data. State stays small all the same, because it is kept per day, per
-zone and hour or per file, never per trip. It lies in tables of running totals, which belong with the
-stream's checkpoint: keep or drop them together.
+zone and hour or per file, never per trip. It lies in tables of running totals, which belong with
+the stream's checkpoint: keep or drop them together.
 
 Each job starts a query and returns it. By default the query works off the files that are there
 and stops; with ``every``, such as ``"5 minutes"``, it keeps watching. It checkpoints under the

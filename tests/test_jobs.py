@@ -170,8 +170,9 @@ def test_no_order_of_commands_loses_trips_or_weather(spark, warehouse, landed, d
     marts.start_incremental_mart(warehouse, landed(JANUARY + FEBRUARY), days)
     for command in commands.split():
         steps[command]()
+    mart = marts.read_mart(warehouse)
     assert_same_rows(
-        marts.read_mart(warehouse).selectExpr("string(pickup_date)", "total_trips", "precipitation_mm"),
+        mart.selectExpr("string(pickup_date)", "total_trips", "precipitation_mm"),
         [
             ("2023-01-02", 1, 0.0),
             ("2023-01-02", 1, 9.0),
@@ -220,7 +221,7 @@ def test_a_new_session_finds_views_and_descriptions(spark, warehouse, landed, da
 
 
 @pytest.mark.parametrize("day_column", ["weather_date", "date", "day"])
-def test_reading_and_attaching_weather_files_follow_one_rule(spark, warehouse, tmp_path, day_column):
+def test_reading_and_attaching_weather_follow_one_rule(spark, warehouse, tmp_path, day_column):
     path, reading = tmp_path / "days.parquet", weather_day("2023-01-02")
     columns = {day_column: "date", **WEATHER_READING}
     builders.write_file(path, [{**reading, day_column: reading["weather_date"]}], columns)
@@ -337,8 +338,8 @@ def test_single_panels_need_only_the_mart_or_its_export(spark, with_mart, tmp_pa
         expected = rows_of(panel(with_mart.read(tables.DAILY_MART)))
         for source in (with_mart, export.path):
             assert_same_rows(publishing.serve_panel(spark, name, source), expected)
-    dates = [row[0] for row in rows_of(publishing.serve_panel(spark, "card_share_series", with_mart))]
-    assert dates == sorted(dates)
+    series = rows_of(publishing.serve_panel(spark, "card_share_series", with_mart))
+    assert series == sorted(series)
     with pytest.raises(ValueError, match="no panel"):
         publishing.serve_panel(spark, "weather", export.path)
 

@@ -39,8 +39,8 @@ ANSWERS = [
     response(3, None, site="hill", end_date=date.max),
 ]
 
-JAN, FEB, CARD, MORNING, EVENING = "2023-01", "2023-02", "Credit card", "Morning rush", "Evening rush"
-DRIZZLE = "Foggy / drizzle"
+JAN, FEB = "2023-01", "2023-02"
+CARD, MORNING, EVENING, DRIZZLE = "Credit card", "Morning rush", "Evening rush", "Foggy / drizzle"
 
 EXPECTED = {
     "zone_daily_metrics": [

@@ -8,6 +8,11 @@ from tests.compare import assert_matches_sql, rows_of
 
 QUERIES = all_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
+# These queries list columns or figures even without data, but then only with zeros and nulls.
+SHOWS_DATA = {
+    "describe_warehouse": "row_count > 0",
+    "serve_dashboard_panel": "number_value != 0 OR text_value IS NOT NULL",
+}
 
 
 @pytest.mark.parametrize("data_dir", ["small", "odd", "empty"], indirect=True)
@@ -20,4 +25,4 @@ def test_query_matches_its_definition(spark, name, data_dir):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
 def test_other_queries_invent_nothing_from_empty_tables(spark, empty_dir, name):
     expected = [(None, None, None)] if name == "weather_lift_interval" else []
-    assert rows_of(QUERIES[name](spark, empty_dir)) == expected
+    assert rows_of(QUERIES[name](spark, empty_dir).where(SHOWS_DATA.get(name, "true"))) == expected

@@ -200,7 +200,7 @@ def test_a_month_in_several_parts_or_editions_is_logged_once(spark, warehouse, t
 
 
 @pytest.mark.parametrize("max_batch_bytes", [1, None])
-def test_the_last_edition_of_a_month_replaces_it_whole(spark, warehouse, trip_inbox, max_batch_bytes):
+def test_the_last_edition_replaces_its_month_whole(spark, warehouse, trip_inbox, max_batch_bytes):
     files = read_trip_stream(spark, str(trip_inbox.path), max_batch_bytes)
     trip_inbox.deliver(sum(FILES, []))
     await_all(trips.stream_reissued_months(warehouse, files))

@@ -33,7 +33,8 @@ def test_reading_an_unwritten_table_is_a_clear_error(warehouse):
 
 @pytest.fixture
 def failing(spark):
-    return spark.range(1).selectExpr("'a' AS place", "id AS key", "bigint(raise_error('lost')) AS n")
+    lost = "bigint(raise_error('lost')) AS n"
+    return spark.range(1).selectExpr("'a' AS place", "id AS key", lost)
 
 
 def test_a_failed_first_write_does_not_pass_for_an_empty_table(warehouse, failing):
