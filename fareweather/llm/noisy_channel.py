@@ -6,7 +6,6 @@ lattice, and the restored text is its cheapest path, where a path pays for its e
 surprise of a character language model. Plain stretches have only one reading and are skipped.
 """
 
-import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -50,10 +49,14 @@ SEPARATORS = " ._-*/~"
 DISGUISE_COST = 5.0
 SUBSTITUTION_COST = 1.0
 SEPARATOR_COST = 0.7
-REPEAT_COST = 0.7
-# What a digit or sign costs, if taken literally, inside a word and at its edge.
+# Many words have a double letter, so dropping the second of a run costs more than any further one.
+REPEAT_COST = 2.0
+FURTHER_REPEAT_COST = 0.2
+# What a character other than a letter costs if it is taken literally: inside a word, at its edge,
+# and as a digit among digits.
 INNER_SIGN_COST = 9.0
 OUTER_SIGN_COST = 6.0
+DIGIT_COST = 4.0
 
 _BEAM = 12.0
 _CONTEXTS = SYMBOLS ** (ORDER - 1)
@@ -132,7 +135,7 @@ class Decoder:
         """Return the texts in lower case with their disguises undone. Null becomes empty."""
         texts = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
         words = Words(texts, TOKENS)
-        starts, ends = _doubtful_stretches(words)
+        starts, ends = _doubtful_stretches(words, np.asarray(self._surprise))
         rows = np.searchsorted(words.text_bounds, starts, "right") - 1
         origins = words.text_bounds[rows]
         stretches = zip(rows.tolist(), (starts - origins).tolist(), (ends - origins).tolist())
@@ -184,20 +187,20 @@ class Decoder:
 
 def _lattice(stretch: str) -> Iterator[list[tuple[str, bytes, float, bool]]]:
     """Give the readings of each character, and of the end, as (text, symbols, cost, is edit)."""
-    for before, sign, after in zip(" " + stretch, stretch, stretch[1:] + " "):
+    padded = f"  {stretch} "
+    for earlier, before, sign, after in zip(padded, padded[1:], stretch, padded[3:]):
+        repeat = FURTHER_REPEAT_COST if sign == earlier else REPEAT_COST
         if sign.isalpha():
-            readings = [(sign, 0.0), ("", REPEAT_COST)] if sign == before else [(sign, 0.0)]
+            readings = [(sign, 0.0), ("", repeat)] if sign == before else [(sign, 0.0)]
         else:
             letters_around = before.isalpha() + after.isalpha()
-            literal = (0.0, OUTER_SIGN_COST * (sign in LEETSPEAK), INNER_SIGN_COST)
-            is_ordinary = sign.isspace() or sign == "!" and not after.isalpha()
-            readings = [(sign, 0.0 if is_ordinary else literal[letters_around])]
+            readings = [(sign, _literal_cost(sign, letters_around, after))]
             hidden = VOWELS if sign == "*" and letters_around == 2 else LEETSPEAK.get(sign, "")
             readings += [(letter, SUBSTITUTION_COST) for letter in hidden]
             if sign in SEPARATORS:
                 readings.append(("", SEPARATOR_COST))
             elif sign == before and sign in LEETSPEAK:
-                readings.append(("", REPEAT_COST))
+                readings.append(("", repeat))
         yield [
             (text, text.encode().translate(_SYMBOL_OF_BYTE, _LEAD_BYTES), cost, text != sign)
             for text, cost in readings
@@ -205,11 +208,18 @@ def _lattice(stretch: str) -> Iterator[list[tuple[str, bytes, float, bool]]]:
     yield [("", bytes([BOUNDARY]), 0.0, False)]
 
 
-def _doubtful_stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _literal_cost(sign: str, letters_around: int, after: str) -> float:
+    if sign.isspace() or sign == "!" and not after.isalpha():
+        return 0.0
+    by_place = (DIGIT_COST * sign.isdigit(), OUTER_SIGN_COST * (sign in LEETSPEAK), INNER_SIGN_COST)
+    return by_place[letters_around]
+
+
+def _doubtful_stretches(words: Words, surprise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the byte ranges that may be disguised, in order.
 
-    These are tokens with a substitute next to a letter, a separator between letters or a letter
-    three times in a row, and runs of three or more one-character tokens.
+    These are tokens with a substitute next to a letter, a separator between letters, or a letter
+    that is tripled or unexpectedly doubled, and runs of three or more one-character tokens.
     """
     codes = np.frombuffer(words.data, np.uint8)
     letter, substitute, final, separator = (
@@ -224,8 +234,10 @@ def _doubtful_stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
         wide_pair[:-2] & wide_pair[2:],
     )
     doubtful = np.zeros(len(words.starts), bool)
-    for sign in signs:
-        doubtful[np.searchsorted(words.starts, np.flatnonzero(sign), "right") - 1] = True
+    doubled = np.flatnonzero(echo & letter[1:]) + 1
+    unexpected = doubled[surprise[_grams_ending_at(codes, doubled)] > DISGUISE_COST + REPEAT_COST]
+    for places in (*map(np.flatnonzero, signs), unexpected):
+        doubtful[np.searchsorted(words.starts, places, "right") - 1] = True
 
     heads = codes[words.starts]
     ends = words.starts + words.sizes
@@ -239,3 +251,13 @@ def _doubtful_stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
     chosen = np.flatnonzero(doubtful | is_spaced)
     firsts = run_starts(runs[chosen])
     return words.starts[chosen[firsts]], ends[chosen[np.roll(firsts, -1)]]
+
+
+def _grams_ending_at(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Return the model's n-gram for the bytes up to each place, within their word."""
+    symbol_of, grams, in_word = np.array(list(_SYMBOL_OF_BYTE)), np.zeros_like(places), True
+    for back in range(ORDER):
+        symbols = symbol_of[codes.take(places - back, mode="wrap")] * in_word
+        grams += symbols * SYMBOLS**back
+        in_word = symbols != BOUNDARY
+    return grams
