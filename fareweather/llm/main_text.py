@@ -14,7 +14,7 @@ from fareweather.llm.texts import text_blocks
 
 BLOCK_SEPARATOR = "\n\n"
 MAX_TRAINING_PAGES = 500
-MAX_TRAINING_BYTES = 32 << 20
+MAX_TRAINING_BYTES = 8 << 20
 
 
 def fit_content_model(

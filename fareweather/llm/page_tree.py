@@ -63,6 +63,9 @@ WRAPPER_WORDS = _names("content main")
 # A class such as "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_][\w-]*")
 
+# As in browsers, elements nested deeper than this become siblings. Their text is kept.
+_DEEPEST = 128
+
 _BLOCKS = BOXES | PARAGRAPHS | HEADINGS
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
@@ -167,8 +170,12 @@ class _PageReader:
         self, shape: Shape, role: Role = Role.NEUTRAL, text: str = "", links: int = 0
     ) -> int:
         trees, number = self._trees, len(self._trees.parents)
-        trees.parents.append(self._open[-1][1] if self._open else number)
-        trees.depths.append(len(self._open))
+        parent = self._open[-1][1] if self._open else number
+        if len(self._open) > _DEEPEST and shape != Shape.TEXT:
+            role = Role.FURNITURE if trees.roles[parent] == Role.FURNITURE else role
+            parent = self._open[_DEEPEST - 1][1]
+        trees.parents.append(parent)
+        trees.depths.append(trees.depths[parent] + 1 if self._open else 0)
         trees.shapes.append(shape)
         trees.roles.append(role)
         trees.texts.append(text)

@@ -69,6 +69,7 @@ def test_layouts_that_training_never_saw(weights, layout):
         ("<p>See <a href=/x>this</a> for more.<script>never closed", "See this for more."),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<div>level" * 20_000 + "<nav><p>menu", "\n\n".join(["level"] * 20_000)),
         ("<p>row" * 20_000, "\n\n".join(["row"] * 20_000)),
     ],
     ids=lambda value: value[:12],
