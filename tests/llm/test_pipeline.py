@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from fareweather.llm.__main__ import main
 from fareweather.llm.tables import stored
 from fareweather.llm.tokens import default_tokenizer_path
 from tests.compare import rows_of
@@ -70,3 +71,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_running_all_stages(spark, tmp_path, texts, kept):
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts))
     assert sorted_ids(rows_of(packed)) == kept
+
+
+def test_one_operator_from_the_command_line(spark, tmp_path):
+    main(["personal_data_spans", write_tables(spark, tmp_path, ODD[-1:]), f"{tmp_path}/found"])
+    assert spark.read.parquet(f"{tmp_path}/found").first().spans == "email:3:17"
