@@ -19,6 +19,7 @@ from fareweather.llm.texts import (
 )
 
 _SHINGLES_AT_ONCE = 1024
+_COUNTING_BYTES = 8 << 20
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,6 +42,11 @@ class MinHash:
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
             raise ValueError("The threshold must be in (0, 1] and the miss rate in (0, 1)")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio, so that sets can be compared in whole numbers."""
+        return Fraction(self.threshold).limit_denominator()
+
     @property
     def bands(self) -> int:
         """The number of bands that keeps the miss rate."""
@@ -132,7 +138,7 @@ class MinHash:
         numbered = pa.array(shingles).dictionary_encode()
         sets = np.split(numbered.indices.to_numpy().astype(np.intp), np.cumsum(sizes)[:-1])
         is_own = np.zeros(len(numbered.dictionary), np.int32)
-        share, agreement = Fraction(self.threshold).limit_denominator(), self.least_agreement()
+        share, agreement = self.exact_threshold, self.least_agreement()
         roots = nodes.copy()
 
         for row in range(1, len(tile)):
@@ -154,7 +160,16 @@ class MinHash:
         return pa.table({"node": nodes, "parent": roots}).filter(nodes != roots)
 
 
-def _flat(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+def shingle_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List each shingle of a block of sets once, with its set's ``owner`` if only one has it."""
+    for block in text_blocks(batches, "shingles", _COUNTING_BYTES):
+        shingles, sizes = _flat(block["shingles"], np.int64)
+        distinct, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+        owners = np.repeat(block["owner"].to_numpy(), sizes)[firsts]
+        yield pa.record_batch({"shingle": distinct, "owner": pa.array(owners, mask=counts > 1)})
+
+
+def _flat(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """Read a binary column as numbers, and tell how many each row holds."""
     values = column.to_pylist()
     counts = np.array([len(value) for value in values]) // np.dtype(kind).itemsize

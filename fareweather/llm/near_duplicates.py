@@ -6,9 +6,10 @@
    per neighbourhood, not once per band, and texts that share no bucket do not travel at all.
 4. Neighbourhoods are dealt into blocks of bounded size. A task verifies the pairs of one block, by
    signature and then by full set, and returns a spanning forest instead of the pairs.
-5. Where a neighbourhood needed several blocks, the members still outside its largest class are
-   compared with all the others, block against block. A mass of near copies thus costs linear
-   work, and no pair that shares a bucket is left out.
+5. Where a neighbourhood needed several blocks, members with too many shingles of their own are
+   proven to have no further link. Those still outside its largest class are compared with all the
+   others, block against block. A mass of near copies, or of texts from one template, thus costs
+   linear work, and no pair that shares a bucket is left undecided.
 """
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from fareweather.frames import broadcast_if_small, extend, materialize, named, temporary_table
 from fareweather.llm.components import connected_components
 from fareweather.llm.hot_keys import with_group_totals
-from fareweather.llm.minhash import MinHash
+from fareweather.llm.minhash import MinHash, shingle_owners
 
 BLOCK_SHINGLES = 1_000_000
 
@@ -108,8 +109,20 @@ def _classes(
         stars = connected_components(copies.union(links(_tiles_within_blocks(members))))
         if not in_split:
             return stars
-        across = _tiles_across_blocks(members.where("blocks > 1"), stars, limit)
-        return connected_components(stars.union(links(across)))
+        undecided = _may_link(members.where("blocks > 1"), sets, minhash)
+        further = materialize(links(_tiles_across_blocks(undecided, stars, limit)))
+    return stars if further.isEmpty() else connected_components(stars.union(further))
+
+
+def _may_link(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Keep the members that share enough shingles with all the others taken together."""
+    own = extend(sets.join(members, "doc_id", "semi"), owner="xxhash64(doc_id, shingles)")
+    owners = own.select("owner", "shingles").mapInArrow(shingle_owners, "shingle long, owner long")
+    sole = owners.groupBy("shingle").agg(*named(owner="if(count(*) = 1, max(owner), NULL)"))
+    counted = own.join(sole.groupBy("owner").count(), "owner", "left")
+    size, share = "bigint(length(shingles) / 8)", minhash.exact_threshold
+    enough = f"({size} - coalesce(count, 0)) * {share.denominator} >= {size} * {share.numerator}"
+    return members.join(materialize(counted.where(enough).select("doc_id")), "doc_id", "semi")
 
 
 def _blocks(limit: int, condition: str = "true") -> str:

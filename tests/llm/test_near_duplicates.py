@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fareweather.llm import queries
+from fareweather.llm import near_duplicates, queries
 from fareweather.llm.components import connected_components
 from fareweather.llm.minhash import MinHash
 from fareweather.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -59,6 +59,23 @@ def test_classes_equal_those_of_all_pairs_however_groups_are_split(spark, block_
     assert_same_rows(found, classes_of_all_pairs(texts, 85))
 
 
+def test_hot_groups_are_not_compared_block_against_block(spark, monkeypatch):
+    """Half the texts are near copies. The others share two thirds of their words and no link."""
+    copies = [[*random_words(100, 1), f"copy{number}"] for number in range(400)]
+    templated = [random_words(100, 2) + random_words(30, 10 + number) for number in range(400)]
+    original, tiles = near_duplicates._tiles_across_blocks, []
+
+    def recorded(*arguments):
+        tiles.append(original(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(near_duplicates, "_tiles_across_blocks", recorded)
+    docs = documents(spark, enumerate(map(" ".join, copies + templated)))
+    kept = near_duplicate_classes(docs, block_shingles=30_000).where("kept").select("doc_id")
+    assert_same_rows(kept, [(doc_id,) for doc_id in (0, *range(400, 800))])
+    assert [own.count() for own in tiles] == [0]
+
+
 def test_query_matches_its_definition(spark, medium_dir):
     assert_matches_definition(spark, queries.near_duplicate_classes, medium_dir)
 
