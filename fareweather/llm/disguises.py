@@ -85,13 +85,19 @@ def read_bare_dot(text: str) -> Iterator[Edit]:
 
 
 def read_spelled_digits(text: str) -> Iterator[Edit]:
-    """Write runs of three or more figures as digits, closing the gaps between spelled ones."""
+    """Write runs of three or more figures as digits, closing the gaps between spelled ones.
+
+    A lone number word just after a written number is prose.
+    """
     run = rf"(\bplus )?{_FIGURE}(?:[ ,.()-]{{1,3}}{_FIGURE}){{2,}}+"
     word = re.compile(rf"({_SPELLED})(?:[ ,-]{{1,3}}(?={_SPELLED}))?", re.IGNORECASE)
     for figures in re.finditer(run, text, re.IGNORECASE):
         if figures[1]:
             yield figures.start(1), figures.end(1), "+"
-        for found in word.finditer(text, figures.start(), figures.end()):
+        spelled = list(word.finditer(text, figures.start(), figures.end()))
+        if len(spelled) == 1 and spelled[0].end() == figures.end():
+            continue
+        for found in spelled:
             *multiple, name = re.split("[ -]", found[1].lower())
             if name in _DIGIT_OF_NAME:
                 times = MULTIPLES.get(multiple[0], 1) if multiple else 1

@@ -103,6 +103,10 @@ def test_prose_has_no_spans(text):
     assert find_spans(text) == []
 
 
+def test_a_word_after_a_number_is_not_one_of_its_digits():
+    assert find_spans("+1 202 555 0143 un jour") == [("phone", 0, 15, False)]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1", " at a", "one ", "l", "[", "＠"])
 def test_long_runs_take_no_quadratic_time(unit):
     assert find_spans(unit * 100_000 + " x@mail.example")[-1].kind == "email"
