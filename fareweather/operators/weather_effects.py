@@ -205,8 +205,8 @@ def weather_label_profile(
 
 def route_weather_slowdown(clean: DataFrame, weather: DataFrame) -> DataFrame:
     """Compare the exact median duration of each route on bad and on fair study days."""
-    keys = [*ROUTE, _BAD]
-    trips = clean.where(HAS_ROUTE).join(weather_by_date(weather), "pickup_date")
+    keys, days = [*ROUTE, _BAD], materialize(weather_by_date(weather))
+    trips = clean.where(HAS_ROUTE).join(broadcast_if_small(days, days.count()), "pickup_date")
     medians = (
         running_counts(value_counts(trips, keys, "duration_seconds"), keys, "duration_seconds")
         .groupBy(*keys)

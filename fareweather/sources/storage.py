@@ -140,7 +140,9 @@ class Storage:
         hadoop = self._gateway.jvm.org.apache.hadoop.fs
         system, location = self._locate(target)
         finished = self._path_class(source)
-        if system.getScheme() in _RENAMES_IN_ONE_STEP:
+        if not system.exists(location):
+            self.move(source, target)
+        elif system.getScheme() in _RENAMES_IN_ONE_STEP:
             options = self._gateway.new_array(hadoop.Options.Rename, 1)
             options[0] = hadoop.Options.Rename.OVERWRITE
             context = hadoop.FileContext.getFileContext(system.getUri(), self._settings)

@@ -10,6 +10,7 @@ the inbox when it is complete, as the landing job does.
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fareweather import schemas
@@ -25,10 +26,13 @@ def read_trip_stream(
 ) -> DataFrame:
     """Watch a folder for trip files of any column types, and give each new ``path`` once.
 
-    ``max_batch_bytes`` spreads a backlog over several batches.
+    ``file`` is the monthly file that the path belongs to. ``max_batch_bytes`` spreads a backlog
+    over several batches.
     """
-    reader = _watching(spark, _FILE_LISTING, max_batch_bytes)
-    return reader.format("binaryFile").load(folder).select("path")
+    paths = _watching(spark, _FILE_LISTING, max_batch_bytes).format("binaryFile").load(folder)
+    of_parts = F.regexp_replace("path", "/part-[^/]*$", "")
+    file = F.coalesce(F.nullif(of_parts, F.lit(Storage(spark).absolute(folder))), "path")
+    return paths.select("path", file.alias("file"))
 
 
 def read_response_stream(
@@ -50,7 +54,8 @@ def completed_files(spark: SparkSession, batch: DataFrame) -> list[str]:
     """
     storage, completed = Storage(spark), []
     for file, parts in _parts_by_file(batch).items():
-        newest = max(storage.entries(file), key=lambda entry: (entry.modified_at, entry.name))
+        present = (entry for entry in storage.entries(file) if entry.name.endswith(".parquet"))
+        newest = max(present, key=lambda entry: (entry.modified_at, entry.name))
         if newest.path in parts:
             completed.append((newest.modified_at, file))
     return [file for _, file in sorted(completed)]
@@ -67,9 +72,8 @@ def _read(spark: SparkSession, files: list[list[str]]) -> DataFrame:
 
 def _parts_by_file(batch: DataFrame) -> dict[str, list[str]]:
     files = defaultdict(list)
-    for (path,) in batch.select("path").dropna().collect():
-        folder, _, name = path.rpartition("/")
-        files[folder if name.startswith("part-") else path].append(path)
+    for path, file in batch.select("path", "file").dropna().collect():
+        files[file].append(path)
     return files
 
 

@@ -112,7 +112,9 @@ class Warehouse:
 
     def attach(self, relation: Relation, columns: Columns, path: str) -> None:
         """Make Parquet files outside the warehouse readable by name."""
-        self._define(relation, table_definition(relation, columns, self.storage.absolute(path)))
+        location = self.storage.absolute(path)
+        self._catalog.check_owner(relation, [location])
+        self._define(relation, table_definition(relation, columns, location))
 
     def publish_view(
         self, view: Relation, columns: Iterable[str], source: Relation, query: Callable[[str], str]
@@ -287,16 +289,24 @@ def _writer(table: Table, rows: DataFrame, sizes: Sizes | None) -> DataFrameWrit
         split = [table.partitioning.column]
         rows = rows.withColumn(table.partitioning.column, F.expr(table.partitioning.expression))
     if table.cluster_by:
-        keys = split
-        if (salt := _salt(table, rows.sparkSession, sizes or {})) is not None:
-            rows, keys = rows.withColumn("_salt", salt), [*split, "_salt"]
-        # Unlike repartition, a rebalance further splits whatever is still too large for one task,
-        # such as a flood of equal rows.
-        rows = rows.hint("rebalance", *keys).drop("_salt")
+        rows = _gathered(table, rows, split, sizes or {})
         rows = rows.sortWithinPartitions(*split, *table.cluster_by)
     return rows.write.partitionBy(*split)
 
 
+def _gathered(table: Table, rows: DataFrame, split: list[str], sizes: Sizes) -> DataFrame:
+    """Bring the rows of each partition together, without leaving too much to one task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    salt = _salt(table, rows.sparkSession, sizes)
+    if salt is None and len(sizes) > cores:
+        # A rebalance would merge many small partitions into one task, which writes file after file.
+        return rows.repartition(cores, *split)
+    # A rebalance further splits whatever is still too large, such as a flood of equal rows.
+    if salt is None:
+        return rows.hint("rebalance", *split)
+    return rows.withColumn("_salt", salt).hint("rebalance", *split, "_salt").drop("_salt")
+
+
 def _salt(table: Table, spark: SparkSession, sizes: Sizes) -> Column | None:
     """Deal the rows of hot partitions into slices, about four per core; None if none is hot.
 

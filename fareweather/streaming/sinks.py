@@ -30,8 +30,8 @@ def accumulate(
     added: DataFrame,
     batch_id: int,
     **functions: str,
-) -> set:
-    """Combine a batch's totals per key with the stored ones; return the partitions rewritten.
+) -> DataFrame:
+    """Combine a batch's totals per key with the stored ones; return the rows that it changed.
 
     A column is summed unless ``functions`` names another aggregate for it. Each row notes the last
     batch that it includes, so a replayed batch is added only to the rows that still lack it.
@@ -50,7 +50,8 @@ def accumulate(
         both = extend(stored, is_stored="true").unionByName(extend(added, is_stored="false"))
         return both.groupBy(*keys).agg(*named(**totals))
 
-    return warehouse.merge(table, added, combine)
+    touched = warehouse.merge(table, added, combine)
+    return warehouse.stored_rows(table, touched).where(f"batch_id = {batch_id}")
 
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:

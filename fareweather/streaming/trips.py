@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareweather import schemas
-from fareweather.frames import distinct_values, extend, local_frame, named, union_all
+from fareweather.frames import distinct_values, extend, local_frame, materialize, named, union_all
 from fareweather.functions.clock import start_of_hour
 from fareweather.operators import marts
 from fareweather.operators.cleaning import clean_trips, filter_positive, raw_trips
@@ -74,9 +74,9 @@ def stream_daily_metrics(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         staged = stage_trips(filter_positive(arrived_trips(warehouse.spark, batch)))
-        years = accumulate(warehouse, state, ["pickup_date"], marts.daily_totals(staged), batch_id)
-        figures = marts.daily_figures(warehouse.stored_rows(state, years))
-        warehouse.replace_partitions(tables.DAILY_MART, marts.join_weather(figures, staged_weather))
+        totals = accumulate(warehouse, state, ["pickup_date"], marts.daily_totals(staged), batch_id)
+        rows = marts.join_weather(marts.daily_figures(totals), staged_weather)
+        warehouse.upsert(tables.DAILY_MART, materialize(rows), ["pickup_date"])
 
     return start(files, update, warehouse, tables.DAILY_MART, every)
 

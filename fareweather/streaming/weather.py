@@ -53,7 +53,7 @@ def stream_trip_weather_join(
     reading = f"struct({', '.join(READING_ORDER)}, precipitation, {is_bad_weather()} AS is_bad)"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        answers = batch.where("path IS NULL").drop("path")
+        answers = batch.where("path IS NULL").drop(*files.columns)
         set_aside(warehouse, invalid_responses(parse_responses(answers)))
         clean = clean_trips(arrived_trips(warehouse.spark, batch))
         readings = label_weather(flatten_weather_json(answers)).select(
@@ -65,9 +65,9 @@ def stream_trip_weather_join(
             .groupBy("pickup_date")
             .agg(*named(total_trips="sum(trips)", latest="max(reading)"))
         )
-        years = accumulate(warehouse, state, ["pickup_date"], added, batch_id, latest="max")
-        days = warehouse.stored_rows(state, years).where("total_trips > 0").select("*", "latest.*")
-        warehouse.replace_partitions(table, extend(days, is_bad_weather_day="is_bad"))
+        changed = accumulate(warehouse, state, ["pickup_date"], added, batch_id, latest="max")
+        days = changed.where("total_trips > 0").select("*", "latest.*")
+        warehouse.upsert(table, extend(days, is_bad_weather_day="is_bad"), ["pickup_date"])
 
     both = files.unionByName(responses.where(F.col("site") == site), allowMissingColumns=True)
     return start(both, update, warehouse, table, every)

@@ -173,6 +173,13 @@ def test_a_watching_stream_takes_files_of_other_types_in_small_batches(spark, wa
     assert warehouse.read(tables.RAW_TRIPS).count() == 8
 
 
+def test_parts_that_lie_loose_in_the_inbox_are_files_of_their_own(warehouse, trip_inbox, landed):
+    write_file(trip_inbox.path / "part-0.parquet", FILES[0])
+    write_file(trip_inbox.path / "part-1.parquet", FILES[1], NEWER_TRIP_FILE)
+    await_all(trips.ingest_new_files(warehouse, landed))
+    assert warehouse.read(tables.RAW_TRIPS).count() == 7
+
+
 def test_sending_a_file_twice_adds_no_distinct_trip(warehouse, trip_inbox, landed):
     for _ in range(2):
         trip_inbox.deliver([*FILES[0], trip(tpep_pickup_datetime=None)])
