@@ -1,5 +1,6 @@
 """The meter tariff behind each monthly file, recovered by Huber regression."""
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable
 from itertools import combinations_with_replacement
@@ -18,11 +19,15 @@ RATES = {"base_fare": "1D", "per_mile": "miles", "per_minute": "minutes"}
 # the minimum; 1 is that of reweighted least squares, which is slow but never raises the loss.
 _OUTLIER_CURVATURES = (0.0, *(0.25**power for power in range(8, -1, -1)))
 _STEP_TOLERANCE = 1e-10
-_LOSS_NOISE = 1e-13
+_LOSS_NOISE = 1e-11
 
 # The columns that hold the rates of each trial.
 _TRIALS = [[f"{rate}_{trial}" for rate in RATES] for trial in range(len(_OUTLIER_CURVATURES))]
 _TRIAL_COLUMNS = [column for trial in _TRIALS for column in trial]
+# The boldest and the safest step mostly win, so their derivatives are taken in the same pass.
+# They are preferred even if they miss this share of the best trial's gain.
+_LIKELY_WINNERS = (0, len(_TRIALS) - 1)
+_GAIN_TO_SPARE = 0.05
 
 
 def robust_fare_tariff(clean: DataFrame) -> DataFrame:
@@ -30,8 +35,8 @@ def robust_fare_tariff(clean: DataFrame) -> DataFrame:
 
     The rates minimise the Huber loss with a threshold of one dollar, so wrong fares and distances
     barely move them. The four columns needed are stored without a shuffle. Each pass over them
-    gives, for all months at once, the loss of several trial steps and its derivatives at the first.
-    If another trial wins, the next pass takes the derivatives there. About seven passes are needed.
+    gives, for all months at once, the loss of several trial steps and its derivatives at two. If
+    another trial wins, the next pass takes the derivatives there. About five passes are needed.
     """
     spark, best = clean.sparkSession, {}
     columns = named(miles="trip_distance", minutes=minutes("duration_seconds"), fare="fare_amount")
@@ -68,20 +73,23 @@ def _next_trials(
     """Bring ``best`` up to date, and give the rates to try for months that have not converged."""
     trials = {}
     for result in results:
-        month, good_enough = result.file_month, min(result.losses) * (1 + _LOSS_NOISE)
-        winner = next(trial for trial, loss in enumerate(result.losses) if loss <= good_enough)
+        month, lowest = result.file_month, min(result.losses) * (1 + _LOSS_NOISE)
+        gain = best[month].loss - lowest if month in best else math.inf
+        good_enough = lowest + _GAIN_TO_SPARE * max(gain, 0)
+        preferred = (*_LIKELY_WINNERS, *range(len(_TRIALS)))
+        winner = next(trial for trial in preferred if result.losses[trial] <= good_enough)
         rates = tried[month][winner]
-        if winner:
+        if winner not in _LIKELY_WINNERS:
             trials[month] = np.tile(rates, (len(_TRIALS), 1))
             continue
-        has_improved = month not in best or good_enough < best[month].loss
-        best[month], steps = _Fit(result.trips, rates, result.losses[0]), _steps(result)
-        if has_improved and np.abs(steps).max() > _STEP_TOLERANCE:
+        best[month] = _Fit(result.trips, rates, result.losses[winner])
+        steps = _steps(*result[f"derivatives_{winner}"])
+        if gain > 0 and np.abs(steps).max() > _STEP_TOLERANCE:
             trials[month] = rates + steps
     return trials
 
 
-def _steps(result: Row) -> np.ndarray:
+def _steps(descent: list[float], of_inliers: list[float], of_outliers: list[float]) -> np.ndarray:
     """Propose the steps to try next, from the boldest to the safest."""
 
     def symmetric(upper_triangle: list[float]) -> np.ndarray:
@@ -89,13 +97,13 @@ def _steps(result: Row) -> np.ndarray:
         matrix[np.triu_indices(len(RATES))] = upper_triangle
         return matrix + np.triu(matrix, 1).T
 
-    inliers, outliers = symmetric(result.inliers), symmetric(result.outliers)
+    inliers, outliers = symmetric(of_inliers), symmetric(of_outliers)
     curvatures = (inliers + share * outliers for share in _OUTLIER_CURVATURES)
-    return np.array([np.linalg.lstsq(own, result.descent, rcond=1e-13)[0] for own in curvatures])
+    return np.array([np.linalg.lstsq(own, descent, rcond=1e-13)[0] for own in curvatures])
 
 
 def _evaluate(points_with_trials: DataFrame) -> list[Row]:
-    """Sum, for each month, the loss of every trial and the derivatives at the first."""
+    """Sum, for each month, the loss of every trial and the derivatives at the likely ones."""
     residuals = {
         f"r{trial}": f"fare - ({' + '.join(map('{} * {}'.format, columns, RATES.values()))})"
         for trial, columns in enumerate(_TRIALS)
@@ -106,11 +114,12 @@ def _evaluate(points_with_trials: DataFrame) -> list[Row]:
     def sums(weight: str, terms: Iterable[str]) -> str:
         return f"array({', '.join(f'sum({weight} * {term})' for term in terms)})"
 
-    totals = named(
-        trips="count(*)",
-        losses=sums("1D", losses),
-        descent=sums("least(greatest(r0, -1), 1)", RATES.values()),
-        inliers=sums("if(abs(r0) <= 1, 1D, 0D)", pairs),
-        outliers=sums("if(abs(r0) <= 1, 0D, 1 / abs(r0))", pairs),
-    )
+    def derivatives(r: str) -> str:
+        descent = sums(f"least(greatest({r}, -1), 1)", RATES.values())
+        inliers = sums(f"if(abs({r}) <= 1, 1D, 0D)", pairs)
+        outliers = sums(f"if(abs({r}) <= 1, 0D, 1 / abs({r}))", pairs)
+        return f"array({descent}, {inliers}, {outliers})"
+
+    slopes = {f"derivatives_{trial}": derivatives(f"r{trial}") for trial in _LIKELY_WINNERS}
+    totals = named(trips="count(*)", losses=sums("1D", losses), **slopes)
     return extend(points_with_trials, **residuals).groupBy("file_month").agg(*totals).collect()
