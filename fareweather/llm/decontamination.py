@@ -33,7 +33,7 @@ from fareweather.llm.texts import (
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 PART_BYTES = 4 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 _OVERLAPS = (
     "doc_id long, text_hash long, n_words long, "

@@ -26,7 +26,7 @@ _SPAN_TYPE = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
 )
 _FOUND = "doc_id long, spans array<struct<kind string, start long, end long, disguised boolean>>"
-_SCANNING_BYTES = 8 << 20
+_SCANNING_BYTES = 2 << 20
 
 
 class Span(NamedTuple):

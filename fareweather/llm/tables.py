@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareweather.session import new_work_folder
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder of parts, from any store that Spark can read."""
+    """Read ``<name>.parquet``, a file or a folder of parts, from any store that Spark can read.
+
+    Its rows are long, so unless the session sets a size of its own, Python tasks from now on get
+    batches of ``ARROW_BATCH_BYTES``. That affects only their memory.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

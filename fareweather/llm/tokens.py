@@ -19,10 +19,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHED_BYTES = 100 << 20
-_CACHE_ENTRY_BYTES = 130
+_MAX_CACHED_BYTES = 16 << 20
 _WORDS_PER_CALL = 256
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _CLOSING_SIGNS = '!"#$%&)*,.:;?]'
 _PROBE = f"It's  one,\ttwo\n\nTHREE: 12.5% (déjà)\r\n{_LATIN_LETTERS}{_CLOSING_SIGNS}\x0b\x0c. "
@@ -92,8 +91,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {"": b""}
-        self._known_bytes = 0
+        self._letters, self._rests = _Cache(), _Cache()
         word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._by_word = bool(word_end)
         if self._by_word:
@@ -112,24 +110,14 @@ class Encoder:
         numbered = words.strings().dictionary_encode()
         letters, rests = _split_plain_words(numbered.dictionary)
         by_word = pc.binary_join_element_wise(
-            self._cached(letters, self._encode_letters), self._cached(rests, self._encode_each), b""
+            self._letters.look_up(letters, self._encode_letters),
+            self._rests.look_up(rests, self._encode_each),
+            b"",
         )
         _, offsets, data = by_word.cast(pa.large_binary()).take(numbered.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.bounds].tolist()
         return [data[start:end].to_pybytes() for start, end in pairwise(bounds)]
 
-    def _cached(self, parts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
-        """Look up the ids of each part, and encode those that are new."""
-        if self._known_bytes > _MAX_CACHED_BYTES:
-            self._known, self._known_bytes = {"": b""}, 0
-        numbered = parts.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [part for part in distinct if part not in self._known]
-        encoded = encode(new)
-        self._known.update(zip(new, encoded, strict=True))
-        self._known_bytes += 2 * sum(map(len, encoded)) + _CACHE_ENTRY_BYTES * len(new)
-        return pa.array(list(map(self._known.get, distinct)), pa.binary()).take(numbered.indices)
-
     def _encode_letters(self, words: list[str]) -> list[bytes]:
         """Encode lower-case words many to a call, and part their ids at the marked ends."""
         calls = range(0, len(words), _WORDS_PER_CALL)
@@ -143,6 +131,27 @@ class Encoder:
         return [_ids(self._tokenizer, text) for text in texts]
 
 
+class _Cache:
+    """The ids of the words seen lately, as two compact arrays of bounded size."""
+
+    def __init__(self) -> None:
+        self._clear()
+
+    def look_up(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """Return the ids of each word, and encode only those that are new."""
+        if self._words.nbytes + self._ids.nbytes > _MAX_CACHED_BYTES:
+            self._clear()
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = numbered.dictionary
+        new = self._words[known:].to_numpy(zero_copy_only=False).tolist()
+        self._ids = pa.concat_arrays([self._ids, pa.array(encode(new), pa.binary())])
+        return self._ids.take(numbered.indices[known:])
+
+    def _clear(self) -> None:
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> bytes:
     (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
     return np.array(encoding.ids, ID_TYPE).tobytes()
