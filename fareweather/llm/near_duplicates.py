@@ -98,30 +98,34 @@ def _classes(
     candidates = texts.join(broadcast_if_small(members.select("doc_id"), size), "doc_id", "semi")
 
     with temporary_table(candidates.distinct().mapInArrow(minhash.describe, _SETS)) as sets:
-
-        def links(tiles: DataFrame) -> DataFrame:
-            filled = tiles.join(sets.where("length(shingles) > 0"), "doc_id")
-            return filled.groupBy("hub", "low", "high").applyInArrow(
-                lambda key, tile: minhash.link_tile(tile, across_blocks=key[1] != key[2]),
-                "node long, parent long",
-            )
-
-        stars = connected_components(copies.union(links(_tiles_within_blocks(members))))
+        within = _links(_tiles_within_blocks(members), sets, minhash)
+        stars = connected_components(copies.union(within))
         if not in_split:
             return stars
-        undecided = _may_link(members.where("blocks > 1"), sets, minhash)
-        further = materialize(links(_tiles_across_blocks(undecided, stars, limit)))
+        split = members.where("blocks > 1")
+        own_sets = sets.join(broadcast_if_small(split.select("doc_id"), in_split), "doc_id", "semi")
+        across = _tiles_across_blocks(_may_link(split, own_sets, minhash), stars, limit)
+        further = materialize(_links(across, own_sets, minhash))
     return stars if further.isEmpty() else connected_components(stars.union(further))
 
 
+def _links(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """Bring each tile its members' sets, and return the forests of all tiles."""
+    filled = tiles.join(sets.where("length(shingles) > 0"), "doc_id")
+    return filled.groupBy("hub", "low", "high").applyInArrow(
+        lambda key, tile: minhash.link_tile(tile, across_blocks=key[1] != key[2]),
+        "node long, parent long",
+    )
+
+
 def _may_link(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Keep the members that share enough shingles with all the others taken together."""
-    own = extend(sets.join(members, "doc_id", "semi"), owner="xxhash64(doc_id, shingles)")
+    """Keep the members whose ``sets`` share enough shingles with all the others taken together."""
+    own = extend(sets, owner="xxhash64(doc_id, shingles)", size="bigint(length(shingles) / 8)")
     owners = own.select("owner", "shingles").mapInArrow(shingle_owners, "shingle long, owner long")
     sole = owners.groupBy("shingle").agg(*named(owner="if(count(*) = 1, max(owner), NULL)"))
-    counted = own.join(sole.groupBy("owner").count(), "owner", "left")
-    size, share = "bigint(length(shingles) / 8)", minhash.exact_threshold
-    enough = f"({size} - coalesce(count, 0)) * {share.denominator} >= {size} * {share.numerator}"
+    counted = own.drop("signature", "shingles").join(sole.groupBy("owner").count(), "owner", "left")
+    share = minhash.exact_threshold
+    enough = f"(size - coalesce(count, 0)) * {share.denominator} >= size * {share.numerator}"
     return members.join(materialize(counted.where(enough).select("doc_id")), "doc_id", "semi")
 
 
