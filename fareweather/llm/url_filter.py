@@ -36,8 +36,9 @@ class Propagation:
     """How reputation spreads, and when it blocks.
 
     A seed starts with 1, and each step hands ``damping`` of what a host received on to its
-    neighbours in equal shares. Steps end once less than ``tolerance`` of the seeds' total is still
-    moving. A host is blocked if its distrust reaches ``threshold`` and exceeds its trust.
+    neighbours in equal shares. Steps end once all that still moves adds up to ``tolerance`` or
+    less. No host then lacks more than tolerance * damping / (1 - damping), however many seeds there
+    are. A host is blocked if its distrust reaches ``threshold`` and exceeds its trust.
     """
 
     damping: float = 0.85
@@ -121,12 +122,12 @@ def _visits(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> Dat
     """Return (host, mass) rows that sum to personalised PageRank, up to a constant factor.
 
     Each step moves only the mass of the step before, and is checkpointed. Mass that reaches a host
-    without links ends there.
+    without links ends there. The number of steps grows with the logarithm of the seeds at most.
     """
     shares = materialize(with_group_totals(links, ["source"], "target", degree="count(*)"))
     steps = [seeds.select("host", F.lit(1.0).alias("mass"))]
-    size = moving = total = steps[0].count()
-    while moving > propagation.tolerance * total:
+    size = moving = steps[0].count()
+    while moving > propagation.tolerance:
         arrived = steps[-1].withColumnRenamed("host", "source")
         handed_on = look_up(shares, arrived, size, "source", "target", "inner")
         received = F.expr(f"sum({propagation.damping}D * mass / degree) AS mass")

@@ -66,6 +66,13 @@ def test_linking_to_blocked_hosts_blocks_and_being_linked_does_not(
     assert_same_rows(found.select("host", "verdict"), expected)
 
 
+def test_unrelated_seeds_do_not_cut_propagation_short(spark):
+    links = frame(spark, [("feeder", "farm"), ("farm", "0")], "source string, target string")
+    seeds = frame(spark, [(str(n), BLOCK) for n in range(5000)], "host string, verdict string")
+    found = host_reputation(links, seeds).where("host IN ('farm', 'feeder')")
+    assert_same_rows(found, [("farm", 0.0, 0.85, True), ("feeder", 0.0, 0.7225, True)])
+
+
 def test_reputation_is_personalised_page_rank_in_both_directions(spark):
     chance, size = random.Random(1), 25
     links = {tuple(chance.sample(range(size), 2)) for _ in range(50)}
