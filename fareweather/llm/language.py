@@ -34,6 +34,10 @@ GRAM_BYTES = (3, 5)
 # Texts quote other languages. A language holds an n-gram only if it uses it at least this often,
 # relative to the language that uses it most.
 MIN_RELATIVE_RATE = 0.05
+# With this many cells for each n-gram, a filter claims under 5% of those that it does not hold.
+CELLS_PER_GRAM = 8
+MIN_CELL_BITS = 22
+MAX_TABLE_BYTES = 128 << 20
 # The odd factors of the filters' multiply-shift hash functions.
 _FACTORS = mix(np.arange(1, 3, dtype=np.uint64)) | np.uint64(1)
 
@@ -69,9 +73,19 @@ class LanguageFilters:
         return masks_seen[0].sum(axis=1), hits
 
 
-def fit_language_filters(docs: DataFrame, cell_bits: int = 22) -> LanguageFilters:
+def cell_bits_for(grams: int, lanes: int) -> int:
+    """Return the address bits of filters for so many n-grams, within ``MAX_TABLE_BYTES``."""
+    wanted = max((grams * CELLS_PER_GRAM - 1).bit_length(), MIN_CELL_BITS)
+    return min(wanted, (MAX_TABLE_BYTES // lanes).bit_length() - 1)
+
+
+def fit_language_filters(docs: DataFrame, cell_bits: int | None = None) -> LanguageFilters:
     """Build the filters, of ``2 ** cell_bits`` cells each, from all rows of (text, lang).
 
+    By default they grow with the counted n-grams of the richest language, so that a large corpus
+    does not fill them up. Once the table has ``MAX_TABLE_BYTES``, every n-gram is still entered,
+    and only the false positives that scoring corrects for become more.
+
     Rows with a null in either column teach nothing, and repeated rows count again. Without any
     rows the filters know no language. More than ``MAX_LANGUAGES`` raise a ValueError; with that,
     the table's size is bounded whatever the size of the corpus.
@@ -79,12 +93,16 @@ def fit_language_filters(docs: DataFrame, cell_bits: int = 22) -> LanguageFilter
     known = docs.select(named(lang="string(lang)", text="string(text)")).dropna()
     counted = known.mapInArrow(_count_grams, "lang string, gram long, n long")
     with temporary_table(counted.groupBy("lang", "gram").agg(*named(n="sum(n)"))) as counts:
-        totals = sorted(counts.groupBy("lang").sum("n").take(MAX_LANGUAGES + 1))
+        sizes = counts.groupBy("lang").agg(*named(total="sum(n)", grams="count(*)"))
+        totals = sorted(sizes.take(MAX_LANGUAGES + 1))
         if len(totals) > MAX_LANGUAGES:
             raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")
+        lanes = max(len(totals) + 7, 8) // 8
+        if cell_bits is None:
+            cell_bits = cell_bits_for(max((own.grams for own in totals), default=0), lanes)
         languages = local_frame(
             docs.sparkSession,
-            [(lang, total, number) for number, (lang, total) in enumerate(totals)],
+            [(own.lang, own.total, number) for number, own in enumerate(totals)],
             {"lang": "string", "total": "bigint", "number": "bigint"},
         )
         rated = extend(
@@ -94,9 +112,9 @@ def fit_language_filters(docs: DataFrame, cell_bits: int = 22) -> LanguageFilter
         held = rated.where(f"relative >= {MIN_RELATIVE_RATE}").select("gram", "number")
         bits = held.mapInArrow(partial(_table_bits, cell_bits), "word long, bits long")
         words = bits.groupBy("word").agg(*named(bits="bit_or(bits)")).toArrow()
-    cells = np.zeros((max(len(totals) + 7, 8) // 8, 1 << cell_bits), np.uint8)
+    cells = np.zeros((lanes, 1 << cell_bits), np.uint8)
     cells.reshape(-1).view("<i8")[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return LanguageFilters(tuple(lang for lang, _ in totals), cells)
+    return LanguageFilters(tuple(own.lang for own in totals), cells)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

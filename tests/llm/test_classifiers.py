@@ -9,13 +9,18 @@ import pytest
 
 from fareweather.llm import queries
 from fareweather.llm.additive_model import Boosting, fit_additive_model
-from fareweather.llm.language import fit_language_filters, identify_languages
+from fareweather.llm.language import (
+    MAX_TABLE_BYTES,
+    cell_bits_for,
+    fit_language_filters,
+    identify_languages,
+)
 from fareweather.llm.quality import fit_quality_model, score_quality
 from fareweather.llm.text_features import FEATURES, text_features
 from fareweather.llm.toxicity import fit_toxicity_model, score_toxicity
 from fareweather.llm.training import labelled_sample, training_rows
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, frame, table_rows, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, frame, random_words, table_rows, with_clashes
 
 LABELS = "doc_id long, quality int, toxic int"
 SCORERS = [(fit_quality_model, score_quality), (fit_toxicity_model, score_toxicity)]
@@ -64,6 +69,19 @@ def test_the_labelled_sample_is_bounded_and_independent_of_partitioning(spark):
     assert_same_rows(again, sample)
 
 
+@pytest.mark.parametrize("words", [10, 20_000])
+def test_filters_grow_with_the_corpus_and_keep_false_positives_rare(spark, monkeypatch, words):
+    monkeypatch.setattr("fareweather.llm.language.MIN_CELL_BITS", 8)
+    known = [("xx", " ".join(random_words(words, 1)))]
+    filters = fit_language_filters(frame(spark, known, "lang string, text string"))
+    assert 0.01 < filters.false_positive_rates()[0] < 0.05
+
+
+@pytest.mark.parametrize("lanes", [1, 3, 32])
+def test_the_filter_table_is_bounded_for_any_corpus(lanes):
+    assert MAX_TABLE_BYTES / 2 < lanes << cell_bits_for(10**12, lanes) <= MAX_TABLE_BYTES
+
+
 def test_many_languages_in_crowded_filters(spark):
     """The language with the most n-grams would win most texts if its false positives counted."""
     chance = random.Random(3)
