@@ -18,7 +18,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.frames import broadcast_if_small, extend, materialize, named, union_all
+from fareweather.frames import (
+    broadcast_if_small,
+    extend,
+    join_null_safe,
+    materialize,
+    named,
+    union_all,
+)
 from fareweather.llm.suffix_array import END, STOP, SuffixArray
 from fareweather.llm.texts import (
     ALPHANUMERIC_WORDS,
@@ -41,6 +48,9 @@ _OVERLAPS = (
 )
 _MATCHES = "item_id string, item_start long, length long, doc_id long, doc_start long"
 
+# Joins find a row by its id as well as its text, so the copies of a text spread over all tasks.
+_ROW_KEY = ["doc_id", "text_hash"]
+
 # The words in at least one of the spans, which may overlap.
 _COVERED = """aggregate(
     spans, named_struct('words', 0L, 'reach', 0L),
@@ -93,9 +103,10 @@ def benchmark_overlap(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
     """Keep the rows, with all their columns, that ``benchmark_overlap`` does not flag."""
     flagged = benchmark_overlap(docs, benchmark, **rule).where("contaminated")
-    hashes = materialize(flagged.select("text_hash").distinct())
-    is_flagged = F.xxhash64(docs["text"]) == hashes["text_hash"]
-    return docs.join(broadcast_if_small(hashes, hashes.count()), is_flagged, "anti")
+    keys = materialize(flagged.select(_ROW_KEY).distinct())
+    same_id = docs["doc_id"].cast("bigint").eqNullSafe(keys["doc_id"])
+    same_text = F.xxhash64(docs["text"]) == keys["text_hash"]
+    return docs.join(broadcast_if_small(keys, keys.count()), same_id & same_text, "anti")
 
 
 def longest_matches(
@@ -110,10 +121,9 @@ def longest_matches(
     found = []
     for part in _parts(benchmark, part_bytes):
         matches = texts.mapInArrow(partial(_find_longest, part), _MATCHES)
-        best = F.expr("max(struct(length, doc_id, doc_start)) AS best")
-        found.append(materialize(matches.groupBy("item_id", "item_start").agg(best)))
+        found.append(materialize(_longest_of_each_suffix(matches)))
         part.destroy()
-    return union_all(found).select("item_id", "item_start", "best.*")
+    return _longest_of_each_suffix(union_all(found))
 
 
 class _Items:
@@ -145,21 +155,29 @@ class _Shard:
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[Broadcast]:
-    """Broadcast the items in one or more parts of about ``part_bytes``, one part at a time."""
+    """Broadcast the items in one or more parts of about ``part_bytes``, one part at a time.
+
+    Whole rows are hashed, so neither a much-used id nor a much-copied text swells a part.
+    """
     items = benchmark.select(named(item_id="string(item_id)", text="coalesce(string(text), '')"))
     size = items.selectExpr("sum(octet_length(text) + 8)").first()[0] or 1
     count = math.ceil(size / part_bytes)
     for number in range(count):
-        own = items.where(f"pmod(xxhash64(coalesce(item_id, text)), {count}) = {number}")
+        own = items.where(f"pmod(xxhash64(item_id, text), {count}) = {number}")
         yield items.sparkSession.sparkContext.broadcast(own.distinct().toArrow())
 
 
+def _longest_of_each_suffix(matches: DataFrame) -> DataFrame:
+    best = F.expr("max(struct(length, doc_id, doc_start)) AS best")
+    suffix = ["item_id", "item_start"]
+    return matches.groupBy(suffix).agg(best).select(*suffix, "best.*")
+
+
 def _with_further_hits(found: DataFrame, further: DataFrame) -> DataFrame:
-    hits = further.where("size(spans) > 0").dropDuplicates(["text_hash"])
-    hits = hits.select("text_hash", *named(more_spans="spans", more_ids="item_ids"))
-    return found.join(hits, "text_hash", "left").select(
-        "doc_id",
-        "text_hash",
+    hits = further.where("size(spans) > 0").dropDuplicates(_ROW_KEY)
+    hits = hits.select(*_ROW_KEY, *named(more_spans="spans", more_ids="item_ids"))
+    return join_null_safe(found, hits, _ROW_KEY, "left").select(
+        *_ROW_KEY,
         "n_words",
         *named(
             spans="concat(spans, coalesce(more_spans, array()))",

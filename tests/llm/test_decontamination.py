@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fareweather.llm import queries
 from fareweather.llm.decontamination import benchmark_overlap, drop_contaminated, longest_matches
 from fareweather.llm.suffix_array import END, STOP, SuffixArray
+from fareweather.session import session_settings
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -95,6 +97,23 @@ def test_longest_matches_say_where(spark):
     assert_same_rows(found, [("9", 0, 2, 1, 1), ("9", 1, 2, 2, 2), ("9", 2, 1, 2, 3)])
 
 
+def test_an_item_id_in_several_parts_has_one_longest_match_per_suffix(spark):
+    items = [(9, f"a {word}") for word in random_words(8, 1)] + [(9, "a b")]
+    found = longest_matches(documents(spark, [(1, "x a b")]), benchmark(spark, items), 50)
+    assert_same_rows(found, [("9", 0, 2, 1, 1), ("9", 1, 1, 1, 2)])
+
+
+def test_copies_of_a_text_spread_over_the_tasks_when_nothing_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("fareweather.frames.MAX_BROADCAST_ROWS", 0)
+    texts = [(n, "a clean text" if n % 5 else "a leaked text") for n in range(500)]
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, shuffled):
+        kept = drop_contaminated(documents(spark, texts), benchmark(spark, [(1, "leaked")]))
+        shares = np.bincount([task for (task,) in kept.select(F.spark_partition_id()).collect()])
+    assert shares.sum() == 400
+    assert shares.max() < 200
+
+
 def test_odd_rows(spark):
     items = [(1, "so on and"), (1, "so on and"), (2, None), (None, "same row")]
     found = benchmark_overlap(documents(spark, ODD_TEXTS), benchmark(spark, items))
