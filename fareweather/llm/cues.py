@@ -6,7 +6,7 @@ strength as its probability. One insult is therefore not diluted by a long docum
 have harmless uses get a low strength, and count for more if they are many or dense in a text.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -61,14 +61,14 @@ class Vocabulary:
         rows, numbers = np.hstack(found)
         return rows, numbers
 
-    def cue_counts(self, toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Count the texts, and the ``toxic`` ones, that hold each possible cue."""
+    def cue_counts(self, toxic: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Count by weight the texts, and the ``toxic`` ones, that hold each possible cue."""
         for size in (0, *STEM_BYTES):
             forms, has_form = self._forms(size)
             cues = forms.dictionary_encode()
             rows, held = self._distinct_pairs(has_form, cues.indices.to_numpy())
-            counts = np.bincount(held, minlength=len(cues.dictionary))
-            hits = np.bincount(held[toxic[rows]], minlength=len(counts))
+            counts = np.bincount(held, weights[rows], len(cues.dictionary)).astype(float)
+            hits = np.bincount(held, (weights * toxic)[rows], len(counts)).astype(float)
             found = pa.record_batch({"cue": cues.dictionary, "n": counts, "toxic": hits})
             yield found.filter(counts > 0)
 
@@ -84,38 +84,48 @@ class Vocabulary:
 
 
 class Sample(NamedTuple):
-    """The occurrences in labelled texts. Near copies of a text mostly share their ``family``."""
+    """The occurrences in labelled texts.
+
+    Near copies with one label share a total ``weight`` of 1. Looser variants of a text keep their
+    own weights, but many of them still have the same ``least_shingle``.
+    """
 
     rows: np.ndarray
     causes: np.ndarray
     toxic: np.ndarray
-    family: np.ndarray
+    weight: np.ndarray
+    least_shingle: np.ndarray
 
 
-def choose_cues(candidates: Sequence[bytes], sample: Sample) -> tuple[bytes, ...]:
-    """Go through the candidates, best first, and leave out those that only ride along.
+def choose_cues(batches: Iterable[tuple[Sequence[bytes], Sample]]) -> tuple[bytes, ...]:
+    """Go through all candidates, best first, and leave out those that only ride along.
 
+    Each batch has some candidates and their occurrences in the same texts, in the same order.
     A cue stays if it explains the labels better than the cues before it do. Insults come in
     company, so a precise cue also stays without that. It must then be no other form of a chosen
-    cue, and must not owe its texts to the near copies of one toxic text.
+    cue, and must not owe its texts to the variants of one toxic text.
     """
-    chosen, harmless = [], np.full(len(sample.toxic), 0.98)
-    ends = np.bincount(sample.causes, minlength=len(candidates)).cumsum()
-    for cue, rows in zip(candidates, np.split(sample.rows[sample.causes.argsort()], ends)):
-        holders, times = np.unique(rows, return_counts=True)
-        toxic = sample.toxic[holders]
-        trials = harmless[holders] * (1 - _TRIAL_STRENGTHS[:, None]) ** times
-        gains = np.log((1 - trials) / (1 - harmless[holders]))[:, toxic].sum(axis=1)
-        gains += times[~toxic].sum() * np.log1p(-_TRIAL_STRENGTHS)
-        families = np.unique(sample.family[holders[toxic]])
-        stands_alone = (
-            toxic.sum() >= max(0.85 * len(holders), 0.01 * sample.toxic.sum())
-            and len(families) >= 0.75 * toxic.sum()
-            and not any(cue.startswith(other) or other.startswith(cue) for other in chosen)
-        )
-        if stands_alone or gains.max() >= _MIN_GAIN + _MIN_GAIN_PER_TEXT * toxic.sum():
-            chosen.append(cue)
-            harmless[holders] = trials[gains.argmax()]
+    chosen, harmless = [], None
+    for candidates, sample in batches:
+        if harmless is None:
+            harmless = np.full(len(sample.toxic), 0.98)
+        all_hits = sample.weight[sample.toxic].sum()
+        ends = np.bincount(sample.causes, minlength=len(candidates)).cumsum()
+        for cue, rows in zip(candidates, np.split(sample.rows[sample.causes.argsort()], ends)):
+            holders, times = np.unique(rows, return_counts=True)
+            toxic, weight = sample.toxic[holders], sample.weight[holders]
+            hits = weight[toxic].sum()
+            trials = harmless[holders] * (1 - _TRIAL_STRENGTHS[:, None]) ** times
+            gains = (weight * np.log((1 - trials) / (1 - harmless[holders])))[:, toxic].sum(axis=1)
+            gains += (weight * times)[~toxic].sum() * np.log1p(-_TRIAL_STRENGTHS)
+            stands_alone = (
+                hits >= max(0.85 * weight.sum(), 0.01 * all_hits)
+                and len(np.unique(sample.least_shingle[holders[toxic]])) >= 0.75 * hits
+                and not any(cue.startswith(other) or other.startswith(cue) for other in chosen)
+            )
+            if stands_alone or gains.max() >= _MIN_GAIN + _MIN_GAIN_PER_TEXT * hits:
+                chosen.append(cue)
+                harmless[holders] = trials[gains.argmax()]
     return tuple(chosen)
 
 
@@ -124,14 +134,15 @@ def fit_noisy_or(count: int, sample: Sample) -> tuple[np.ndarray, float]:
 
     Strengths are fitted by expectation maximisation, each drawn towards the cue's own precision.
     """
-    rows, cues, toxic, _ = sample
+    rows, cues, toxic, weight, _ = sample
     count += len(CONCENTRATIONS)
+    hits = weight * toxic
     without_cue = np.bincount(rows, minlength=len(toxic)) == 0
-    leak = float((toxic[without_cue].sum() + 0.5) / (without_cue.sum() + 1))
-    trials = np.bincount(cues, minlength=count)
-    strengths = precision = (np.bincount(cues, toxic[rows], count) + 0.5) / (trials + 1)
+    leak = float((hits[without_cue].sum() + 0.5) / (weight[without_cue].sum() + 1))
+    trials = np.bincount(cues, weight[rows], count)
+    strengths = precision = (np.bincount(cues, hits[rows], count) + 0.5) / (trials + 1)
     for _ in range(_EM_STEPS):
-        blame = toxic / noisy_or(rows, strengths[cues], leak, len(toxic))
+        blame = hits / noisy_or(rows, strengths[cues], leak, len(toxic))
         strengths = (strengths * np.bincount(cues, blame[rows], count) + precision) / (trials + 1)
     return strengths, leak
 

@@ -125,6 +125,21 @@ class MinHash:
                 }
             )
 
+    def families(self, signatures: np.ndarray) -> np.ndarray:
+        """Give each row of a bounded sample the first row of its family of near copies.
+
+        In each band, a row joins the first row of its bucket if their signatures agree.
+        """
+        roots, agreement = np.arange(len(signatures)), self.least_agreement()
+        for band in np.split(signatures, self.bands, axis=1):
+            _, firsts, buckets = np.unique(band, axis=0, return_index=True, return_inverse=True)
+            hubs = firsts[buckets.ravel()]
+            rows = np.flatnonzero(roots != roots[hubs])
+            for row in rows[(signatures[rows] == signatures[hubs[rows]]).sum(axis=1) >= agreement]:
+                low, high = sorted(roots[[row, hubs[row]]])
+                roots[roots == high] = low
+        return roots
+
     def link_tile(self, tile: pa.Table, across_blocks: bool) -> pa.Table:
         """Join the nodes of a tile that have similar texts, and return them as stars.
 

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.frames import extend, named, temporary_table
+from fareweather.frames import broadcast_if_small, extend, local_frame, named, temporary_table
 from fareweather.llm.cues import Sample, Vocabulary, choose_cues, fit_noisy_or, noisy_or
 from fareweather.llm.minhash import MinHash
 from fareweather.llm.noisy_channel import (
@@ -27,7 +27,7 @@ from fareweather.llm.texts import list_array, text_blocks
 from fareweather.llm.training import labelled_sample
 
 MAX_TRAINING_ROWS = 20_000
-MAX_CANDIDATE_CUES = 4096
+CUES_PER_BATCH = 4096
 THRESHOLD = 0.7
 
 # Whoever disguises a word mostly means an offensive one. In the decoder's language model, the cues
@@ -56,21 +56,27 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_cues: int = MAX_CANDIDATE_CUES,
+    cues_per_batch: int = CUES_PER_BATCH,
 ) -> ToxicityModel:
     """Learn the character model from all texts, and the cues from (doc_id, toxic).
 
-    The cues come from at most ``max_rows`` labelled documents. Spark counts and ranks all their
-    words and stems, and only which of the best ``max_cues`` each document holds is collected.
+    The cues come from at most ``max_rows`` labelled documents, among which a family of near copies
+    counts once per label. Spark counts and ranks all their words and stems, and every one with
+    enough evidence is tried. ``cues_per_batch`` bounds how many have their occurrences collected
+    at a time, and has no effect on the result.
     Null labels teach nothing. Without labels every text scores 0.5.
     """
+    if cues_per_batch < 1:
+        raise ValueError("A batch must hold at least one cue")
     grams = corpus_character_grams(docs)
     plain = docs.sparkSession.sparkContext.broadcast(character_model(grams))
     sample = labelled_sample(docs, labels, "toxic", max_rows)
     with temporary_table(sample.mapInArrow(partial(_restore, plain), sample.schema)) as restored:
-        candidates = _candidate_cues(restored, max_cues)
-        kept = choose_cues(candidates, _occurrences(restored, candidates))
-        strengths, leak = fit_noisy_or(len(kept), _occurrences(restored, kept))
+        weighted = _with_weights(restored)
+        with temporary_table(_cue_totals(weighted)) as counts:
+            batches = _candidate_cues(counts, cues_per_batch)
+            kept = choose_cues((cues, _occurrences(weighted, cues)) for cues in batches)
+        strengths, leak = fit_noisy_or(len(kept), _occurrences(weighted, kept))
     plain.destroy()
     return ToxicityModel(character_model(_favour(grams, kept)), kept, strengths, leak)
 
@@ -125,41 +131,71 @@ def _restore(surprise: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield block.set_column(block.schema.get_field_index("text"), "text", restored)
 
 
+def _with_weights(restored: DataFrame) -> DataFrame:
+    """Share a ``weight`` of 1 among the near copies in the bounded sample that have one label."""
+    minhash = MinHash()
+    columns = "doc_id long, label int, signature binary"
+    signed = restored.mapInArrow(partial(_sign, minhash), columns).toArrow().sort_by("doc_id")
+    signatures = np.frombuffer(b"".join(signed["signature"].to_pylist()), np.uint8)
+    groups = 2 * minhash.families(signatures.reshape(-1, minhash.hashes))
+    groups += signed["label"].to_numpy()
+    rows = zip(signed["doc_id"].to_pylist(), (1 / np.bincount(groups)[groups]).tolist())
+    weights = local_frame(restored.sparkSession, rows, {"doc_id": "bigint", "weight": "double"})
+    return restored.join(broadcast_if_small(weights, len(signed)), "doc_id")
+
+
+def _sign(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        low_bytes = minhash.signatures(minhash.shingle_sets(block["text"])).astype(np.uint8)
+        signatures = pa.array([own.tobytes() for own in low_bytes])
+        yield block.select(["doc_id", "label"]).append_column("signature", signatures)
+
+
+def _cue_totals(weighted: DataFrame) -> DataFrame:
+    """Return (cue, n, toxic) for the words and stems that more than one family holds."""
+    counted = weighted.mapInArrow(_count_cues, "cue binary, n double, toxic double")
+    # Rounded, so that the order of summation cannot tip a tie.
+    totals = named(n="round(sum(n), 6)", toxic="round(sum(toxic), 6)")
+    return counted.groupBy("cue").agg(*totals).where("n > 1")
+
+
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, size=_COUNTING_BYTES):
-        yield from Vocabulary(block["text"]).cue_counts(block["label"].to_numpy() == 1)
+        toxic, weights = block["label"].to_numpy() == 1, block["weight"].to_numpy()
+        yield from Vocabulary(block["text"]).cue_counts(toxic, weights)
 
 
-def _candidate_cues(restored: DataFrame, max_cues: int) -> tuple[bytes, ...]:
-    """Return the cues that go with toxic documents beyond chance, the most telling first.
+def _candidate_cues(counts: DataFrame, batch_size: int) -> Iterator[tuple[bytes, ...]]:
+    """Give in batches all cues that go with toxic documents beyond chance, the most telling first.
 
     Evidence is the log likelihood ratio against the rate of all cues. With so many tried, chance
     alone reaches about the logarithm of their number.
     """
-    counted = restored.mapInArrow(_count_cues, "cue binary, n long, toxic long")
-    totals = counted.groupBy("cue").agg(*named(n="sum(n)", toxic="sum(toxic)")).where("n > 1")
-    with temporary_table(totals) as counts:
-        tried, rate = counts.selectExpr("count(*)", "(sum(toxic) + 5e-1) / (sum(n) + 1)").first()
-        if not tried:
-            return ()
-        evidence = (
-            f"toxic * ln(toxic / n / {rate}D)"
-            f" + (n - toxic) * ln(greatest(n - toxic, 1) / n / {1 - rate}D)"
-        )
-        rated = extend(counts.where(f"toxic > n * {max(rate, 0.3)}D"), evidence=evidence)
-        best = rated.where(f"evidence > ln({tried})").orderBy(
-            F.desc("evidence"), F.length("cue").desc(), "cue"
-        )
-        return tuple(bytes(row.cue) for row in best.take(max_cues))
-
-
-def _occurrences(restored: DataFrame, cues: tuple[bytes, ...]) -> Sample:
-    """Collect where the cues occur in the bounded sample."""
-    columns = "label int, cues array<int>, family long"
-    marked = restored.mapInArrow(partial(_mark_cues, cues), columns)
-    labels, held, families = (column.combine_chunks() for column in marked.toArrow().columns)
+    overall = "round((sum(toxic) + 5e-1) / (sum(n) + 1), 12)"
+    tried, rate = counts.selectExpr("count(*)", overall).first()
+    if not tried:
+        return
+    evidence = (
+        f"toxic * ln(toxic / n / {rate}D)"
+        f" + if(toxic < n, (n - toxic) * ln((n - toxic) / n / {1 - rate}D), 0)"
+    )
+    rated = extend(counts.where(f"toxic > n * {max(rate, 0.3)}D"), evidence=evidence)
+    left = ranked = rated.where(f"evidence > ln({tried})").select(
+        *named(weakness="-evidence", shortness="-length(cue)"), "cue"
+    )
+    while batch := left.orderBy(*ranked.columns).take(batch_size):
+        yield tuple(bytes(row.cue) for row in batch)
+        last = [F.lit(value).alias(name) for name, value in batch[-1].asDict().items()]
+        left = ranked.where(F.struct(*ranked.columns) > F.struct(*last))
+
+
+def _occurrences(weighted: DataFrame, cues: tuple[bytes, ...]) -> Sample:
+    """Collect where the cues occur in the bounded sample, whose texts are numbered by id."""
+    columns = "doc_id long, label int, weight double, cues array<int>, least_shingle long"
+    marked = weighted.mapInArrow(partial(_mark_cues, cues), columns).toArrow().sort_by("doc_id")
+    _, labels, weights, held, shingles = (column.combine_chunks() for column in marked.columns)
     rows, causes = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
-    return Sample(rows, causes, labels.to_numpy() == 1, families.to_numpy())
+    return Sample(rows, causes, labels.to_numpy() == 1, weights.to_numpy(), shingles.to_numpy())
 
 
 def _mark_cues(
@@ -169,9 +205,9 @@ def _mark_cues(
         rows, held = Vocabulary(block["text"]).occurrences(cues)
         by_text = held[np.argsort(rows, kind="stable")].astype(np.int32)
         lists = list_array(by_text, np.bincount(rows, minlength=len(block)))
-        least_shingles = [own[:1].sum() for own in MinHash().shingle_sets(block["text"])]
-        families = np.array(least_shingles).view(np.int64)
-        yield pa.record_batch({"label": block["label"], "cues": lists, "family": families})
+        least = np.array([own[:1].sum() for own in MinHash().shingle_sets(block["text"])])
+        marked = block.select(["doc_id", "label", "weight"]).append_column("cues", lists)
+        yield marked.append_column("least_shingle", pa.array(least.view(np.int64)))
 
 
 def _favour(grams: np.ndarray, cues: tuple[bytes, ...]) -> np.ndarray:
