@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fareweather.llm.texts import ALPHABETIC_WORDS, Words, sorted_set
+from fareweather.llm.texts import ALPHABETIC_WORDS, WIDE_PUNCTUATION, Words, sorted_set
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 
@@ -26,7 +26,6 @@ _MIN_GAIN = 8.0
 _MIN_GAIN_PER_TEXT = 0.1
 _TRIAL_STRENGTHS = np.array([0.3, 0.5, 0.7, 0.85, 0.95, 0.99, 0.999])
 _EM_STEPS = 50
-_WIDE_PUNCTUATION = "“”‘’„«»…—–¡¿ "
 
 
 class Vocabulary:
@@ -37,7 +36,7 @@ class Vocabulary:
         numbered = words.strings().dictionary_encode()
         self._sizes = words.counts
         self._rows, self._numbers = words.rows(), numbered.indices.to_numpy()
-        bare = pc.utf8_trim(numbered.dictionary, _WIDE_PUNCTUATION)
+        bare = pc.utf8_trim(numbered.dictionary, WIDE_PUNCTUATION)
         self._lengths = pc.binary_length(bare).to_numpy()
         self._whole = pc.binary_join_element_wise(bare, "", " ").cast(pa.binary())
 

@@ -3,10 +3,12 @@
 A writer who hides a word is modelled as a noisy channel: each character of the text is either
 meant as it stands, stands for another letter, or was only slipped in. These readings form a
 lattice, and the restored text is its cheapest path, where a path pays for its edits and for the
-surprise of a character language model. Plain stretches have only one reading and are skipped.
+surprise of a character language model. A stretch is decoded if it shows a trace of a disguise,
+or if its tokens would spell a cue when joined. Other text is taken as it stands.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -15,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fareweather.frames import named
-from fareweather.llm.texts import TOKENS, Words, joined_bytes, run_starts, text_blocks
+from fareweather.llm.texts import (
+    BYTE_MASKS,
+    TOKENS,
+    WIDE_PUNCTUATION,
+    Words,
+    eight_bytes_at,
+    joined_bytes,
+    ranges,
+    run_starts,
+    text_blocks,
+)
 
 ORDER = 4
 SYMBOLS = 32
@@ -81,6 +93,15 @@ _SYMBOL_OF_BYTE = bytes(
 )
 _LEAD_BYTES = bytes(range(0xC0, 0x100))
 
+# Gives one spelling to all characters that may stand for the same letter.
+_FOLDED = bytes.maketrans(
+    "".join(LEETSPEAK).encode(), "".join(letters[0] for letters in LEETSPEAK.values()).encode()
+).translate(bytes.maketrans(b"lb", b"ig"))
+
+# The first eight bytes of the folded cues without repeats, by that form's length, the least length
+# of a word that fits, and whether the word must end there.
+_Outlines = dict[tuple[int, int, bool], list[int]]
+
 
 def count_character_grams(texts: pa.Array) -> np.ndarray:
     """Count each run of ``ORDER`` symbols. Contexts never reach back into the word before."""
@@ -125,17 +146,21 @@ def character_model(counts: np.ndarray) -> np.ndarray:
 
 
 class Decoder:
-    """Restores texts under a ``character_model``, and remembers stretches that it has decoded."""
+    """Restores texts under a ``character_model``, and remembers stretches that it has decoded.
+
+    ``cues`` are the words, each followed by a space, and the stems to look for across tokens.
+    """
 
-    def __init__(self, surprise: np.ndarray) -> None:
+    def __init__(self, surprise: np.ndarray, cues: Sequence[bytes] = ()) -> None:
         self._surprise = memoryview(surprise)
+        self._outlines = _outlines(cues)
         self._known: dict[bytes, bytes] = {}
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Return the texts in lower case with their disguises undone. Null becomes empty."""
         texts = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
         words = Words(texts, TOKENS)
-        starts, ends = _doubtful_stretches(words, np.asarray(self._surprise))
+        starts, ends = _doubtful_stretches(words, np.asarray(self._surprise), self._outlines)
         rows = np.searchsorted(words.text_bounds, starts, "right") - 1
         origins = words.text_bounds[rows]
         stretches = zip(rows.tolist(), (starts - origins).tolist(), (ends - origins).tolist())
@@ -215,11 +240,14 @@ def _literal_cost(sign: str, letters_around: int, after: str) -> float:
     return by_place[letters_around]
 
 
-def _doubtful_stretches(words: Words, surprise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _doubtful_stretches(
+    words: Words, surprise: np.ndarray, outlines: _Outlines
+) -> tuple[np.ndarray, np.ndarray]:
     """Return the byte ranges that may be disguised, in order.
 
     These are tokens with a substitute next to a letter, a separator between letters, or a letter
-    that is tripled or unexpectedly doubled, and runs of three or more one-character tokens.
+    that is tripled or unexpectedly doubled, runs of three or more spaced characters, and the
+    fragments of a cue.
     """
     codes = np.frombuffer(words.data, np.uint8)
     letter, substitute, final, separator = (
@@ -239,18 +267,81 @@ def _doubtful_stretches(words: Words, surprise: np.ndarray) -> tuple[np.ndarray,
     for places in (*map(np.flatnonzero, signs), unexpected):
         doubtful[np.searchsorted(words.starts, places, "right") - 1] = True
 
-    heads = codes[words.starts]
-    ends = words.starts + words.sizes
-    beyond_first = words.sizes - 1 - (heads >= 0xC0) - (heads >= 0xE0)
-    lone = (beyond_first == 0) & (letter[words.starts] | substitute[words.starts])
-    closing = (beyond_first == 1) & letter[words.starts] & ~letter[ends - 1]
-    continues = np.append(False, lone[:-1] & (lone | closing)[1:])[: len(lone)]
-    runs = np.cumsum(~continues | run_starts(words.rows()))
-    is_spaced = np.bincount(runs)[runs] >= 3
+    data = words.data
+    for sign in map(str.encode, WIDE_PUNCTUATION):
+        data = data.replace(sign, b'"' * len(sign))
+    continues = _spaced_characters(words, data) | _cue_fragments(words, data, outlines)
+    runs = np.cumsum(~continues)
 
-    chosen = np.flatnonzero(doubtful | is_spaced)
+    chosen = np.flatnonzero(doubtful | (np.bincount(runs)[runs] > 1))
     firsts = run_starts(runs[chosen])
-    return words.starts[chosen[firsts]], ends[chosen[np.roll(firsts, -1)]]
+    return words.starts[chosen[firsts]], (words.starts + words.sizes)[chosen[np.roll(firsts, -1)]]
+
+
+def _spaced_characters(words: Words, data: bytes) -> np.ndarray:
+    """Mark all but the first token of each run of three or more single characters.
+
+    Signs, such as quotes, may stand before the first character and after the last.
+    """
+    codes = np.frombuffer(data, np.uint8)
+    letter, substitute, final = (
+        np.frombuffer(data.translate(flags), bool)
+        for flags in (_IS_LETTER, _IS_SUBSTITUTE, _IS_FINAL_SUBSTITUTE)
+    )
+
+    def is_single(own: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        return ~letter[neighbour] & (letter[own] | final[own] & ~final[neighbour])
+
+    firsts, lasts = words.starts, words.starts + words.sizes - 1
+    seconds = firsts + 1 + (codes[firsts] >= 0xC0) + (codes[firsts] >= 0xE0)
+    for _ in range(2):
+        lasts -= codes[lasts] >> 6 == 2
+    lone = (firsts == lasts) & substitute[firsts]
+    opening, closing = lone | is_single(lasts, lasts - 1), lone | is_single(firsts, seconds)
+    continues = np.roll(opening, 1) & closing & ~run_starts(words.rows())
+    runs = np.cumsum(~continues)
+    return continues & (np.bincount(runs)[runs] >= 3)
+
+
+def _outlines(cues: Sequence[bytes]) -> _Outlines:
+    outlines = defaultdict(list)
+    for cue in cues:
+        is_whole = cue.endswith(b" ")
+        outline = bytes(code for code, _ in groupby(cue.translate(_FOLDED, b" ")))
+        head = int.from_bytes(outline[:8], "little")
+        outlines[len(outline), len(cue) + (-1 if is_whole else 1), is_whole].append(head)
+    return outlines
+
+
+def _cue_fragments(words: Words, data: bytes, outlines: _Outlines) -> np.ndarray:
+    """Mark all but the first of neighbouring tokens that may spell a cue together.
+
+    The search ignores separators, substitutes and repeats; the decoder then decides.
+    """
+    letter = np.frombuffer(data.translate(_IS_LETTER), bool)
+    places = np.flatnonzero(~np.frombuffer(data.translate(_byte_flags(SEPARATORS)), bool))
+    folded = data.translate(_FOLDED, SEPARATORS.encode())
+    in_word = np.frombuffer(folded.translate(_IS_LETTER), bool)
+    starts, ends = (np.flatnonzero(in_word & ~np.roll(letter, step)[places]) for step in (1, -1))
+
+    codes = np.frombuffer(folded, np.uint8)
+    is_new = run_starts(codes)
+    run_bounds = np.flatnonzero(np.append(is_new, True))
+    runs = np.searchsorted(run_bounds, starts, "right") - 1
+    heads = eight_bytes_at(codes[is_new].tobytes())[runs]
+
+    rows, continues = words.rows(), np.zeros(len(words.starts), bool)
+    for (size, least, is_whole), wanted in outlines.items():
+        fits = np.flatnonzero(np.isin(heads & BYTE_MASKS[min(size, 8)], np.array(wanted, "u8")))
+        last_run, beyond = run_bounds.take(runs[fits] + [[size - 1], [size]], mode="clip")
+        earliest = np.maximum(last_run, starts[fits] + least - 1)
+        stops = ends.take(np.searchsorted(ends, earliest), mode="clip")
+        first, last = np.searchsorted(words.starts, places[[starts[fits], stops]], "right") - 1
+        found = (stops >= earliest) & (rows[first] == rows[last])
+        if is_whole:
+            found &= stops < beyond
+        continues[ranges(first[found] + 1, (last - first)[found])] = True
+    return continues
 
 
 def _grams_ending_at(codes: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 SPACE = ord(" ")
+WIDE_PUNCTUATION = "“”‘’„«»…—–¡¿ "
 
 # The low 0 to 8 bytes of a 64-bit number.
 BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)

@@ -113,19 +113,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def restore_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace ``text`` by what is scored: lower case, disguises undone, and empty for null."""
     surprise = docs.sparkSession.sparkContext.broadcast(model.surprise)
-    return docs.mapInArrow(partial(_restore, surprise), docs.schema)
+    return docs.mapInArrow(partial(_restore, surprise, cues=model.cues), docs.schema)
 
 
 def _scored_blocks(
     model: ToxicityModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    decoder = Decoder(model.surprise)
+    decoder = Decoder(model.surprise, model.cues)
     for block in text_blocks(batches):
         yield block, model.scores(decoder.restore(block["text"]))
 
 
-def _restore(surprise: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = Decoder(surprise.value)
+def _restore(
+    surprise: Broadcast, batches: Iterator[pa.RecordBatch], cues: tuple[bytes, ...] = ()
+) -> Iterator[pa.RecordBatch]:
+    decoder = Decoder(surprise.value, cues)
     for block in text_blocks(batches):
         restored = decoder.restore(block["text"]).cast(block["text"].type)
         yield block.set_column(block.schema.get_field_index("text"), "text", restored)
