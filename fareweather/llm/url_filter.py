@@ -38,7 +38,12 @@ class Propagation:
     A seed starts with 1, and each step hands ``damping`` of what a host received on to its
     neighbours in equal shares. Steps end once all that still moves adds up to ``tolerance`` or
     less. No host then lacks more than tolerance * damping / (1 - damping), however many seeds there
-    are. A host is blocked if its distrust reaches ``threshold`` and exceeds its trust.
+    are.
+
+    Distrust is shared among all who link to a host, so a large link farm thins it out. Exposure is
+    not: it is the chance of reaching a blocked seed from a host by following random links, going on
+    with probability ``damping`` each time. A host is blocked if its distrust or its exposure
+    reaches ``threshold``, unless it has trust, and at least as much of it as distrust.
     """
 
     damping: float = 0.85
@@ -108,32 +113,58 @@ def host_reputation(
     seeds = materialize(seeds.select("host", "verdict").dropna().distinct())
     backwards = links.select(named(source="target", target="source"))
     trust = _visits(links, seeds.where(f"verdict = '{ALLOW}'"), propagation)
-    distrust = _visits(backwards, seeds.where(f"verdict = '{BLOCK}'"), propagation)
-    both = extend(trust, is_trust="true").union(extend(distrust, is_trust="false"))
-    totals = both.groupBy("host").agg(
-        *named(trust="sum(if(is_trust, mass, 0))", distrust="sum(if(is_trust, 0, mass))")
-    )
+    blocked = seeds.where(f"verdict = '{BLOCK}'")
+    masses = {
+        "trust": trust,
+        "distrust": _visits(backwards, blocked, propagation),
+        "exposure": _exposure(backwards, blocked, propagation),
+    }
+    stacked = union_all(extend(rows, kind=f"'{kind}'") for kind, rows in masses.items())
     # Rounded, so that the order of summation cannot tip a tie.
-    totals = totals.withColumns({name: F.round(name, 12) for name in ("trust", "distrust")})
-    return extend(totals, blocked=f"distrust >= {propagation.threshold} AND distrust > trust")
+    sums = {kind: f"round(sum(if(kind = '{kind}', mass, 0)), 12)" for kind in masses}
+    totals = stacked.groupBy("host").agg(*named(**sums))
+    is_suspect = f"greatest(distrust, exposure) >= {propagation.threshold}"
+    is_untrusted = "distrust > trust OR trust = 0 AND exposure > 0"
+    return extend(totals, blocked=f"{is_suspect} AND ({is_untrusted})").drop("exposure")
 
 
 def _visits(links: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
     """Return (host, mass) rows that sum to personalised PageRank, up to a constant factor.
 
-    Each step moves only the mass of the step before, and is checkpointed. Mass that reaches a host
-    without links ends there. The number of steps grows with the logarithm of the seeds at most.
+    Mass that reaches a host without links ends there. The number of steps grows with the logarithm
+    of the seeds at most.
+    """
+    shares = with_group_totals(links, ["source"], "target", degree="count(*)")
+    return _spread(shares, seeds, propagation, "sum(mass)")
+
+
+def _exposure(backwards: DataFrame, seeds: DataFrame, propagation: Propagation) -> DataFrame:
+    """Return (host, mass) rows that sum to the chance of reaching a seed along the host's links.
+
+    A host takes the mean of those it links to, and a walk ends at its first seed. The greatest mass
+    thus shrinks with each step and bounds what any host still lacks.
+    """
+    shares = with_group_totals(backwards, ["target"], "source", degree="count(*)")
+    ends = seeds.select(named(target="host", is_seed="true"))
+    shares = look_up(shares, ends, ends.count(), "target", "source").where("is_seed IS NULL")
+    return _spread(shares.drop("is_seed"), seeds, propagation, "max(mass)")
+
+
+def _spread(shares: DataFrame, seeds: DataFrame, propagation: Propagation, rest: str) -> DataFrame:
+    """Hand mass on along (source, target, degree) until the aggregate ``rest`` is within tolerance.
+
+    Each step moves only the mass of the step before, and is checkpointed.
     """
-    shares = materialize(with_group_totals(links, ["source"], "target", degree="count(*)"))
+    shares = materialize(shares)
     steps = [seeds.select("host", F.lit(1.0).alias("mass"))]
-    size = moving = steps[0].count()
-    while moving > propagation.tolerance:
+    while True:
+        size, moving = steps[-1].selectExpr("count(*)", f"coalesce({rest}, 0)").first()
+        if moving <= propagation.tolerance:
+            return union_all(steps)
         arrived = steps[-1].withColumnRenamed("host", "source")
         handed_on = look_up(shares, arrived, size, "source", "target", "inner")
         received = F.expr(f"sum({propagation.damping}D * mass / degree) AS mass")
         steps.append(materialize(handed_on.groupBy(F.col("target").alias("host")).agg(received)))
-        size, moving = steps[-1].selectExpr("count(*)", "coalesce(sum(mass), 0)").first()
-    return union_all(steps)
 
 
 def _apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -73,6 +73,20 @@ def test_unrelated_seeds_do_not_cut_propagation_short(spark):
     assert_same_rows(found, [("farm", 0.0, 0.85, True), ("feeder", 0.0, 0.7225, True)])
 
 
+@pytest.mark.parametrize("size", [9, 1000])
+def test_a_link_farm_is_blocked_whatever_its_size(spark, size):
+    farm = [f"farm{number}" for number in range(size)]
+    links = [(host, "bad") for host in (*farm, "news", "directory")]
+    links += [("feeder", "farm0"), ("remote", "feeder"), ("good", "news")]
+    links += [("directory", f"other{number}") for number in range(50)]
+    found = host_reputation(
+        frame(spark, links, "source string, target string"),
+        frame(spark, [("bad", BLOCK), ("good", ALLOW)], "host string, verdict string"),
+    )
+    expected = [(host,) for host in (*farm, "bad", "feeder", "remote")]
+    assert_same_rows(found.where("blocked").select("host"), expected)
+
+
 def test_reputation_is_personalised_page_rank_in_both_directions(spark):
     chance, size = random.Random(1), 25
     links = {tuple(chance.sample(range(size), 2)) for _ in range(50)}
