@@ -7,11 +7,11 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.schemas import Columns, ddl
-from fareweather.session import shared_folder
+from fareweather.session import DEFAULT_SETTINGS, OPEN_FILES_SETTING, shared_folder
 from fareweather.sources.storage import Storage
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -73,6 +73,19 @@ def group_sizes(frame: DataFrame, expression: str) -> dict:
     return dict(frame.groupBy(F.expr(expression)).count().collect())
 
 
+def partitioned_writer(frame: DataFrame, column: str) -> DataFrameWriter:
+    """Return a writer that streams rows into a folder per value, without a shuffle or a sort.
+
+    By default a task sorts all its rows in memory, to have only one file open. Unless the session
+    sets a number of its own, tasks may from now on keep several open, and sort only if they meet
+    more values than that. The setting stays, as taking it back would break a write in progress.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(OPEN_FILES_SETTING, None) is None:
+        settings.set(OPEN_FILES_SETTING, DEFAULT_SETTINGS[OPEN_FILES_SETTING])
+    return frame.write.partitionBy(column)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareweather.frames import distinct_values, group_sizes
+from fareweather.frames import distinct_values, group_sizes, partitioned_writer
 from fareweather.sources.storage import SUCCESS_MARKER, Storage
 
 logger = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ def _write_months(source: DataFrame, months: list[str], folder: str, storage: St
     rows = source.where(F.col("file_month").isin(months))
     with storage.temporary_path(folder) as hidden:
         # Splitting by a copy of the column keeps the column itself in the files.
-        rows.withColumn("month", F.col("file_month")).write.parquet(hidden, partitionBy="month")
+        partitioned_writer(rows.withColumn("month", F.col("file_month")), "month").parquet(hidden)
         written = storage.partition_folders(hidden)
         for month in months:
             target = month_path(folder, month)

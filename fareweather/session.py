@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 MAX_CONCURRENT_ACTIONS = 8
 
 DEFAULT_SETTINGS = {
@@ -23,7 +24,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task holds rows of only a few months, so it can write them without sorting them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    OPEN_FILES_SETTING: "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

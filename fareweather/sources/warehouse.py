@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather import schemas
-from fareweather.frames import group_sizes, join_null_safe, local_frame
+from fareweather.frames import group_sizes, join_null_safe, local_frame, partitioned_writer
 from fareweather.functions.literals import text
 from fareweather.schemas import Columns
 from fareweather.session import new_work_folder
@@ -291,6 +291,8 @@ def _writer(table: Table, rows: DataFrame, sizes: Sizes | None) -> DataFrameWrit
     if table.cluster_by:
         rows = _gathered(table, rows, split, sizes or {})
         rows = rows.sortWithinPartitions(*split, *table.cluster_by)
+    elif table.partitioning:
+        return partitioned_writer(rows, table.partitioning.column)
     return rows.write.partitionBy(*split)
 
 
