@@ -37,6 +37,7 @@ def assert_trips_are_streamed(spark, action):
     "name",
     [
         "stream_reissued_months",
+        "full_refresh",
     ],
 )
 def test_trip_files_are_written_without_holding_their_rows(untuned, mixed_dir, name):
