@@ -2,7 +2,9 @@
 
 import pytest
 
+from fareweather.jobs.landing import land_trip_files
 from fareweather.plans.catalog import all_queries
+from fareweather.plans.inputs import Inputs
 from tests import builders
 from tests.builders import trip
 from tests.tasks import tasks_of
@@ -50,3 +52,10 @@ def test_a_sessions_own_limit_on_open_files_stays_and_loses_no_rows(untuned, mix
     counts = dict(stored.groupBy("file_month").count().collect())
     assert counts == dict.fromkeys(MONTHS, TRIPS_PER_MONTH)
     assert untuned.conf.get(OPEN_FILES) == "1"
+
+
+def test_requested_months_land_without_holding_their_rows(untuned, mixed_dir, tmp_path):
+    inputs, folder = Inputs(untuned, mixed_dir), str(tmp_path)
+    assert_trips_are_streamed(
+        untuned, lambda: land_trip_files(inputs.landed, inputs.catalog, folder, MONTHS)
+    )
