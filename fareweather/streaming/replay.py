@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fareweather.frames import distinct_values
+from fareweather.frames import distinct_values, partitioned_writer
 from fareweather.functions.literals import text
 from fareweather.session import new_work_folder
 from fareweather.sources.storage import Storage
@@ -43,7 +43,8 @@ class Backlog:
         self.inbox = inbox or new_work_folder(rows.sparkSession, "inbox")
         self._storage.make_folder(self.inbox)
         waiting = f"{self.inbox}/_backlog-{uuid.uuid4().hex}"
-        rows.withColumn("delivery", F.expr(delivery)).write.parquet(waiting, partitionBy="delivery")
+        numbered = rows.withColumn("delivery", F.expr(delivery))
+        partitioned_writer(numbered, "delivery").parquet(waiting)
         folders = self._storage.partition_folders(waiting)
         self._waiting = sorted((int(turn), path) for turn, path in folders.items())
         if not folders:
