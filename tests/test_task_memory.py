@@ -3,6 +3,7 @@
 import pytest
 
 from fareweather.jobs.landing import land_trip_files
+from fareweather.jobs.loading import load_raw_trips
 from fareweather.plans.catalog import all_queries
 from fareweather.plans.inputs import Inputs
 from tests import builders
@@ -60,3 +61,9 @@ def test_requested_months_land_without_holding_their_rows(untuned, mixed_dir, tm
     assert_trips_are_streamed(
         untuned, lambda: land_trip_files(inputs.landed, inputs.catalog, folder, MONTHS)
     )
+
+
+def test_raw_trips_are_loaded_and_reloaded_without_holding_them(untuned, mixed_dir, warehouse):
+    landed = Inputs(untuned, mixed_dir).landed
+    for _ in range(2):
+        assert_trips_are_streamed(untuned, lambda: load_raw_trips(warehouse, landed))
