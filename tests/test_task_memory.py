@@ -42,6 +42,7 @@ def assert_trips_are_streamed(spark, action):
         "stream_reissued_months",
         "full_refresh",
         "ingest_new_files",
+        "stream_daily_corrections",
     ],
 )
 def test_trip_files_are_written_without_holding_their_rows(untuned, mixed_dir, name):
