@@ -43,6 +43,7 @@ def assert_trips_are_streamed(spark, action):
         "full_refresh",
         "ingest_new_files",
         "stream_daily_corrections",
+        "stream_daily_metrics",
     ],
 )
 def test_trip_files_are_written_without_holding_their_rows(untuned, mixed_dir, name):
