@@ -44,6 +44,7 @@ def assert_trips_are_streamed(spark, action):
         "ingest_new_files",
         "stream_daily_corrections",
         "stream_daily_metrics",
+        "stream_quality_profile",
     ],
 )
 def test_trip_files_are_written_without_holding_their_rows(untuned, mixed_dir, name):
