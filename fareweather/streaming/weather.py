@@ -59,9 +59,10 @@ def stream_trip_weather_join(
         readings = label_weather(flatten_weather_json(answers)).select(
             *named(pickup_date="weather_date", trips="0L", reading=reading)
         )
+        # The maximum of a struct needs a sort, so the trips enter it already counted.
+        counts = clean.groupBy("pickup_date").agg(*named(trips="count(*)"))
         added = (
-            clean.select("pickup_date", *named(trips="1L"))
-            .unionByName(readings, allowMissingColumns=True)
+            counts.unionByName(readings, allowMissingColumns=True)
             .groupBy("pickup_date")
             .agg(*named(total_trips="sum(trips)", latest="max(reading)"))
         )
