@@ -46,6 +46,7 @@ def assert_trips_are_streamed(spark, action):
         "stream_daily_metrics",
         "stream_quality_profile",
         "stream_trip_weather_join",
+        "stream_zone_demand",
     ],
 )
 def test_trip_files_are_written_without_holding_their_rows(untuned, mixed_dir, name):
