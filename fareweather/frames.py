@@ -1,5 +1,6 @@
 """Small DataFrame helpers that the operators share."""
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,12 @@ from fareweather.session import DEFAULT_SETTINGS, OPEN_FILES_SETTING, shared_fol
 from fareweather.sources.storage import Storage
 
 MAX_BROADCAST_ROWS = 1_000_000
+# How many rows a task should group or sort at once. So many whole trips take about 130 MB.
+ROWS_PER_TASK = 500_000
+
+# Copies count as a flood from about 20,000 on, which a thin sample is enough to tell.
+_FLOOD_SAMPLE = 0.001
+_FLOOD_SAMPLED_COPIES = 20
 
 
 def named(**expressions: str) -> list[Column]:
@@ -73,6 +80,31 @@ def group_sizes(frame: DataFrame, expression: str) -> dict:
     return dict(frame.groupBy(F.expr(expression)).count().collect())
 
 
+def merge_copies(frame: DataFrame, keys: Sequence[str], rows: int, **totals: str) -> DataFrame:
+    """Group about ``rows`` rows by ``keys`` that seldom repeat, in tasks of bounded size.
+
+    A plain grouping would hold all the rows that a task scans, and merge hardly any. Large frames
+    are therefore dealt out first. Only floods of copies are merged before the shuffle, so that they
+    do not meet in one task. A sample finds those; it decides a group's way, never its totals.
+    """
+    if rows <= ROWS_PER_TASK:
+        return frame.groupBy(*keys).agg(*named(**totals))
+    tasks = max(math.ceil(rows / ROWS_PER_TASK), frame.sparkSession.sparkContext.defaultParallelism)
+    # Grouping normalises doubles, so rows dealt by the keys themselves would be shuffled again.
+    hashed = frame.withColumn("_hash", F.hash(*keys))
+    sampled = hashed.sample(_FLOOD_SAMPLE, seed=0).groupBy("_hash").count()
+    frequent = sampled.where(F.col("count") >= _FLOOD_SAMPLED_COPIES).orderBy(F.desc("count"))
+    parts = []
+    if hashes := frequent.select("_hash").take(tasks):
+        # A filter on the hash of many columns would take the planner exponential time.
+        floods = F.broadcast(local_frame(frame.sparkSession, hashes, {"_hash": "int"}))
+        parts.append(hashed.join(floods, "_hash", "semi"))
+        hashed = hashed.join(floods, "_hash", "anti")
+    parts.append(hashed.repartition(tasks, "_hash"))
+    merged = union_all(part.groupBy("_hash", *keys).agg(*named(**totals)) for part in parts)
+    return merged.drop("_hash")
+
+
 def partitioned_writer(frame: DataFrame, column: str) -> DataFrameWriter:
     """Return a writer that streams rows into a folder per value, without a shuffle or a sort.
 

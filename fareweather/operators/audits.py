@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareweather import schemas
-from fareweather.frames import broadcast_if_small, distinct_values, extend, local_frame, named
+from fareweather.frames import (
+    broadcast_if_small,
+    distinct_values,
+    extend,
+    group_sizes,
+    local_frame,
+    merge_copies,
+    named,
+)
 from fareweather.functions.clock import month_key
 from fareweather.functions.literals import double, text_at
 from fareweather.functions.numeric import total
@@ -104,7 +112,8 @@ def duplicate_trips(landed: DataFrame) -> DataFrame:
     The monthly files are numbered, and those that hold a record are gathered as bits. Unlike a
     distinct count, that takes a single shuffle, before which a flood of copies is already merged.
     """
-    months = distinct_values(landed, "file_month")
+    sizes = group_sizes(landed, "file_month")
+    months = sorted(sizes)
     numbers = local_frame(
         landed.sparkSession, enumerate(months), {"file": "int", "file_month": "string"}
     )
@@ -112,20 +121,16 @@ def duplicate_trips(landed: DataFrame) -> DataFrame:
         f"bit_count(bit_or(if(file div 64 = {word}, shiftleft(1L, file - {64 * word}), 0L)))"
         for word in range(len(months) // 64 + 1)
     )
-    return (
-        landed.join(broadcast_if_small(numbers, len(months)), "file_month")
-        .groupBy(*schemas.METER_RECORD)
-        .agg(
-            *named(
-                copies="count(*)",
-                source_files=f"bigint({' + '.join(files_per_word)})",
-                first_file_month=text_at("min(file)", months),
-            )
-        )
-        .where("copies > 1")
-        .select(
-            PICKUP, DROPOFF, *ROUTE, "total_amount", "copies", "source_files", "first_file_month"
-        )
+    records = merge_copies(
+        landed.join(broadcast_if_small(numbers, len(months)), "file_month"),
+        list(schemas.METER_RECORD),
+        sum(sizes.values()),
+        copies="count(*)",
+        source_files=f"bigint({' + '.join(files_per_word)})",
+        first_file_month=text_at("min(file)", months),
+    )
+    return records.where("copies > 1").select(
+        PICKUP, DROPOFF, *ROUTE, "total_amount", "copies", "source_files", "first_file_month"
     )
 
 

@@ -2,8 +2,10 @@
 
 import pytest
 
+from fareweather.frames import union_all
 from fareweather.jobs.landing import land_trip_files
 from fareweather.jobs.loading import load_raw_trips
+from fareweather.operators.audits import duplicate_trips
 from fareweather.plans.catalog import all_queries
 from fareweather.plans.inputs import Inputs
 from tests import builders
@@ -13,6 +15,9 @@ from tests.tasks import tasks_of
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 MONTHS = ("2023-01", "2023-02")
 TRIPS_PER_MONTH = 50
+ROWS_PER_TASK = 5_000
+SINGLE_TRIPS = 30_000
+FLOOD = 60_000
 
 
 @pytest.fixture
@@ -31,6 +36,20 @@ def mixed_dir(tmp_path_factory):
     return builders.write_data_dir(tmp_path_factory.mktemp("mixed"), trips, trips, months=MONTHS)
 
 
+@pytest.fixture
+def repeated_trips(spark, monkeypatch):
+    """Many tasks' worth of single trips, a flood, and pairs with nulls and with signed zeros."""
+    monkeypatch.setattr("fareweather.frames.ROWS_PER_TASK", ROWS_PER_TASK)
+    pairs = [
+        trip(total_amount=1.0, extra=0.0),
+        trip(total_amount=1.0, extra=-0.0, file_month="2023-02"),
+        *[trip(total_amount=2.0, tpep_pickup_datetime=None, file_month="2023-02")] * 2,
+    ]
+    plain = builders.landed(spark, [trip()]).drop("vendorid")
+    vendors = spark.range(SINGLE_TRIPS + FLOOD).selectExpr(f"least(id, {SINGLE_TRIPS}) AS vendorid")
+    return union_all([builders.landed(spark, pairs), vendors.crossJoin(plain)])
+
+
 def assert_trips_are_streamed(spark, action):
     writers = [task for task in tasks_of(spark, action) if task.rows_written >= TRIPS_PER_MONTH]
     assert {task.peak_bytes for task in writers} == {0}
@@ -72,3 +91,15 @@ def test_raw_trips_are_loaded_and_reloaded_without_holding_them(untuned, mixed_d
     landed = Inputs(untuned, mixed_dir).landed
     for _ in range(2):
         assert_trips_are_streamed(untuned, lambda: load_raw_trips(warehouse, landed))
+
+
+def test_duplicates_are_found_in_tasks_of_bounded_size(spark, repeated_trips):
+    def find():
+        found = duplicate_trips(repeated_trips).orderBy("total_amount").collect()
+        assert [row[4:] for row in found] == [
+            (1.0, 2, 2, "2023-01"),
+            (2.0, 2, 1, "2023-02"),
+            (12.0, FLOOD, 1, "2023-01"),
+        ]
+
+    assert max(task.rows_from_shuffle for task in tasks_of(spark, find)) <= ROWS_PER_TASK
