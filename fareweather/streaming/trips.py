@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareweather import schemas
-from fareweather.frames import distinct_values, extend, local_frame, materialize, named, union_all
+from fareweather.frames import (
+    distinct_values,
+    extend,
+    local_frame,
+    materialize,
+    merge_copies,
+    named,
+    union_all,
+)
 from fareweather.functions.clock import start_of_hour
 from fareweather.operators import marts
 from fareweather.operators.cleaning import clean_trips, filter_positive, raw_trips
@@ -165,15 +173,11 @@ def _append_unseen(warehouse: Warehouse, records: DataFrame) -> None:
         in_range += f" OR {PICKUP} >= {first} AND {PICKUP} <= {last}"
     sizes = {day.day: day.rows for day in days}
     stored = warehouse.stored_rows(table, sizes).where(in_range)
+    both = extend(records, is_stored="false").unionByName(extend(stored, is_stored="true"))
+    rows = sum(sizes.values()) + stored.count()
     # Unlike an anti join, grouping merges a flood of copies before the shuffle.
-    unseen = (
-        extend(records, is_stored="false")
-        .unionByName(extend(stored, is_stored="true"))
-        .groupBy(*schemas.METER_RECORD)
-        .agg(*named(is_stored="bool_or(is_stored)"))
-        .where("NOT is_stored")
-    )
-    warehouse.append(table, unseen, sizes)
+    merged = merge_copies(both, list(schemas.METER_RECORD), rows, is_stored="bool_or(is_stored)")
+    warehouse.append(table, merged.where("NOT is_stored"), sizes)
 
 
 def _next_revisions(trips: DataFrame, log: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ from fareweather.jobs.loading import load_raw_trips
 from fareweather.operators.audits import duplicate_trips
 from fareweather.plans.catalog import all_queries
 from fareweather.plans.inputs import Inputs
+from fareweather.sources.streams import read_trip_stream
+from fareweather.sources.tables import DISTINCT_TRIPS
+from fareweather.streaming.sinks import await_all
+from fareweather.streaming.trips import stream_dedupe_trips
 from tests import builders
 from tests.builders import trip
 from tests.tasks import tasks_of
@@ -103,3 +107,20 @@ def test_duplicates_are_found_in_tasks_of_bounded_size(spark, repeated_trips):
         ]
 
     assert max(task.rows_from_shuffle for task in tasks_of(spark, find)) <= ROWS_PER_TASK
+
+
+def test_a_small_batch_meets_many_stored_trips_in_tasks_of_bounded_size(
+    spark, warehouse, repeated_trips, tmp_path
+):
+    inbox = f"{tmp_path}/inbox"
+
+    def deliver(rows, name):
+        rows.write.parquet(f"{inbox}/{name}.parquet")
+        await_all(stream_dedupe_trips(warehouse, read_trip_stream(spark, inbox)))
+
+    deliver(repeated_trips, "first")
+    assert warehouse.read(DISTINCT_TRIPS).count() == SINGLE_TRIPS + 3
+    seen_and_new = builders.landed(spark, [trip(vendorid=7), trip(vendorid=-1), trip(vendorid=-1)])
+    tasks = tasks_of(spark, lambda: deliver(seen_and_new, "second"))
+    assert warehouse.read(DISTINCT_TRIPS).count() == SINGLE_TRIPS + 4
+    assert max(task.rows_from_shuffle for task in tasks) <= ROWS_PER_TASK
