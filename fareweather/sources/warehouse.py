@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather import schemas
-from fareweather.frames import group_sizes, join_null_safe, local_frame, partitioned_writer
+from fareweather.frames import (
+    ROWS_PER_TASK,
+    group_sizes,
+    join_null_safe,
+    local_frame,
+    partitioned_writer,
+)
 from fareweather.functions.literals import text
 from fareweather.schemas import Columns
 from fareweather.session import new_work_folder
@@ -300,7 +306,8 @@ def _gathered(table: Table, rows: DataFrame, split: list[str], sizes: Sizes) ->
     """Bring the rows of each partition together, without leaving too much to one task."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     salt = _salt(table, rows.sparkSession, sizes)
-    if salt is None and len(sizes) > cores:
+    fits_one_task_per_core = sum(sizes.values()) <= cores * ROWS_PER_TASK
+    if salt is None and len(sizes) > cores and fits_one_task_per_core:
         # A rebalance would merge many small partitions into one task, which writes file after file.
         return rows.repartition(cores, *split)
     # A rebalance further splits whatever is still too large, such as a flood of equal rows.

@@ -2,14 +2,15 @@
 
 import pytest
 
-from fareweather.frames import union_all
+from fareweather.frames import group_sizes, union_all
 from fareweather.jobs.landing import land_trip_files
 from fareweather.jobs.loading import load_raw_trips
 from fareweather.operators.audits import duplicate_trips
 from fareweather.plans.catalog import all_queries
 from fareweather.plans.inputs import Inputs
+from fareweather.session import session_settings
 from fareweather.sources.streams import read_trip_stream
-from fareweather.sources.tables import DISTINCT_TRIPS
+from fareweather.sources.tables import DISTINCT_TRIPS, Partitioning, Table
 from fareweather.streaming.sinks import await_all
 from fareweather.streaming.trips import stream_dedupe_trips
 from tests import builders
@@ -124,3 +125,13 @@ def test_a_small_batch_meets_many_stored_trips_in_tasks_of_bounded_size(
     tasks = tasks_of(spark, lambda: deliver(seen_and_new, "second"))
     assert warehouse.read(DISTINCT_TRIPS).count() == SINGLE_TRIPS + 4
     assert max(task.rows_from_shuffle for task in tasks) <= ROWS_PER_TASK
+
+
+def test_a_large_table_of_even_days_is_sorted_in_tasks_of_bounded_size(spark, warehouse):
+    columns = {"day": "string", "n": "bigint"}
+    table = Table("staging", "even", columns, Partitioning("day"), cluster_by=("n",))
+    rows = spark.range(2_100_000).selectExpr("string(id % 30) AS day", "id AS n")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        tasks = tasks_of(spark, lambda: warehouse.replace(table, rows, group_sizes(rows, "day")))
+    assert warehouse.read(table).count() == 2_100_000
+    assert max(task.rows_written for task in tasks) <= 500_000
