@@ -18,6 +18,8 @@ from fareweather.sources.storage import Storage
 MAX_BROADCAST_ROWS = 1_000_000
 # How many rows a task should group or sort at once. So many whole trips take about 130 MB.
 ROWS_PER_TASK = 500_000
+# How many values a task of ``partitioned_writer`` can stream. Opening its last file starts a sort.
+MAX_STREAMED_VALUES = int(DEFAULT_SETTINGS[OPEN_FILES_SETTING]) - 1
 
 # Copies count as a flood from about 20,000 on, which a thin sample is enough to tell.
 _FLOOD_SAMPLE = 0.001
@@ -110,7 +112,7 @@ def partitioned_writer(frame: DataFrame, column: str) -> DataFrameWriter:
 
     By default a task sorts all its rows in memory, to have only one file open. Unless the session
     sets a number of its own, tasks may from now on keep several open, and sort only if they meet
-    more values than that. The setting stays, as taking it back would break a write in progress.
+    that many values. The setting stays, as taking it back would break a write in progress.
     """
     settings = frame.sparkSession.conf
     if settings.get(OPEN_FILES_SETTING, None) is None:

@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareweather.frames import distinct_values, group_sizes, partitioned_writer
+from fareweather.frames import MAX_STREAMED_VALUES, distinct_values, group_sizes, partitioned_writer
 from fareweather.sources.storage import SUCCESS_MARKER, Storage
 
 logger = logging.getLogger(__name__)
@@ -70,6 +70,15 @@ def land_editions(delivered: DataFrame, folder: str) -> None:
 
 
 def _write_months(source: DataFrame, months: list[str], folder: str, storage: Storage) -> None:
+    """Write only as many months at a time as a task can stream, however the source mixes them.
+
+    Neighbouring months share a scan, which thereby skips the rest of a source in time order.
+    """
+    for first in range(0, len(months), MAX_STREAMED_VALUES):
+        _write_together(source, months[first : first + MAX_STREAMED_VALUES], folder, storage)
+
+
+def _write_together(source: DataFrame, months: list[str], folder: str, storage: Storage) -> None:
     """Write all months in one scan to a hidden folder, then move each into its place."""
     rows = source.where(F.col("file_month").isin(months))
     with storage.temporary_path(folder) as hidden:

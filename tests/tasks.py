@@ -41,7 +41,8 @@ def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[Task]:
         Task(
             metrics["Shuffle Read Metrics"]["Total Records Read"],
             metrics["Output Metrics"]["Records Written"],
-            metrics["Peak Execution Memory"],
+            # Only the second figure includes the sort of a writer that runs out of open files.
+            max(metrics["Peak Execution Memory"], metrics["Peak On Heap Execution Memory"]),
         )
         for event in events
         if (metrics := event.get("Task Metrics"))

@@ -19,6 +19,7 @@ from tests.tasks import tasks_of
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 MONTHS = ("2023-01", "2023-02")
+MANY_MONTHS = tuple(f"{2022 + n // 12}-{n % 12 + 1:02}" for n in range(17))
 TRIPS_PER_MONTH = 50
 ROWS_PER_TASK = 5_000
 SINGLE_TRIPS = 30_000
@@ -41,6 +42,13 @@ def mixed_dir(tmp_path_factory):
     return builders.write_data_dir(tmp_path_factory.mktemp("mixed"), trips, trips, months=MONTHS)
 
 
+@pytest.fixture(scope="module")
+def history_dir(tmp_path_factory):
+    """Trips of more months than a task keeps files open for, taking turns within one file."""
+    trips = [trip(f"{m}-02", vendorid=n) for n in range(TRIPS_PER_MONTH) for m in MANY_MONTHS]
+    return builders.write_data_dir(tmp_path_factory.mktemp("history"), trips, months=MANY_MONTHS)
+
+
 @pytest.fixture
 def repeated_trips(spark, monkeypatch):
     """Many tasks' worth of single trips, a flood, and pairs with nulls and with signed zeros."""
@@ -98,6 +106,15 @@ def test_raw_trips_are_loaded_and_reloaded_without_holding_them(untuned, mixed_d
         assert_trips_are_streamed(untuned, lambda: load_raw_trips(warehouse, landed))
 
 
+def test_a_long_history_is_refreshed_without_holding_its_rows(untuned, history_dir):
+    def refresh():
+        mart = all_queries()["full_refresh"](untuned, history_dir)
+        days = sorted((str(day.pickup_date), day.total_trips) for day in mart.collect())
+        assert days == [(f"{month}-02", TRIPS_PER_MONTH) for month in MANY_MONTHS]
+
+    assert_trips_are_streamed(untuned, refresh)
+
+
 def test_duplicates_are_found_in_tasks_of_bounded_size(spark, repeated_trips):
     def find():
         found = duplicate_trips(repeated_trips).orderBy("total_amount").collect()
