@@ -11,10 +11,12 @@ from fareweather.plans.inputs import Inputs
 from fareweather.session import session_settings
 from fareweather.sources.streams import read_trip_stream
 from fareweather.sources.tables import DISTINCT_TRIPS, Partitioning, Table
+from fareweather.sources.trip_files import read_trip_folder
 from fareweather.streaming.sinks import await_all
 from fareweather.streaming.trips import stream_dedupe_trips
 from tests import builders
 from tests.builders import trip
+from tests.compare import assert_same_rows
 from tests.tasks import tasks_of
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -115,6 +117,17 @@ def test_a_long_history_is_refreshed_without_holding_its_rows(untuned, history_d
     assert_trips_are_streamed(untuned, refresh)
 
 
+def test_a_long_history_lands_unchanged_without_holding_its_rows(untuned, history_dir, tmp_path):
+    inputs, folder = Inputs(untuned, history_dir), str(tmp_path)
+
+    def land():
+        report = land_trip_files(inputs.landed, inputs.catalog, folder)
+        assert report == [(month, "landed", TRIPS_PER_MONTH) for month in MANY_MONTHS]
+
+    assert_trips_are_streamed(untuned, land)
+    assert_same_rows(read_trip_folder(untuned, folder), inputs.landed)
+
+
 def test_duplicates_are_found_in_tasks_of_bounded_size(spark, repeated_trips):
     def find():
         found = duplicate_trips(repeated_trips).orderBy("total_amount").collect()
