@@ -3,14 +3,14 @@
 import pytest
 
 from fareweather.frames import group_sizes, union_all
-from fareweather.jobs.landing import land_trip_files
+from fareweather.jobs.landing import land_editions, land_trip_files
 from fareweather.jobs.loading import load_raw_trips
 from fareweather.operators.audits import duplicate_trips
 from fareweather.plans.catalog import all_queries
 from fareweather.plans.inputs import Inputs
 from fareweather.session import session_settings
 from fareweather.sources.streams import read_trip_stream
-from fareweather.sources.tables import DISTINCT_TRIPS, Partitioning, Table
+from fareweather.sources.tables import DISTINCT_TRIPS, RAW_TRIPS, Partitioning, Table
 from fareweather.sources.trip_files import read_trip_folder
 from fareweather.streaming.sinks import await_all
 from fareweather.streaming.trips import stream_dedupe_trips
@@ -128,6 +128,21 @@ def test_a_long_history_lands_unchanged_without_holding_its_rows(untuned, histor
     assert_same_rows(read_trip_folder(untuned, folder), inputs.landed)
 
 
+def test_many_editions_are_landed_and_reloaded_without_holding_their_rows(
+    untuned, history_dir, warehouse, tmp_path
+):
+    folder, history = f"{tmp_path}/landing", Inputs(untuned, history_dir).landed
+    outdated = [trip(f"{month}-03") for month in (MANY_MONTHS[0], MANY_MONTHS[-1])]
+
+    def load(editions):
+        land_editions(editions, folder)
+        load_raw_trips(warehouse, read_trip_folder(untuned, folder))
+
+    load(builders.landed(untuned, outdated))
+    assert_trips_are_streamed(untuned, lambda: load(history))
+    assert_same_rows(warehouse.read(RAW_TRIPS), history.select(*RAW_TRIPS.columns))
+
+
 def test_duplicates_are_found_in_tasks_of_bounded_size(spark, repeated_trips):
     def find():
         found = duplicate_trips(repeated_trips).orderBy("total_amount").collect()
