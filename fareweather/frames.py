@@ -22,8 +22,8 @@ ROWS_PER_TASK = 500_000
 MAX_STREAMED_VALUES = int(DEFAULT_SETTINGS[OPEN_FILES_SETTING]) - 1
 
 # Copies count as a flood from about 20,000 on, which a thin sample is enough to tell.
-_FLOOD_SAMPLE = 0.001
-_FLOOD_SAMPLED_COPIES = 20
+FLOOD_SAMPLE = 0.001
+FLOOD_SAMPLED_COPIES = 20
 
 
 def named(**expressions: str) -> list[Column]:
@@ -82,20 +82,28 @@ def group_sizes(frame: DataFrame, expression: str) -> dict:
     return dict(frame.groupBy(F.expr(expression)).count().collect())
 
 
-def merge_copies(frame: DataFrame, keys: Sequence[str], rows: int, **totals: str) -> DataFrame:
+def merge_copies(
+    frame: DataFrame,
+    keys: Sequence[str],
+    rows: int,
+    suspects: DataFrame | None = None,
+    **totals: str,
+) -> DataFrame:
     """Group about ``rows`` rows by ``keys`` that seldom repeat, in tasks of bounded size.
 
     A plain grouping would hold all the rows that a task scans, and merge hardly any. Large frames
     are therefore dealt out first. Only floods of copies are merged before the shuffle, so that they
     do not meet in one task. A sample finds those; it decides a group's way, never its totals.
+    A caller that knows which rows can hold a flood passes these ``suspects``, to spare a scan.
     """
     if rows <= ROWS_PER_TASK:
         return frame.groupBy(*keys).agg(*named(**totals))
     tasks = max(math.ceil(rows / ROWS_PER_TASK), frame.sparkSession.sparkContext.defaultParallelism)
     # Grouping normalises doubles, so rows dealt by the keys themselves would be shuffled again.
     hashed = frame.withColumn("_hash", F.hash(*keys))
-    sampled = hashed.sample(_FLOOD_SAMPLE, seed=0).groupBy("_hash").count()
-    frequent = sampled.where(F.col("count") >= _FLOOD_SAMPLED_COPIES).orderBy(F.desc("count"))
+    sample = (frame if suspects is None else suspects).sample(FLOOD_SAMPLE, seed=0)
+    sampled = sample.groupBy(F.hash(*keys).alias("_hash")).count()
+    frequent = sampled.where(F.col("count") >= FLOOD_SAMPLED_COPIES).orderBy(F.desc("count"))
     parts = []
     if hashes := frequent.select("_hash").take(tasks):
         # A filter on the hash of many columns would take the planner exponential time.

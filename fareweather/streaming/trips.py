@@ -3,12 +3,14 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareweather import schemas
 from fareweather.frames import (
+    FLOOD_SAMPLE,
+    FLOOD_SAMPLED_COPIES,
     distinct_values,
     extend,
     local_frame,
@@ -17,7 +19,7 @@ from fareweather.frames import (
     named,
     union_all,
 )
-from fareweather.functions.clock import start_of_hour
+from fareweather.functions.clock import calendar_date, start_of_hour
 from fareweather.operators import marts
 from fareweather.operators.cleaning import clean_trips, filter_positive, raw_trips
 from fareweather.operators.quality import profile_trip_files, trip_file_totals
@@ -164,22 +166,49 @@ def _append_unseen(warehouse: Warehouse, records: DataFrame) -> None:
     that time, and its range in the batch lets the scan skip the rest of a day.
     """
     table = tables.DISTINCT_TRIPS
-    spans = named(rows="count(*)", first=f"string(min({PICKUP}))", last=f"string(max({PICKUP}))")
-    days = records.groupBy(*named(day=table.partitioning.expression)).agg(*spans)
-    days = days.orderBy(F.col("first").cast("timestamp_ntz")).collect()
+    days = _pickup_days(records)
     in_range = f"{PICKUP} IS NULL"
-    if dated := [day for day in days if day.first]:
+    if dated := sorted((day for day in days if day.first), key=lambda day: day.number):
         first, last = (f"TIMESTAMP_NTZ '{time}'" for time in (dated[0].first, dated[-1].last))
         in_range += f" OR {PICKUP} >= {first} AND {PICKUP} <= {last}"
     sizes = {day.day: day.rows for day in days}
     stored = warehouse.stored_rows(table, sizes).where(in_range)
     both = extend(records, is_stored="false").unionByName(extend(stored, is_stored="true"))
     rows = sum(sizes.values()) + stored.count()
+    # Stored records are distinct, so only the crowded days of the batch can hold a flood.
+    crowded = [day.day for day in days if day.is_crowded]
+    suspects = records.where(F.expr(table.partitioning.expression).isin(crowded))
     # Unlike an anti join, grouping merges a flood of copies before the shuffle.
-    merged = merge_copies(both, list(schemas.METER_RECORD), rows, is_stored="bool_or(is_stored)")
+    keys = list(schemas.METER_RECORD)
+    merged = merge_copies(both, keys, rows, suspects, is_stored="bool_or(is_stored)")
     warehouse.append(table, merged.where("NOT is_stored"), sizes)
 
 
+def _pickup_days(records: DataFrame) -> list[Row]:
+    """Give each day's rows and its first and last time, from one scan of the pickup times.
+
+    A day ``is_crowded`` if one time recurs as often as in a flood of copies. Only the rows of a
+    thin sample are told apart by their time, so that there are few groups; all rows are counted.
+    """
+    marked = extend(
+        records,
+        day=tables.DISTINCT_TRIPS.partitioning.expression,
+        # The hash lets a missing time count like any other. Rows outside the sample share 0.
+        sampled_time=f"if(rand(0) < {FLOOD_SAMPLE}, xxhash64({PICKUP}), 0)",
+    )
+    times = marked.groupBy("day", "sampled_time").agg(
+        *named(trips="count(*)", earliest=f"min({PICKUP})", latest=f"max({PICKUP})")
+    )
+    figures = named(
+        number=f"unix_date({calendar_date('min(earliest)')})",
+        rows="sum(trips)",
+        first="string(min(earliest))",
+        last="string(max(latest))",
+        is_crowded=f"bool_or(sampled_time != 0 AND trips >= {FLOOD_SAMPLED_COPIES})",
+    )
+    return times.groupBy("day").agg(*figures).collect()
+
+
 def _next_revisions(trips: DataFrame, log: DataFrame) -> DataFrame:
     """Give the log entries that follow ``log`` for each pickup date and file of ``trips``."""
     added = trips.groupBy("pickup_date", "file_month").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Task(NamedTuple):
     """The figures of one finished task."""
 
+    rows_read: int
     rows_from_shuffle: int
     rows_written: int
     peak_bytes: int
@@ -39,6 +40,7 @@ def tasks_of(spark: SparkSession, action: Callable[[], object]) -> list[Task]:
         events = map(json.loads, Path(folder, "tasks").read_bytes().splitlines())
     return [
         Task(
+            metrics["Input Metrics"]["Records Read"],
             metrics["Shuffle Read Metrics"]["Total Records Read"],
             metrics["Output Metrics"]["Records Written"],
             # Only the second figure includes the sort of a writer that runs out of open files.

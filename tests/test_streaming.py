@@ -23,6 +23,7 @@ from tests import builders
 from tests.builders import NEWER_TRIP_FILE, body, response, trip, weather_day, write_file
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.faults import data_files, local_path, stopped_at
+from tests.tasks import tasks_of
 
 # The first file holds a pickup years ahead; the later ones hold late trips and copies.
 FILES = [
@@ -187,6 +188,41 @@ def test_sending_a_file_twice_adds_no_distinct_trip(warehouse, trip_inbox, lande
         assert warehouse.read(tables.DISTINCT_TRIPS).count() == 4
 
 
+def test_a_large_batch_of_spread_times_is_not_scanned_for_floods(
+    spark, warehouse, trip_inbox, landed, monkeypatch
+):
+    monkeypatch.setattr("fareweather.frames.ROWS_PER_TASK", 50)
+    batch = [trip(f"2023-01-02 {n // 60:02}:{n % 60:02}") for n in range(200)]
+    stored = batch[:100]
+    trip_inbox.deliver(stored)
+    await_all(trips.stream_dedupe_trips(warehouse, landed))
+    trip_inbox.deliver(batch)
+    tasks = tasks_of(spark, lambda: await_all(trips.stream_dedupe_trips(warehouse, landed)))
+    assert warehouse.read(tables.DISTINCT_TRIPS).count() == len(batch)
+    # Either side is counted and then merged. The stream itself reads one path.
+    assert sum(task.rows_read for task in tasks) <= 2 * (len(batch) + len(stored)) + 1
+
+
+@pytest.mark.parametrize("rows_per_task", [5, 1_000])
+def test_odd_trips_are_recognised_in_small_and_large_batches(
+    spark, warehouse, trip_inbox, landed, monkeypatch, rows_per_task
+):
+    monkeypatch.setattr("fareweather.frames.ROWS_PER_TASK", rows_per_task)
+    odd = [
+        trip("2031-01-01 23:59:59.999999"),
+        trip("1969-12-31 00:00:00.000001"),
+        trip(tpep_pickup_datetime=None),
+        trip(store_and_fwd_flag=None),
+        trip(store_and_fwd_flag=""),
+        {"file_month": "2023-01"},
+    ]
+    for delivery in (odd[:-1] * 2, [], odd * 2):
+        trip_inbox.deliver(delivery)
+        await_all(trips.stream_dedupe_trips(warehouse, landed))
+    expected = builders.landed(spark, odd).select(*schemas.METER_RECORD)
+    assert_same_rows(warehouse.read(tables.DISTINCT_TRIPS), expected)
+
+
 def test_a_batch_of_one_day_reads_no_other_day(warehouse, trip_inbox, landed):
     trip_inbox.deliver([trip("2023-01-02"), trip("2023-01-03")])
     await_all(trips.stream_dedupe_trips(warehouse, landed))

@@ -172,6 +172,18 @@ def test_a_small_batch_meets_many_stored_trips_in_tasks_of_bounded_size(
     assert max(task.rows_from_shuffle for task in tasks) <= ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("flooding", [trip(), trip(tpep_pickup_datetime=None)])
+def test_an_arriving_flood_is_merged_before_the_shuffle(
+    spark, warehouse, tmp_path, monkeypatch, flooding
+):
+    monkeypatch.setattr("fareweather.frames.ROWS_PER_TASK", ROWS_PER_TASK)
+    builders.write_file(tmp_path / "inbox/flood.parquet", [trip("2023-01-03"), *[flooding] * FLOOD])
+    files = read_trip_stream(spark, f"{tmp_path}/inbox")
+    tasks = tasks_of(spark, lambda: await_all(stream_dedupe_trips(warehouse, files)))
+    assert warehouse.read(DISTINCT_TRIPS).count() == 2
+    assert max(task.rows_from_shuffle for task in tasks) <= ROWS_PER_TASK
+
+
 def test_a_large_table_of_even_days_is_sorted_in_tasks_of_bounded_size(spark, warehouse):
     columns = {"day": "string", "n": "bigint"}
     table = Table("staging", "even", columns, Partitioning("day"), cluster_by=("n",))
