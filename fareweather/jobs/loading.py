@@ -5,7 +5,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fareweather import schemas
 from fareweather.frames import distinct_values, group_sizes, local_frame, named
@@ -36,18 +36,27 @@ class LoadError(RuntimeError):
     """The rows of a load could not be read or written, and the table has not changed."""
 
 
-def load_raw_trips(warehouse: Warehouse, landed: DataFrame) -> int:
+def load_raw_trips(warehouse: Warehouse, landed: DataFrame, **figures: str) -> int | Row:
     """Replace the raw trip table by the landed rows that pass the load rules; return its rows.
 
     The load is all or nothing. If one file is unreadable, it raises ``LoadError``, the earlier
     rows stay readable, and the next load needs no cleanup.
+
+    Further ``figures`` of the stored table share the scan that counts it. If any are asked for, the
+    result is the whole row of ``stored_figures``.
     """
-    return _load(warehouse, tables.RAW_TRIPS, raw_trips(landed))
+    loaded = _load(warehouse, tables.RAW_TRIPS, raw_trips(landed), **figures)
+    return loaded if figures else loaded.stored_rows
 
 
 def load_raw_weather(warehouse: Warehouse, weather: DataFrame) -> int:
     """Replace the raw weather table by all labelled weather rows; return its rows."""
-    return _load(warehouse, tables.RAW_WEATHER, weather)
+    return _load(warehouse, tables.RAW_WEATHER, weather).stored_rows
+
+
+def stored_figures(warehouse: Warehouse, table: Table, **figures: str) -> DataFrame:
+    """Give one row with a table's ``stored_rows`` and any ``name="SQL aggregate"`` pairs."""
+    return warehouse.read(table).agg(*named(stored_rows="count(*)", **figures))
 
 
 def replace_raw_tables(warehouse: Warehouse, landed: DataFrame, weather: DataFrame) -> None:
@@ -160,8 +169,8 @@ def _replace(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
         raise LoadError(f"Could not load {warehouse.name(table)}: {cause}") from error
 
 
-def _load(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
+def _load(warehouse: Warehouse, table: Table, rows: DataFrame, **figures: str) -> Row:
     _replace(warehouse, table, rows)
-    loaded = warehouse.read(table).count()
-    logger.info("%s now holds %d rows", warehouse.name(table), loaded)
+    loaded = stored_figures(warehouse, table, **figures).first()
+    logger.info("%s now holds %d rows", warehouse.name(table), loaded.stored_rows)
     return loaded

@@ -22,6 +22,7 @@ from tests import builders
 from tests.builders import body, response, trip, weather_day
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import data_files, local_path, stopped_at
+from tests.tasks import tasks_of
 
 JANUARY = [trip("2023-01-31"), trip("2023-01-02"), trip("2001-01-01", file_month="2023-01")]
 FEBRUARY = [
@@ -65,6 +66,25 @@ def test_loading_twice_equals_loading_once(warehouse, landed):
     assert [loading.load_raw_trips(warehouse, trips) for _ in range(2)] == [3, 3]
 
 
+@pytest.mark.parametrize(
+    ("trips", "expected"),
+    [
+        ([trip(), trip(), trip(tpep_pickup_datetime=None), trip(total_amount=None)], (3, 1, 36.0)),
+        ([trip(passenger_count=0)], (0, 0, None)),
+        ([], (0, 0, None)),
+    ],
+)
+def test_a_load_reads_its_table_back_once_for_all_figures(
+    spark, warehouse, landed, trips, expected
+):
+    figures = {"times": "count(DISTINCT tpep_pickup_datetime)", "revenue": "sum(total_amount)"}
+
+    def load():
+        assert loading.load_raw_trips(warehouse, landed(trips), **figures) == expected
+
+    assert sum(task.rows_read for task in tasks_of(spark, load)) == expected[0]
+
+
 def test_staging_views_store_nothing_and_follow_the_raw_tables(spark, warehouse, landed, days):
     loading.load_warehouse(warehouse, landed(JANUARY), days)
     marts.build_daily_mart(warehouse)
