stream_ingest_weather: read a batch and its stored months once

Symptom: Each batch scanned its stored months twice, chose its latest responses twice and parsed most of its JSON bodies twice.
Evidence: On 48,000 responses the job read 3,821,459 rows in 13 scans and 50 stages. Separate joins found the newer responses and the stored days to keep, and the merge and the quarantine both started on an empty cache.
Fix: One full outer join of stored days and latest responses now decides for both sides. Invalid responses are counted first, which fills the cache before the two writes start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 516 -> 536 s, shuffle 1.57 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 4.59 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1607 -> 1523 s, shuffle 9.43 -> 8.37 GB, spill 2.43 -> 2.34 GB, read 48.82 -> 27.55 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 705 -> 839 MB; with hot keys, at 1 GB of input CPU 539 -> 524 s, shuffle 1.57 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 4.59 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.frames import cached, named, temporary_table
+from fareweather.frames import cached, extend, named, temporary_table
 from fareweather.functions.literals import LabelRanges
 from fareweather.functions.weather import DEFAULT_LABELS
 from fareweather.operators.staging import label_weather
@@ -62,10 +62,14 @@ def ingest_weather_batch(
         _save_parsed(warehouse, parsed, labels)
 
 
-def set_aside(warehouse: Warehouse, invalid: DataFrame) -> int:
-    """Add invalid responses to the quarantine table, once each, and return their number."""
+def set_aside(warehouse: Warehouse, invalid: DataFrame, reasons: dict | None = None) -> int:
+    """Add invalid responses to the quarantine table, once each, and return their number.
+
+    ``reasons`` holds their number by reason, if they have been counted already.
+    """
     table = tables.REJECTED_RESPONSES
-    reasons = dict(invalid.groupBy("reason").count().collect())
+    if reasons is None:
+        reasons = _count_reasons(invalid)
     if reasons:
         logger.warning("Invalid weather responses, kept in %s: %s", warehouse.name(table), reasons)
         warehouse.append(table, invalid.join(warehouse.stored_rows(table), "request_id", "anti"))
@@ -105,6 +109,10 @@ def quarantine_weather_responses(warehouse: Warehouse, responses: DataFrame) ->
     return warehouse.read(tables.REJECTED_RESPONSES)
 
 
+def _count_reasons(invalid: DataFrame) -> dict:
+    return dict(invalid.groupBy("reason").count().collect())
+
+
 def _parse_lean(responses: DataFrame) -> DataFrame:
     """Parse responses and let go of the valid ones' bodies, which need not be cached."""
     return parse_responses(responses).withColumn("body", F.expr("if(is_valid, NULL, body)"))
@@ -112,24 +120,39 @@ def _parse_lean(responses: DataFrame) -> DataFrame:
 
 def _save_parsed(warehouse: Warehouse, parsed: DataFrame, labels: LabelRanges) -> tuple[set, int]:
     """Merge the valid responses and set the others aside; return partitions and rejects."""
-    valid = valid_responses(parsed)
+    valid, invalid = valid_responses(parsed), invalid_responses(parsed)
+    # This fills the cache. If both jobs below found it empty, each would parse the bodies.
+    reasons = _count_reasons(invalid)
 
     def replace_outdated_months(stored: DataFrame) -> DataFrame:
-        stamps = stored.groupBy(*_SITE_MONTH).agg(*named(stored_stamp=f"max({_STAMP})"))
-        newer = (
-            latest(valid, _SITE_MONTH, RESPONSE_ORDER)
-            .join(stamps, _SITE_MONTH, "left")
-            .where(f"stored_stamp IS NULL OR {_STAMP} >= stored_stamp")
-            .drop("stored_stamp")
-        )
-        days = label_weather(flatten_days(newer, keep_empty=True), labels).drop("position")
-        return stored.join(newer, _SITE_MONTH, "anti").unionByName(days)
-
-    touched, invalid = run_together(
+        return _newest_days(stored, latest(valid, _SITE_MONTH, RESPONSE_ORDER), labels)
+
+    touched, rejects = run_together(
         warehouse.spark,
         [
             partial(warehouse.merge, tables.WEATHER_MONTHS, valid, replace_outdated_months),
-            partial(set_aside, warehouse, invalid_responses(parsed)),
+            partial(set_aside, warehouse, invalid, reasons),
         ],
     )
-    return touched, invalid
+    return touched, rejects
+
+
+def _newest_days(stored: DataFrame, arrived: DataFrame, labels: LabelRanges) -> DataFrame:
+    """Give each site and month the days of its ``arrived`` response, unless newer ones are stored.
+
+    All stored days of a month carry the stamp of one response, so a single join decides for both
+    sides, and neither is read twice.
+    """
+    stored_names = {name: f"stored_{name}" for name in stored.columns if name not in _SITE_MONTH}
+    in_month = f"OVER (PARTITION BY {', '.join(_SITE_MONTH)} ORDER BY weather_date)"
+    numbered = extend(stored, stored_stamp=_STAMP, place=f"row_number() {in_month}")
+    paired = extend(
+        numbered.withColumnsRenamed(stored_names).join(arrived, _SITE_MONTH, "full"),
+        is_new=f"daily IS NOT NULL AND (stored_stamp IS NULL OR {_STAMP} >= stored_stamp)",
+    )
+    # A new month keeps one row, which unfolds into its days. Other rows have nothing to unfold.
+    kept = paired.where("NOT is_new OR coalesce(place, 1) = 1")
+    kept = kept.withColumn("daily", F.expr("if(is_new, daily, NULL)"))
+    days = label_weather(flatten_days(kept, keep_empty=True), labels)
+    values = {name: f"if(is_new, {name}, {old})" for name, old in stored_names.items()}
+    return days.select(*_SITE_MONTH, *named(**values))

@@ -277,6 +277,46 @@ def test_an_older_or_broken_response_replaces_nothing(warehouse, response_inbox,
     assert rows_of(warehouse.read(tables.REJECTED_RESPONSES).select("request_id")) == [(3,)]
 
 
+def test_a_weather_batch_reads_the_stored_days_once(spark, warehouse, response_inbox, responses):
+    month = body({f"2023-01-{day:02}": 1.0 for day in range(1, 31)})
+    sites = [f"site {number}" for number in range(20)]
+
+    def deliver(fetched):
+        response_inbox.deliver([response(n, month, fetched, site=s) for n, s in enumerate(sites)])
+        await_all(weather.stream_ingest_weather(warehouse, responses))
+
+    deliver("2023-02-01")
+    tasks = tasks_of(spark, lambda: deliver("2023-02-02"))
+    stored_days = 30 * len(sites)
+    assert read_ingested_weather(warehouse).count() == stored_days
+    assert sum(task.rows_read for task in tasks) < 2 * stored_days
+
+
+def test_odd_responses_keep_or_replace_whole_months(warehouse, response_inbox, responses):
+    old, new = body({"2023-01-01": 1.0, "2023-01-02": None}), body({"2023-01-03": 2.0})
+    one_day_twice = body({"a": 3.0, "b": 3.0}, time=["2023-01-01"] * 2)
+    # For each site: its first response, its second, and the precipitation that is then stored.
+    cases = {
+        "tied": (response(1, old), response(1, new), [2.0]),
+        "older": (response(3, old), response(2, new), [1.0, None]),
+        "emptied": (response(4, old), response(5, body({})), []),
+        "filled": (response(6, body({})), response(7, old), [1.0, None]),
+        "nulled": (response(8, new), response(9, body({"2023-01-03": None})), [None]),
+        "was repeated": (response(10, one_day_twice), response(11, new), [2.0]),
+        "is repeated": (response(13, one_day_twice), response(12, new), [3.0, 3.0]),
+        "was undated": (response(15, old, fetched_at=None), response(14, new), [2.0]),
+        "is undated": (response(16, old), response(17, new, fetched_at=None), [1.0, None]),
+        "": (response(18, old), response(19, None), [1.0, None]),
+        None: (response(20, old), response(21, new), [1.0, None, 2.0]),
+    }
+    for turn in range(2):
+        response_inbox.deliver([{**case[turn], "site": site} for site, case in cases.items()] * 2)
+        await_all(weather.stream_ingest_weather(warehouse, responses))
+    expected = [(site, rain, "Clear") for site, (*_, rains) in cases.items() for rain in rains]
+    stored = read_ingested_weather(warehouse).select("site", "precipitation", "weather_label")
+    assert_same_rows(stored, expected)
+
+
 def test_a_joined_day_follows_either_side(warehouse, trip_inbox, response_inbox, landed, responses):
     def joined():
         await_all(weather.stream_trip_weather_join(warehouse, landed, responses))
